@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from starmart.functions.dates import months_apart
 from starmart.functions.segments import customer_segment
 from starmart.functions.text import match_key
-from starmart.model.star import Star
+from starmart.model.dimensions import CUSTOMER
+from starmart.model.star import CUSTOMER_IDENTITY, Star
 from starmart.operators.components import connected_components
 from starmart.operators.itemsets import frequent_itemsets
 from starmart.operators.joins import join_summary
@@ -17,14 +18,14 @@ from starmart.operators.joins import join_summary
 def customer_segment_counts(star: Star) -> DataFrame:
     """The number of buying customers in each segment, judged on all their lines, dated or not."""
     return (
-        star.lines("customer_key", "order_date", "sales_amount")
-        .groupBy("customer_key")
+        star.lines(CUSTOMER_IDENTITY, "order_date", "sales_amount")
+        .groupBy(CUSTOMER_IDENTITY)
         .agg(
             months_apart(F.min("order_date"), F.max("order_date")).alias("lifespan"),
             F.sum("sales_amount").alias("sales"),
         )
         .groupBy(customer_segment("lifespan", "sales").alias("customer_segment"))
-        .agg(F.count("customer_key").alias("total_customers"))
+        .agg(F.count(CUSTOMER_IDENTITY).alias("total_customers"))
     )
 
 
@@ -33,13 +34,17 @@ def cohort_retention(star: Star) -> DataFrame:
 
     Lines are summed per customer and month first, so the calendar bounds a customer's window.
     """
-    first_month = F.min("month_start").over(Window.partitionBy("customer_key"))
+    months = (
+        star.lines_before_join(CUSTOMER, "month_start", "sales_amount")
+        .where("month_start IS NOT NULL")
+        .groupBy(CUSTOMER.link, "month_start")
+        .agg(F.sum("sales_amount").alias("total_sales"))
+        .withColumn("cohort_month", F.min("month_start").over(Window.partitionBy(CUSTOMER.link)))
+    )
     # Everyone is active in the cohort's first month, so the largest count is the cohort's size.
     size = F.max("active_customers").over(Window.partitionBy("cohort_month"))
     return (
-        star.sales_by("customer_key", "month_start")
-        .where("customer_key IS NOT NULL AND month_start IS NOT NULL")
-        .withColumn("cohort_month", first_month)
+        star.join(months, CUSTOMER)
         .groupBy("cohort_month", months_apart("cohort_month", "month_start").alias("months_since"))
         .agg(F.count("*").alias("active_customers"), F.sum("total_sales").alias("total_sales"))
         .withColumn("cohort_size", size)
@@ -61,28 +66,27 @@ def segment_migration(star: Star) -> DataFrame:
     and only the counts are carried through the quiet years that follow.
     """
     years = (
-        star.lines("customer_key", "order_year", "order_date", "sales_amount")
-        .where("customer_key IS NOT NULL AND order_date IS NOT NULL")
-        .groupBy("customer_key", "order_year")
+        star.lines_before_join(CUSTOMER, "order_year", "order_date", "sales_amount")
+        .where("order_date IS NOT NULL")
+        .groupBy(CUSTOMER.link, "order_year")
         .agg(
             F.min("order_date").alias("first"),
             F.max("order_date").alias("last"),
             F.sum("sales_amount").alias("sales"),
         )
     )
-    so_far = Window.partitionBy("customer_key").orderBy("order_year")
+    so_far = Window.partitionBy(CUSTOMER.link).orderBy("order_year")
     history = {
         "lifespan": months_apart(F.min("first").over(so_far), "last"),
         "spending": F.sum("sales").over(so_far),
         "until": F.lead("order_year").over(so_far) - 1,
     }
-    changes = (
+    standings = (
         years.withColumns(history)
         .withColumn("segment", customer_segment("lifespan", "spending"))
         .withColumn("before", F.lag("segment").over(so_far))
-        .groupBy("order_year", "until", "before", "segment")
-        .count()
     )
+    changes = star.join(standings, CUSTOMER).groupBy("order_year", "until", "before", "segment").count()
     return (
         changes.withColumn("until", F.coalesce("until", F.year(star.last_order_date())))
         .withColumn("calendar_year", F.explode(F.sequence("order_year", "until")))

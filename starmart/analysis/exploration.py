@@ -10,7 +10,7 @@ from pyspark.sql.types import StringType, StructType
 from starmart.functions.dates import months_apart
 from starmart.functions.numbers import truncated_mean
 from starmart.functions.segments import COST_RANGES, Bands
-from starmart.model.star import Star
+from starmart.model.star import AMOUNTS, CUSTOMER_IDENTITY, Star
 from starmart.operators.reshape import figures, union_all
 from starmart.schemas import TEXT_WIDTH
 from starmart.warehouse import REPORT_LAYER, Warehouse
@@ -80,14 +80,14 @@ def key_metrics(star: Star) -> DataFrame:
         "Average Price": truncated_mean("price"),
         "Order Lines": F.count("order_number"),
         "Total Orders": F.count_distinct("order_number"),
-        "Ordering Customers": F.count_distinct("customer_key"),
+        "Ordering Customers": F.count_distinct(CUSTOMER_IDENTITY),
     }
     of_products = {
         "Total Products": F.count_distinct("product_name"),
         "Named Products": F.count("product_name"),
     }
     measured = [
-        (star.lines("order_number", "customer_key", "sales_amount", "quantity", "price"), of_lines),
+        (star.lines("order_number", CUSTOMER_IDENTITY, *AMOUNTS, "price"), of_lines),
         (star.products("product_name"), of_products),
         (star.customers("customer_id"), {"Total Customers": F.count("*")}),
     ]

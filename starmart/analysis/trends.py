@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from starmart import schemas
 from starmart.functions.numbers import sign_label, truncated_mean
 from starmart.functions.text import match_key
-from starmart.model.star import Star
+from starmart.model.star import CUSTOMER_IDENTITY, Star
 from starmart.operators.versions import join_as_of, latest_per_key
 from starmart.schemas import TableReader
 
@@ -17,7 +17,7 @@ def monthly_sales(star: Star) -> DataFrame:
     """Sales, distinct customers and units for each month that has orders."""
     year = F.year("month_start")
     return (
-        star.lines("month_start", "customer_key", "sales_amount", "quantity")
+        star.lines("month_start", CUSTOMER_IDENTITY, "sales_amount", "quantity")
         .where("month_start IS NOT NULL")
         .groupBy("month_start")
         .agg(
@@ -25,7 +25,7 @@ def monthly_sales(star: Star) -> DataFrame:
             F.month("month_start").alias("order_month"),
             F.concat_ws("-", year, F.monthname("month_start")).alias("month_label"),
             F.sum("sales_amount").alias("total_sales"),
-            F.count_distinct("customer_key").alias("total_customers"),
+            F.count_distinct(CUSTOMER_IDENTITY).alias("total_customers"),
             F.sum("quantity").alias("total_quantity"),
         )
     )

@@ -14,6 +14,7 @@ from starmart.functions.segments import (
     customer_segment,
 )
 from starmart.functions.text import full_name
+from starmart.model.dimensions import CUSTOMER
 from starmart.model.reports import customer_report, product_report
 from starmart.model.star import Star
 from starmart.operators.cubes import cube
@@ -52,14 +53,14 @@ def _sort_order(column: str, labels: Sequence[str]) -> Column:
     return F.array_position(F.lit(list(labels)), F.col(column))
 
 
-def extended_customers(star: Star) -> DataFrame:
+def extended_customers(star: Star, with_key: bool = True) -> DataFrame:
     """The customer dimension with its lifetime figures, labels, and the labels' sort orders.
 
     Unlike the customer report it has every customer, and undated lines count too.
     """
     activity = (
-        star.lines("customer_key", "order_number", "order_date", "sales_amount")
-        .groupBy("customer_key")
+        star.lines_before_join(CUSTOMER, "order_number", "order_date", "sales_amount")
+        .groupBy(CUSTOMER.link)
         .agg(
             F.min("order_date").alias("first_order_date"),
             F.max("order_date").alias("last_order_date"),
@@ -80,8 +81,9 @@ def extended_customers(star: Star) -> DataFrame:
         "age_group_order": _sort_order("age_group", AGE_GROUPS.labels),
         "orders_bucket_order": _sort_order("orders_bucket", ORDER_BUCKETS.labels),
     }
-    customers = with_age(star.customers().join(activity, "customer_key", "left"), star)
-    return show_unknown(customers.withColumns(labels).withColumns(sort_orders))
+    columns = (name for name in CUSTOMER.columns if with_key or name != CUSTOMER.key)
+    customers = star.join(activity, CUSTOMER, *columns, how="right").drop(CUSTOMER.link)
+    return show_unknown(with_age(customers, star).withColumns(labels).withColumns(sort_orders))
 
 
 def customer_lifetime(star: Star) -> DataFrame:
@@ -95,7 +97,7 @@ def customer_distribution(
 ) -> DataFrame:
     """How all customers on file spread over the values of each attribute."""
     counts = (
-        extended_customers(star)
+        extended_customers(star, with_key=False)
         .selectExpr(*(f"string({name}) AS {name}" for name in attributes))
         .unpivot([], None, "attribute", "attribute_value")
         .groupBy("attribute", "attribute_value")
@@ -108,11 +110,14 @@ def customer_distribution(
 
 def acquisition_cohorts(star: Star) -> DataFrame:
     """New customers by the year of their first order, and all that each cohort has spent."""
-    return (
-        star.subtotals("customer_key", "order_year")
-        .groupBy("customer_key")
+    buyers = (
+        star.lines_before_join(CUSTOMER, "order_year", "sales_amount")
+        .groupBy(CUSTOMER.link)
         .agg(F.min("order_year").alias("first_order_year"), F.sum("sales_amount").alias("sales"))
-        .where("customer_key IS NOT NULL AND first_order_year IS NOT NULL")
+        .where("first_order_year IS NOT NULL")
+    )
+    return (
+        star.join(buyers, CUSTOMER)
         .groupBy("first_order_year")
         .agg(F.count("*").alias("new_customers"), F.sum("sales").alias("lifetime_sales"))
     )
@@ -125,14 +130,14 @@ def repeat_customers(star: Star) -> DataFrame:
     needs two values per customer and year instead of a distinct count.
     """
     yearly = (
-        star.combinations("customer_key", "order_year", "order_number")
-        .where("customer_key IS NOT NULL")
-        .groupBy("customer_key", "order_year")
+        star.combinations(CUSTOMER.link, "order_year", "order_number")
+        .groupBy(CUSTOMER.link, "order_year")
         .agg(F.min("order_number").alias("least"), F.max("order_number").alias("greatest"))
     )
     repeats = F.expr("min(least) != max(greatest) AS repeats")
+    periods = cube(yearly, {"order_year": "all_years"}, repeats, within=[CUSTOMER.link])
     return (
-        cube(yearly, {"order_year": "all_years"}, repeats, within=["customer_key"])
+        star.join(periods, CUSTOMER)
         .groupBy("all_years", "order_year")
         .agg(F.count("*").alias("total_customers"), F.count_if("repeats").alias("repeat_customers"))
         .withColumn("repeat_rate", F.try_divide("repeat_customers", "total_customers"))

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from starmart.functions.numbers import count_distinct_with_null, difference
 from starmart.functions.text import UNKNOWN
-from starmart.model.star import Star
+from starmart.model.star import AMOUNTS, CUSTOMER_IDENTITY, Star
 
 # The values to keep for each sliced column of the star. Null passes no slicer.
 Selection = Mapping[str, Collection]
@@ -46,7 +46,7 @@ AGGREGATES = {
     "total_cost": Aggregate(_sum_of_products, ("quantity", "cost"), additive=True),
     "line_count": Aggregate(lambda: F.count("*"), ()),
     "total_orders": Aggregate(count_distinct_with_null, ("order_number",)),
-    "total_customers": Aggregate(count_distinct_with_null, ("customer_key",)),
+    "total_customers": Aggregate(count_distinct_with_null, (CUSTOMER_IDENTITY,)),
     "first_order_date": Aggregate(F.min, ("order_date",)),
     "last_order_date": Aggregate(F.max, ("order_date",)),
 }
@@ -118,9 +118,9 @@ def evaluate(
     aggregates = {name: each for name, each in AGGREGATES.items() if name in needed}
     inputs = [column for each in aggregates.values() for column in each.columns]
     columns = dict.fromkeys([*by, *selection, *inputs])
-    amounts = {"sales_amount", "quantity"}
-    if all(each.additive for each in aggregates.values()) and amounts.isdisjoint([*by, *selection]):
-        rows = star.subtotals(*(column for column in columns if column not in amounts))
+    slices_amounts = any(column in AMOUNTS for column in (*by, *selection))
+    if all(each.additive for each in aggregates.values()) and not slices_amounts:
+        rows = star.subtotals(*(column for column in columns if column not in AMOUNTS))
     else:
         rows = star.lines(*columns)
     groups = apply_selection(show_unknown(rows), selection).groupBy(*by)

@@ -9,7 +9,7 @@ from starmart.dashboard.customers import with_age
 from starmart.dashboard.measures import Selection, aggregate, evaluate, show_unknown, with_formulas
 from starmart.functions.numbers import growth
 from starmart.functions.text import full_name
-from starmart.model.star import Star
+from starmart.model.star import CUSTOMER_IDENTITY, Star
 from starmart.operators.cubes import cube, distinct_count_cube, setting_columns
 from starmart.operators.joins import with_total
 from starmart.operators.ranking import top_k_per_group
@@ -27,7 +27,7 @@ _COMBINED = {
     "last_order_date": F.max,
 }
 # These don't follow from the cells' values, because one order or customer can be in many cells.
-_DISTINCT = {"total_orders": "order_number", "total_customers": "customer_key"}
+_DISTINCT = {"total_orders": "order_number", "total_customers": CUSTOMER_IDENTITY}
 _SLICER_MEASURES = (
     "total_sales",
     "total_quantity",
@@ -65,9 +65,10 @@ def approx_slicer_counts(star: Star, precision_bits: int = 14) -> DataFrame:
     Each cell gets a HyperLogLog sketch and larger settings merge their cells' sketches, so only
     sketches are shuffled. Fourteen bits take 16 kB and err by about 0.8%.
     """
-    counted = {"approx_orders": "order_number", "approx_customers": "customer_key"}
+    customer = F.when(F.isnotnull(CUSTOMER_IDENTITY), F.xxhash64(CUSTOMER_IDENTITY))
+    counted = {"approx_orders": "order_number", "approx_customers": customer}
     cells = (
-        show_unknown(star.lines(*SLICERS, *counted.values()))
+        show_unknown(star.lines(*SLICERS, "order_number", CUSTOMER_IDENTITY))
         .groupBy(*SLICERS)
         .agg(
             F.count("*").alias("line_count"),

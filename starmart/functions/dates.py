@@ -23,11 +23,15 @@ WEEKDAY_NAMES = ("Monday", "Tuesday", "Wednesday", "Thursday", "Friday", "Saturd
 def date_from_yyyymmdd(column: str) -> Column:
     """The day that an eight-digit integer spells, or null if it spells none.
 
-    Taking the number apart is about three times as fast as formatting and parsing it.
+    Taking the number apart is several times as fast as formatting and parsing it.
     """
-    parts = f"int({column} DIV 10000), int({column} DIV 100 % 100), int({column} % 100)"
-    day = f"date(try_make_timestamp_ntz({parts}, 0, 0, 0))"
-    return F.expr(f"CASE WHEN {column} >= 10000000 AND {column} <= 99999999 THEN {day} END")
+    year, month, day = f"int({column} DIV 10000)", f"int({column} DIV 100 % 100)", f"{column} % 100"
+    return F.expr(
+        f"""CASE WHEN {column} >= 10000000 AND {column} <= 99999999
+            AND {month} >= 1 AND {month} <= 12 AND {day} >= 1
+            AND ({day} <= 28 OR {day} <= day(last_day(make_date({year}, {month}, 1))))
+        THEN make_date({year}, {month}, {day}) END"""
+    )
 
 
 def date_to_yyyymmdd(day: Column | str) -> Column:

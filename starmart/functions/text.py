@@ -30,7 +30,8 @@ def decode(column: str, labels: Mapping[str, str], otherwise: Column | None = No
 
 def without_prefix(column: str, prefix: str) -> Column:
     """Remove one leading ``prefix``, in any letter case."""
-    return F.regexp_replace(column, rf"(?i)\A\Q{prefix}\E", "")
+    has_prefix = F.startswith(F.lower(column), F.lit(prefix.lower()))
+    return F.coalesce(F.when(has_prefix, F.substr(column, F.lit(len(prefix) + 1))), column)
 
 
 def full_name(first: str = "first_name", last: str = "last_name") -> Column:

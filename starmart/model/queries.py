@@ -57,9 +57,9 @@ def dim_date(spark: SparkSession, location: str) -> DataFrame:
 
 def report_customers(spark: SparkSession, location: str) -> DataFrame:
     """The customer report's view: age group, segment, recency and spending of each buyer."""
-    return published_warehouse(spark, location).register_star_views()[REPORT_LAYER, "customers"]
+    return published_warehouse(spark, location).register_views()[REPORT_LAYER, "customers"]
 
 
 def report_products(spark: SparkSession, location: str) -> DataFrame:
     """The product report's view: segment, recency, reach and revenue of each sold product."""
-    return published_warehouse(spark, location).register_star_views()[REPORT_LAYER, "products"]
+    return published_warehouse(spark, location).register_views()[REPORT_LAYER, "products"]

@@ -6,10 +6,10 @@ out of the clean tables without storing them.
 """
 
 from abc import ABC, abstractmethod
-from collections.abc import Collection, Mapping
+from collections.abc import Collection, Iterable, Mapping
 from functools import cached_property, partial
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from starmart import schemas
@@ -22,10 +22,19 @@ from starmart.session import run_together
 # Periods of the order date that can be asked for like columns of the fact.
 PERIODS = {"order_year": "year(order_date)", "month_start": "trunc(order_date, 'month')"}
 
+# A column that tells lines' customers apart exactly as customer_key does, with values that mean
+# nothing. Counting customers by it spares a derived star the sort that numbers them.
+CUSTOMER_IDENTITY = "customer_identity"
+
+AMOUNTS = ("sales_amount", "quantity")
+
 
 class Star(ABC):
     """Order lines, customers, products and the calendar."""
 
+    # The dimensions in which a line's link can match several rows, each giving a fact row.
+    _multiplying: Collection[Dimension]
+
     @property
     @abstractmethod
     def _fact(self) -> DataFrame:
@@ -35,10 +44,6 @@ class Star(ABC):
     def _linked(self, dimension: Dimension, columns: Collection[str]) -> DataFrame:
         """A dimension's rows with its link column and at least the given columns."""
 
-    @abstractmethod
-    def _joined_dimensions(self, columns: Collection[str]) -> list[Dimension]:
-        """The dimensions to join to get every fact row with the given columns."""
-
     @abstractmethod
     def calendar(self) -> DataFrame:
         """The calendar dimension."""
@@ -68,50 +73,54 @@ class Star(ABC):
 
         A line without a customer or product has nulls for that side.
         """
-        columns = columns or FACT_COLUMNS
-        rows = self._fact
-        for dimension in self._joined_dimensions(columns):
-            rows = self._join(rows, dimension, columns)
-        return rows.select(*columns)
+        return self._lines(columns or FACT_COLUMNS, self._multiplying)
+
+    def combinations(self, *columns: str) -> DataFrame:
+        """Like ``lines``, but cheaper where it doesn't matter how often a row occurs."""
+        return self._lines(columns, ())
+
+    def lines_before_join(self, dimension: Dimension, *columns: str) -> DataFrame:
+        """The lines with a dimension's link column, to be aggregated per link and then joined.
+
+        Joining afterwards handles one row per customer or product, however many lines it has.
+        """
+        others = [each for each in self._multiplying if each != dimension]
+        return self._lines([dimension.link, *columns], others)
+
+    def join(
+        self, rows: DataFrame, dimension: Dimension, *columns: str, how: str = "inner"
+    ) -> DataFrame:
+        """Pair rows that have a dimension's link with its members, adding the given columns."""
+        lookup = self._linked(dimension, columns).select(dimension.link, *columns)
+        return rows.join(lookup, dimension.link, how)
 
     def subtotals(self, *by: str) -> DataFrame:
-        """Partial sums of ``sales_amount``, ``quantity`` and ``line_count`` with the columns ``by``.
+        """Partial sums of ``sales_amount`` and ``quantity`` with the columns ``by``.
 
-        The lines are summed per key before the last dimension is joined, so that join handles a
-        row per key, however many lines the key has. A group can span several rows: the caller
-        finishes with its own ``groupBy``, ``rollup`` or ``pivot``.
+        The lines are summed per link before the last dimension is joined. A group can span several
+        rows, so the caller finishes with its own ``groupBy``, ``rollup`` or ``pivot``.
         """
-        rows = self._fact.selectExpr("*", "1L AS line_count")
-        amounts = ["sales_amount", "quantity", "line_count"]
-        dimensions = self._joined_dimensions(by)
-        if dimensions:
-            *earlier, last = sorted(dimensions, key=lambda each: bool(self._asked_of(each, by)))
-            for dimension in earlier:
-                rows = self._join(rows, dimension, by)
-            known = [name for name in by if name in rows.columns]
-            sums = (F.expr(f"sum({name}) AS {name}") for name in amounts)
-            rows = self._join(rows.groupBy(last.link, *known).agg(*sums), last, by)
-        return rows.select(*by, *amounts)
+        asked = [each for each in DIMENSIONS if self._asked_of(each, by)]
+        if not asked and not self._multiplying:
+            return self.lines(*by, *AMOUNTS)
+        *_, last = asked or self._multiplying
+        described = self._asked_of(last, by)
+        known = [name for name in by if name not in described]
+        sums = (
+            self.lines_before_join(last, *known, *AMOUNTS)
+            .groupBy(last.link, *known)
+            .agg(*(F.expr(f"sum({name}) AS {name}") for name in AMOUNTS))
+        )
+        return self.join(sums, last, *described, how="left").select(*by, *AMOUNTS)
 
     def sales_by(self, *by: str, name: str = "total_sales") -> DataFrame:
         """The sales of each combination of the columns ``by`` that has lines."""
         return self.subtotals(*by).groupBy(*by).agg(F.sum("sales_amount").alias(name))
 
-    def combinations(self, *columns: str) -> DataFrame:
-        """Every combination of the columns that occurs on a line, once or more often.
-
-        This is cheaper than ``lines`` where repeats don't matter.
-        """
-        rows = self._fact
-        for dimension in DIMENSIONS:
-            if self._asked_of(dimension, columns):
-                rows = self._join(rows, dimension, columns)
-        return rows.select(*columns)
-
     def catalogue(self, *columns: str) -> DataFrame:
         """Columns of the product dimension, and ``sold``: whether any line names the product."""
         sold = self._fact.groupBy(PRODUCT.link).agg(F.lit(True).alias("sold"))
-        flagged = self._linked(PRODUCT, columns).join(sold, PRODUCT.link, "left")
+        flagged = self.join(sold, PRODUCT, *columns, how="right")
         return flagged.selectExpr(*columns, "sold IS NOT NULL AS sold")
 
     def first_order_date(self) -> Column:
@@ -125,14 +134,22 @@ class Star(ABC):
         """
         return self._fact.agg(F.max("order_date")).scalar()
 
-    def _asked_of(self, dimension: Dimension, columns: Collection[str]) -> list[str]:
-        own = self._fact.columns
-        return [name for name in dimension.columns if name in columns and name not in own]
+    def _asked_of(self, dimension: Dimension, columns: Iterable[str]) -> list[str]:
+        """Those of the columns that have to be fetched from the dimension."""
+        offered = {*dimension.columns, *([CUSTOMER_IDENTITY] if dimension == CUSTOMER else [])}
+        return [name for name in columns if name in offered and name not in self._fact.columns]
 
-    def _join(self, rows: DataFrame, dimension: Dimension, columns: Collection[str]) -> DataFrame:
-        asked = self._asked_of(dimension, columns)
-        lookup = self._linked(dimension, asked).select(dimension.link, *asked)
-        return rows.join(lookup, dimension.link, "left")
+    def _lines(self, columns: Collection[str], always_joined: Collection[Dimension]) -> DataFrame:
+        rows = self._fact
+        asked = {dimension: self._asked_of(dimension, columns) for dimension in DIMENSIONS}
+        lookups = {
+            dimension: partial(self._linked, dimension, names)
+            for dimension, names in asked.items()
+            if names or dimension in always_joined
+        }
+        for dimension, lookup in run_together(rows.sparkSession, lookups).items():
+            rows = rows.join(lookup.select(dimension.link, *asked[dimension]), dimension.link, "left")
+        return rows.select(*columns)
 
 
 def _with_periods(lines: DataFrame) -> DataFrame:
@@ -141,25 +158,25 @@ def _with_periods(lines: DataFrame) -> DataFrame:
 
 
 class StoredStar(Star):
-    """Four finished tables, joined by surrogate key and only where a column is asked for.
+    """Four finished tables, linked by surrogate key and joined only where a column is asked for.
 
     If the fact comes with its ``order_year`` partition column, filters on the year skip folders.
     """
 
+    _multiplying = ()
+
     def __init__(self, tables: Mapping[str, DataFrame]) -> None:
         self._tables = tables
 
     @cached_property
     def _fact(self) -> DataFrame:
         links = (f"{dimension.key} AS {dimension.link}" for dimension in DIMENSIONS)
-        return _with_periods(self._tables[schemas.FACT_SALES].selectExpr("*", *links))
+        identity = f"{CUSTOMER.key} AS {CUSTOMER_IDENTITY}"
+        return _with_periods(self._tables[schemas.FACT_SALES].selectExpr("*", *links, identity))
 
     def _linked(self, dimension: Dimension, columns: Collection[str]) -> DataFrame:
         return self._tables[dimension.table].selectExpr("*", f"{dimension.key} AS {dimension.link}")
 
-    def _joined_dimensions(self, columns: Collection[str]) -> list[Dimension]:
-        return [dimension for dimension in DIMENSIONS if self._asked_of(dimension, columns)]
-
     def calendar(self) -> DataFrame:
         return self._tables[schemas.DIM_DATE]
 
@@ -171,6 +188,8 @@ class DerivedStar(Star):
     Numbering a dimension costs a sort, so it happens only once its surrogate key is asked for.
     """
 
+    _multiplying = DIMENSIONS
+
     def __init__(self, clean: TableReader) -> None:
         self._clean = clean
         self._numbered: dict[Dimension, DataFrame] = {}
@@ -186,17 +205,10 @@ class DerivedStar(Star):
             rows = self._numbered[dimension]
         else:
             rows = dimension.members(self._clean)
+        if CUSTOMER_IDENTITY in columns:
+            copy = F.row_number().over(Window.partitionBy("customer_id").orderBy(*CUSTOMER.key_order))
+            rows = rows.withColumn(CUSTOMER_IDENTITY, F.struct("customer_id", copy))
         return rows.withColumn(dimension.link, dimension.business_key())
 
-    def _joined_dimensions(self, columns: Collection[str]) -> list[Dimension]:
-        builds = {
-            dimension: partial(dimension.build, self._clean)
-            for dimension in DIMENSIONS
-            if dimension.key in columns and dimension not in self._numbered
-        }
-        self._numbered |= run_together(self._fact.sparkSession, builds)
-        # Always both: a business key that a dimension repeats multiplies the line.
-        return list(DIMENSIONS)
-
     def calendar(self) -> DataFrame:
         return build_calendar(self._clean(schemas.SALES))

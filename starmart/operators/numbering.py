@@ -18,12 +18,12 @@ def with_dense_key(rows: DataFrame, key: str, order_by: Sequence[str], start: in
 
     A range sort spreads the rows over partitions, each partition counts its own rows, and the
     sizes of the partitions before it (one number each) are its offset. The sorted rows are
-    checkpointed first, so offsets and keys still agree after an executor is lost.
+    stored first, so offsets and keys still agree after an executor is lost.
 
     Rows that are equal in ``order_by`` take consecutive keys. The partition that a row came from
     is the last sort column, which lets even a huge run of equal rows span several ranges.
     """
-    ordered = scratch.checkpoint(
+    ordered = scratch.stage(
         rows.withColumn("_origin", F.spark_partition_id())
         .orderBy(*order_by, "_origin")
         .select(*rows.columns, F.monotonically_increasing_id().alias("_position"))

@@ -25,7 +25,9 @@ from starmart.sources.lines import accepted_rows, rejected_lines
 from starmart.storage.layer import Layer, Partitioning, Snapshot, TableVersion
 from starmart.warehouse import LOAD_STAMP
 
-STAR_PARTITIONING = {schemas.FACT_SALES: Partitioning("order_year", PERIODS["order_year"])}
+STAR_PARTITIONING = {
+    schemas.FACT_SALES: Partitioning("order_year", PERIODS["order_year"], rebalance=False)
+}
 
 
 def replace_tables(
@@ -36,7 +38,9 @@ def replace_tables(
 ) -> TableReader:
     """Write some of a layer's tables anew, publish them together, and return their reader."""
     base = layer.current()
-    return layer.reader(layer.publish(base, run.store(layer, builders).values(), refresh=refresh))
+    snapshot = layer.publish(base, run.store(layer, builders).values(), refresh=refresh)
+    run.warehouse.update_views()
+    return layer.reader(snapshot)
 
 
 def load_raw_table(run: Run, lines: DataFrame, source: str) -> DataFrame:
@@ -122,4 +126,4 @@ def _publish_star(
     with run.step(gold, "key_rules"):
         require_valid_keys(gold.reader(Snapshot(tables=versions)))
     gold.publish(base, versions.values(), refresh=refresh)
-    run.warehouse.register_star_views()
+    run.warehouse.update_views()

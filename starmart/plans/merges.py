@@ -8,14 +8,18 @@ the same delivery again changes no row.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from starmart import schemas
 from starmart.functions.text import match_key
 from starmart.model.cleaning import clean_customers, clean_products, clean_sales
 from starmart.operators.joins import join_summary
 from starmart.operators.numbering import with_dense_key
 from starmart.operators.reshape import union_all
+from starmart.schemas import TableReader
+from starmart.sources.lines import accepted_rows
 from starmart.storage import scratch
 from starmart.storage.layer import Layer
 from starmart.storage.upsert import by_id_block, by_month, replace_groups, upsert
+from starmart.warehouse import Warehouse
 
 CUSTOMER_TABLE = "customers"
 PRODUCT_TABLE = "product_history"
@@ -137,3 +141,24 @@ def merge_sales(layer: Layer, delivered: DataFrame) -> DataFrame:
             "sales_after",
         )
     )
+
+
+_JOBS = {
+    schemas.CUSTOMERS: (CUSTOMER_TABLE, store_customers, merge_customers),
+    schemas.PRODUCTS: (PRODUCT_TABLE, store_products, merge_products),
+    schemas.SALES: (SALES_TABLE, store_sales, merge_sales),
+}
+
+
+def merge_delivery(
+    warehouse: Warehouse, source: str, initial: TableReader, lines: DataFrame
+) -> DataFrame:
+    """Merge one CRM source's accepted lines into its live table, and return the merge's result.
+
+    If the warehouse has no such table yet, it is started from the ``initial`` raw rows.
+    """
+    table, store, merge = _JOBS[source]
+    layer = warehouse.live(table)
+    if table not in layer.current().tables:
+        store(layer, initial(source))
+    return merge(layer, accepted_rows(lines, source))

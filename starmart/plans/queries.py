@@ -14,7 +14,7 @@ from starmart.plans import drills, layers, merges, refresh, summaries
 from starmart.plans.run import Run
 from starmart.schemas import CUSTOMERS, PRODUCTS, SALES
 from starmart.sources.extracts import BUSINESS_DATE, BUSINESS_TIME, Extracts
-from starmart.sources.lines import accepted_rows, accepted_tables
+from starmart.sources.lines import accepted_tables
 from starmart.warehouse import Warehouse
 
 
@@ -68,10 +68,8 @@ def merge_customer_delivery(
 ) -> DataFrame:
     """Upsert the delivered customers into the stored table, keeping existing keys stable."""
     extracts = Extracts(spark, folder)
-    layer = Warehouse(spark, location).live(merges.CUSTOMER_TABLE)
-    if merges.CUSTOMER_TABLE not in layer.current().tables:
-        merges.store_customers(layer, extracts.raw(CUSTOMERS))
-    return merges.merge_customers(layer, accepted_rows(extracts.delivery(), CUSTOMERS))
+    warehouse = Warehouse(spark, location)
+    return merges.merge_delivery(warehouse, CUSTOMERS, extracts.raw, extracts.delivery())
 
 
 def merge_product_versions(
@@ -79,10 +77,8 @@ def merge_product_versions(
 ) -> DataFrame:
     """Upsert the delivered product versions, closing or reopening their neighbours' validity."""
     extracts = Extracts(spark, folder)
-    layer = Warehouse(spark, location).live(merges.PRODUCT_TABLE)
-    if merges.PRODUCT_TABLE not in layer.current().tables:
-        merges.store_products(layer, extracts.raw(PRODUCTS))
-    return merges.merge_products(layer, accepted_rows(extracts.delivery(), PRODUCTS))
+    warehouse = Warehouse(spark, location)
+    return merges.merge_delivery(warehouse, PRODUCTS, extracts.raw, extracts.delivery())
 
 
 def merge_sales_delivery(
@@ -90,7 +86,5 @@ def merge_sales_delivery(
 ) -> DataFrame:
     """Merge new, late and corrected orders into the stored sales, and balance each month."""
     extracts = Extracts(spark, folder)
-    layer = Warehouse(spark, location).live(merges.SALES_TABLE)
-    if merges.SALES_TABLE not in layer.current().tables:
-        merges.store_sales(layer, extracts.raw(SALES))
-    return merges.merge_sales(layer, accepted_rows(extracts.delivery(), SALES))
+    warehouse = Warehouse(spark, location)
+    return merges.merge_delivery(warehouse, SALES, extracts.raw, extracts.delivery())

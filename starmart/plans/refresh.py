@@ -47,6 +47,7 @@ def refresh_warehouse(
     if _refresh_of(warehouse.silver) != refresh:
         load_silver(run, warehouse.raw, loaded_at or datetime.now(), refresh)
     load_gold(run, warehouse.clean, refresh)
+    warehouse.register_views()
     return warehouse
 
 

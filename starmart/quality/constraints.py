@@ -1,31 +1,31 @@
-"""The star schema's declared rules. Parquet enforces none, so they are tested before publishing."""
+"""The star schema's declared rules. Parquet enforces none, so they are tested before publishing.
 
-from collections.abc import Sequence
-from typing import Literal, NamedTuple
+Every check returns ``table_name``, ``column_name``, ``rule`` and ``violations``, the number of
+offending rows, for each of its rules.
+"""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
 from starmart import schemas
-from starmart.model.dimensions import DIMENSIONS
 from starmart.operators.reshape import union_all
-from starmart.schemas import TableReader
+from starmart.schemas import FACT_SALES, TableReader
 
+# A rule's table, column and kind.
+Rule = tuple[str, str, str]
 
-class Constraint(NamedTuple):
-    """A rule on one column. A foreign key's ``parent`` is the table that must hold its values."""
+# Columns that must be unique and not null, with their tables. The fact refers to two of them.
+KEYS = {key: table for table, key in schemas.PRIMARY_KEYS.items()} | {"full_date": schemas.DIM_DATE}
+FOREIGN_KEYS = ("customer_key", "product_key")
 
-    table: str
-    column: str
-    rule: Literal["not_null", "unique", "foreign_key", "max_length"]
-    parent: str | None = None
+TABLES_WITH_SOURCE_TEXT = (schemas.DIM_CUSTOMERS, schemas.DIM_PRODUCTS, FACT_SALES)
 
 
 class ConstraintError(ValueError):
     """Tables break key rules. ``violations`` counts the offending rows of every broken rule."""
 
-    def __init__(self, violations: dict[tuple[str, str, str], int]) -> None:
+    def __init__(self, violations: dict[Rule, int]) -> None:
         self.violations = violations
         broken = (
             f"{table}.{column} {rule} ({rows} rows)"
@@ -34,68 +34,63 @@ class ConstraintError(ValueError):
         super().__init__(f"Broken key rules: {'; '.join(broken)}")
 
 
-# Breaking one of these makes joins lose or multiply rows, so it blocks a load.
-KEY_CONSTRAINTS = (
-    *(
-        Constraint(table, column, rule)
-        for table, column in (*schemas.PRIMARY_KEYS.items(), (schemas.DIM_DATE, "full_date"))
-        for rule in ("not_null", "unique")
-    ),
-    *(Constraint(schemas.FACT_SALES, each.key, "foreign_key", each.table) for each in DIMENSIONS),
-)
+def key_violations(tables: TableReader) -> DataFrame:
+    """Check the not-null, unique and foreign key rules; breaking one loses or multiplies rows.
 
-# Text over the declared width is reported but loaded whole.
-LENGTH_CONSTRAINTS = tuple(
-    Constraint(table, column.name, "max_length")
-    for table in (schemas.DIM_CUSTOMERS, schemas.DIM_PRODUCTS, schemas.FACT_SALES)
-    for column in schemas.STAR_SCHEMAS[table]
-    if isinstance(column.dataType, StringType)
-)
+    One aggregation settles them all, without a join: for each value of each key it counts the
+    dimension rows that hold it and the fact rows that refer to it.
+    """
 
-# The rules that a row can break by itself, as SQL conditions on its column.
-_ROW_RULES = {"not_null": "{} IS NULL", "max_length": f"length({{}}) > {schemas.TEXT_WIDTH}"}
+    def uses(table: str, key: str) -> DataFrame:
+        return tables(table).selectExpr(f"'{key}' AS key", key, f"{table == FACT_SALES} AS in_fact")
 
+    values = (
+        union_all([*map(uses, KEYS.values(), KEYS), *(uses(FACT_SALES, k) for k in FOREIGN_KEYS)])
+        .groupBy("key", *KEYS)
+        .agg(F.expr("count_if(NOT in_fact) AS holders"), F.expr("count_if(in_fact) AS lines"))
+    )
+    counts = {}
+    for key, table in KEYS.items():
+        filled = f"{key} IS NOT NULL"
+        counts[table, key, "not_null"] = f"sum(holders) FILTER (WHERE key = '{key}' AND NOT {filled})"
+        counts[table, key, "unique"] = f"sum(holders) FILTER (WHERE {filled} AND holders > 1)"
+        if key in FOREIGN_KEYS:
+            orphans = f"sum(lines) FILTER (WHERE {filled} AND holders = 0)"
+            counts[FACT_SALES, key, "foreign_key"] = orphans
+    return _tally(values, counts)
+
+
+def length_violations(tables: TableReader) -> DataFrame:
+    """Check text against its declared width. Longer text is reported, but loaded whole."""
+    results = []
+    for table in TABLES_WITH_SOURCE_TEXT:
+        counts = {
+            (table, each.name, "max_length"): f"count_if(length({each.name}) > {schemas.TEXT_WIDTH})"
+            for each in schemas.STAR_SCHEMAS[table]
+            if isinstance(each.dataType, StringType)
+        }
+        results.append(_tally(tables(table), counts))
+    return union_all(results)
 
-def count_violations(
-    tables: TableReader, constraints: Sequence[Constraint] = KEY_CONSTRAINTS + LENGTH_CONSTRAINTS
-) -> DataFrame:
-    """One row per constraint with the number of rows that break it.
 
-    A table's single-row rules share one scan. The others count rows per value first, so a hot
-    key is one row by the time it is shuffled.
-    """
-    results = []
-    scans: dict[str, dict[Constraint, str]] = {}
-    for each in constraints:
-        if each.rule in _ROW_RULES:
-            offends = _ROW_RULES[each.rule].format(each.column)
-            scans.setdefault(each.table, {})[each] = f"count_if({offends})"
-        else:
-            results.append(_tally(_offending_values(tables, each), {each: "nvl(sum(count), 0)"}))
-    return union_all([*results, *(_tally(tables(name), counts) for name, counts in scans.items())])
-
-
-def _offending_values(tables: TableReader, constraint: Constraint) -> DataFrame:
-    column = constraint.column
-    values = tables(constraint.table).where(F.isnotnull(column)).groupBy(column).count()
-    if constraint.rule == "unique":
-        return values.where("count > 1")
-    return values.join(tables(constraint.parent).select(column), column, "left_anti")
-
-
-def _tally(rows: DataFrame, counts: dict[Constraint, str]) -> DataFrame:
-    """Evaluate one SQL aggregate per constraint, and return a labelled row for each."""
+def count_violations(tables: TableReader) -> DataFrame:
+    """Check every declared rule."""
+    return key_violations(tables).union(length_violations(tables))
+
+
+def _tally(rows: DataFrame, counts: dict[Rule, str]) -> DataFrame:
+    """Evaluate one SQL aggregate per rule, and return a labelled row for each."""
     results = (
         f"struct('{table}' AS table_name, '{column}' AS column_name, '{rule}' AS rule, "
-        f"{count} AS violations)"
-        for (table, column, rule, _), count in counts.items()
+        f"nvl({count}, 0) AS violations)"
+        for (table, column, rule), count in counts.items()
     )
     return rows.selectExpr(f"array({', '.join(results)}) AS results").select(F.inline("results"))
 
 
 def require_valid_keys(tables: TableReader) -> None:
     """Raise a ``ConstraintError`` that names every broken key rule, if there is one."""
-    results = count_violations(tables, KEY_CONSTRAINTS).collect()
+    results = key_violations(tables).collect()
     broken = {(table, column, rule): rows for table, column, rule, rows in results if rows}
     if broken:
         raise ConstraintError(broken)

@@ -13,19 +13,22 @@ V = TypeVar("V")
 
 _SPLIT_EVERY_SKEWED_JOIN = "spark.sql.adaptive.forceOptimizeSkewedJoin"
 
+SETTINGS = {
+    "spark.ui.enabled": "false",
+    "spark.ui.showConsoleProgress": "false",
+    "spark.sql.session.timeZone": "UTC",
+    # One refresh generates more classes than the default cache of 100 holds.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    # Recording the Python line of every column operation makes plans slow to build.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
+
 
 def build_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
 ) -> SparkSession:
     """Start a session. Leave ``master`` out under ``spark-submit``, which supplies its own."""
-    builder = (
-        SparkSession.builder.appName("starmart")
-        .config("spark.ui.enabled", "false")
-        .config("spark.ui.showConsoleProgress", "false")
-        .config("spark.sql.session.timeZone", "UTC")
-        .config("spark.python.sql.dataFrameDebugging.enabled", "false")
-        .config(map=dict(settings or {}))
-    )
+    builder = SparkSession.builder.appName("starmart").config(map=SETTINGS | dict(settings or {}))
     return (builder.master(master) if master else builder).getOrCreate()
 
 

@@ -20,12 +20,14 @@ _TIME = "(?:[01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]"
 
 # How a non-empty field of each type is written. The cast then checks ranges and month lengths.
 _SPELLINGS = {
-    "string": "[^,]+",
     "int": _INTEGER,
     "bigint": _INTEGER,
     "date": _DAY,
     "timestamp_ntz": f"{_DAY}(?: {_TIME})?",
 }
+_WIDTHS = {"string": f"[^,]{{1,{TEXT_WIDTH}}}"}
+
+_IS_DATA = "line_no != 1 AND content != ''"
 
 
 def _split(lines: DataFrame) -> DataFrame:
@@ -45,23 +47,24 @@ def _value(position: int, data_type: str) -> str:
     return f"try_cast(nullif(get(fields, {position}), '') AS {data_type})"
 
 
+def _fits(types: list[str], spellings: dict[str, str]) -> str:
+    """SQL that tests whether each field of a line is empty or spelled as given for its type."""
+    fields = ",".join(f"(?:{spellings.get(data_type, '[^,]+')})?" for data_type in types)
+    return rf"content RLIKE r'\A{fields}\z'"
+
+
 def _verdict(schema: StructType) -> str:
-    """SQL for the verdict on a split line of a source with this schema."""
+    """SQL for the verdict on a split data line of a source with this schema."""
     types = _types(schema)
-    spelling = ",".join(f"(?:{_SPELLINGS[data_type]})?" for data_type in types)
-    invalid = [rf"content NOT RLIKE r'\A{spelling}\z'"]
-    too_long = []
+    valid = [_fits(types, _SPELLINGS)]
     for position, data_type in enumerate(types):
-        field = f"get(fields, {position})"
-        if data_type == "string":
-            too_long.append(f"length({field}) > {TEXT_WIDTH}")
-        else:
-            invalid.append(f"({field} != '' AND try_cast({field} AS {data_type}) IS NULL)")
+        if data_type != "string":
+            field = f"get(fields, {position})"
+            valid.append(f"({field} = '' OR try_cast({field} AS {data_type}) IS NOT NULL)")
     return f"""CASE
-        WHEN line_no = 1 OR content = '' THEN '{SKIPPED}'
         WHEN size(fields) != {len(types)} THEN 'field_count'
-        WHEN {" OR ".join(invalid)} THEN 'bad_value'
-        WHEN {" OR ".join(too_long)} THEN 'too_long'
+        WHEN NOT ({" AND ".join(valid)}) THEN 'bad_value'
+        WHEN NOT {_fits(types, _WIDTHS)} THEN 'too_long'
         ELSE '{ACCEPTED}' END"""
 
 
@@ -72,7 +75,7 @@ def with_verdict(lines: DataFrame) -> DataFrame:
     reason to refuse the line: ``field_count``, ``bad_value`` or ``too_long``.
     """
     cases = " ".join(f"WHEN '{name}' THEN {_verdict(each)}" for name, each in RAW_SCHEMAS.items())
-    verdict = f"CASE source_name {cases} ELSE '{SKIPPED}' END"
+    verdict = f"nvl(if({_IS_DATA}, CASE source_name {cases} END, NULL), '{SKIPPED}')"
     return _split(lines).selectExpr(*lines.columns, f"explode(array({verdict})) AS verdict")
 
 
@@ -87,7 +90,8 @@ def accepted_rows(lines: DataFrame, source: str) -> DataFrame:
     schema = RAW_SCHEMAS[source]
     own = _split(lines.where(f"source_name = '{source}'"))
     values = (_value(position, data_type) for position, data_type in enumerate(_types(schema)))
-    return own.where(f"{_verdict(schema)} = '{ACCEPTED}'").selectExpr(*values).toDF(*schema.names)
+    accepted = own.where(f"{_IS_DATA} AND {_verdict(schema)} = '{ACCEPTED}'")
+    return accepted.selectExpr(*values).toDF(*schema.names)
 
 
 def accepted_tables(lines: DataFrame) -> TableReader:

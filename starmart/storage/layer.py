@@ -12,7 +12,7 @@ again, and a reader keeps a consistent set of tables for as long as it holds its
 
 import json
 import uuid
-from collections.abc import Collection, Iterable
+from collections.abc import Collection, Iterable, Iterator
 from dataclasses import asdict, dataclass, field, replace
 from typing import Any, NamedTuple
 
@@ -35,10 +35,15 @@ class PublishConflictError(RuntimeError):
 
 
 class Partitioning(NamedTuple):
-    """Splits a table into folders by ``column``, an integer SQL ``expression`` over its rows."""
+    """Splits a table into folders by ``column``, an integer SQL ``expression`` over its rows.
+
+    ``rebalance`` shuffles before writing, which gathers small partitions into few files and
+    splits large ones. It is not worth it for a handful of partitions.
+    """
 
     column: str
     expression: str
+    rebalance: bool = True
 
 
 @dataclass(frozen=True)
@@ -120,6 +125,14 @@ class Layer:
         """The latest snapshot; an empty one before anything is published."""
         return next(iter(self.history(1)), Snapshot())
 
+    def data_folders(self) -> Iterator[str]:
+        """Every folder of data in the layer, published or not, relative to the warehouse."""
+        for table in self.folder.names():
+            for load in (self.folder / table).names():
+                folder = f"{self.name}/{table}/{load}"
+                parts = [name for name in (self._warehouse / folder).names() if "=" in name]
+                yield from [f"{folder}/{part}" for part in parts] or [folder]
+
     def reader(self, snapshot: Snapshot | None = None) -> TableReader:
         """Read tables by name, all from one snapshot: by default the one that is current now."""
         tables = (snapshot or self.current()).tables
@@ -159,9 +172,9 @@ class Layer:
         target = self.folder / name / load
         schema = rows.schema.jsonValue()
         if partitioning:
-            # Rebalancing gathers small partitions into few files and splits large ones.
             rows = rows.withColumn(partitioning.column, F.expr(partitioning.expression))
-            rows = rows.hint("rebalance", partitioning.column)
+            if partitioning.rebalance:
+                rows = rows.hint("rebalance", partitioning.column)
         written = Observation()
         writer = rows.observe(written, F.expr("count(*) AS rows")).write
         writer.parquet(target.path, partitionBy=partitioning and partitioning.column)

@@ -1,6 +1,7 @@
 """A warehouse: its layers, its audit trail and the SQL views over them."""
 
 from datetime import date
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -21,6 +22,9 @@ AUDIT_SCHEMA = (
     "seconds double, rows bigint, error string"
 )
 
+# The warehouse that each session's views show.
+_VIEWED_LOCATIONS: WeakKeyDictionary[SparkSession, str] = WeakKeyDictionary()
+
 
 class Warehouse:
     """The tables under one location.
@@ -72,36 +76,54 @@ class Warehouse:
         """The current gold snapshot. It stays readable and unchanged through later loads."""
         return stored_star(self.gold, self.gold.current().tables)
 
-    def register_star_views(self) -> dict[tuple[str, str], DataFrame]:
-        """Point the session's ``gold_*`` and ``report_*`` views at the current gold snapshot."""
-        star = self.star()
-        tables = {(self.gold.name, name): star.table(name) for name in STAR_SCHEMAS}
-        reports = {(REPORT_LAYER, name): report(star) for name, report in REPORTS.items()}
-        return _register(tables | reports)
-
     def register_views(self) -> dict[tuple[str, str], DataFrame]:
-        """Make every published table and report queryable in SQL as ``<layer>_<name>``.
+        """Make every published table and both reports queryable in SQL as ``<layer>_<name>``.
 
-        Returns them by layer and name.
+        From now on the views follow each load of this warehouse in this session; call again to
+        catch up with a load that ran elsewhere. Returns the views by layer and name.
         """
-        tables = {}
-        for layer in (self.bronze, self.silver):
-            for name, version in layer.current().tables.items():
-                if name in RAW_SCHEMAS:
-                    tables[layer.name, name] = layer.read(version)
-        star = self.register_star_views() if self.gold.current().tables else {}
-        return _register(tables) | star
+        views = {
+            (layer.name, name): layer.read(version)
+            for layer in (self.bronze, self.silver)
+            for name, version in layer.current().tables.items()
+            if name in RAW_SCHEMAS
+        }
+        if self.gold.current().tables:
+            star = self.star()
+            views |= {(self.gold.name, name): star.table(name) for name in STAR_SCHEMAS}
+            views |= {(REPORT_LAYER, name): report(star) for name, report in REPORTS.items()}
+        for (layer, name), rows in views.items():
+            rows.createOrReplaceTempView(f"{layer}_{name}")
+        _VIEWED_LOCATIONS[self.spark] = self.folder.path
+        return views
+
+    def update_views(self) -> None:
+        """Move the session's views to the latest snapshots, if they show this warehouse."""
+        if _VIEWED_LOCATIONS.get(self.spark) == self.folder.path:
+            self.register_views()
 
     def audit(self) -> DataFrame:
         """Every step of every load so far, with its rows, duration and error, if any."""
         self.audit_folder.create()
         return self.spark.read.schema(AUDIT_SCHEMA).json(self.audit_folder.path)
 
+    def unused_folders(self, keep: int = 2) -> list[str]:
+        """Data folders that none of the last ``keep`` snapshots of any layer uses.
 
-def _register(views: dict[tuple[str, str], DataFrame]) -> dict[tuple[str, str], DataFrame]:
-    for (layer, name), rows in views.items():
-        rows.createOrReplaceTempView(f"{layer}_{name}")
-    return views
+        They hold replaced tables and the remains of failed loads. No job deletes them, because a
+        reader may still hold an old snapshot; remove them at a time when no load is running.
+        """
+        live = map(self.live, (self.folder / "live").names())
+        layers = [self.bronze, self.silver, self.gold, self.dashboard, *live]
+        used = {
+            f"{version.home}/{folder}"
+            for layer in layers
+            for snapshot in layer.history(keep)
+            for version in snapshot.tables.values()
+            for folder in version.folders
+        }
+        stored = (folder for layer in layers for folder in layer.data_folders())
+        return [(self.folder / folder).path for folder in stored if folder not in used]
 
 
 def stored_star(layer: Layer, versions: dict[str, TableVersion]) -> Star:
