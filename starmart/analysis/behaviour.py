@@ -12,7 +12,7 @@ from starmart.model.dimensions import CUSTOMER
 from starmart.model.star import CUSTOMER_IDENTITY, Star
 from starmart.operators.components import connected_components
 from starmart.operators.itemsets import frequent_itemsets
-from starmart.operators.joins import join_summary
+from starmart.operators.joins import look_up
 
 
 def customer_segment_counts(star: Star) -> DataFrame:
@@ -86,9 +86,11 @@ def segment_migration(star: Star) -> DataFrame:
         .withColumn("segment", customer_segment("lifespan", "spending"))
         .withColumn("before", F.lag("segment").over(so_far))
     )
-    changes = star.join(standings, CUSTOMER).groupBy("order_year", "until", "before", "segment").count()
     return (
-        changes.withColumn("until", F.coalesce("until", F.year(star.last_order_date())))
+        star.join(standings, CUSTOMER)
+        .groupBy("order_year", "until", "before", "segment")
+        .count()
+        .withColumn("until", F.coalesce("until", F.year(star.last_order_date())))
         .withColumn("calendar_year", F.explode(F.sequence("order_year", "until")))
         .withColumn("previous_segment", F.expr("if(calendar_year = order_year, before, segment)"))
         .groupBy("calendar_year", "previous_segment", "segment")
@@ -105,10 +107,10 @@ def identity_groups(raw_customers: DataFrame) -> DataFrame:
     records = raw_customers.where("cst_id IS NOT NULL")
     numbers = records.select("cst_id", match_key("cst_key").alias("number")).where("number != ''")
     owners = numbers.groupBy("number").agg(F.min("cst_id").alias("owner"))
-    roots = connected_components(join_summary(numbers, owners, "number"), "cst_id", "owner")
+    roots = connected_components(look_up(numbers, owners, "number"), "cst_id", "owner")
 
     sizes = roots.groupBy("root").agg((F.count("*") + 1).alias("size"))
-    members = join_summary(roots, sizes, "root").unionByName(sizes.selectExpr("*", "root AS node"))
+    members = look_up(roots, sizes, "root").unionByName(sizes.selectExpr("*", "root AS node"))
     return (
         records.select("cst_id")
         .distinct()

@@ -22,7 +22,7 @@ def table_inventory(spark: SparkSession, location: str) -> DataFrame:
 def column_profile(
     spark: SparkSession, location: str, table: str = schemas.DIM_CUSTOMERS
 ) -> DataFrame:
-    """The declared type, nullability and width of each column of a star or raw table, and its data."""
+    """Each column of a star or raw table as declared, beside the nulls and lengths found."""
     source = open_location(spark, location)
     if table in schemas.RAW_SCHEMAS:
         return exploration.column_profile(source.raw(table), schemas.RAW_SCHEMAS[table])

@@ -9,9 +9,9 @@ from pyspark.sql import functions as F
 
 from starmart.functions.numbers import rounded_quotient
 from starmart.model.star import Star
-from starmart.operators.joins import with_total
 from starmart.operators.ranking import top_k, top_ranks
 from starmart.operators.reshape import union_all
+from starmart.operators.totals import with_total
 from starmart.storage import scratch
 
 _NAMED_CUSTOMER = ("customer_key", "first_name", "last_name")

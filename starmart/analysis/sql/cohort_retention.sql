@@ -5,7 +5,8 @@ WITH lines AS (
 ), sizes AS (
     SELECT cohort_month, count(DISTINCT customer_key) AS cohort_size FROM lines GROUP BY ALL
 )
-SELECT cohort_month, date_diff('month', cohort_month, month_start)::INT AS months_since, cohort_size,
+SELECT cohort_month, date_diff('month', cohort_month, month_start)::INT AS months_since,
+    cohort_size,
     count(DISTINCT customer_key) AS active_customers, active_customers / cohort_size AS retention,
     sum(sales_amount)::BIGINT AS total_sales
 FROM lines JOIN sizes USING (cohort_month) GROUP BY cohort_month, months_since, cohort_size

@@ -18,8 +18,8 @@ from starmart.model.dimensions import CUSTOMER
 from starmart.model.reports import customer_report, product_report
 from starmart.model.star import Star
 from starmart.operators.cubes import cube
-from starmart.operators.joins import with_total
 from starmart.operators.reshape import union_all
+from starmart.operators.totals import with_total
 
 LIFETIME_COLUMNS = (
     "customer_key",

@@ -11,9 +11,9 @@ from starmart.functions.numbers import growth
 from starmart.functions.text import full_name
 from starmart.model.star import CUSTOMER_IDENTITY, Star
 from starmart.operators.cubes import cube, distinct_count_cube, setting_columns
-from starmart.operators.joins import with_total
 from starmart.operators.ranking import top_k_per_group
 from starmart.operators.reshape import union_all
+from starmart.operators.totals import with_total
 from starmart.storage import scratch
 
 SLICERS = {"order_year": "all_years", "category": "all_categories", "country": "all_countries"}

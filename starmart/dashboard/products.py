@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from starmart.dashboard.measures import Selection, evaluate
 from starmart.model.star import Star
 from starmart.operators.cubes import cube
-from starmart.operators.joins import with_total
+from starmart.operators.totals import with_total
 
 HIERARCHY = ("category", "subcategory", "product_name")
 

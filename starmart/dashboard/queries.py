@@ -23,7 +23,7 @@ PRODUCT_PAGE_SELECTION: Selection = {
 
 
 def refresh_bi_model(spark: SparkSession, location: str) -> DataFrame:
-    """Refresh the dashboard's model, and return the figures that reconcile it with the warehouse."""
+    """Refresh the dashboard's model, and return the figures that reconcile it with gold."""
     return model.refresh_model(Run(published_warehouse(spark, location)))
 
 

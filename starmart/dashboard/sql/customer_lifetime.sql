@@ -7,7 +7,8 @@ WITH bought AS (
 SELECT customer_key, name AS full_name, if(country = 'n/a', 'Unknown', country) AS country,
     replace(gender, 'n/a', 'Unknown') AS gender,
     replace(marital_status, 'n/a', 'Unknown') AS marital_status,
-    earliest AS first_order_date, latest AS last_order_date, year(earliest)::INT AS first_order_year,
+    earliest AS first_order_date, latest AS last_order_date,
+    year(earliest)::INT AS first_order_year,
     span AS lifespan_months, sales AS lifetime_sales, coalesce(orders, 0) AS lifetime_orders,
     if(span >= 12 AND sales NOTNULL, if(sales > 5000, 'VIP', 'Regular'), 'New') AS customer_segment,
     age, replace(age_group, 'n/a', 'Unknown') AS age_group,

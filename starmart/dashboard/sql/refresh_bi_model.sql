@@ -1,6 +1,7 @@
 SELECT measure, label, figure::DOUBLE AS figure
 FROM (
-    SELECT unnest(['Total Sales', 'Total Orders', 'Total Customers', 'Avg Order Value']), NULL::VARCHAR,
+    SELECT unnest(['Total Sales', 'Total Orders', 'Total Customers', 'Avg Order Value']),
+        NULL::VARCHAR,
         unnest([sum(sales_amount), count(DISTINCT [order_number]), count(DISTINCT [customer_key]),
             sum(sales_amount) / count(DISTINCT [order_number])])
     FROM fact_sales

@@ -2,7 +2,8 @@ SELECT grouping(order_year) = 1 AS all_years, grouping(category) = 1 AS all_cate
     grouping(shown_country) = 1 AS all_countries, order_year, category, shown_country AS country,
     sum(sales_amount)::BIGINT AS total_sales, sum(quantity)::BIGINT AS total_quantity,
     sum(quantity::BIGINT * cost)::BIGINT AS total_cost,
-    count(DISTINCT [order_number]) AS total_orders, count(DISTINCT [customer_key]) AS total_customers,
+    count(DISTINCT [order_number]) AS total_orders,
+    count(DISTINCT [customer_key]) AS total_customers,
     if(total_sales ISNULL AND total_cost ISNULL, NULL,
         coalesce(total_sales, 0) - coalesce(total_cost, 0)) AS gross_profit,
     total_sales / total_orders AS avg_order_value,

@@ -1,9 +1,11 @@
 WITH years AS (
     SELECT order_year, sum(sales_amount)::BIGINT AS total_sales,
-        count(DISTINCT [order_number]) AS total_orders, total_sales / total_orders AS avg_order_value,
+        count(DISTINCT [order_number]) AS total_orders,
+        total_sales / total_orders AS avg_order_value,
         count(*) / total_orders AS lines_per_order,
         coalesce(order_year > (SELECT year(min(order_date) - 1) FROM fact_sales)
-            AND order_year < (SELECT year(max(order_date) + 1) FROM fact_sales), false) AS is_complete
+            AND order_year < (SELECT year(max(order_date) + 1) FROM fact_sales), false)
+                AS is_complete
     FROM star_lines GROUP BY order_year
 )
 SELECT this.*,

@@ -46,7 +46,8 @@ def clean_products(raw: DataFrame) -> DataFrame:
     The source's end dates are unreliable, so a version ends the day before the next one under
     the same whole key starts. Columns beyond the raw ones are passed through.
     """
-    others = [name for name in raw.columns if name not in schemas.RAW_SCHEMAS[schemas.PRODUCTS].names]
+    declared = schemas.RAW_SCHEMAS[schemas.PRODUCTS].names
+    others = [name for name in raw.columns if name not in declared]
     versions = with_next_start(
         raw,
         key=match_key("prd_key"),

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from starmart import schemas
 from starmart.functions.text import UNKNOWN, match_key
+from starmart.operators.joins import enrich
 from starmart.operators.numbering import with_dense_key
 from starmart.schemas import TableReader
 
@@ -18,23 +19,20 @@ def customer_members(clean: TableReader) -> DataFrame:
     A customer that the ERP lists twice gets two rows, which the quality checks report. The CRM
     is the master for gender; the ERP only fills in an unknown one.
     """
-    number = match_key("cid").alias("number")
-    return (
-        clean(schemas.CUSTOMERS)
-        .withColumn("number", match_key("cst_key"))
-        .join(clean(schemas.DEMOGRAPHICS).select(number, "bdate", "gen"), "number", "left")
-        .join(clean(schemas.LOCATIONS).select(number, "cntry"), "number", "left")
-        .selectExpr(
-            "cst_id AS customer_id",
-            "cst_key AS customer_number",
-            "cst_firstname AS first_name",
-            "cst_lastname AS last_name",
-            "cntry AS country",
-            "cst_marital_status AS marital_status",
-            f"coalesce(nullif(cst_gndr, '{UNKNOWN}'), gen, '{UNKNOWN}') AS gender",
-            "bdate AS birthdate",
-            "cst_create_date AS create_date",
-        )
+    customers = clean(schemas.CUSTOMERS).withColumn("number", match_key("cst_key"))
+    for source in (schemas.DEMOGRAPHICS, schemas.LOCATIONS):
+        details = clean(source).withColumn("number", match_key("cid")).drop("cid")
+        customers = enrich(customers, details, "number")
+    return customers.selectExpr(
+        "cst_id AS customer_id",
+        "cst_key AS customer_number",
+        "cst_firstname AS first_name",
+        "cst_lastname AS last_name",
+        "cntry AS country",
+        "cst_marital_status AS marital_status",
+        f"coalesce(nullif(cst_gndr, '{UNKNOWN}'), gen, '{UNKNOWN}') AS gender",
+        "bdate AS birthdate",
+        "cst_create_date AS create_date",
     )
 
 

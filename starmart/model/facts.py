@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame
 from starmart import schemas
 from starmart.functions.text import match_key
 from starmart.model.dimensions import CUSTOMER, PRODUCT
+from starmart.operators.joins import enrich
 
 FACT_COLUMNS = schemas.STAR_SCHEMAS[schemas.FACT_SALES].fieldNames()
 
@@ -34,5 +35,5 @@ def build_fact(clean_sales: DataFrame, customers: DataFrame, products: DataFrame
     lines = order_lines(clean_sales)
     for dimension, rows in ((PRODUCT, products), (CUSTOMER, customers)):
         keys = rows.select(dimension.business_key().alias(dimension.link), dimension.key)
-        lines = lines.join(keys, dimension.link, "left")
+        lines = enrich(lines, keys, dimension.link)
     return lines.select(FACT_COLUMNS)

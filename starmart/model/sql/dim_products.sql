@@ -4,7 +4,8 @@ SELECT row_number() OVER (
         subcategory NULLS FIRST, maintenance NULLS FIRST, cost, product_line
 ) AS product_key, *
 FROM (
-    SELECT prd_id, prd_key, prd_nm, cat_id, cat, subcat, maintenance, prd_cost, prd_line, prd_start_dt
+    SELECT prd_id, prd_key, prd_nm, cat_id, cat, subcat, maintenance, prd_cost, prd_line,
+        prd_start_dt
     FROM silver_products
     LEFT JOIN erp_px_cat_g1v2 ON upper(rtrim(id, ' ')) = upper(rtrim(cat_id, ' '))
     WHERE prd_end_dt ISNULL

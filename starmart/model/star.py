@@ -16,6 +16,7 @@ from starmart import schemas
 from starmart.model.date_dimension import build_calendar
 from starmart.model.dimensions import CUSTOMER, DIMENSIONS, PRODUCT, Dimension
 from starmart.model.facts import FACT_COLUMNS, order_lines
+from starmart.operators.joins import look_up
 from starmart.schemas import TableReader
 from starmart.session import run_together
 
@@ -148,9 +149,13 @@ class Star(ABC):
             if names or dimension in always_joined
         }
         for dimension, lookup in run_together(rows.sparkSession, lookups).items():
-            rows = rows.join(lookup.select(dimension.link, *asked[dimension]), dimension.link, "left")
+            link = dimension.link
+            rows = self._look_up(rows, lookup.select(link, *asked[dimension]), link)
         return rows.select(*columns)
 
+    def _look_up(self, lines: DataFrame, members: DataFrame, link: str) -> DataFrame:
+        return lines.join(members, link, "left")
+
 
 def _with_periods(lines: DataFrame) -> DataFrame:
     missing = (f"{sql} AS {name}" for name, sql in PERIODS.items() if name not in lines.columns)
@@ -206,9 +211,14 @@ class DerivedStar(Star):
         else:
             rows = dimension.members(self._clean)
         if CUSTOMER_IDENTITY in columns:
-            copy = F.row_number().over(Window.partitionBy("customer_id").orderBy(*CUSTOMER.key_order))
-            rows = rows.withColumn(CUSTOMER_IDENTITY, F.struct("customer_id", copy))
+            erp_matches = Window.partitionBy("customer_id").orderBy(*CUSTOMER.key_order)
+            identity = F.struct("customer_id", F.row_number().over(erp_matches))
+            rows = rows.withColumn(CUSTOMER_IDENTITY, identity)
         return rows.withColumn(dimension.link, dimension.business_key())
 
+    def _look_up(self, lines: DataFrame, members: DataFrame, link: str) -> DataFrame:
+        # Members that were not stored are still grouped by their business key.
+        return look_up(lines, members, link, "left")
+
     def calendar(self) -> DataFrame:
         return build_calendar(self._clean(schemas.SALES))

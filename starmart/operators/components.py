@@ -7,7 +7,7 @@ pass roughly halves the length of a chain and never adds links.
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
-from starmart.operators.joins import join_summary
+from starmart.operators.joins import look_up
 from starmart.storage import scratch
 
 
@@ -42,10 +42,10 @@ def _least_neighbours(pairs: DataFrame) -> DataFrame:
 def _large_star(pairs: DataFrame) -> DataFrame:
     """Hand each node's greater neighbours on to its least neighbour."""
     least = _least_neighbours(pairs).withColumnRenamed("high", "low")
-    return join_summary(pairs, least, "low", "left").selectExpr("high", "nvl(least, low) AS low")
+    return look_up(pairs, least, "low", "left").selectExpr("high", "nvl(least, low) AS low")
 
 
 def _small_star(pairs: DataFrame) -> DataFrame:
     """Link each node, and its other lesser neighbours, to its least neighbour."""
-    joined = join_summary(pairs, _least_neighbours(pairs), "high")
+    joined = look_up(pairs, _least_neighbours(pairs), "high")
     return joined.selectExpr("if(low = least, high, low) AS high", "least AS low")

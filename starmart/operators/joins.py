@@ -1,26 +1,49 @@
-"""Joining rows to summaries of themselves."""
+"""Joins in which one key may have a large share of the rows.
+
+Adaptive execution splits a hot key over many tasks, but only in some plans. These helpers put a
+join into a shape in which it can.
+"""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starmart.storage import scratch
+# A table of this size fits into one task, so none of its keys can be a burden.
+SMALL_TABLE_BYTES = 128 * 1024**2
+HOT_KEY_ROWS = 1_000_000
+_SIGHTINGS_PER_HOT_KEY = 100
 
 
-def join_summary(rows: DataFrame, summary: DataFrame, key: str, how: str = "inner") -> DataFrame:
-    """Join rows that may have a hot ``key`` to an aggregate that was grouped by that key.
+def look_up(rows: DataFrame, lookup: DataFrame, key: str, how: str = "inner") -> DataFrame:
+    """Join ``rows`` that may have a hot key to a ``lookup`` that may be grouped by that key.
 
-    Adaptive execution splits a skewed join only if both sides come straight from a shuffle, and
-    an aggregate is already partitioned by its key. Hiding that from the planner costs one more
-    shuffle of a row per key, and keeps the hot key's rows from landing in a single task.
+    A skewed join is split only if both sides come straight from a shuffle, and an aggregate or a
+    window is already partitioned by its key. Hiding that from the planner costs one more shuffle
+    of the lookup, and keeps the hot key's rows from landing in a single task.
     """
-    return rows.join(summary.withColumn(key, F.greatest(key, key)), key, how)
+    return rows.join(lookup.withColumn(key, F.greatest(key, key)), key, how)
 
 
-def with_total(groups: DataFrame, column: str, name: str, where: str = "true") -> DataFrame:
-    """Add the sum of ``column`` over the aggregated rows that meet ``where`` to every row.
+def enrich(rows: DataFrame, details: DataFrame, key: str) -> DataFrame:
+    """Left-join ``details`` to ``rows`` where either side may have a hot key.
 
-    The groups are checkpointed, so the total neither repeats the aggregation nor needs a window
-    that gathers them all in one task.
+    A left join can be split on its left side only, but an inner join on both. A key that is hot
+    in ``details`` certainly has a match, so its rows take an inner join. A sample finds those
+    keys; it decides only which way a row goes, never whether it is in the result.
     """
-    groups = scratch.checkpoint(groups)
-    return groups.withColumn(name, groups.where(where).agg(F.sum(column)).scalar())
+    hot_keys = [] if _estimated_bytes(details) <= SMALL_TABLE_BYTES else _hot_keys(details, key)
+    if not hot_keys:
+        return rows.join(details, key, "left")
+    is_hot = F.isnotnull(key) & F.col(key).isin(hot_keys)
+    ordinary = rows.where(~is_hot).join(details.where(~is_hot), key, "left")
+    return ordinary.unionByName(rows.where(is_hot).join(details.where(is_hot), key))
+
+
+def _estimated_bytes(rows: DataFrame) -> int:
+    return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+
+
+def _hot_keys(rows: DataFrame, key: str) -> list:
+    """The keys with about ``HOT_KEY_ROWS`` rows or more; a billion rows have a thousand at most."""
+    sample = rows.select(key).dropna().sample(min(_SIGHTINGS_PER_HOT_KEY / HOT_KEY_ROWS, 1.0), 0)
+    frequent = sample.groupBy(key).count().where(F.col("count") >= _SIGHTINGS_PER_HOT_KEY)
+    return [value for value, _ in frequent.collect()]

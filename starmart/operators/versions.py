@@ -29,12 +29,12 @@ def with_next_start(
     """Add the day on which the key's next version starts, ordering by ``start``, nulls first.
 
     This equals ``lead`` over a window per key, but no window holds a whole key. The versions of
-    one day are first dealt into ``salts`` groups. A version that is followed within its group is
-    succeeded on the same day, which settles it. Only the last of each group, at most ``salts``
-    per calendar day, meet in the key's own window.
+    one day are first dealt into ``salts`` groups by the input partition that they came from,
+    which spreads exact copies too. A version that is followed within its group is succeeded on
+    the same day, and that settles it. Only the last of each group meet in the key's own window.
     """
     order = [start, *tie_breakers]
-    salt = F.pmod(F.xxhash64(*order, F.spark_partition_id()), F.lit(salts))
+    salt = F.pmod(F.spark_partition_id(), F.lit(salts))
     dealt = rows.withColumns({"_key": key, "_day": F.to_date(start), "_salt": salt})
 
     in_group = Window.partitionBy("_key", "_day", "_salt").orderBy(order)

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from starmart import schemas
 from starmart.functions.text import match_key
 from starmart.model.cleaning import clean_customers, clean_products, clean_sales
-from starmart.operators.joins import join_summary
+from starmart.operators.joins import look_up
 from starmart.operators.numbering import with_dense_key
 from starmart.operators.reshape import union_all
 from starmart.schemas import TableReader
@@ -94,13 +94,13 @@ def merge_products(layer: Layer, delivered: DataFrame) -> DataFrame:
     stored = layer.reader(base)(PRODUCT_TABLE)
     incoming = scratch.stage(delivered.where("prd_id IS NOT NULL").distinct())
     ids = incoming.select("prd_id").distinct()
-    replaced = join_summary(stored.select(f"{RAW_RECORD}.*"), ids, "prd_id", "left_semi")
+    replaced = look_up(stored.select(f"{RAW_RECORD}.*"), ids, "prd_id", "left_semi")
     affected = scratch.stage(incoming.unionByName(replaced).select(_product("prd_key")).distinct())
 
     keyed = stored.select("*", _product(f"{RAW_RECORD}.prd_key"))
     untouched = keyed.join(affected, "product", "left_anti").select(stored.columns)
     neighbours = keyed.join(affected, "product", "left_semi").select(f"{RAW_RECORD}.*")
-    remaining = join_summary(neighbours, ids, "prd_id", "left_anti")
+    remaining = look_up(neighbours, ids, "prd_id", "left_anti")
     merged = layer.write(PRODUCT_TABLE, untouched.union(_history(remaining.unionByName(incoming))))
     layer.publish(base, [merged])
     return layer.read(merged).drop(RAW_RECORD)

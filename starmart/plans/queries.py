@@ -47,7 +47,7 @@ def load_gold(spark: SparkSession, folder: str, location: str | None = None) ->
 
 
 def load_audit(spark: SparkSession, folder: str, location: str | None = None) -> DataFrame:
-    """Load all three layers, and return the run's audit trail: rows, duration and error per step."""
+    """Load all three layers, and return the audit trail: each step's rows, duration and error."""
     run = Run(Warehouse(spark, location))
     refresh.load_extracts(run, Extracts(spark, folder).raw, BUSINESS_TIME)
     steps = run.warehouse.audit().where(F.col("run_id") == run.id)

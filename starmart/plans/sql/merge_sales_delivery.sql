@@ -2,7 +2,8 @@ WITH added AS (
     SELECT sls_ord_num,
         if(sls_order_dt BETWEEN 10000000 AND 99999999,
             try_strptime(sls_order_dt::VARCHAR, '%Y%m%d')::DATE, NULL) AS day,
-        coalesce(sls_quantity * abs(sls_price::BIGINT), if(sls_sales > 0, sls_sales, NULL)) AS amount
+        coalesce(sls_quantity * abs(sls_price::BIGINT), if(sls_sales > 0, sls_sales, NULL))
+            AS amount
     FROM delivered_crm_sales_details WHERE sls_ord_num IS NOT NULL
 ), fates AS (
     SELECT sls_order_dt AS day, sls_sales AS amount,

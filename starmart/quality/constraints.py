@@ -10,7 +10,7 @@ from pyspark.sql.types import StringType
 
 from starmart import schemas
 from starmart.operators.reshape import union_all
-from starmart.schemas import FACT_SALES, TableReader
+from starmart.schemas import FACT_SALES, TEXT_WIDTH, TableReader
 
 # A rule's table, column and kind.
 Rule = tuple[str, str, str]
@@ -52,7 +52,8 @@ def key_violations(tables: TableReader) -> DataFrame:
     counts = {}
     for key, table in KEYS.items():
         filled = f"{key} IS NOT NULL"
-        counts[table, key, "not_null"] = f"sum(holders) FILTER (WHERE key = '{key}' AND NOT {filled})"
+        missing = f"key = '{key}' AND {key} IS NULL"
+        counts[table, key, "not_null"] = f"sum(holders) FILTER (WHERE {missing})"
         counts[table, key, "unique"] = f"sum(holders) FILTER (WHERE {filled} AND holders > 1)"
         if key in FOREIGN_KEYS:
             orphans = f"sum(lines) FILTER (WHERE {filled} AND holders = 0)"
@@ -65,7 +66,7 @@ def length_violations(tables: TableReader) -> DataFrame:
     results = []
     for table in TABLES_WITH_SOURCE_TEXT:
         counts = {
-            (table, each.name, "max_length"): f"count_if(length({each.name}) > {schemas.TEXT_WIDTH})"
+            (table, each.name, "max_length"): f"count_if(length({each.name}) > {TEXT_WIDTH})"
             for each in schemas.STAR_SCHEMAS[table]
             if isinstance(each.dataType, StringType)
         }

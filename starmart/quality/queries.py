@@ -28,7 +28,7 @@ def silver_violations(spark: SparkSession, location: str, today: date = BUSINESS
 
 
 def gold_quality_suite(spark: SparkSession, location: str) -> DataFrame:
-    """The star's uniqueness, orphan, reconciliation, calendar and encoding checks, and its totals."""
+    """The star's uniqueness, orphan, reconciliation, calendar and encoding checks and totals."""
     source = open_location(spark, location)
     return gold.star_summary(source.star(), source.clean(SALES))
 

@@ -9,7 +9,7 @@ from starmart import schemas
 from starmart.functions.dates import date_from_yyyymmdd
 from starmart.functions.text import has_outer_spaces, match_key
 from starmart.model.cleaning import SALES_DATES, sales_repairs
-from starmart.operators.joins import join_summary
+from starmart.operators.joins import look_up
 from starmart.operators.reshape import union_all
 from starmart.schemas import TableReader
 
@@ -84,7 +84,7 @@ class SilverChecks:
         if check not in self._keys:
             raise ValueError(f"There is no check named {check}")
         rows, key = self._keys[check]
-        shared = join_summary(rows, _bad_keys(rows, F.col(key), key), key, "left_semi")
+        shared = look_up(rows, _bad_keys(rows, F.col(key), key), key, "left_semi")
         return rows.where(F.isnull(key)).unionByName(shared)
 
     def violations(self) -> DataFrame:

@@ -1,5 +1,6 @@
 WITH flagged AS (
-    SELECT sls_ord_num, sls_prd_key, sls_order_dt, sls_ship_dt, nullif(s.sls_due_dt, 0) AS sls_due_dt,
+    SELECT sls_ord_num, sls_prd_key, sls_order_dt, sls_ship_dt,
+        nullif(s.sls_due_dt, 0) AS sls_due_dt,
         [if(n BETWEEN 10000000 AND 99999999, try_strptime(n::VARCHAR, '%Y%m%d'), NULL)
             FOR n IN [sls_order_dt, sls_ship_dt, s.sls_due_dt]] AS days,
         (s.sls_due_dt NOT BETWEEN 19000101 AND 20500101) IS TRUE AS bad_due_date

@@ -1,6 +1,7 @@
 WITH figures AS (
     SELECT
-        (SELECT count(*) FROM (SELECT 1 FROM dim_customers GROUP BY customer_key HAVING count(*) > 1))
+        (SELECT count(*) FROM (SELECT 1 FROM dim_customers GROUP BY customer_key
+            HAVING count(*) > 1))
             AS duplicate_customer_keys,
         (SELECT count(*) FROM (SELECT 1 FROM dim_products GROUP BY product_key HAVING count(*) > 1))
             AS duplicate_product_keys,

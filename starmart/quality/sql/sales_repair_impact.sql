@@ -2,7 +2,8 @@ WITH lines AS (
     SELECT *, [sls_order_dt, sls_ship_dt, sls_due_dt] AS numbers,
         [if(n BETWEEN 10000000 AND 99999999, try_strptime(n::VARCHAR, '%Y%m%d'), NULL)
             FOR n IN numbers] AS days,
-        coalesce(sls_quantity * abs(sls_price::BIGINT), if(sls_sales > 0, sls_sales, NULL)) AS sales,
+        coalesce(sls_quantity * abs(sls_price::BIGINT), if(sls_sales > 0, sls_sales, NULL))
+            AS sales,
         if(sls_price > 0, sls_price, sls_sales::BIGINT // nullif(sls_quantity, 0)) AS price
     FROM crm_sales_details
 )

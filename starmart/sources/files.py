@@ -64,11 +64,10 @@ class SourceFiles:
         of the blocks before it shift these to line numbers, so the text is never shuffled.
         """
         text = reduce(DataFrame.unionByName, map(self._read, self.by_source))
-        text = scratch.stage(text.withColumn("read_at", F.monotonically_increasing_id()), "source_name")
-        earlier_blocks = (
-            Window.partitionBy("file_name").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
-        )
-        lines_before = F.coalesce(F.sum("lines").over(earlier_blocks), F.lit(0))
+        text = text.withColumn("read_at", F.monotonically_increasing_id())
+        text = scratch.stage(text, "source_name")
+        blocks_so_far = Window.partitionBy("file_name").orderBy("block")
+        lines_before = F.sum("lines").over(blocks_so_far) - F.col("lines")
         shifts = scratch.checkpoint(
             text.groupBy("file_name", "block")
             .agg(F.count("*").alias("lines"), F.min("read_at").alias("first"))

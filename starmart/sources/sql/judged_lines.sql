@@ -21,7 +21,8 @@ WITH layouts(source_name, kinds) AS (VALUES
             ELSE regexp_full_match(cell[:10], '\d{4}-\d\d-\d\d') AND cell[:4] <> '0000'
                 AND try_cast(cell[:10] AS DATE) IS NOT NULL
                 AND (length(cell) = 10 OR kind = 'stamp'
-                    AND regexp_full_match(cell[11:], ' \d\d:[0-5]\d:[0-5]\d') AND cell[12:13] < '24')
+                    AND regexp_full_match(cell[11:], ' \d\d:[0-5]\d:[0-5]\d')
+                    AND cell[12:13] < '24')
         END) AS bad_value
     FROM cells GROUP BY ALL
 )

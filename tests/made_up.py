@@ -10,7 +10,8 @@ from starmart.sources.files import FILE_STEMS
 INT_MAX = 2**31 - 1
 
 # The third name is garbled on purpose, as if UTF-8 had been read with a DOS code page.
-NAMES = ["Ana", " Bo ", "Mu├▒iz", "Íñigo", "\tTab", "", "  ", "ｚ", "𐐀", "NULL", 'A"B', "N" * 51, None]
+NAMES = ["Ana", " Bo ", "Mu├▒iz", "Íñigo", "\tTab", "", "  ", "ｚ", "𐐀", "NULL"]
+NAMES += ['A"B', "N" * 51, None]
 COUNTRIES = ["DE", " de", "US", "usa ", "USA", "Norway", "NORWAY", "Unknown", "n/a", "", " ", None]
 NOT_DAYS = [0, -1, -2024010, 240101, 202401011, 20230229, 20241301, 20240100, 20240431, None]
 CATEGORIES = [

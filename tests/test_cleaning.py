@@ -47,8 +47,10 @@ def test_an_integer_is_a_date_exactly_if_it_spells_one(spark):
     numbers += [0, -1, -20240101, -2024010, 20249999, INT_MAX, -INT_MAX - 1]
 
     def spelled(number: int) -> date | None:
+        if number < 10_000_000:
+            return None
         try:
-            return date(number // 10000, number // 100 % 100, number % 100) if number > 1e7 else None
+            return date(number // 10000, number // 100 % 100, number % 100)
         except ValueError:
             return None
 

@@ -74,7 +74,8 @@ def test_slicers_use_the_labels_that_charts_show(star):
 
 
 def test_slicing_by_an_amount_looks_at_single_lines(star):
-    assert rows_of(evaluate(star, ["total_sales"], ["category"], {"quantity": [2]})) == [("Cycles", 60)]
+    pairs = evaluate(star, ["total_sales"], ["category"], {"quantity": [2]})
+    assert rows_of(pairs) == [("Cycles", 60)]
 
 
 def test_an_unknown_measure_is_named(shop):
@@ -126,7 +127,10 @@ def test_the_model_is_replaced_only_by_one_that_reconciles(shop, monkeypatch):
     monkeypatch.setattr(model, "show_unknown", lambda rows: rows.withColumn("category", F.lit("?")))
     with pytest.raises(LoadError, match="2 figures differ") as raised:
         model.refresh_model(Run(shop))
-    assert ("Sales by Category", "Cycles", None, 250.0) in rows_of(raised.value.__cause__.differences)
+    assert rows_of(raised.value.__cause__.differences) == [
+        ("Sales by Category", "?", 250.0, None),
+        ("Sales by Category", "Cycles", None, 250.0),
+    ]
     assert shop.dashboard.current() == published
 
 

@@ -122,7 +122,8 @@ def test_there_is_no_probability_without_both_outcomes(spark):
 
 def test_the_forecast_matches_a_least_squares_solver(spark, folder):
     categories = {row[0]: row[5] for row in stated(folder, "dim_products")}
-    lines = [(categories.get(row[1]), row[3], row[6]) for row in stated(folder, "fact_sales") if row[3]]
+    fact = stated(folder, "fact_sales")
+    lines = [(categories.get(row[1]), row[3], row[6]) for row in fact if row[3]]
 
     def index(day: date) -> int:
         return day.year * 12 + day.month - 1
@@ -198,7 +199,9 @@ def test_offers_find_more_held_out_purchases_than_best_sellers_do(spark, larger_
     held_out = {(buyer, item) for buyer, item, _ in future if buyer in owned}
     ranking = [item for item, _ in Counter(item for _, item, _ in past).most_common()]
     best_sellers = {
-        (buyer, item) for buyer in owned for item in [i for i in ranking if i not in owned[buyer]][:5]
+        (buyer, item)
+        for buyer in owned
+        for item in [i for i in ranking if i not in owned[buyer]][:5]
     }
     customers = frame(spark, "customer_key bigint", [(buyer,) for buyer in owned])
     offers = recommend(frame(spark, PURCHASES, past), customers, 5)

@@ -13,7 +13,14 @@ from starmart.plans.run import LoadError, Run
 from starmart.sources.extracts import BUSINESS_TIME, FILE_LINES, Extracts
 from starmart.warehouse import LOAD_STAMP, Warehouse
 from tests.made_up import as_file_lines, customer, line, product
-from tests.support import assert_same_rows, clean_reader, rows_of, stated, write_source_files
+from tests.support import (
+    assert_same_rows,
+    clean_reader,
+    rows_of,
+    stated,
+    write_extracts,
+    write_source_files,
+)
 
 CLEAN_STATEMENTS = {
     schemas.CUSTOMERS: "silver_customers",
@@ -70,9 +77,9 @@ def test_bad_lines_are_quarantined_with_their_place_in_the_file(refreshed, messy
 def test_bronze_summary(refreshed, messy):
     rejected = [row[2] for row in stated(messy, "bronze_rejects")]
     expected = [
-        (table, name, len(values), rejected.count(table), values.count(None), len({*values} - {None}))
+        (table, name, len(data), rejected.count(table), data.count(None), len({*data} - {None}))
         for table, schema in schemas.RAW_SCHEMAS.items()
-        for name, values in zip(schema.names, zip(*stated(messy, f"delivered_{table}")))
+        for name, data in zip(schema.names, zip(*stated(messy, f"delivered_{table}")))
     ]
     assert_same_rows(summaries.bronze_summary(refreshed), expected)
 
@@ -122,7 +129,7 @@ def test_an_unreadable_file_stops_the_refresh_and_is_named(spark, warehouse, tmp
     folder = write_source_files(tmp_path / "in", as_file_lines(SHOP, damaged=False))
     # Made up for the test: not a gzip stream.
     Path(folder, "sales_details_9.csv.gz").write_bytes(b"not compressed")
-    with pytest.raises(LoadError, match=r"bronze failed at read_files(?s:.*)sales_details_9.csv.gz"):
+    with pytest.raises(LoadError, match=r"failed at read_files(?s:.*)sales_details_9.csv.gz"):
         refresh_warehouse(spark, folder, warehouse.folder.path)
     assert warehouse.bronze.current().tables == {}
 
@@ -178,7 +185,7 @@ def test_views_follow_their_own_warehouse_and_only_its_good_loads(spark, warehou
 
     def failing_in_a_task(name: str):
         failure = F.expr("bigint(raise_error(concat('lost ', sls_ord_num)))")
-        return later(name).withColumn("sls_sales", failure) if name == schemas.SALES else later(name)
+        return later(name).withColumns({"sls_sales": failure} if name == schemas.SALES else {})
 
     with pytest.raises(LoadError, match="failed at fact_sales"):
         layers.load_gold(Run(warehouse), failing_in_a_task)

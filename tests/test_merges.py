@@ -40,7 +40,8 @@ def test_customer_keys_stay_stable_over_deliveries(spark, warehouse):
         (4, 10, "Bo", "inserted"),
     ]
     later = merges.merge_customers(layer, frame(spark, schemas.CUSTOMERS, [customer(5)]))
-    assert dict(later.select("cst_id", "customer_key").collect()) == {20: 1, 30: 2, 40: 3, 10: 4, 5: 5}
+    keys = dict(later.select("cst_id", "customer_key").collect())
+    assert keys == {20: 1, 30: 2, 40: 3, 10: 4, 5: 5}
 
 
 def test_product_merge_against_cleaning_the_merged_raw_rows(spark, messy, messy_tables, tmp_path):

@@ -104,7 +104,8 @@ def test_components_of_long_chains_hubs_and_cycles(spark, rng):
     shuffled = rng.sample(range(1000, 1200), 200)
     groups = [list(range(-5, 140)), shuffled, [2**62, 500, 501], list(range(2000, 2300))]
     links = [link for group in groups[:3] for link in zip(group, group[1:])]
-    links += [(501, 2**62), (7, 7), (9999, 9999), *((2299, node) for node in groups[3])] + links[:20]
+    links += [(501, 2**62), (7, 7), (9999, 9999), *((2299, node) for node in groups[3])]
+    links += links[:20]
     found = connected_components(frame(spark, "a bigint, b bigint", links), "a", "b")
     assert_same_rows(found, [(n, min(group)) for group in groups for n in group if n != min(group)])
 

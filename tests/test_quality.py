@@ -35,11 +35,12 @@ def sound(spark) -> dict:
 def broken(sound) -> dict:
     """Customer 1 has lost its key, product 1 is there twice, and a day is gone and one doubled."""
     customers, products, lines, days = sound.values()
+    lost_key, new_year = F.expr("nullif(customer_key, 1)"), days.where("date_key = 20240101")
     return {
-        schemas.DIM_CUSTOMERS: customers.withColumn("customer_key", F.expr("nullif(customer_key, 1)")),
+        schemas.DIM_CUSTOMERS: customers.withColumn("customer_key", lost_key),
         schemas.DIM_PRODUCTS: products.union(products.where("product_key = 1")),
         schemas.FACT_SALES: lines.union(lines.where("sales_amount = 30")),
-        schemas.DIM_DATE: days.where("date_key != 20240105").union(days.where("date_key = 20240101")),
+        schemas.DIM_DATE: days.where("date_key != 20240105").union(new_year),
     }
 
 

@@ -55,7 +55,8 @@ def test_each_line_gets_the_first_reason_that_applies(spark, settings, ansi):
 
 def test_headers_and_unknown_sources_are_skipped(spark):
     lines = [("f", 1, schemas.LOCATIONS, "a,b"), ("g", 2, "ERP_LOC_A101", "a,b"), ("h", 2, "", "")]
-    assert {row.verdict for row in with_verdict(frame(spark, FILE_LINES, lines)).collect()} == {"skipped"}
+    judged = with_verdict(frame(spark, FILE_LINES, lines))
+    assert {row.verdict for row in judged.collect()} == {"skipped"}
 
 
 def test_accepted_values_stay_as_delivered(spark):
@@ -78,7 +79,8 @@ def test_accepted_values_stay_as_delivered(spark):
 def test_files_come_back_line_for_line_however_they_are_split(
     spark, settings, tmp_path, messy_tables, block_bytes
 ):
-    settings({"spark.sql.files.maxPartitionBytes": block_bytes, "spark.sql.files.openCostInBytes": "0"})
+    settings({"spark.sql.files.maxPartitionBytes": block_bytes})
+    settings({"spark.sql.files.openCostInBytes": "0"})
     lines = messy_tables[FILE_LINES]
     folder = write_source_files(tmp_path / "a [b]+c%20d", lines)
     found = SourceFiles.find(spark, folder).lines()

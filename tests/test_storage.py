@@ -78,7 +78,8 @@ def test_unused_folders_are_listed_but_not_removed(spark, warehouse):
     layer = warehouse.live("orders")
     first = layer.write("orders", frame(spark, ORDERS, [("a", JAN), ("b", FEB)]), by_month("day"))
     base = layer.publish(layer.current(), [first])
-    layer.publish(base, [replace_groups(layer, first, frame(spark, ORDERS, [("a", JAN)]), "number")])
+    corrected = frame(spark, ORDERS, [("a", JAN)])
+    layer.publish(base, [replace_groups(layer, first, corrected, "number")])
     abandoned = warehouse.gold.write("a", spark.range(1))
 
     def path(version, index: int) -> str:
