@@ -22,6 +22,7 @@ from starmart.quality.silver import SilverChecks
 from starmart.session import build_session
 from starmart.sources.files import SourceFiles, SourceFilesError
 from starmart.storage.layer import MissingTableError, PublishConflictError
+from starmart.streaming.loads import ingest_files
 from starmart.warehouse import Warehouse, open_location, open_star
 
 _QUERY_PACKAGES = ("model", "quality", "analysis", "dashboard", "learning", "plans", "streaming")
@@ -69,8 +70,16 @@ def _merge(options: argparse.Namespace) -> None:
     """Merge a later delivery of CSV files into the live customer, product and sales tables."""
     warehouse = Warehouse(build_session(), options.warehouse)
     lines = SourceFiles.find(warehouse.spark, options.source, complete=False).lines()
+    run = Run(warehouse)
+    layers.load_quarantine(run, lines)
     for source in (schemas.CUSTOMERS, schemas.PRODUCTS, schemas.SALES):
-        merge_delivery(warehouse, source, warehouse.raw, lines)
+        merge_delivery(run, source, warehouse.raw, lines)
+
+
+def _ingest(options: argparse.Namespace) -> None:
+    """Append the CSV files that are new in a folder to bronze, once or continuously."""
+    bronze = Warehouse(build_session(), options.warehouse).bronze
+    ingest_files(options.source, bronze, options.every).awaitTermination()
 
 
 def _check(options: argparse.Namespace) -> bool:
@@ -86,7 +95,11 @@ def _check(options: argparse.Namespace) -> bool:
 
 def _query(options: argparse.Namespace) -> None:
     """Run a named query."""
-    _deliver(named_queries()[options.name](build_session(), options.location), options)
+    query = named_queries()[options.name]
+    if options.into and "folder" not in inspect.signature(query).parameters:
+        raise SystemExit(f"{options.name} stores nothing, so it takes no --into")
+    target = {"location": options.into} if options.into else {}
+    _deliver(query(build_session(), options.location, **target), options)
 
 
 def _measure(options: argparse.Namespace) -> None:
@@ -112,6 +125,12 @@ def _audit(options: argparse.Namespace) -> None:
     _deliver(steps.orderBy("started_at", ascending=False), options)
 
 
+def _compact(options: argparse.Namespace) -> None:
+    """Rewrite the tables that streams and merges have spread over many small folders."""
+    for layer in Warehouse(build_session(), options.warehouse).layers():
+        layer.compact()
+
+
 def _unused(options: argparse.Namespace) -> None:
     """List the data folders that no recent snapshot uses."""
     for path in Warehouse(build_session(), options.warehouse).unused_folders(options.keep):
@@ -140,6 +159,8 @@ def _parser() -> argparse.ArgumentParser:
         "--where": {"nargs": "+", "default": [], "metavar": "COLUMN=VALUE"},
         "--at": {"type": datetime.fromisoformat, "default": datetime.now(), "help": "load time"},
         "--today": {"type": date.fromisoformat, "default": date.today()},
+        "--every": {"metavar": "INTERVAL", "help": "keep running, such as every '5 minutes'"},
+        "--into": {"metavar": "WAREHOUSE", "help": "where a load, merge or stream stores"},
         "--keep": {"type": int, "default": 2, "help": "snapshots to keep per layer"},
         "--rows": {"type": int, "default": 50, "help": "rows to show"},
         "--output": {"help": "write the whole result to this new folder"},
@@ -150,11 +171,13 @@ def _parser() -> argparse.ArgumentParser:
         _refresh: ("source", "warehouse", "--at"),
         _load: ("layer", "warehouse", "--source", "--at"),
         _merge: ("source", "warehouse"),
+        _ingest: ("source", "warehouse", "--every"),
         _check: ("location", "--today"),
-        _query: ("name", "location", *result),
+        _query: ("name", "location", "--into", *result),
         _measure: ("location", "measures", "--by", "--where", *result),
         _sql: ("warehouse", "statement", *result),
         _audit: ("warehouse", *result),
+        _compact: ("warehouse",),
         _unused: ("warehouse", "--keep"),
         _list: (),
     }.items():

@@ -14,12 +14,12 @@ from starmart.model.cleaning import clean_customers, clean_products, clean_sales
 from starmart.operators.joins import look_up
 from starmart.operators.numbering import with_dense_key
 from starmart.operators.reshape import union_all
+from starmart.plans.run import Run
 from starmart.schemas import TableReader
 from starmart.sources.lines import accepted_rows
 from starmart.storage import scratch
 from starmart.storage.layer import Layer
 from starmart.storage.upsert import by_id_block, by_month, replace_groups, upsert
-from starmart.warehouse import Warehouse
 
 CUSTOMER_TABLE = "customers"
 PRODUCT_TABLE = "product_history"
@@ -150,15 +150,15 @@ _JOBS = {
 }
 
 
-def merge_delivery(
-    warehouse: Warehouse, source: str, initial: TableReader, lines: DataFrame
-) -> DataFrame:
+def merge_delivery(run: Run, source: str, initial: TableReader, lines: DataFrame) -> DataFrame:
     """Merge one CRM source's accepted lines into its live table, and return the merge's result.
 
     If the warehouse has no such table yet, it is started from the ``initial`` raw rows.
     """
     table, store, merge = _JOBS[source]
-    layer = warehouse.live(table)
+    layer = run.warehouse.live(table)
     if table not in layer.current().tables:
-        store(layer, initial(source))
-    return merge(layer, accepted_rows(lines, source))
+        with run.step(layer, "start"):
+            store(layer, initial(source))
+    with run.step(layer, "merge"):
+        return merge(layer, accepted_rows(lines, source))

@@ -68,8 +68,8 @@ def merge_customer_delivery(
 ) -> DataFrame:
     """Upsert the delivered customers into the stored table, keeping existing keys stable."""
     extracts = Extracts(spark, folder)
-    warehouse = Warehouse(spark, location)
-    return merges.merge_delivery(warehouse, CUSTOMERS, extracts.raw, extracts.delivery())
+    run = Run(Warehouse(spark, location))
+    return merges.merge_delivery(run, CUSTOMERS, extracts.raw, extracts.delivery())
 
 
 def merge_product_versions(
@@ -77,8 +77,8 @@ def merge_product_versions(
 ) -> DataFrame:
     """Upsert the delivered product versions, closing or reopening their neighbours' validity."""
     extracts = Extracts(spark, folder)
-    warehouse = Warehouse(spark, location)
-    return merges.merge_delivery(warehouse, PRODUCTS, extracts.raw, extracts.delivery())
+    run = Run(Warehouse(spark, location))
+    return merges.merge_delivery(run, PRODUCTS, extracts.raw, extracts.delivery())
 
 
 def merge_sales_delivery(
@@ -86,5 +86,5 @@ def merge_sales_delivery(
 ) -> DataFrame:
     """Merge new, late and corrected orders into the stored sales, and balance each month."""
     extracts = Extracts(spark, folder)
-    warehouse = Warehouse(spark, location)
-    return merges.merge_delivery(warehouse, SALES, extracts.raw, extracts.delivery())
+    run = Run(Warehouse(spark, location))
+    return merges.merge_delivery(run, SALES, extracts.raw, extracts.delivery())

@@ -7,6 +7,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
+from starmart.plans.refresh import published_warehouse
 from starmart.quality import constraints, gold, silver
 from starmart.schemas import SALES
 from starmart.sources.extracts import BUSINESS_DATE
@@ -29,8 +30,8 @@ def silver_violations(spark: SparkSession, location: str, today: date = BUSINESS
 
 def gold_quality_suite(spark: SparkSession, location: str) -> DataFrame:
     """The star's uniqueness, orphan, reconciliation, calendar and encoding checks and totals."""
-    source = open_location(spark, location)
-    return gold.star_summary(source.star(), source.clean(SALES))
+    star = published_warehouse(spark, location).star()
+    return gold.star_summary(star, open_location(spark, location).clean(SALES))
 
 
 def check_constraints(spark: SparkSession, location: str) -> DataFrame:

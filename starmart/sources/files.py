@@ -2,10 +2,11 @@
 
 import hashlib
 import re
+from collections.abc import Iterable
 from dataclasses import dataclass
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 
 from starmart.schemas import FILE_LINES_SCHEMA, RAW_SCHEMAS
@@ -42,15 +43,22 @@ class SourceFiles:
         root = Folder(spark, str(folder))
         if not root.exists():
             raise SourceFilesError(f"The source folder {folder} does not exist")
+        delivery = cls.among(spark, root.files())
+        found = delivery.by_source
+        missing = [f"{stem}*.csv" for source, stem in FILE_STEMS.items() if source not in found]
+        if missing and (complete or not found):
+            raise SourceFilesError(f"{folder} has no file named {', '.join(missing)}")
+        return delivery
+
+    @classmethod
+    def among(cls, spark: SparkSession, files: Iterable[FileInfo]) -> "SourceFiles":
+        """Those of the files that are named like a source."""
         found: dict[str, list[FileInfo]] = {}
-        for file in sorted(root.files()):
+        for file in sorted(files):
             name = file.path.rpartition("/")[2].lower()
             for source, stem in FILE_STEMS.items():
                 if name.startswith(stem) and name.endswith(FILE_SUFFIXES):
                     found.setdefault(source, []).append(file)
-        missing = [f"{stem}*.csv" for source, stem in FILE_STEMS.items() if source not in found]
-        if missing and (complete or not found):
-            raise SourceFilesError(f"{folder} has no file named {', '.join(missing)}")
         return cls(spark, found)
 
     def fingerprint(self) -> str:
@@ -68,12 +76,14 @@ class SourceFiles:
         text = scratch.stage(text, "source_name")
         blocks_so_far = Window.partitionBy("file_name").orderBy("block")
         lines_before = F.sum("lines").over(blocks_so_far) - F.col("lines")
-        shifts = scratch.checkpoint(
+        size = Observation()
+        shifts = scratch.stage(
             text.groupBy("file_name", "block")
             .agg(F.count("*").alias("lines"), F.min("read_at").alias("first"))
             .select("file_name", "block", (lines_before + 1 - F.col("first")).alias("shift"))
+            .observe(size, F.count("*").alias("blocks"))
         )
-        if shifts.count() <= _MAX_BROADCAST_BLOCKS:
+        if size.get["blocks"] <= _MAX_BROADCAST_BLOCKS:
             shifts = F.broadcast(shifts)
         numbered = text.join(shifts, ["file_name", "block"])
         numbered = numbered.withColumn("line_no", F.expr("read_at + shift"))

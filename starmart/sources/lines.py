@@ -1,8 +1,8 @@
 """Checking lines of source files against the declared schemas and turning them into rows.
 
 The files are comma-separated without quoting, and an empty field means null. Spark's CSV reader
-is too forgiving for them: it accepts ``+7`` or ``2024-1-5`` and silently drops blank lines. These
-expressions apply the exact rules and say why a line is refused.
+is too forgiving for them: it accepts ``+7`` or ``2024-1-5`` and silently drops blank lines. Here a
+sound line passes a single pattern match, and only the others are looked at again for the reason.
 """
 
 from pyspark.sql import DataFrame
@@ -10,62 +10,30 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from starmart.schemas import FILE_LINES_SCHEMA, RAW_SCHEMAS, TEXT_WIDTH, TableReader
+from starmart.sources.spelling import SPELLINGS
 
 ACCEPTED = "accepted"
 SKIPPED = "skipped"
 
-_INTEGER = "-?[0-9]+"
-_DAY = "(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}"
-_TIME = "(?:[01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]"
+_CONTENT = "if(endswith(line_text, chr(13)), left(line_text, length(line_text) - 1), line_text)"
+_LOADABLE = SPELLINGS | {"string": f"[^,]{{1,{TEXT_WIDTH}}}"}
 
-# How a non-empty field of each type is written. The cast then checks ranges and month lengths.
-_SPELLINGS = {
-    "int": _INTEGER,
-    "bigint": _INTEGER,
-    "date": _DAY,
-    "timestamp_ntz": f"{_DAY}(?: {_TIME})?",
-}
-_WIDTHS = {"string": f"[^,]{{1,{TEXT_WIDTH}}}"}
 
-_IS_DATA = "line_no != 1 AND content != ''"
-
-
-def _split(lines: DataFrame) -> DataFrame:
-    """Add the line's ``content``, without a closing carriage return, and its ``fields``."""
-    content = "if(endswith(line_text, chr(13)), left(line_text, length(line_text) - 1), line_text)"
-    # Filters are not pushed below a generator, so each line is split once and not once per use.
-    return lines.selectExpr("*", f"explode(array({content})) AS content").selectExpr(
-        "*", "explode(array(split(content, ','))) AS fields"
-    )
-
-
-def _types(schema: StructType) -> list[str]:
-    return [column.dataType.simpleString() for column in schema]
-
-
-def _value(position: int, data_type: str) -> str:
-    return f"try_cast(nullif(get(fields, {position}), '') AS {data_type})"
-
-
-def _fits(types: list[str], spellings: dict[str, str]) -> str:
-    """SQL that tests whether each field of a line is empty or spelled as given for its type."""
-    fields = ",".join(f"(?:{spellings.get(data_type, '[^,]+')})?" for data_type in types)
-    return rf"content RLIKE r'\A{fields}\z'"
+def _fits(schema: StructType, spellings: dict[str, str]) -> str:
+    """SQL that tests whether a line has the schema's fields, each empty or spelled as given."""
+    patterns = (spellings.get(column.dataType.simpleString(), "[^,]+") for column in schema)
+    # A field that has matched is never tried again, so a bad line fails as fast as a good one.
+    fields = ",".join(f"(?>(?:{pattern}|)(?![^,]))" for pattern in patterns)
+    return rf"{_CONTENT} RLIKE r'\A{fields}\z'"
 
 
 def _verdict(schema: StructType) -> str:
-    """SQL for the verdict on a split data line of a source with this schema."""
-    types = _types(schema)
-    valid = [_fits(types, _SPELLINGS)]
-    for position, data_type in enumerate(types):
-        if data_type != "string":
-            field = f"get(fields, {position})"
-            valid.append(f"({field} = '' OR try_cast({field} AS {data_type}) IS NOT NULL)")
     return f"""CASE
-        WHEN size(fields) != {len(types)} THEN 'field_count'
-        WHEN NOT ({" AND ".join(valid)}) THEN 'bad_value'
-        WHEN NOT {_fits(types, _WIDTHS)} THEN 'too_long'
-        ELSE '{ACCEPTED}' END"""
+        WHEN line_no = 1 OR line_text IN ('', chr(13)) THEN '{SKIPPED}'
+        WHEN {_fits(schema, _LOADABLE)} THEN '{ACCEPTED}'
+        WHEN {_fits(schema, SPELLINGS)} THEN 'too_long'
+        WHEN {_fits(schema, {})} THEN 'bad_value'
+        ELSE 'field_count' END"""
 
 
 def with_verdict(lines: DataFrame) -> DataFrame:
@@ -75,8 +43,9 @@ def with_verdict(lines: DataFrame) -> DataFrame:
     reason to refuse the line: ``field_count``, ``bad_value`` or ``too_long``.
     """
     cases = " ".join(f"WHEN '{name}' THEN {_verdict(each)}" for name, each in RAW_SCHEMAS.items())
-    verdict = f"nvl(if({_IS_DATA}, CASE source_name {cases} END, NULL), '{SKIPPED}')"
-    return _split(lines).selectExpr(*lines.columns, f"explode(array({verdict})) AS verdict")
+    verdict = f"CASE source_name {cases} ELSE '{SKIPPED}' END"
+    # Filters are not pushed below a generator, so one on the verdict doesn't judge the line again.
+    return lines.selectExpr("*", f"explode(array({verdict})) AS verdict")
 
 
 def rejected_lines(lines: DataFrame) -> DataFrame:
@@ -88,10 +57,16 @@ def rejected_lines(lines: DataFrame) -> DataFrame:
 def accepted_rows(lines: DataFrame, source: str) -> DataFrame:
     """One source's accepted lines as typed rows. Nothing is trimmed, repaired or deduplicated."""
     schema = RAW_SCHEMAS[source]
-    own = _split(lines.where(f"source_name = '{source}'"))
-    values = (_value(position, data_type) for position, data_type in enumerate(_types(schema)))
-    accepted = own.where(f"{_IS_DATA} AND {_verdict(schema)} = '{ACCEPTED}'")
-    return accepted.selectExpr(*values).toDF(*schema.names)
+    values = (
+        f"try_cast(nullif(get(fields, {place}), '') AS {column.dataType.simpleString()})"
+        for place, column in enumerate(schema)
+    )
+    return (
+        lines.where(f"source_name = '{source}' AND line_no != 1 AND {_fits(schema, _LOADABLE)}")
+        .selectExpr(f"explode(array(split({_CONTENT}, ','))) AS fields")
+        .selectExpr(*values)
+        .toDF(*schema.names)
+    )
 
 
 def accepted_tables(lines: DataFrame) -> TableReader:

@@ -44,9 +44,9 @@ class Folder:
         if not self._file_system.mkdirs(self._location):
             raise OSError(f"Cannot create the folder {self.path}")
 
-    def temporary_child(self, prefix: str) -> "Folder":
+    def temporary_child(self, prefix: str) -> "TemporaryFolder":
         """Make a new, uniquely named folder inside, which goes when the application ends."""
-        child = self / f"{prefix}-{uuid.uuid4().hex}"
+        child = TemporaryFolder(self.spark, (self / f"{prefix}-{uuid.uuid4().hex}").path)
         child.create()
         child._file_system.deleteOnExit(child._location)
         return child
@@ -86,3 +86,12 @@ class Folder:
         if self._file_system.exists(target) or not self._file_system.rename(draft, target):
             self._file_system.delete(draft, False)
             raise FileExistsError(target.toString())
+
+
+class TemporaryFolder(Folder):
+    """A folder that this application has made for itself. No other kind can be removed."""
+
+    def remove(self) -> None:
+        """Remove the folder now instead of when the application ends."""
+        self._file_system.delete(self._location, True)
+        self._file_system.cancelDeleteOnExit(self._location)

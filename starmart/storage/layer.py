@@ -107,6 +107,7 @@ class Layer:
         self.folder = warehouse / name
         self._warehouse = warehouse
         self._snapshots = self.folder / "_snapshots"
+        self._latest_seen = Snapshot()
 
     def create(self) -> None:
         """Make the layer if it is missing."""
@@ -123,7 +124,11 @@ class Layer:
 
     def current(self) -> Snapshot:
         """The latest snapshot; an empty one before anything is published."""
-        return next(iter(self.history(1)), Snapshot())
+        # A stream asks for every batch, and listing gets slower with every snapshot it adds.
+        number = self._latest_seen.number
+        if number == 0 or (self._snapshots / _file_name(number + 1)).exists():
+            self._latest_seen = next(iter(self.history(1)), Snapshot())
+        return self._latest_seen
 
     def data_folders(self) -> Iterator[str]:
         """Every folder of data in the layer, published or not, relative to the warehouse."""
@@ -187,9 +192,25 @@ class Layer:
         tables = base.tables | {version.name: version for version in versions}
         snapshot = Snapshot(base.number + 1, tables, base.notes | notes)
         try:
-            self._snapshots.add_text(f"{snapshot.number:012d}.json", json.dumps(asdict(snapshot)))
+            self._snapshots.add_text(_file_name(snapshot.number), json.dumps(asdict(snapshot)))
         except FileExistsError as error:
             raise PublishConflictError(
                 f"{self.folder.path} changed while this job ran; nothing was published"
             ) from error
+        self._latest_seen = snapshot
         return snapshot
+
+    def compact(self) -> None:
+        """Rewrite every table that appends or merges have spread over several loads."""
+        base = self.current()
+        rewritten = [
+            self.write(name, self.read(version), version.partitioning)
+            for name, version in base.tables.items()
+            if len({folder.partition("/")[0] for folder in version.folders}) > 1
+        ]
+        if rewritten:
+            self.publish(base, rewritten)
+
+
+def _file_name(number: int) -> str:
+    return f"{number:012d}.json"

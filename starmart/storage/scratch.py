@@ -1,49 +1,69 @@
 """Intermediate results, kept on shared storage so that they outlive any executor."""
 
 import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
-from starmart.storage.folder import Folder
+from starmart.storage.folder import Folder, TemporaryFolder
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+_staged_in_block: ContextVar[list[TemporaryFolder]] = ContextVar("staged_in_block")
+
 
 def shared_folder(spark: SparkSession) -> Folder:
-    """The application's own folder under ``spark.checkpoint.dir``.
+    """The folder that ``spark.checkpoint.dir`` names, or else the context's checkpoint folder.
 
     Only a local session falls back to the temporary folder. On a cluster that folder would
     differ from machine to machine, so there the setting is required.
     """
     context = spark.sparkContext
-    if context.getCheckpointDir() is None:
-        root = spark.conf.get(CHECKPOINT_SETTING, None)
-        if root is None:
-            if context.master.partition("[")[0] != "local":
-                raise RuntimeError(f"Set {CHECKPOINT_SETTING} to a folder all executors share")
-            root = Folder(spark, f"file:{tempfile.gettempdir()}").temporary_child("starmart").path
-        context.setCheckpointDir(root)
-    return Folder(spark, context.getCheckpointDir())
+    in_use = context.getCheckpointDir()
+    path = spark.conf.get(CHECKPOINT_SETTING, None) or in_use
+    if path is None:
+        if context.master.partition("[")[0] != "local":
+            raise RuntimeError(f"Set {CHECKPOINT_SETTING} to a folder that all executors share")
+        path = Folder(spark, f"file:{tempfile.gettempdir()}").temporary_child("starmart").path
+    if in_use is None:
+        context.setCheckpointDir(path)
+    return Folder(spark, path)
 
 
-def new_folder(spark: SparkSession, purpose: str) -> Folder:
+def new_folder(spark: SparkSession, purpose: str) -> TemporaryFolder:
     """A new shared folder that lasts until the application ends."""
     return shared_folder(spark).temporary_child(purpose)
 
 
 def checkpoint(rows: DataFrame) -> DataFrame:
-    """Compute the rows once and keep them, partition for partition, for several later reads."""
+    """Compute the rows once and keep them for several later reads."""
     shared_folder(rows.sparkSession)
     return rows.checkpoint()
 
 
 def stage(rows: DataFrame, *partition_by: str) -> DataFrame:
-    """Compute the rows once into a Parquet table.
+    """Compute the rows once into a Parquet table that lasts until the application ends.
 
     Unlike a checkpoint, later reads can skip columns and partitions, and Spark knows the true
     size when it picks a join strategy.
     """
-    spark = rows.sparkSession
-    path = (new_folder(spark, "staged") / "rows").path
+    folder = new_folder(rows.sparkSession, "staged")
+    _staged_in_block.get([]).append(folder)
+    path = (folder / "rows").path
     rows.write.parquet(path, partitionBy=list(partition_by) or None)
-    return spark.read.schema(rows.schema).parquet(path).select(rows.columns)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path).select(rows.columns)
+
+
+@contextmanager
+def cleared_afterwards() -> Iterator[None]:
+    """Remove what this thread stages within a ``with`` block as soon as the block ends."""
+    folders: list[TemporaryFolder] = []
+    token = _staged_in_block.set(folders)
+    try:
+        yield
+    finally:
+        _staged_in_block.reset(token)
+        for folder in folders:
+            folder.remove()

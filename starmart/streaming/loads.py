@@ -18,30 +18,51 @@ from starmart.schemas import (
     TableReader,
 )
 from starmart.session import run_together
+from starmart.sources.files import SourceFiles
 from starmart.sources.lines import ACCEPTED, SKIPPED, accepted_rows, rejected_lines, with_verdict
+from starmart.storage.folder import FileInfo
 from starmart.storage.layer import Layer, Snapshot, TableVersion
 from starmart.streaming.sink import start_stream
 
 FILE_LOG = "file_log"
 
 
+def _append_lines(bronze: Layer, lines: DataFrame, base: Snapshot) -> list[TableVersion]:
+    tables = {
+        **{source: accepted_rows(lines, source) for source in RAW_SCHEMAS},
+        QUARANTINE: rejected_lines(lines),
+        FILE_LOG: with_verdict(lines).groupBy("file_name", "source_name", "verdict").count(),
+    }
+    writes = {name: partial(bronze.write, name, rows) for name, rows in tables.items()}
+    written = run_together(bronze.spark, writes)
+    return [version.added_to(base.tables.get(name)) for name, version in written.items()]
+
+
 def ingest_lines(lines: DataFrame, bronze: Layer, every: str | None = None) -> StreamingQuery:
     """Route arriving lines of source files to their raw tables or to the quarantine.
 
     The tables and a log of verdicts per file advance together, one snapshot per batch.
     """
+    return start_stream(lines, bronze, "source_lines", partial(_append_lines, bronze), every)
 
-    def write_batch(batch: DataFrame, base: Snapshot) -> list[TableVersion]:
-        tables = {
-            **{source: accepted_rows(batch, source) for source in RAW_SCHEMAS},
-            QUARANTINE: rejected_lines(batch),
-            FILE_LOG: with_verdict(batch).groupBy("file_name", "source_name", "verdict").count(),
-        }
-        writes = {name: partial(bronze.write, name, rows) for name, rows in tables.items()}
-        written = run_together(bronze.spark, writes)
-        return [version.added_to(base.tables.get(name)) for name, version in written.items()]
-
-    return start_stream(lines, bronze, "source_lines", write_batch, every)
+
+def ingest_files(
+    folder: str, bronze: Layer, every: str | None = None, files_per_batch: int = 1000
+) -> StreamingQuery:
+    """Do the same for CSV files as they land in a folder. A file must appear there complete."""
+    spark = bronze.spark
+    arrivals = (
+        spark.readStream.format("binaryFile")
+        .schema("path string, modificationTime timestamp, length bigint, content binary")
+        .load(folder, recursiveFileLookup=True, maxFilesPerTrigger=files_per_batch)
+        .selectExpr("path", "length", "unix_millis(modificationTime)")
+    )
+
+    def write_batch(listing: DataFrame, base: Snapshot) -> list[TableVersion]:
+        files = SourceFiles.among(spark, map(FileInfo._make, listing.collect()))
+        return _append_lines(bronze, files.lines(), base) if files.by_source else []
+
+    return start_stream(arrivals, bronze, "source_files", write_batch, every)
 
 
 def ingest_progress(bronze: Layer) -> DataFrame:

@@ -32,7 +32,8 @@ def start_stream(
         if progress.items() <= base.notes.items():
             # Reading the replay to its end is what brings the stream's own state up to date.
             batch.write.format("noop").mode("append").save()
-        else:
+            return
+        with scratch.cleared_afterwards():
             layer.publish(base, write_batch(batch, base), refresh=None, **progress)
 
     trigger = {"processingTime": every} if every else {"availableNow": True}

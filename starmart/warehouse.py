@@ -52,6 +52,11 @@ class Warehouse:
         """
         return Layer(self.folder, f"live/{job}")
 
+    def layers(self) -> list[Layer]:
+        """All layers, those of merges and streams included."""
+        live = map(self.live, (self.folder / "live").names())
+        return [self.bronze, self.silver, self.gold, self.dashboard, *live]
+
     def create(self) -> None:
         """Make the bronze, silver and gold layers if they are missing."""
         for layer in (self.bronze, self.silver, self.gold):
@@ -113,8 +118,7 @@ class Warehouse:
         They hold replaced tables and the remains of failed loads. No job deletes them, because a
         reader may still hold an old snapshot; remove them at a time when no load is running.
         """
-        live = map(self.live, (self.folder / "live").names())
-        layers = [self.bronze, self.silver, self.gold, self.dashboard, *live]
+        layers = self.layers()
         used = {
             f"{version.home}/{folder}"
             for layer in layers

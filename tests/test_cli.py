@@ -1,5 +1,7 @@
 """A day's work on the command line, from the first load to a merge."""
 
+from pathlib import Path
+
 import pytest
 
 from starmart import schemas
@@ -57,6 +59,31 @@ def test_a_later_delivery_is_merged(spark, location, tmp_path):
     assert sorted(row.sls_sales for row in sales.collect()) == [5, 1111]
 
 
+def test_new_files_are_ingested_once_and_compacted(spark, tmp_path):
+    location, landing = str(tmp_path / "warehouse"), tmp_path / "landing zone"
+    shared = Path(spark.conf.get("spark.checkpoint.dir"))
+    staged_before = set(shared.glob("staged-*"))
+    for day, number in (("monday", 1), ("tuesday", 2)):
+        deliver(landing / day, {schemas.CUSTOMERS: [customer(number), customer("x")]})
+        assert main(["ingest", str(landing), location]) == 0
+    (landing / "notes.txt").write_text("not a source")
+    assert main(["ingest", str(landing), location]) == 0
+    assert set(shared.glob("staged-*")) == staged_before
+
+    assert main(["compact", location]) == 0
+    bronze = Warehouse(spark, location).bronze
+    assert len(bronze.current().tables[schemas.CUSTOMERS].folders) == 1
+    assert rows_of(bronze.table(schemas.CUSTOMERS)) == [customer(1), customer(2)]
+    assert rows_of(bronze.table(schemas.QUARANTINE).select("reason")) == [("bad_value",)] * 2
+
+
+def test_a_stream_can_be_pointed_at_a_warehouse(spark, sample, tmp_path):
+    assert main(["query", "stream_customer_segments", sample, "--into", str(tmp_path)]) == 0
+    assert Warehouse(spark, tmp_path).live("customer_segments").current().number == 1
+    with pytest.raises(SystemExit, match="stores nothing"):
+        main(["query", "cost_bands", sample, "--into", str(tmp_path)])
+
+
 def test_exit_codes_tell_failed_checks_from_failed_jobs(spark, tmp_path, capsys):
     location = str(tmp_path / "warehouse")
     assert main(["load", "silver", location]) == 2

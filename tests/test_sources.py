@@ -1,7 +1,9 @@
 """Judging lines and reading source files. The corrupted lines here are made up for the tests."""
 
+import calendar
 import gzip
 from datetime import date, datetime
+from itertools import product
 
 import pytest
 from pyspark.sql import functions as F
@@ -53,6 +55,26 @@ def test_each_line_gets_the_first_reason_that_applies(spark, settings, ansi):
     assert dict(judged.select("line_text", "verdict").collect()) == PRODUCT_VERDICTS
 
 
+def test_exactly_the_real_days_and_the_integers_in_range_are_accepted(spark):
+    years = [*range(0, 2500, 100), *range(1895, 2005), 4, 9999]
+    days = {(year, 2, 29) for year in years}
+    days |= {(year, month, day) for year in (0, 2023) for month in range(14) for day in range(33)}
+    numbers = {
+        sign * (2**bits + offset * 10**place)
+        for sign, bits, offset, place in product((1, -1), (31, 63), (-1, 0, 1), range(20))
+    }
+
+    def is_real(year: int, month: int, day: int) -> bool:
+        return year > 0 and 1 <= month <= 12 and 1 <= day <= calendar.monthrange(year, month)[1]
+
+    expected = {",,,,,{:04d}-{:02d}-{:02d},".format(*day): is_real(*day) for day in days}
+    expected |= {f"{number},,,,,,": -(2**63) <= number < 2**63 for number in numbers}
+    expected |= {f",,,{number:025d},,,": -(2**31) <= number < 2**31 for number in numbers}
+    lines = [("f", n, schemas.PRODUCTS, text) for n, text in enumerate(expected, start=2)]
+    judged = with_verdict(frame(spark, FILE_LINES, lines)).collect()
+    assert {row.line_text: row.verdict == "accepted" for row in judged} == expected
+
+
 def test_headers_and_unknown_sources_are_skipped(spark):
     lines = [("f", 1, schemas.LOCATIONS, "a,b"), ("g", 2, "ERP_LOC_A101", "a,b"), ("h", 2, "", "")]
     judged = with_verdict(frame(spark, FILE_LINES, lines))
