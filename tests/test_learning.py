@@ -7,11 +7,12 @@ import numpy as np
 import pytest
 
 from starmart import schemas
-from starmart.learning import queries
+from starmart.learning import queries, recommendations
 from starmart.learning.clusters import cluster_customers
 from starmart.learning.forecast import forecast_sales
 from starmart.learning.recommendations import recommend
 from starmart.learning.repeat_purchase import repeat_probabilities
+from starmart.learning.tastes import fit_tastes
 from tests.made_up import line
 from tests.support import assert_same_rows, clean_reader, frame, rows_of, star_of, stated
 
@@ -164,30 +165,48 @@ def purchases_in_order(folder: str) -> list[tuple]:
     return list(dict.fromkeys((buyer, item, subcategories[item]) for _, buyer, item in lines))
 
 
-def test_offers_equal_scoring_every_product_for_every_customer(spark, messy):
-    purchases = purchases_in_order(messy)
-    shelf_of = {item: shelf for _, item, shelf in purchases}
+@pytest.mark.parametrize("extracts", ["messy", "sample"])
+def test_offers_equal_scoring_every_product_for_every_customer(
+    spark, request, monkeypatch, extracts
+):
+    purchases = purchases_in_order(request.getfixturevalue(extracts))
+    tastes = fit_tastes(frame(spark, PURCHASES, purchases))
+    products = tastes.products.collect()
+    chances = {row[:2]: row.chance for row in tastes.favourites.collect()}
     owned = defaultdict(set, {0: set()})
     for buyer, item, _ in purchases:
         owned[buyer].add(item)
 
-    def knows(buyer: int, shelf: str | None, apart_from: int | None = None) -> bool:
-        return shelf is not None and shelf in {shelf_of[i] for i in owned[buyer] - {apart_from}}
-
-    def score(buyer: int, item: int) -> float:
-        popularity = sum(item in items for items in owned.values()) / len(purchases)
-        trials = [bought for other, bought, _ in purchases if knows(other, shelf_of[item], bought)]
-        affinity = (trials.count(item) + 20 * popularity) / (len(trials) + 20)
-        return max(popularity, affinity) if knows(buyer, shelf_of[item]) else popularity
-
     expected = []
-    for buyer, items in owned.items():
-        best = sorted((-score(buyer, item), item) for item in shelf_of.keys() - items)[:3]
-        expected += [(buyer, place, item, -s) for place, (s, item) in enumerate(best, start=1)]
+    for buyer, history in owned.items():
+        scores = sorted(
+            (-(base + bonus * int(10 * chances.get((buyer, shelf), 0) + 0.5) / 10), item)
+            for item, shelf, base, bonus in products
+            if item not in history
+        )
+        expected += [(buyer, at, item, -s) for at, (s, item) in enumerate(scores[:3], start=1)]
+
+    monkeypatch.setattr(recommendations, "fit_tastes", lambda _: tastes)
+    monkeypatch.setattr(recommendations, "_SLOTS_PER_ROW", 4)
     odd_rows = [(None, 1, "Caps"), (1, None, None), *purchases[:9]]
     customers = frame(spark, "customer_key bigint", [(buyer,) for buyer in owned])
-    offers = recommend(frame(spark, PURCHASES, purchases + odd_rows), customers, 3, smoothing=20)
-    assert_same_rows(offers.drop("reason"), expected)
+    offers = recommend(frame(spark, PURCHASES, purchases + odd_rows), customers, 3)
+    assert_same_rows(offers, expected)
+
+
+def test_planted_favourites_and_fan_products_are_found(spark):
+    """In each of eight subcategories, product 0 sells to anyone and 1 to 4 only to its fans."""
+    rng = np.random.default_rng(0)
+    purchases = [(0, -1, None)]
+    for buyer in range(400):
+        popular, loyal = rng.permutation(8)[:3] * 10, buyer % 8 * 10 + 1 + rng.permutation(4)[:2]
+        purchases += [(buyer, int(item), str(item // 10)) for item in (*popular, *loyal)]
+    tastes = fit_tastes(frame(spark, PURCHASES, purchases))
+    likely = tastes.favourites.where("chance > 0.5").select("customer_key", "subcategory")
+    assert_same_rows(likely, [(buyer, str(buyer % 8)) for buyer in range(400)])
+    appeal = {item: bonus / base for item, _, base, bonus in tastes.products.collect()}
+    assert appeal.pop(-1) == 0
+    assert set(sorted(appeal, key=appeal.get)[:8]) == set(range(0, 80, 10))
 
 
 def test_offers_find_more_held_out_purchases_than_best_sellers_do(spark, larger_sample):
