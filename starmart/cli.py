@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from starmart import schemas
 from starmart.dashboard import measures
 from starmart.dashboard.model import refresh_model
+from starmart.dashboard.periods import DATE_ROLES
 from starmart.plans import layers
 from starmart.plans.merges import merge_delivery
 from starmart.plans.refresh import refresh_warehouse, report_leaders
@@ -40,6 +41,8 @@ def named_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
 
 
 def _deliver(rows: DataFrame, options: argparse.Namespace) -> None:
+    if options.order_by:
+        rows = rows.orderBy(options.order_by, ascending=not options.descending)
     if options.output:
         rows.write.format(options.format).option("header", True).save(options.output)
     else:
@@ -87,10 +90,13 @@ def _check(options: argparse.Namespace) -> bool:
     source = open_location(build_session(), options.location, options.today)
     silver = SilverChecks(source.raw, source.clean, options.today).summary().drop("rows_checked")
     results = silver.union(star_summary(source.star(), source.clean(schemas.SALES))).collect()
-    verdicts = {True: "ok", False: "FAILED", None: ""}
-    for name, figure, passed in results:
-        print(f"{name:28}{figure:>16}  {verdicts[passed]}")
-    return any(result.passed is False for result in results)
+    figures = {name: figure for name, figure, _ in results}
+    verdicts = {name: passed for name, _, passed in results}
+    verdicts |= {name: str(figures.get(name)) == known for name, known in options.expect}
+    labels = {True: "ok", False: "FAILED", None: ""}
+    for name, passed in verdicts.items():
+        print(f"{name:28}{figures.get(name, 'no such figure'):>16}  {labels[passed]}")
+    return False in verdicts.values()
 
 
 def _query(options: argparse.Namespace) -> None:
@@ -105,11 +111,11 @@ def _query(options: argparse.Namespace) -> None:
 def _measure(options: argparse.Namespace) -> None:
     """Evaluate dashboard measures for any grouping and slicer selection."""
     selection: dict[str, list[str]] = {}
-    for condition in options.where:
-        column, _, value = condition.partition("=")
+    for column, value in options.where:
         selection.setdefault(column, []).append(value)
     star = open_star(build_session(), options.location)
-    _deliver(measures.evaluate(star, options.measures, options.by, selection), options)
+    result = measures.evaluate(star, options.measures, options.by, selection, options.date_role)
+    _deliver(result, options)
 
 
 def _sql(options: argparse.Namespace) -> None:
@@ -143,6 +149,11 @@ def _list(options: argparse.Namespace) -> None:
         print(f"{name:30}{inspect.getdoc(query)}")
 
 
+def _pair(argument: str) -> tuple[str, str]:
+    name, value = argument.split("=", 1)
+    return name, value
+
+
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="starmart", description=__doc__)
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
@@ -156,7 +167,11 @@ def _parser() -> argparse.ArgumentParser:
         "measures": {"nargs": "+", "choices": [*measures.AGGREGATES, *measures.FORMULAS]},
         "statement": {},
         "--by": {"nargs": "+", "default": [], "metavar": "COLUMN"},
-        "--where": {"nargs": "+", "default": [], "metavar": "COLUMN=VALUE"},
+        "--where": {"nargs": "+", "type": _pair, "default": [], "metavar": "COLUMN=VALUE"},
+        "--date-role": {"choices": list(DATE_ROLES.values()), "default": "order_date"},
+        "--expect": {"nargs": "+", "type": _pair, "default": [], "metavar": "FIGURE=VALUE"},
+        "--order-by": {"nargs": "+", "metavar": "COLUMN"},
+        "--descending": {"action": "store_true"},
         "--at": {"type": datetime.fromisoformat, "default": datetime.now(), "help": "load time"},
         "--today": {"type": date.fromisoformat, "default": date.today()},
         "--every": {"metavar": "INTERVAL", "help": "keep running, such as every '5 minutes'"},
@@ -166,15 +181,15 @@ def _parser() -> argparse.ArgumentParser:
         "--output": {"help": "write the whole result to this new folder"},
         "--format": {"choices": ["parquet", "csv", "json"], "default": "parquet"},
     }
-    result = "--rows", "--output", "--format"
+    result = "--order-by", "--descending", "--rows", "--output", "--format"
     for action, names in {
         _refresh: ("source", "warehouse", "--at"),
         _load: ("layer", "warehouse", "--source", "--at"),
         _merge: ("source", "warehouse"),
         _ingest: ("source", "warehouse", "--every"),
-        _check: ("location", "--today"),
+        _check: ("location", "--today", "--expect"),
         _query: ("name", "location", "--into", *result),
-        _measure: ("location", "measures", "--by", "--where", *result),
+        _measure: ("location", "measures", "--by", "--where", "--date-role", *result),
         _sql: ("warehouse", "statement", *result),
         _audit: ("warehouse", *result),
         _compact: ("warehouse",),

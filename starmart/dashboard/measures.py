@@ -1,14 +1,17 @@
 """The dashboard's measures, evaluated for any grouping and any slicer selection."""
 
 from collections.abc import Callable, Collection, Mapping, Sequence
-from typing import NamedTuple
+from typing import Literal, NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starmart.functions.numbers import count_distinct_with_null, difference
 from starmart.functions.text import UNKNOWN
-from starmart.model.star import AMOUNTS, CUSTOMER_IDENTITY, Star
+from starmart.model.date_dimension import CALENDAR_COLUMNS, calendar_columns
+from starmart.model.facts import FACT_COLUMNS
+from starmart.model.star import AMOUNTS, CUSTOMER_IDENTITY, Star, StoredStar
+from starmart.schemas import FACT_SALES, STAR_SCHEMAS
 
 # The values to keep for each sliced column of the star. Null passes no slicer.
 Selection = Mapping[str, Collection]
@@ -107,21 +110,41 @@ def with_formulas(aggregated: DataFrame, measures: Sequence[str]) -> DataFrame:
 
 
 def evaluate(
-    star: Star, measures: Sequence[str], by: Sequence[str] = (), selection: Selection | None = None
+    star: Star,
+    measures: Sequence[str],
+    by: Sequence[str] = (),
+    selection: Selection | None = None,
+    date_role: Literal["order_date", "shipping_date", "due_date"] = "order_date",
 ) -> DataFrame:
     """The named measures for each group of the selected lines, or for all of them as one row.
 
-    Only dimensions that are needed get joined, and Spark moves each slicer down to its table.
+    Groups and slicers can be any column of the star. The calendar's columns describe the line's
+    ``date_role``. Only dimensions that are needed get joined, and Spark moves each slicer down
+    to its table.
     """
     selection = selection or {}
     needed = _with_inputs(measures)
     aggregates = {name: each for name, each in AGGREGATES.items() if name in needed}
+    attributes = [date_role if name in CALENDAR_COLUMNS else name for name in (*by, *selection)]
     inputs = [column for each in aggregates.values() for column in each.columns]
-    columns = dict.fromkeys([*by, *selection, *inputs])
-    slices_amounts = any(column in AMOUNTS for column in (*by, *selection))
-    if all(each.additive for each in aggregates.values()) and not slices_amounts:
+    columns = dict.fromkeys([*attributes, *inputs])
+    if all(each.additive for each in aggregates.values()) and set(attributes).isdisjoint(AMOUNTS):
         rows = star.subtotals(*(column for column in columns if column not in AMOUNTS))
     else:
         rows = star.lines(*columns)
+    if not set(CALENDAR_COLUMNS).isdisjoint([*by, *selection]):
+        rows = rows.withColumns(calendar_columns(date_role))
     groups = apply_selection(show_unknown(rows), selection).groupBy(*by)
     return with_formulas(groups.agg(*map(aggregate, aggregates)), measures).select(*by, *measures)
+
+
+def slice_star(star: Star, selection: Selection) -> Star:
+    """A star with only the selected lines, so that any report or analysis can run under slicers.
+
+    The dimensions stay whole: a customer without selected lines is simply no buyer there.
+    """
+    columns = (name for name in selection if name not in (*FACT_COLUMNS, *CALENDAR_COLUMNS))
+    lines = star.lines(*FACT_COLUMNS, *columns).withColumns(calendar_columns("order_date"))
+    tables = {name: star.table(name) for name in STAR_SCHEMAS if name != FACT_SALES}
+    tables[FACT_SALES] = apply_selection(show_unknown(lines), selection).select(FACT_COLUMNS)
+    return StoredStar(tables)

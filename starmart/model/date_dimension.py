@@ -1,38 +1,46 @@
 """The calendar dimension."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starmart.functions.dates import date_to_yyyymmdd, month_name, weekday_name
 from starmart.model.cleaning import SALES_DATES
+from starmart.schemas import DIM_DATE, STAR_SCHEMAS
+
+CALENDAR_COLUMNS = STAR_SCHEMAS[DIM_DATE].fieldNames()
 
 _SATURDAY = 6
 
 
+def calendar_columns(day: str) -> dict[str, Column]:
+    """The calendar's columns for a date column. Adding them to rows spares a join."""
+    weekday = F.weekday(day) + 1
+    return {
+        "date_key": date_to_yyyymmdd(day),
+        "full_date": F.col(day),
+        "calendar_year": F.year(day),
+        "calendar_quarter": F.quarter(day),
+        "month_number": F.month(day),
+        "month_name": month_name(day),
+        "month_short": F.monthname(day),
+        "year_month": F.substring(F.col(day).cast("string"), 1, len("yyyy-MM")),
+        "day_of_month": F.dayofmonth(day),
+        "weekday_number": weekday,
+        "weekday_name": weekday_name(day),
+        "is_weekend": weekday >= _SATURDAY,
+    }
+
+
 def build_calendar(clean_sales: DataFrame) -> DataFrame:
     """One row per day of every year from the earliest to the latest date on any order line."""
     span = clean_sales.agg(
         F.year(F.min(F.least(*SALES_DATES))).alias("first_year"),
         F.year(F.max(F.greatest(*SALES_DATES))).alias("last_year"),
     )
-    # A single mistyped date can add thousands of years, so the years are spread out first.
-    days = (
+    # A single mistyped date can add thousands of years, so the days are listed a year at a time.
+    return (
         span.selectExpr("explode(sequence(first_year, last_year)) AS year")
-        .repartition("year")
         .selectExpr("explode(sequence(make_date(year, 1, 1), make_date(year, 12, 31))) AS day")
-    )
-    weekday = F.weekday("day") + 1
-    return days.select(
-        date_to_yyyymmdd("day").alias("date_key"),
-        F.col("day").alias("full_date"),
-        F.year("day").alias("calendar_year"),
-        F.quarter("day").alias("calendar_quarter"),
-        F.month("day").alias("month_number"),
-        month_name("day").alias("month_name"),
-        F.monthname("day").alias("month_short"),
-        F.format_string("%04d-%02d", F.year("day"), F.month("day")).alias("year_month"),
-        F.dayofmonth("day").alias("day_of_month"),
-        weekday.alias("weekday_number"),
-        weekday_name("day").alias("weekday_name"),
-        (weekday >= _SATURDAY).alias("is_weekend"),
+        .withColumns(calendar_columns("day"))
+        .select(CALENDAR_COLUMNS)
     )

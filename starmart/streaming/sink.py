@@ -33,6 +33,9 @@ def start_stream(
             # Reading the replay to its end is what brings the stream's own state up to date.
             batch.write.format("noop").mode("append").save()
             return
+        # A stateful stream's own session has adaptive execution off. A union takes the session of
+        # its first part, so this runs the writes with the application's settings.
+        batch = layer.spark.createDataFrame([], batch.schema).limit(0).union(batch)
         with scratch.cleared_afterwards():
             layer.publish(base, write_batch(batch, base), refresh=None, **progress)
 

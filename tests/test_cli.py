@@ -34,7 +34,8 @@ def location(spark, tmp_path_factory) -> str:
         (["query", "top_customers", "{}"], "Núñez"),
         (["sql", "{}", "SELECT sum(total_sales) FROM report_customers"], "3333"),
         (["measure", "{}", "gross_profit", "--by", "gender", "--where", "order_year=2024"], "2212"),
-        (["check", "{}"], "gold_total_sales"),
+        (["query", "monthly_sales", "{}", "--order-by", "total_sales", "--rows", "1"], "1111"),
+        (["check", "{}", "--expect", "gold_total_sales=3333"], "3333  ok"),
         (["load", "dashboard", "{}"], "Products Without Sales"),
         (["audit", "{}"], "key_rules"),
         (["unused", "{}"], ""),
@@ -46,6 +47,10 @@ def test_commands_on_a_loaded_warehouse(location, capsys, command, shown):
     assert shown in capsys.readouterr().out
 
 
+def test_a_control_total_that_is_off_fails_the_check(location):
+    assert main(["check", location, "--expect", "gold_total_sales=3334"]) == 1
+
+
 def test_a_result_can_be_exported(spark, location, tmp_path):
     target = str(tmp_path / "out")
     assert main(["query", "cost_bands", location, "--output", target, "--format", "csv"]) == 0

@@ -8,10 +8,12 @@ from pyspark.sql import functions as F
 from starmart import schemas
 from starmart.dashboard import model
 from starmart.dashboard.drillthrough import order_detail
-from starmart.dashboard.measures import AGGREGATES, FORMULAS, evaluate
+from starmart.dashboard.measures import AGGREGATES, FORMULAS, evaluate, slice_star
 from starmart.dashboard.overview import executive_kpis
 from starmart.dashboard.periods import monthly_time_intelligence, yearly_trend
+from starmart.dashboard.products import unsold_products
 from starmart.dashboard.queries import approx_slicer_counts
+from starmart.model.reports import customer_report
 from starmart.plans.layers import load_gold
 from starmart.plans.run import LoadError, Run
 from starmart.sql_statements import standalone
@@ -28,7 +30,7 @@ SHOP = {
         line(1, 1, 20220101, 100),
         line(1, 1, 20231205, 40),
         line(1, 2, 20231205, 30, sls_quantity=2),
-        line(2, 1, 20240120, 50),
+        line(2, 1, 20240120, 50, sls_ship_dt=20240402),
         line(None, 9, 0, 7, sls_ord_num=None),
     ],
 }
@@ -78,6 +80,19 @@ def test_slicing_by_an_amount_looks_at_single_lines(star):
     assert rows_of(pairs) == [("Cycles", 60)]
 
 
+def test_the_calendar_describes_any_of_the_three_dates(star):
+    by, weekdays = ["calendar_year", "calendar_quarter"], {"is_weekend": [False]}
+    assert rows_of(evaluate(star, ["total_sales"], by, weekdays)) == [(2023, 4, 100)]
+    shipped = evaluate(star, ["total_sales"], by, weekdays, date_role="shipping_date")
+    assert rows_of(shipped) == [(2023, 4, 100), (2024, 2, 50)]
+
+
+def test_any_analysis_runs_on_a_sliced_star(star):
+    sliced = slice_star(star, {"country": ["Germany"], "calendar_year": [2022, 2024]})
+    assert rows_of(customer_report(sliced).select("customer_key", "total_sales")) == [(1, 100)]
+    assert rows_of(unsold_products(sliced).select("product_number")) == [("P2",)]
+
+
 def test_an_unknown_measure_is_named(shop):
     with pytest.raises(ValueError, match="Unknown measures: happiness"):
         evaluate(shop.star(), ["total_sales", "happiness"])
