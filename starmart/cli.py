@@ -8,15 +8,17 @@ import sys
 from collections.abc import Callable, Sequence
 from datetime import date, datetime
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from starmart import schemas
 from starmart.dashboard import measures
 from starmart.dashboard.model import refresh_model
 from starmart.dashboard.periods import DATE_ROLES
+from starmart.model.reports import report_leaders
 from starmart.plans import layers
 from starmart.plans.merges import merge_delivery
-from starmart.plans.refresh import refresh_warehouse, report_leaders
+from starmart.plans.refresh import refresh_warehouse
 from starmart.plans.run import LoadError, Run
 from starmart.quality.gold import star_summary
 from starmart.quality.silver import SilverChecks
@@ -28,6 +30,15 @@ from starmart.warehouse import Warehouse, open_location, open_star
 
 _QUERY_PACKAGES = ("model", "quality", "analysis", "dashboard", "learning", "plans", "streaming")
 
+# Their messages say all that a user needs, so they are shown without a traceback.
+_EXPECTED_ERRORS = (
+    AnalysisException,
+    LoadError,
+    MissingTableError,
+    PublishConflictError,
+    SourceFilesError,
+)
+
 
 def named_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
     """The functions of every package's ``queries`` module, by name."""
@@ -211,6 +222,6 @@ def main(arguments: Sequence[str] | None = None) -> int:
     logging.getLogger("starmart").setLevel(logging.INFO)
     try:
         return 1 if options.action(options) else 0
-    except (LoadError, MissingTableError, PublishConflictError, SourceFilesError) as error:
+    except _EXPECTED_ERRORS as error:
         print(error, file=sys.stderr)
         return 2

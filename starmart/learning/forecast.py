@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from starmart.functions.dates import month_index, months_apart
 from starmart.model.star import Star
+from starmart.operators.filters import where_computed
 from starmart.operators.series import fill_periods
 
 # With fewer, some month of the year would be seen once and say nothing about the trend.
@@ -24,12 +25,10 @@ def forecast_sales(star: Star, by: Sequence[str] = ("category",), horizon: int =
         "first": F.date_add(F.last_day(F.date_sub(star.first_order_date(), 1)), 1),
         "last": F.add_months(F.trunc(F.date_add(star.last_order_date(), 1), "month"), -1),
     }
-    history = (
-        star.sales_by(*by, "month_start")
-        .withColumns(complete_months)
-        .where(F.col("month_start").between(F.col("first"), F.col("last")))
-        .where(months_apart("first", "last") + 1 >= MIN_TRAINING_MONTHS)
-    )
+    is_complete = F.col("month_start").between(F.col("first"), F.col("last"))
+    has_enough = months_apart("first", "last") + 1 >= MIN_TRAINING_MONTHS
+    sales = star.sales_by(*by, "month_start").withColumns(complete_months)
+    history = where_computed(sales, is_complete & has_enough)
     end = F.add_months("last", horizon)
     months = fill_periods(history, by, "month_start", "month", F.col("first"), end)
 

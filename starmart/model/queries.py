@@ -6,6 +6,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from starmart import schemas
+from starmart.model import reports
 from starmart.plans.refresh import published_warehouse
 from starmart.warehouse import REPORT_LAYER, open_location, open_star
 
@@ -63,3 +64,8 @@ def report_customers(spark: SparkSession, location: str) -> DataFrame:
 def report_products(spark: SparkSession, location: str) -> DataFrame:
     """The product report's view: segment, recency, reach and revenue of each sold product."""
     return published_warehouse(spark, location).register_views()[REPORT_LAYER, "products"]
+
+
+def report_leaders(spark: SparkSession, location: str) -> DataFrame:
+    """The ten customers and the ten products with the highest sales in the two reports."""
+    return reports.report_leaders(open_star(spark, location))

@@ -11,6 +11,8 @@ from starmart.functions.numbers import rounded_quotient
 from starmart.functions.segments import AGE_GROUPS, PRODUCT_SEGMENTS, customer_segment
 from starmart.functions.text import full_name
 from starmart.model.star import Star
+from starmart.operators.ranking import top_k
+from starmart.operators.reshape import union_all
 
 
 def _activity(star: Star, key: str, *extra: Column) -> DataFrame:
@@ -102,3 +104,24 @@ def product_report(star: Star) -> DataFrame:
 
 
 REPORTS = {"customers": customer_report, "products": product_report}
+
+
+def report_leaders(star: Star, count: int = 10) -> DataFrame:
+    """The rows of each report with the highest sales: a first look at a fresh load."""
+    leaders = []
+    for name, report in REPORTS.items():
+        entity = name.removesuffix("s")
+        best = top_k(report(star), count, [F.desc("total_sales"), f"{entity}_key"])
+        leaders.append(
+            best.selectExpr(
+                f"'{name}' AS report",
+                "position",
+                f"{entity}_key AS entity_key",
+                f"{entity}_name AS entity_name",
+                f"{entity}_segment AS segment",
+                "total_orders",
+                "total_sales",
+                "recency_in_months",
+            )
+        )
+    return union_all(leaders)

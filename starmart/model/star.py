@@ -105,7 +105,7 @@ class Star(ABC):
         if not asked and not self._multiplying:
             return self.lines(*by, *AMOUNTS)
         *_, last = asked or self._multiplying
-        described = self._asked_of(last, by)
+        described = [name for name in by if name in last.columns]
         known = [name for name in by if name not in described]
         sums = (
             self.lines_before_join(last, *known, *AMOUNTS)
@@ -126,14 +126,18 @@ class Star(ABC):
 
     def first_order_date(self) -> Column:
         """The earliest order date of all lines, as a scalar subquery."""
-        return self._fact.agg(F.min("order_date")).scalar()
+        return self._order_span()[0]
 
     def last_order_date(self) -> Column:
         """The latest order date of all lines, as a scalar subquery.
 
         Ages and recency are measured on this day, so they don't drift while the data stands still.
         """
-        return self._fact.agg(F.max("order_date")).scalar()
+        return self._order_span()[1]
+
+    def _order_span(self) -> Column:
+        """Both dates come from the same subquery, which Spark runs once however often it occurs."""
+        return self._fact.agg(F.array(F.min("order_date"), F.max("order_date"))).scalar()
 
     def _asked_of(self, dimension: Dimension, columns: Iterable[str]) -> list[str]:
         """Those of the columns that have to be fetched from the dimension."""
@@ -162,6 +166,14 @@ def _with_periods(lines: DataFrame) -> DataFrame:
     return lines.selectExpr("*", *missing)
 
 
+def _with_identity(customers: DataFrame) -> DataFrame:
+    """Tell apart the rows of one customer, counting per input partition in case they are many."""
+    group = ["customer_id", "_origin"]
+    copy = F.row_number().over(Window.partitionBy(group).orderBy(*CUSTOMER.key_order))
+    located = customers.withColumn("_origin", F.spark_partition_id())
+    return located.withColumn(CUSTOMER_IDENTITY, F.struct(*group, copy))
+
+
 class StoredStar(Star):
     """Four finished tables, linked by surrogate key and joined only where a column is asked for.
 
@@ -182,6 +194,14 @@ class StoredStar(Star):
     def _linked(self, dimension: Dimension, columns: Collection[str]) -> DataFrame:
         return self._tables[dimension.table].selectExpr("*", f"{dimension.key} AS {dimension.link}")
 
+    def join(
+        self, rows: DataFrame, dimension: Dimension, *columns: str, how: str = "inner"
+    ) -> DataFrame:
+        if how == "inner" and not columns:
+            # The key rules guarantee exactly one member for every key that is not null.
+            return rows.where(F.isnotnull(dimension.link))
+        return super().join(rows, dimension, *columns, how=how)
+
     def calendar(self) -> DataFrame:
         return self._tables[schemas.DIM_DATE]
 
@@ -211,9 +231,7 @@ class DerivedStar(Star):
         else:
             rows = dimension.members(self._clean)
         if CUSTOMER_IDENTITY in columns:
-            erp_matches = Window.partitionBy("customer_id").orderBy(*CUSTOMER.key_order)
-            identity = F.struct("customer_id", F.row_number().over(erp_matches))
-            rows = rows.withColumn(CUSTOMER_IDENTITY, identity)
+            rows = _with_identity(rows)
         return rows.withColumn(dimension.link, dimension.business_key())
 
     def _look_up(self, lines: DataFrame, members: DataFrame, link: str) -> DataFrame:

@@ -9,6 +9,7 @@ from starmart import schemas
 from starmart.functions.dates import date_from_yyyymmdd
 from starmart.functions.text import has_outer_spaces, match_key
 from starmart.model.cleaning import SALES_DATES, sales_repairs
+from starmart.operators.filters import where_computed
 from starmart.operators.joins import look_up
 from starmart.operators.reshape import union_all
 from starmart.schemas import TableReader
@@ -80,7 +81,7 @@ class SilverChecks:
         """The rows that fail one check, with all columns of their table."""
         for rows, conditions in self._conditions:
             if check in conditions:
-                return rows.where(conditions[check])
+                return where_computed(rows, conditions[check])
         if check not in self._keys:
             raise ValueError(f"There is no check named {check}")
         rows, key = self._keys[check]
@@ -146,14 +147,17 @@ def sales_date_problems(raw_sales: DataFrame) -> DataFrame:
         "ordered_after_shipping": ordered > shipped,
         "ordered_after_due": ordered > due,
     }
-    return raw_sales.select(
+    # Integers sort like the days that they spell, so most lines are cleared without parsing.
+    out_of_order = F.expr("sls_order_dt > least(sls_ship_dt, sls_due_dt)")
+    suspects = raw_sales.where(out_of_order | _has_implausible_due_date()).select(
         "sls_ord_num",
         "sls_prd_key",
         "sls_order_dt",
         "sls_ship_dt",
         F.nullifzero("sls_due_dt").alias("sls_due_dt"),
         *(F.coalesce(problem, F.lit(False)).alias(name) for name, problem in problems.items()),
-    ).where(F.greatest(*problems))
+    )
+    return where_computed(suspects, F.greatest(*problems))
 
 
 def inconsistent_amounts(clean_sales: DataFrame) -> DataFrame:

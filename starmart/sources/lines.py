@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from starmart.operators.filters import where_computed
 from starmart.schemas import FILE_LINES_SCHEMA, RAW_SCHEMAS, TEXT_WIDTH, TableReader
 from starmart.sources.spelling import SPELLINGS
 
@@ -43,14 +44,12 @@ def with_verdict(lines: DataFrame) -> DataFrame:
     reason to refuse the line: ``field_count``, ``bad_value`` or ``too_long``.
     """
     cases = " ".join(f"WHEN '{name}' THEN {_verdict(each)}" for name, each in RAW_SCHEMAS.items())
-    verdict = f"CASE source_name {cases} ELSE '{SKIPPED}' END"
-    # Filters are not pushed below a generator, so one on the verdict doesn't judge the line again.
-    return lines.selectExpr("*", f"explode(array({verdict})) AS verdict")
+    return lines.withColumn("verdict", F.expr(f"CASE source_name {cases} ELSE '{SKIPPED}' END"))
 
 
 def rejected_lines(lines: DataFrame) -> DataFrame:
     """The lines that cannot be loaded, unchanged, each with its ``reason``."""
-    refused = with_verdict(lines).where(~F.col("verdict").isin(ACCEPTED, SKIPPED))
+    refused = where_computed(with_verdict(lines), ~F.col("verdict").isin(ACCEPTED, SKIPPED))
     return refused.selectExpr(*FILE_LINES_SCHEMA.names, "verdict AS reason")
 
 

@@ -76,7 +76,9 @@ class TableVersion:
 
     def added_to(self, earlier: "TableVersion | None") -> "TableVersion":
         """This version's rows together with those of an earlier one."""
-        return replace(self, folders=earlier.folders + self.folders) if earlier else self
+        if earlier is None:
+            return self
+        return replace(self, folders=earlier.folders + (self.folders if self.rows_written else []))
 
 
 @dataclass(frozen=True)

@@ -38,7 +38,9 @@ class Warehouse:
     def __init__(self, spark: SparkSession, location: str | None = None) -> None:
         split_skewed_joins(spark)
         self.spark = spark
-        self.folder = Folder(spark, str(location or scratch.new_folder(spark, "warehouse").path))
+        if location is None:
+            location = scratch.new_folder(spark, "warehouse").path
+        self.folder = Folder(spark, str(location))
         self.audit_folder = self.folder / "audit"
         self.bronze = Layer(self.folder, "bronze")
         self.silver = Layer(self.folder, "silver")

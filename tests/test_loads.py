@@ -7,8 +7,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from starmart import schemas
+from starmart.model.reports import report_leaders
 from starmart.plans import drills, layers, queries, summaries
-from starmart.plans.refresh import refresh_warehouse, report_leaders
+from starmart.plans.refresh import refresh_warehouse
 from starmart.plans.run import LoadError, Run
 from starmart.sources.extracts import BUSINESS_TIME, FILE_LINES, Extracts
 from starmart.warehouse import LOAD_STAMP, Warehouse

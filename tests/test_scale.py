@@ -16,9 +16,10 @@ from starmart.model.facts import build_fact
 from starmart.model.reports import customer_report, product_report
 from starmart.model.star import CUSTOMER_IDENTITY, DerivedStar
 from starmart.operators import joins
+from starmart.quality.silver import SilverChecks, sales_date_problems
 from starmart.schemas import TableReader
 from starmart.sources.extracts import BUSINESS_DATE, Extracts
-from starmart.sources.lines import with_verdict
+from starmart.sources.lines import accepted_rows, rejected_lines, with_verdict
 from tests.support import assert_same_rows, frame
 
 ROWS = 24_000
@@ -106,9 +107,17 @@ def test_cleaning_and_judging_lines_need_no_shuffle(spark, sample, plan):
     assert "Exchange" not in plan(with_verdict(extracts.delivery()))
 
 
-def test_the_code_that_judges_lines_is_small_enough_for_the_jvm_to_compile(spark, sample, plan):
-    code = plan(with_verdict(Extracts(spark, sample).delivery()), "codegen")
-    assert max(map(int, re.findall(r"maxMethodCodeSize:(\d+)", code))) < 8000
+def test_code_that_runs_on_every_line_is_small_enough_for_the_jvm_to_compile(spark, sample, plan):
+    extracts = Extracts(spark, sample)
+    checks = SilverChecks(extracts.raw, extracts.clean, BUSINESS_DATE)
+    for rows in (
+        rejected_lines(extracts.delivery()),
+        accepted_rows(extracts.delivery(), schemas.SALES),
+        sales_date_problems(extracts.raw(schemas.SALES)),
+        checks.offending_rows("sales_date_order"),
+    ):
+        sizes = re.findall(r"maxMethodCodeSize:(\d+)", plan(rows, "codegen"))
+        assert max(map(int, sizes)) < 8000
 
 
 @pytest.mark.parametrize(
