@@ -17,7 +17,7 @@ from starmart.dashboard.model import refresh_model
 from starmart.dashboard.periods import DATE_ROLES
 from starmart.model.reports import report_leaders
 from starmart.plans import layers
-from starmart.plans.merges import merge_delivery
+from starmart.plans.merges import apply_delivery
 from starmart.plans.refresh import refresh_warehouse
 from starmart.plans.run import LoadError, Run
 from starmart.quality.gold import star_summary
@@ -81,13 +81,10 @@ def _load(options: argparse.Namespace) -> None:
 
 
 def _merge(options: argparse.Namespace) -> None:
-    """Merge a later delivery of CSV files into the live customer, product and sales tables."""
+    """Merge a later delivery of CSV files into the live tables, and publish their star."""
     warehouse = Warehouse(build_session(), options.warehouse)
     lines = SourceFiles.find(warehouse.spark, options.source, complete=False).lines()
-    run = Run(warehouse)
-    layers.load_quarantine(run, lines)
-    for source in (schemas.CUSTOMERS, schemas.PRODUCTS, schemas.SALES):
-        merge_delivery(run, source, warehouse.raw, lines)
+    apply_delivery(Run(warehouse), warehouse.raw, lines, options.today)
 
 
 def _ingest(options: argparse.Namespace) -> None:
@@ -130,7 +127,7 @@ def _measure(options: argparse.Namespace) -> None:
 
 
 def _sql(options: argparse.Namespace) -> None:
-    """Run Spark SQL over the views bronze_*, silver_*, gold_* and report_*."""
+    """Run Spark SQL over views named <layer>_<table>, such as gold_fact_sales."""
     warehouse = Warehouse(build_session(), options.warehouse)
     warehouse.register_views()
     _deliver(warehouse.spark.sql(options.statement), options)
@@ -196,7 +193,7 @@ def _parser() -> argparse.ArgumentParser:
     for action, names in {
         _refresh: ("source", "warehouse", "--at"),
         _load: ("layer", "warehouse", "--source", "--at"),
-        _merge: ("source", "warehouse"),
+        _merge: ("source", "warehouse", "--today"),
         _ingest: ("source", "warehouse", "--every"),
         _check: ("location", "--today", "--expect"),
         _query: ("name", "location", "--into", *result),

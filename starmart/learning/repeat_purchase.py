@@ -48,7 +48,7 @@ def repeat_probabilities(
         return customers.withColumn("probability", F.lit(None).cast("double"))
 
     # Spark's penalty is half the sum of squares, on standardised weights unless told otherwise.
-    regression = LogisticRegression(regParam=2 * penalty, standardization=False, tol=1e-12)
+    regression = LogisticRegression(regParam=2 * penalty, standardization=False, tol=1e-7)
     model = regression.fit(examples)
     terms = (float(weight) * F.log1p(name) for weight, name in zip(model.coefficients, FIGURES))
     return customers.withColumn("probability", 1 / (1 + F.exp(-sum(terms, model.intercept))))

@@ -1,7 +1,8 @@
 """Full reloads of the bronze, silver and gold layers.
 
 Each writes all its tables first and then publishes them in one step, so after a failure readers
-still have the previous load. ``refresh`` names the refresh that a load is part of, if any.
+still have the previous load. ``refresh`` names the refresh that a load is part of, if any,
+and ``baseline`` the latest full reload of bronze.
 """
 
 from collections.abc import Callable, Mapping
@@ -35,10 +36,11 @@ def replace_tables(
     layer: Layer,
     builders: Mapping[str, Callable[[], DataFrame]],
     refresh: str | None = None,
+    **notes: str | None,
 ) -> TableReader:
     """Write some of a layer's tables anew, publish them together, and return their reader."""
     base = layer.current()
-    snapshot = layer.publish(base, run.store(layer, builders).values(), refresh=refresh)
+    snapshot = layer.publish(base, run.store(layer, builders).values(), refresh=refresh, **notes)
     run.warehouse.update_views()
     return layer.reader(snapshot)
 
@@ -59,7 +61,7 @@ def load_bronze(run: Run, lines: DataFrame, refresh: str | None = None) -> None:
     """Replace the six raw tables with the accepted lines, and the quarantine with the others."""
     builders = {source: partial(accepted_rows, lines, source) for source in RAW_SCHEMAS}
     builders[schemas.QUARANTINE] = partial(rejected_lines, lines)
-    replace_tables(run, run.warehouse.bronze, builders, refresh)
+    replace_tables(run, run.warehouse.bronze, builders, refresh, baseline=run.id)
 
 
 def load_silver(

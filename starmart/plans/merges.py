@@ -5,18 +5,23 @@ delivered raw rows. A merge publishes one snapshot, so readers see all of it or
 the same delivery again changes no row.
 """
 
+from datetime import date
+from functools import partial
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starmart import schemas
 from starmart.functions.text import match_key
-from starmart.model.cleaning import clean_customers, clean_products, clean_sales
+from starmart.model.cleaning import clean_customers, clean_products, clean_sales, clean_tables
 from starmart.operators.joins import look_up
 from starmart.operators.numbering import with_dense_key
 from starmart.operators.reshape import union_all
+from starmart.plans.layers import load_gold, load_quarantine, replace_tables
 from starmart.plans.run import Run
 from starmart.schemas import TableReader
-from starmart.sources.lines import accepted_rows
+from starmart.session import run_together
+from starmart.sources.lines import accepted_rows, accepted_tables
 from starmart.storage import scratch
 from starmart.storage.layer import Layer
 from starmart.storage.upsert import by_id_block, by_month, replace_groups, upsert
@@ -28,6 +33,8 @@ SALES_TABLE = "sales"
 # The history keeps each version's raw record, because raw values decide the order of versions.
 RAW_RECORD = "dwh_raw_record"
 
+_ERP_IDS = {schemas.DEMOGRAPHICS: "cid", schemas.LOCATIONS: "cid", schemas.CATEGORIES: "id"}
+
 
 def store_customers(layer: Layer, raw: DataFrame) -> None:
     """Start the customer table, with keys from 1 in the order of the customer ids."""
@@ -150,15 +157,61 @@ _JOBS = {
 }
 
 
-def merge_delivery(run: Run, source: str, initial: TableReader, lines: DataFrame) -> DataFrame:
+def _baseline(layer: Layer) -> str | None:
+    return layer.current().notes.get("baseline")
+
+
+def _is_started(run: Run, layer: Layer) -> bool:
+    """Whether a live layer has tables that no full reload of bronze has superseded since."""
+    return bool(layer.current().tables) and _baseline(layer) == _baseline(run.warehouse.bronze)
+
+
+def merge_source(run: Run, source: str, initial: TableReader, lines: DataFrame) -> DataFrame:
     """Merge one CRM source's accepted lines into its live table, and return the merge's result.
 
-    If the warehouse has no such table yet, it is started from the ``initial`` raw rows.
+    The table is started from the ``initial`` raw rows the first time, and after each full reload.
     """
     table, store, merge = _JOBS[source]
     layer = run.warehouse.live(table)
-    if table not in layer.current().tables:
+    if not _is_started(run, layer):
         with run.step(layer, "start"):
             store(layer, initial(source))
+            layer.publish(layer.current(), [], baseline=_baseline(run.warehouse.bronze))
     with run.step(layer, "merge"):
         return merge(layer, accepted_rows(lines, source))
+
+
+def merge_erp(run: Run, initial: TableReader, lines: DataFrame, today: date) -> TableReader:
+    """Merge the three ERP sources: a delivered id's rows replace all its stored rows."""
+    layer = run.warehouse.live("erp")
+    stored = layer.reader() if _is_started(run, layer) else clean_tables(initial, today)
+    delivered = clean_tables(accepted_tables(lines), today)
+
+    def merged(source: str, column: str) -> DataFrame:
+        rows, key = stored(source), match_key(column).alias("key")
+        incoming = scratch.stage(delivered(source).where(F.isnotnull(column)))
+        kept = look_up(rows.select("*", key), incoming.select(key).distinct(), "key", "left_anti")
+        return kept.select(rows.columns).unionByName(incoming)
+
+    builders = {source: partial(merged, source, column) for source, column in _ERP_IDS.items()}
+    return replace_tables(run, layer, builders, baseline=_baseline(run.warehouse.bronze))
+
+
+def apply_delivery(run: Run, initial: TableReader, lines: DataFrame, today: date) -> None:
+    """Quarantine a delivery's bad lines, merge the rest, and publish the star of the result.
+
+    Readers of the star see the whole delivery at once. After a failure, simply apply it again.
+    """
+    warehouse = run.warehouse
+    tasks = {source: partial(merge_source, run, source, initial, lines) for source in _JOBS}
+    tasks["erp"] = partial(merge_erp, run, initial, lines, today)
+    tasks["quarantine"] = partial(load_quarantine, run, lines)
+    erp = run_together(warehouse.spark, tasks)["erp"]
+
+    def clean(source: str) -> DataFrame:
+        if source in _ERP_IDS:
+            return erp(source)
+        table, *_ = _JOBS[source]
+        return warehouse.live(table).table(table)
+
+    load_gold(run, clean)

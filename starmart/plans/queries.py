@@ -69,7 +69,7 @@ def merge_customer_delivery(
     """Upsert the delivered customers into the stored table, keeping existing keys stable."""
     extracts = Extracts(spark, folder)
     run = Run(Warehouse(spark, location))
-    return merges.merge_delivery(run, CUSTOMERS, extracts.raw, extracts.delivery())
+    return merges.merge_source(run, CUSTOMERS, extracts.raw, extracts.delivery())
 
 
 def merge_product_versions(
@@ -78,7 +78,7 @@ def merge_product_versions(
     """Upsert the delivered product versions, closing or reopening their neighbours' validity."""
     extracts = Extracts(spark, folder)
     run = Run(Warehouse(spark, location))
-    return merges.merge_delivery(run, PRODUCTS, extracts.raw, extracts.delivery())
+    return merges.merge_source(run, PRODUCTS, extracts.raw, extracts.delivery())
 
 
 def merge_sales_delivery(
@@ -87,4 +87,12 @@ def merge_sales_delivery(
     """Merge new, late and corrected orders into the stored sales, and balance each month."""
     extracts = Extracts(spark, folder)
     run = Run(Warehouse(spark, location))
-    return merges.merge_delivery(run, SALES, extracts.raw, extracts.delivery())
+    return merges.merge_source(run, SALES, extracts.raw, extracts.delivery())
+
+
+def apply_delivery(spark: SparkSession, folder: str, location: str | None = None) -> DataFrame:
+    """Merge all six sources of the delivery, publish the resulting star, and summarise it."""
+    extracts = Extracts(spark, folder)
+    run = Run(Warehouse(spark, location))
+    merges.apply_delivery(run, extracts.raw, extracts.delivery(), BUSINESS_DATE)
+    return summaries.gold_summary(run.warehouse)

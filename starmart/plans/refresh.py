@@ -60,7 +60,8 @@ def _unfinished_refresh(warehouse: Warehouse, files: SourceFiles) -> str | None:
 def load_extracts(run: Run, raw: TableReader, loaded_at: datetime) -> None:
     """Load all three layers from raw tables that are already typed."""
     warehouse = run.warehouse
-    replace_tables(run, warehouse.bronze, {name: partial(raw, name) for name in RAW_SCHEMAS})
+    copies = {name: partial(raw, name) for name in RAW_SCHEMAS}
+    replace_tables(run, warehouse.bronze, copies, baseline=run.id)
     load_silver(run, warehouse.raw, loaded_at)
     load_gold(run, warehouse.clean)
 

@@ -4,11 +4,11 @@ import hashlib
 import re
 from collections.abc import Iterable
 from dataclasses import dataclass
-from functools import reduce
 
 from pyspark.sql import DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 
+from starmart.operators.reshape import union_all
 from starmart.schemas import FILE_LINES_SCHEMA, RAW_SCHEMAS
 from starmart.storage import scratch
 from starmart.storage.folder import FileInfo, Folder
@@ -71,7 +71,7 @@ class SourceFiles:
         Large files are read in parallel blocks. Each block numbers its own lines, and the sizes
         of the blocks before it shift these to line numbers, so the text is never shuffled.
         """
-        text = reduce(DataFrame.unionByName, map(self._read, self.by_source))
+        text = union_all(map(self._read, self.by_source))
         text = text.withColumn("read_at", F.monotonically_increasing_id())
         text = scratch.stage(text, "source_name")
         blocks_so_far = Window.partitionBy("file_name").orderBy("block")

@@ -4,7 +4,7 @@ import uuid
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import cached_property
-from typing import NamedTuple
+from typing import Any, NamedTuple
 
 from pyspark.sql import SparkSession
 
@@ -51,20 +51,23 @@ class Folder:
         child._file_system.deleteOnExit(child._location)
         return child
 
+    def _entries(self) -> dict[str, Any]:
+        """The status of each entry by name, without those that Spark treats as hidden."""
+        listed = self._file_system.listStatus(self._location) if self.exists() else []
+        named = ((entry.getPath().getName(), entry) for entry in listed)
+        return {name: entry for name, entry in named if not name.startswith((".", "_"))}
+
     def names(self) -> list[str]:
-        """The sorted names of the entries, without hidden ones; empty if there is no folder."""
-        if not self.exists():
-            return []
-        entries = self._file_system.listStatus(self._location)
-        names = (entry.getPath().getName() for entry in entries)
-        return sorted(name for name in names if not name.startswith((".", "_")))
+        """The sorted names of the entries; empty if there is no such folder."""
+        return sorted(self._entries())
 
     def files(self) -> Iterator[FileInfo]:
         """Every file in the folder or below it."""
-        entries = self._file_system.listFiles(self._location, True)
-        while entries.hasNext():
-            entry = entries.next()
-            yield FileInfo(entry.getPath().toString(), entry.getLen(), entry.getModificationTime())
+        for name, entry in self._entries().items():
+            if entry.isDirectory():
+                yield from (self / name).files()
+            else:
+                yield FileInfo((self / name).path, entry.getLen(), entry.getModificationTime())
 
     def read_text(self, name: str) -> str:
         """The content of a small file in the folder."""

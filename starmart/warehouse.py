@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from starmart.model.reports import REPORTS
 from starmart.model.star import Star, StoredStar
-from starmart.schemas import RAW_SCHEMAS, STAR_SCHEMAS, TableReader
+from starmart.schemas import STAR_SCHEMAS, TableReader
 from starmart.session import split_skewed_joins
 from starmart.sources.extracts import BUSINESS_DATE, Extracts
 from starmart.storage import scratch
@@ -89,16 +89,14 @@ class Warehouse:
         From now on the views follow each load of this warehouse in this session; call again to
         catch up with a load that ran elsewhere. Returns the views by layer and name.
         """
-        views = {
-            (layer.name, name): layer.read(version)
-            for layer in (self.bronze, self.silver)
-            for name, version in layer.current().tables.items()
-            if name in RAW_SCHEMAS
-        }
-        if self.gold.current().tables:
-            star = self.star()
-            views |= {(self.gold.name, name): star.table(name) for name in STAR_SCHEMAS}
-            views |= {(REPORT_LAYER, name): report(star) for name, report in REPORTS.items()}
+        views = {}
+        for layer in self.layers():
+            versions = layer.current().tables
+            prefix = layer.name.replace("/", "_")
+            views |= {(prefix, name): layer.read(version) for name, version in versions.items()}
+            if layer is self.gold and versions:
+                star = stored_star(layer, versions)
+                views |= {(REPORT_LAYER, name): report(star) for name, report in REPORTS.items()}
         for (layer, name), rows in views.items():
             rows.createOrReplaceTempView(f"{layer}_{name}")
         _VIEWED_LOCATIONS[self.spark] = self.folder.path

@@ -1,5 +1,6 @@
 """A day's work on the command line, from the first load to a merge."""
 
+import shutil
 from pathlib import Path
 
 import pytest
@@ -58,10 +59,12 @@ def test_a_result_can_be_exported(spark, location, tmp_path):
 
 
 def test_a_later_delivery_is_merged(spark, location, tmp_path):
+    copy = str(shutil.copytree(location, tmp_path / "warehouse"))
     later = {schemas.CUSTOMERS: [customer(3)], schemas.SALES: [line(2, 1, 20240105, 5)]}
-    assert main(["merge", deliver(tmp_path, later), location]) == 0
-    sales = Warehouse(spark, location).live("sales").table("sales")
-    assert sorted(row.sls_sales for row in sales.collect()) == [5, 1111]
+    assert main(["merge", deliver(tmp_path / "in", later), copy]) == 0
+    warehouse = Warehouse(spark, copy)
+    assert rows_of(warehouse.live("sales").table("sales").select("sls_sales")) == [(1111,), (5,)]
+    assert rows_of(warehouse.star().lines("sales_amount")) == [(1111,), (5,)]
 
 
 def test_new_files_are_ingested_once_and_compacted(spark, tmp_path):

@@ -116,6 +116,7 @@ def test_files_are_found_in_any_case_and_compressed(spark, tmp_path):
     (tmp_path / "loc_a101_2.csv.gz").write_bytes(gzip.compress(b"cid,cntry\nK3,US\n"))
     (tmp_path / "loc_a101_3.csv").write_bytes(b"")
     (tmp_path / "loc_a101.csv.bak").write_bytes(b"cid,cntry\nK4,US\n")
+    write_source_files(tmp_path, [("_unfinished/loc_a101.csv", n, "", "K5,US") for n in (1, 2)])
     lines = SourceFiles.find(spark, tmp_path, complete=False).lines()
     assert_same_rows(
         accepted_rows(lines, schemas.LOCATIONS),

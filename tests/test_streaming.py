@@ -79,5 +79,6 @@ def test_a_running_stream_promotes_and_demotes_a_customer(spark, warehouse, tmp_
             while layer.current().number <= part and stream.isActive:
                 stream.processAllAvailable()
             assert layer.table(summaries.CUSTOMER_SEGMENTS).first().customer_segment == segment
+        assert f"{stream.id}/3" in layer.current().notes.values()
     finally:
         stream.stop()
