@@ -101,6 +101,22 @@ def test_a_hot_customer_number_is_split_on_either_side(spark, settings, monkeypa
     assert largest_share(members) < 0.15
 
 
+def test_results_survive_the_loss_of_shuffle_output(spark, settings, messy):
+    """Forgetting one map output of every shuffle makes Spark redo what a lost executor held."""
+    settings(LARGE_CLUSTER)
+    lines = Extracts(spark, messy).star().lines("product_name", CUSTOMER_IDENTITY, "sales_amount")
+    context = spark.sparkContext._jsc.sc()
+    first_shuffle = context.newShuffleId()
+    before = lines.collect()
+
+    outputs, executor = context.env().mapOutputTracker(), context.env().blockManager()
+    shuffles = list(filter(outputs.containsShuffle, range(first_shuffle, context.newShuffleId())))
+    for shuffle in shuffles:
+        outputs.unregisterMapOutput(shuffle, 0, executor.blockManagerId())
+    assert len(shuffles) > 5
+    assert_same_rows(lines.collect(), before)
+
+
 def test_cleaning_and_judging_lines_need_no_shuffle(spark, sample, plan):
     extracts = Extracts(spark, sample)
     assert "Exchange" not in plan(extracts.clean(schemas.SALES))
