@@ -9,11 +9,28 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starmart.llm import decontamination, packing, quality, records, simhash
+from starmart.llm import (
+    chat,
+    decontamination,
+    packing,
+    pii,
+    quality,
+    records,
+    secret_scan,
+    simhash,
+    urls,
+)
 from starmart.storage import scratch
 
 PACKING_END_ID = 0
 RECORD_END_ID = 2
+URL_RULES = (
+    ("com", "/", urls.ALLOW),
+    ("example.com", "/en/", urls.BLOCK),
+    ("www.example.com", "/en/", urls.ALLOW),
+    ("net", "/es/", urls.BLOCK),
+    ("net", "/fr/", urls.BLOCK),
+)
 
 
 def read_table(spark: SparkSession, location: str, name: str) -> DataFrame:
@@ -21,6 +38,24 @@ def read_table(spark: SparkSession, location: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{location}/{name}.parquet")
 
 
+def _count(spans: Column, field: str, value: str) -> Column:
+    return F.size(F.filter(spans, lambda one: one[field] == value)).cast("long").alias(f"n_{value}")
+
+
+def _listed(spans: Column) -> Column:
+    spelled = F.transform(spans, lambda one: F.concat_ws(":", one.kind, one.start, one.end))
+    return F.array_join(spelled, ",")
+
+
+def _span_report(spans: Column, base: Column, kinds: Sequence[str]) -> list[Column]:
+    """The number of base spans of each kind, their checksum, and the list of all spans."""
+    return [
+        *(_count(base, "kind", kind) for kind in kinds),
+        F.sha2(_listed(base), 256).alias("base_sha256"),
+        _listed(spans).alias("spans"),
+    ]
+
+
 def benchmark_contamination(spark: SparkSession, location: str) -> DataFrame:
     """How many words of each document lie in passages of the benchmark, and from which items."""
     docs, items = (read_table(spark, location, name) for name in ("documents", "benchmark"))
@@ -74,3 +109,35 @@ def token_records(spark: SparkSession, location: str) -> DataFrame:
     records.write_records(read_table(spark, location, "documents"), folder, RECORD_END_ID)
     stored = records.read_records(spark, folder)
     return stored.select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
+
+
+def personal_data(spark: SparkSession, location: str) -> DataFrame:
+    """The personal data in each document, from the patterns and from the tagger."""
+    found = pii.find_personal_data(read_table(spark, location, "documents"))
+    spans = F.col("personal_data")
+    base = F.filter(spans, lambda span: span["base"])
+    return found.select("doc_id", *_span_report(spans, base, pii.BASE_KINDS))
+
+
+def secret_findings(spark: SparkSession, location: str) -> DataFrame:
+    """The credentials in each document, with sources as owners and documents as repositories."""
+    docs = read_table(spark, location, "documents")
+    spans = F.col("secrets")
+    base = F.filter(spans, lambda span: span["kind"].isin(*secret_scan.BASE_KINDS))
+    return secret_scan.scan_secrets(docs, owner="source", repository="doc_id").select(
+        "doc_id",
+        *_span_report(spans, base, secret_scan.BASE_KINDS),
+        *(_count(spans, "verdict", one) for one in ("live", "shared", "example", "placeholder")),
+    )
+
+
+def url_verdicts(spark: SparkSession, location: str) -> DataFrame:
+    """Whether each page's address is allowed or blocked, and by which rule."""
+    rules = spark.createDataFrame(URL_RULES, "host string, path string, verdict string")
+    judged = urls.judge_urls(read_table(spark, location, "pages"), rules)
+    return judged.select("page_id", "host", "path", "rule", "verdict")
+
+
+def chat_perspectives(spark: SparkSession, location: str) -> DataFrame:
+    """Every conversation as training text and loss mask, from each participant's side."""
+    return chat.rotate_perspectives(read_table(spark, location, "conversations"))

@@ -11,7 +11,7 @@ from tokenizers import Tokenizer
 from starmart.llm.tokens import read_definition
 
 _SYLLABLES = "ba ke lo mi nu ra si to vé zü".split()
-_AWKWARD = [*"    \n\n\t\x1c\x85\xa0\u2003\u3000", *"the a 12 's ' é 😀 € . <|endoftext|> <".split()]
+_AWKWARD = [*"    \n\n\t\x1c\x85\xa0\u2003\u3000a'é😀€.<", "the", "12", "'s", "<|endoftext|>"]
 
 # Texts in which the borders between pre-tokens are easy to get wrong.
 AWKWARD_TEXTS = st.lists(st.sampled_from(_AWKWARD), max_size=40).map("".join)

@@ -99,7 +99,7 @@ def test_groups_equal_a_comparison_of_all_pairs(spark, rows_with_copies):
 def test_one_row_of_each_group_stays(spark, rows_with_copies):
     docs = with_clashes(frame(spark, "doc_id long, text string", rows_with_copies), "least")
     groups = zip(rows_with_copies, direct_groups(rows_with_copies))
-    first = {(*row, "mine", "mine") for row, (doc_id, _, component) in groups if doc_id == component}
+    first = {(*row, "mine", "mine") for row, (doc_id, _, least) in groups if doc_id == least}
     assert_same_rows(drop_near_duplicates(docs), first)
 
 
