@@ -163,10 +163,18 @@ def _undecided_stretches(scores: np.ndarray, transitions: np.ndarray) -> np.ndar
     A run of tags other than 0 is on the best path only if it scores at least as much as zeros
     would. So a position is 0 for certain unless some interval around it can gain over zeros.
     """
-    from_transitions = transitions.max() + transitions[:, 0].max() - 2 * transitions[0, 0]
-    gain = scores[1:].max(axis=0) - scores[0] + from_transitions
-    total = np.cumulative_sum(gain, dtype=np.float64, include_initial=True)
-    is_open = np.maximum.accumulate(total[:0:-1])[::-1] >= np.minimum.accumulate(total[:-1])
+    relative = transitions - transitions[0, 0]
+
+    def most_gained(by_arriving: np.ndarray) -> np.ndarray:
+        most, scratch = np.full_like(scores[0], -np.inf), np.empty_like(scores[0])
+        for own, bonus in zip(scores[1:], by_arriving[1:]):
+            np.maximum(most, np.add(own, bonus, out=scratch), out=most)
+        return most - scores[0]
+
+    total = np.cumsum(most_gained(relative[1:].max(axis=0)), dtype=np.float64)
+    best_start = np.maximum.accumulate(most_gained(relative[0]) - total)
+    best_end = np.maximum.accumulate(total[::-1])[::-1]
+    is_open = best_start + best_end >= -relative[1:, 0].max()
     is_open[-1] = False
     return np.flatnonzero(np.diff(is_open, prepend=False)).reshape(-1, 2)
 
