@@ -12,6 +12,8 @@ from starmart.storage import scratch
 
 FIGURES = ("recency_in_months", "total_orders", "total_sales")
 
+_MOST_PASSES = 300
+
 
 def _standardised_point(customers: DataFrame) -> Column:
     """Recency, log orders and log sales, each with mean 0 and deviation 1; a constant one is 0."""
@@ -42,10 +44,13 @@ def cluster_customers(report: DataFrame, clusters: int = 4, starts: int = 4) ->
         return customers.withColumn("cluster", F.lit(1))
 
     def fit(seed: int) -> KMeansModel:
-        return KMeans(k=clusters, weightCol="count", seed=seed, maxIter=300, tol=1e-3).fit(points)
+        means = KMeans(k=clusters, weightCol="count", seed=seed, maxIter=_MOST_PASSES, tol=1e-3)
+        return means.fit(points)
 
     fits = run_together(report.sparkSession, {seed: partial(fit, seed) for seed in range(starts)})
     model = min(fits.values(), key=lambda each: each.summary.trainingCost)
+    if model.summary.numIter >= _MOST_PASSES:
+        raise RuntimeError(f"The clusters did not settle in {_MOST_PASSES} passes")
 
     spending = [tuple(reversed(centre)) for centre in model.clusterCenters()]
     numbers = [sorted(spending).index(each) + 1 for each in spending]

@@ -9,6 +9,8 @@ from starmart.storage import scratch
 
 FIGURES = ("recency_days", "order_days", "spending")
 
+_MOST_PASSES = 300
+
 
 def _figures_on(days: DataFrame, cutoff: int) -> DataFrame:
     """Each customer's figures as known on the ``cutoff`` day, and whether they ordered later."""
@@ -49,6 +51,8 @@ def repeat_probabilities(
 
     # Spark's penalty is half the sum of squares, on standardised weights unless told otherwise.
     regression = LogisticRegression(regParam=2 * penalty, standardization=False, tol=1e-7)
-    model = regression.fit(examples)
+    model = regression.setMaxIter(_MOST_PASSES).fit(examples)
+    if model.summary.totalIterations >= _MOST_PASSES:
+        raise RuntimeError(f"The regression did not settle in {_MOST_PASSES} passes")
     terms = (float(weight) * F.log1p(name) for weight, name in zip(model.coefficients, FIGURES))
     return customers.withColumn("probability", 1 / (1 + F.exp(-sum(terms, model.intercept))))

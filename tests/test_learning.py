@@ -17,6 +17,7 @@ from tests.made_up import line
 from tests.support import assert_same_rows, clean_reader, frame, rows_of, star_of, stated
 
 PURCHASES = "customer_key bigint, product_key bigint, subcategory string"
+CATALOGUE = "product_key bigint, subcategory string"
 
 
 @pytest.fixture(params=["messy", "larger_sample"])
@@ -171,16 +172,18 @@ def test_offers_equal_scoring_every_product_for_every_customer(
 ):
     purchases = purchases_in_order(request.getfixturevalue(extracts))
     tastes = fit_tastes(frame(spark, PURCHASES, purchases))
-    products = tastes.products.collect()
+    products = [*tastes.products.collect(), (10**6, "Caps", 0, 0), (10**6 + 1, None, 0, 0)]
     chances = {row[:2]: row.chance for row in tastes.favourites.collect()}
+    untried = {row.customer_key: row.untried for row in tastes.favourites.collect()}
     owned = defaultdict(set, {0: set()})
     for buyer, item, _ in purchases:
         owned[buyer].add(item)
 
     expected = []
     for buyer, history in owned.items():
+        otherwise = untried.get(buyer, tastes.even_chance)
         scores = sorted(
-            (-(base + bonus * int(10 * chances.get((buyer, shelf), 0) + 0.5) / 10), item)
+            (-(base + bonus * chances.get((buyer, shelf), otherwise)), item)
             for item, shelf, base, bonus in products
             if item not in history
         )
@@ -190,7 +193,8 @@ def test_offers_equal_scoring_every_product_for_every_customer(
     monkeypatch.setattr(recommendations, "_SLOTS_PER_ROW", 4)
     odd_rows = [(None, 1, "Caps"), (1, None, None), *purchases[:9]]
     customers = frame(spark, "customer_key bigint", [(buyer,) for buyer in owned])
-    offers = recommend(frame(spark, PURCHASES, purchases + odd_rows), customers, 3)
+    catalogue = frame(spark, CATALOGUE, [product[:2] for product in products])
+    offers = recommend(frame(spark, PURCHASES, purchases + odd_rows), customers, catalogue, 3)
     assert_same_rows(offers, expected)
 
 
@@ -223,20 +227,27 @@ def test_offers_find_more_held_out_purchases_than_best_sellers_do(spark, larger_
         for item in [i for i in ranking if i not in owned[buyer]][:5]
     }
     customers = frame(spark, "customer_key bigint", [(buyer,) for buyer in owned])
-    offers = recommend(frame(spark, PURCHASES, past), customers, 5)
+    catalogue = frame(spark, CATALOGUE, {purchase[1:] for purchase in past})
+    offers = recommend(frame(spark, PURCHASES, past), customers, catalogue, 5)
     offered = set(rows_of(offers.select("customer_key", "product_key")))
     assert len(offered & held_out) > len(best_sellers & held_out)
 
 
+def test_products_that_nobody_has_bought_fill_up_the_offers(spark):
+    purchases = frame(spark, PURCHASES, [(1, 5, "Caps"), (1, 6, "Caps"), (2, 6, "Caps")])
+    catalogue = frame(spark, CATALOGUE, [(key, "Caps") for key in range(1, 7)])
+    offers = recommend(purchases, purchases.select("customer_key"), catalogue, 2)
+    assert rows_of(offers.drop("score")) == [(1, 1, 1), (1, 2, 2), (2, 1, 5), (2, 2, 1)]
+
+
 def test_every_customer_is_offered_new_products_once(spark, sample):
     numbers = {row[0]: (row[2] or "").rstrip().upper() for row in stated(sample, "dim_products")}
     bought = {(row[2], numbers.get(row[1])) for row in stated(sample, "fact_sales")}
     offers = queries.product_recommendations(spark, sample).collect()
     offered = [(row.customer_key, numbers[row.product_key]) for row in offers]
     assert len(set(offered)) == len(offered) and bought.isdisjoint(offered)
-    sold = {number for buyer, number in bought if buyer and number}
     for (buyer, *_) in stated(sample, "dim_customers"):
-        available = sum((buyer, number) not in bought for number in sold)
+        available = sum((buyer, number) not in bought for number in set(numbers.values()))
         assert sum(each == buyer for each, _ in offered) == min(5, available)
 
 
