@@ -5,7 +5,7 @@ from fractions import Fraction
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from starmart.functions.dates import months_apart
+from starmart.functions.dates import month_index, months_apart
 from starmart.functions.segments import customer_segment
 from starmart.functions.text import match_key
 from starmart.model.dimensions import CUSTOMER
@@ -21,7 +21,7 @@ def customer_segment_counts(star: Star) -> DataFrame:
         star.lines(CUSTOMER_IDENTITY, "order_date", "sales_amount")
         .groupBy(CUSTOMER_IDENTITY)
         .agg(
-            months_apart(F.min("order_date"), F.max("order_date")).alias("lifespan"),
+            months_apart("min(order_date)", "max(order_date)").alias("lifespan"),
             F.sum("sales_amount").alias("sales"),
         )
         .groupBy(customer_segment("lifespan", "sales").alias("customer_segment"))
@@ -77,7 +77,7 @@ def segment_migration(star: Star) -> DataFrame:
     )
     so_far = Window.partitionBy(CUSTOMER.link).orderBy("order_year")
     history = {
-        "lifespan": months_apart(F.min("first").over(so_far), "last"),
+        "lifespan": month_index("last") - month_index(F.min("first").over(so_far)),
         "spending": F.sum("sales").over(so_far),
         "until": F.lead("order_year").over(so_far) - 1,
     }

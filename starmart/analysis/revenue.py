@@ -31,8 +31,8 @@ def items_by_country(star: Star) -> DataFrame:
 def category_share(star: Star) -> DataFrame:
     """Each category's sales and their percentage of all sales, to two decimals."""
     totals = with_total(star.sales_by("category"), "total_sales", "overall_sales")
-    hundredfold = F.col("total_sales").cast("decimal(19,0)") * 100
-    percentage = rounded_quotient(hundredfold, F.col("overall_sales"))
+    hundredfold = "CAST(total_sales AS decimal(19, 0)) * 100"
+    percentage = rounded_quotient(hundredfold, "overall_sales")
     return totals.withColumn("percentage_of_total", percentage.cast("double"))
 
 

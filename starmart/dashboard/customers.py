@@ -65,7 +65,7 @@ def extended_customers(star: Star, with_key: bool = True) -> DataFrame:
             F.min("order_date").alias("first_order_date"),
             F.max("order_date").alias("last_order_date"),
             F.year(F.min("order_date")).alias("first_order_year"),
-            months_apart(F.min("order_date"), F.max("order_date")).alias("lifespan_months"),
+            months_apart("min(order_date)", "max(order_date)").alias("lifespan_months"),
             F.sum("sales_amount").alias("lifetime_sales"),
             F.count_distinct("order_number").alias("lifetime_orders"),
         )

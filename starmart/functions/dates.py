@@ -44,16 +44,25 @@ def month_index(day: Column | str) -> Column:
     return F.year(day) * 12 + F.month(day)
 
 
-def months_apart(earlier: Column | str, later: Column | str) -> Column:
+def months_apart_sql(earlier: str, later: str) -> str:
     """Month boundaries between two days, so 31 January to 1 February is one month."""
-    return month_index(later) - month_index(earlier)
+    return f"((year({later}) - year({earlier})) * 12 + month({later}) - month({earlier}))"
 
 
-def completed_years(birthdate: Column | str, day: Column | str) -> Column:
+def months_apart(earlier: str, later: str) -> Column:
+    """``months_apart_sql`` as a column."""
+    return F.expr(months_apart_sql(earlier, later))
+
+
+def completed_years_sql(birthdate: str, day: str) -> str:
     """Age on a day. In common years a 29 February birthday falls on the 28th."""
-    years = F.year(day) - F.year(birthdate)
-    birthday_ahead = F.datediff(F.add_months(birthdate, years * 12), day) > 0
-    return years - birthday_ahead.cast("int")
+    years = f"(year({day}) - year({birthdate}))"
+    return f"({years} - int(add_months({birthdate}, {years} * 12) > {day}))"
+
+
+def completed_years(birthdate: str, day: str) -> Column:
+    """``completed_years_sql`` as a column."""
+    return F.expr(completed_years_sql(birthdate, day))
 
 
 def month_name(day: Column | str) -> Column:

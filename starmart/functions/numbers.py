@@ -13,13 +13,18 @@ def truncated_mean(column: str, window: WindowSpec | None = None) -> Column:
     return F.call_function("div", total, F.when(count > 0, count))
 
 
-def rounded_quotient(dividend: Column, divisor: Column) -> Column:
+def rounded_quotient_sql(dividend: str, divisor: str) -> str:
     """Divide whole numbers to two decimals, halves away from zero.
 
     Decimal arithmetic keeps halves exact: 201 / 200 gives 1.01, where a double could give 1.00.
     """
-    quotient = F.try_divide(dividend.cast("decimal(22,0)"), divisor.cast("decimal(19,0)"))
-    return quotient.try_cast("decimal(18,2)")
+    quotient = f"try_divide(CAST({dividend} AS decimal(22, 0)), CAST({divisor} AS decimal(19, 0)))"
+    return f"try_cast({quotient} AS decimal(18, 2))"
+
+
+def rounded_quotient(dividend: str, divisor: str) -> Column:
+    """``rounded_quotient_sql`` as a column."""
+    return F.expr(rounded_quotient_sql(dividend, divisor))
 
 
 def difference(minuend: str, subtrahend: str) -> Column:

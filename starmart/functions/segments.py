@@ -25,13 +25,14 @@ class Bands:
         """All labels in the order in which a chart should show them."""
         return list(dict.fromkeys([*self.up_to, self.above, self.missing]))
 
+    def label_sql(self, value: str) -> str:
+        """The label of the range that a value falls into."""
+        cases = " ".join(f"WHEN {value} <= {top} THEN {name!r}" for name, top in self.up_to.items())
+        return f"CASE WHEN {value} IS NULL THEN {self.missing!r} {cases} ELSE {self.above!r} END"
+
     def label(self, column: str) -> Column:
-        """The label of the range that the column's value falls into."""
-        value = F.col(column)
-        label = F.when(F.isnull(value), self.missing)
-        for name, highest in self.up_to.items():
-            label = label.when(value <= highest, name)
-        return label.otherwise(self.above)
+        """``label_sql`` as a column."""
+        return F.expr(self.label_sql(column))
 
 
 # Labels and limits of the published reports; money is in whole units.
@@ -54,13 +55,20 @@ ESTABLISHED_MONTHS = 12
 VIP_SALES = 5000
 
 
-def customer_segment(
+def customer_segment_sql(
     lifespan: str, sales: str, months: int = ESTABLISHED_MONTHS, vip_sales: int = VIP_SALES
-) -> Column:
+) -> str:
     """VIP or Regular, by spending, for customers whose orders span ``months``; otherwise New.
 
     A customer whose lifespan or sales are unknown is New.
     """
     vip, regular, new = CUSTOMER_SEGMENTS
-    by_spending = F.when(F.col(sales) > vip_sales, vip).when(F.isnotnull(sales), regular)
-    return F.coalesce(F.when(F.col(lifespan) >= months, by_spending), F.lit(new))
+    return f"""CASE
+        WHEN {lifespan} >= {months} AND {sales} > {vip_sales} THEN '{vip}'
+        WHEN {lifespan} >= {months} AND {sales} IS NOT NULL THEN '{regular}'
+        ELSE '{new}' END"""
+
+
+def customer_segment(lifespan: str, sales: str, **limits: int) -> Column:
+    """``customer_segment_sql`` as a column."""
+    return F.expr(customer_segment_sql(lifespan, sales, **limits))

@@ -34,9 +34,14 @@ def without_prefix(column: str, prefix: str) -> Column:
     return F.coalesce(F.when(has_prefix, F.substr(column, F.lit(len(prefix) + 1))), column)
 
 
-def full_name(first: str = "first_name", last: str = "last_name") -> Column:
+def full_name_sql(first: str = "first_name", last: str = "last_name") -> str:
     """First name, a space and last name; a missing part is empty and the space stays."""
-    return F.concat(F.coalesce(first, F.lit("")), F.lit(" "), F.coalesce(last, F.lit("")))
+    return f"concat(coalesce({first}, ''), ' ', coalesce({last}, ''))"
+
+
+def full_name(first: str = "first_name", last: str = "last_name") -> Column:
+    """``full_name_sql`` as a column."""
+    return F.expr(full_name_sql(first, last))
 
 
 def has_outer_spaces(*columns: str) -> Column:

@@ -8,9 +8,10 @@ from pyspark.sql import functions as F
 
 from starmart import schemas
 from starmart.functions.text import UNKNOWN, match_key
-from starmart.operators.joins import enrich
-from starmart.operators.numbering import with_dense_key
+from starmart.operators.joins import Details
+from starmart.operators.numbering import with_dense_key, with_place
 from starmart.schemas import TableReader
+from starmart.storage import scratch
 
 
 def customer_members(clean: TableReader) -> DataFrame:
@@ -22,7 +23,7 @@ def customer_members(clean: TableReader) -> DataFrame:
     customers = clean(schemas.CUSTOMERS).withColumn("number", match_key("cst_key"))
     for source in (schemas.DEMOGRAPHICS, schemas.LOCATIONS):
         details = clean(source).withColumn("number", match_key("cid")).drop("cid")
-        customers = enrich(customers, details, "number")
+        customers = Details(details, "number").joined_to(customers)
     return customers.selectExpr(
         "cst_id AS customer_id",
         "cst_key AS customer_number",
@@ -85,6 +86,23 @@ class Dimension:
         """The dimension's rows under the surrogate keys 1 to N."""
         return with_dense_key(self.members(clean), self.key, self.key_order)
 
+    def with_stable_keys(self, members: DataFrame, old: DataFrame, next_key: int) -> DataFrame:
+        """Give members the keys of the ``old`` rows of their business key, or else new keys.
+
+        If a business key has several rows, old and new ones are paired in their order.
+        """
+
+        def placed(rows: DataFrame, *order: str) -> DataFrame:
+            grouped = rows.withColumn("_member", F.struct(self.business_key().alias("value")))
+            return with_place(grouped, "_place", "_member", order)
+
+        keys = placed(old, self.key).select("_member", "_place", self.key)
+        paired = placed(members, *self.key_order).join(keys, ["_member", "_place"], "left")
+        paired, is_new = scratch.stage(paired.select(self.columns)), F.isnull(self.key)
+        unkeyed = paired.where(is_new).drop(self.key)
+        added = with_dense_key(unkeyed, self.key, self.key_order, next_key)
+        return paired.where(~is_new).union(added)
+
 
 CUSTOMER = Dimension(
     table=schemas.DIM_CUSTOMERS,

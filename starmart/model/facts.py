@@ -1,14 +1,24 @@
 """The sales fact."""
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 
 from starmart import schemas
 from starmart.functions.text import match_key
 from starmart.model.dimensions import CUSTOMER, PRODUCT
-from starmart.operators.joins import enrich
+from starmart.operators.joins import Details
 
 FACT_COLUMNS = schemas.STAR_SCHEMAS[schemas.FACT_SALES].fieldNames()
 
+# Sums that are recorded whenever the fact is written, for its readers to be reconciled with.
+CONTROL_TOTALS = {
+    "Order Lines": "count(*)",
+    "Line Amounts": "nvl(sum(sales_amount), 0)",
+    "Customer Amounts": "nvl(sum(nvl2(customer_key, sales_amount, 0)), 0)",
+    "Line Checksum": f"nvl(sum(hash({', '.join(FACT_COLUMNS)})), 0)",
+}
+
 
 def order_lines(clean_sales: DataFrame) -> DataFrame:
     """Clean order lines under the fact's column names, still linked by business keys."""
@@ -25,15 +35,27 @@ def order_lines(clean_sales: DataFrame) -> DataFrame:
     )
 
 
-def build_fact(clean_sales: DataFrame, customers: DataFrame, products: DataFrame) -> DataFrame:
-    """Swap each line's business keys for surrogate keys; works on a batch or a stream of lines.
+def fact_builder(customers: DataFrame, products: DataFrame) -> Callable[[DataFrame], DataFrame]:
+    """A function that swaps clean lines' business keys for surrogate keys, batch after batch.
 
     A line without a match keeps a null key, and a business key that a dimension holds twice
     doubles the line. Both dimensions grow with the business, so neither has a broadcast hint:
     Spark broadcasts one that it measures as small, and otherwise splits the hot keys.
     """
-    lines = order_lines(clean_sales)
-    for dimension, rows in ((PRODUCT, products), (CUSTOMER, customers)):
-        keys = rows.select(dimension.business_key().alias(dimension.link), dimension.key)
-        lines = enrich(lines, keys, dimension.link)
-    return lines.select(FACT_COLUMNS)
+    lookups = [
+        Details(rows.select(each.business_key().alias(each.link), each.key), each.link)
+        for each, rows in ((PRODUCT, products), (CUSTOMER, customers))
+    ]
+
+    def build(clean_sales: DataFrame) -> DataFrame:
+        lines = order_lines(clean_sales)
+        for keys in lookups:
+            lines = keys.joined_to(lines)
+        return lines.select(FACT_COLUMNS)
+
+    return build
+
+
+def build_fact(clean_sales: DataFrame, customers: DataFrame, products: DataFrame) -> DataFrame:
+    """The fact rows of the clean order lines."""
+    return fact_builder(customers, products)(clean_sales)

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from starmart import schemas
 from starmart.model import reports
 from starmart.plans.refresh import published_warehouse
-from starmart.warehouse import REPORT_LAYER, open_location, open_star
+from starmart.warehouse import open_location, open_star
 
 
 def silver_customers(spark: SparkSession, location: str) -> DataFrame:
@@ -58,12 +58,12 @@ def dim_date(spark: SparkSession, location: str) -> DataFrame:
 
 def report_customers(spark: SparkSession, location: str) -> DataFrame:
     """The customer report's view: age group, segment, recency and spending of each buyer."""
-    return published_warehouse(spark, location).register_views()[REPORT_LAYER, "customers"]
+    return published_warehouse(spark, location).report_view("customers")
 
 
 def report_products(spark: SparkSession, location: str) -> DataFrame:
     """The product report's view: segment, recency, reach and revenue of each sold product."""
-    return published_warehouse(spark, location).register_views()[REPORT_LAYER, "products"]
+    return published_warehouse(spark, location).report_view("products")
 
 
 def report_leaders(spark: SparkSession, location: str) -> DataFrame:

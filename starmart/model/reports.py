@@ -1,72 +1,80 @@
 """The customer report and the product report.
 
 Both count dated order lines only, and reduce them to a row per key before joining the dimension.
+They are written in SQL so that a catalog can hold them as views. In the statements, ``{fact}``,
+``{members}`` and ``{span}`` stand for the fact, the dimension and the span of the order dates.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starmart.functions.dates import completed_years, months_apart
-from starmart.functions.numbers import rounded_quotient
-from starmart.functions.segments import AGE_GROUPS, PRODUCT_SEGMENTS, customer_segment
-from starmart.functions.text import full_name
+from starmart.functions.dates import completed_years_sql, months_apart_sql
+from starmart.functions.numbers import rounded_quotient_sql
+from starmart.functions.segments import AGE_GROUPS, PRODUCT_SEGMENTS, customer_segment_sql
+from starmart.functions.text import full_name_sql
 from starmart.model.star import Star
 from starmart.operators.ranking import top_k
 from starmart.operators.reshape import union_all
+from starmart.schemas import DIM_CUSTOMERS, DIM_PRODUCTS
 
 
-def _activity(star: Star, key: str, *extra: Column) -> DataFrame:
+def _activity(key: str, *extra: str) -> str:
     """What both reports say about each value of ``key``, plus one report's own aggregates."""
-    sales = F.col("total_sales")
-    return (
-        star.lines()
-        .dropna(subset=["order_date", key])
-        .groupBy(key)
-        .agg(
-            F.count_distinct("order_number").alias("total_orders"),
-            F.sum("sales_amount").alias("total_sales"),
-            F.sum("quantity").alias("total_quantity"),
-            F.max("order_date").alias("last_date"),
-            months_apart(F.min("order_date"), F.max("order_date")).alias("lifespan"),
-            *extra,
-        )
-        .withColumn("as_of", star.last_order_date())
-        .withColumns(
-            {
-                "recency_in_months": months_apart("last_date", "as_of"),
-                "sales_per_order": rounded_quotient(sales, F.col("total_orders")),
-                "sales_per_month": rounded_quotient(sales, F.greatest("lifespan", F.lit(1))),
-            }
-        )
-    )
+    return f"""
+        SELECT *, {months_apart_sql("last_date", "as_of")} AS recency_in_months,
+            {rounded_quotient_sql("total_sales", "total_orders")} AS sales_per_order,
+            {rounded_quotient_sql("total_sales", "greatest(lifespan, 1)")} AS sales_per_month
+        FROM (
+            SELECT *, (SELECT span[1] FROM {{span}}) AS as_of
+            FROM (
+                SELECT {key}, count(DISTINCT order_number) AS total_orders,
+                    sum(sales_amount) AS total_sales, sum(quantity) AS total_quantity,
+                    max(order_date) AS last_date,
+                    {months_apart_sql("min(order_date)", "max(order_date)")} AS lifespan,
+                    {", ".join(extra)}
+                FROM {{fact}} WHERE order_date IS NOT NULL GROUP BY {key}
+            )
+        )"""
+
+
+_AGE = completed_years_sql("birthdate", "as_of")
+_CUSTOMER_REPORT = f"""
+    SELECT customer_key, customer_number, {full_name_sql()} AS customer_name,
+        {_AGE} AS age, {AGE_GROUPS.label_sql(_AGE)} AS age_group,
+        {customer_segment_sql("lifespan", "total_sales")} AS customer_segment,
+        last_date AS last_order_date, recency_in_months, total_orders, total_sales, total_quantity,
+        total_products, lifespan, sales_per_order AS avg_order_value,
+        sales_per_month AS avg_monthly_spend
+    FROM ({_activity("customer_key", "count(DISTINCT product_key) AS total_products")})
+    JOIN {{members}} USING (customer_key)"""
+
+# Cutting to nine decimals first removes the noise that the order of summation leaves in a double,
+# which could otherwise tip a mean that lies exactly on a half.
+_PRICE = "round(round(avg(try_divide(sales_amount, quantity)), 9), 1) AS avg_selling_price"
+_PRODUCT_REPORT = f"""
+    SELECT product_key, product_name, category, subcategory, cost, last_date AS last_sale_date,
+        recency_in_months, {PRODUCT_SEGMENTS.label_sql("total_sales")} AS product_segment,
+        lifespan, total_orders, total_sales, total_quantity, total_customers, avg_selling_price,
+        sales_per_order AS avg_order_revenue, sales_per_month AS avg_monthly_revenue
+    FROM ({_activity("product_key", "count(DISTINCT customer_key) AS total_customers", _PRICE)})
+    JOIN {{members}} USING (product_key)"""
+
+# Each report's statement and the dimension that it describes.
+REPORT_STATEMENTS = {
+    "customers": (_CUSTOMER_REPORT, DIM_CUSTOMERS),
+    "products": (_PRODUCT_REPORT, DIM_PRODUCTS),
+}
+
+
+def _report(star: Star, name: str) -> DataFrame:
+    (statement, dimension), fact = REPORT_STATEMENTS[name], star.lines()
+    members, span = star.table(dimension), star.order_span()
+    return fact.sparkSession.sql(statement, fact=fact, members=members, span=span)
 
 
 def customer_report(star: Star) -> DataFrame:
     """Age group, segment, recency and spending of every customer who has bought something."""
-    activity = _activity(
-        star, "customer_key", F.count_distinct("product_key").alias("total_products")
-    )
-    return (
-        activity.join(star.customers(), "customer_key")
-        .withColumn("age", completed_years("birthdate", "as_of"))
-        .select(
-            "customer_key",
-            "customer_number",
-            full_name().alias("customer_name"),
-            "age",
-            AGE_GROUPS.label("age").alias("age_group"),
-            customer_segment("lifespan", "total_sales").alias("customer_segment"),
-            F.col("last_date").alias("last_order_date"),
-            "recency_in_months",
-            "total_orders",
-            "total_sales",
-            "total_quantity",
-            "total_products",
-            "lifespan",
-            F.col("sales_per_order").alias("avg_order_value"),
-            F.col("sales_per_month").alias("avg_monthly_spend"),
-        )
-    )
+    return _report(star, "customers")
 
 
 def product_report(star: Star) -> DataFrame:
@@ -74,33 +82,7 @@ def product_report(star: Star) -> DataFrame:
 
     ``avg_selling_price`` weighs all lines alike, whatever their quantity.
     """
-    # Cutting to nine decimals first removes the noise that the order of summation leaves in a
-    # double, which could otherwise tip a mean that lies exactly on a half.
-    mean_price = F.round(F.round(F.avg(F.try_divide("sales_amount", "quantity")), 9), 1)
-    activity = _activity(
-        star,
-        "product_key",
-        F.count_distinct("customer_key").alias("total_customers"),
-        mean_price.alias("avg_selling_price"),
-    )
-    return activity.join(star.products(), "product_key").select(
-        "product_key",
-        "product_name",
-        "category",
-        "subcategory",
-        "cost",
-        F.col("last_date").alias("last_sale_date"),
-        "recency_in_months",
-        PRODUCT_SEGMENTS.label("total_sales").alias("product_segment"),
-        "lifespan",
-        "total_orders",
-        "total_sales",
-        "total_quantity",
-        "total_customers",
-        "avg_selling_price",
-        F.col("sales_per_order").alias("avg_order_revenue"),
-        F.col("sales_per_month").alias("avg_monthly_revenue"),
-    )
+    return _report(star, "products")
 
 
 REPORTS = {"customers": customer_report, "products": product_report}

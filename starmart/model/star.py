@@ -16,13 +16,20 @@ from starmart import schemas
 from starmart.model.date_dimension import build_calendar
 from starmart.model.dimensions import CUSTOMER, DIMENSIONS, PRODUCT, Dimension
 from starmart.model.facts import FACT_COLUMNS, order_lines
-from starmart.operators.joins import look_up
+from starmart.operators.joins import Details
 from starmart.schemas import TableReader
 from starmart.session import run_together
+from starmart.storage.upsert import MONTH
 
 # Periods of the order date that can be asked for like columns of the fact.
 PERIODS = {"order_year": "year(order_date)", "month_start": "trunc(order_date, 'month')"}
 
+# The same from a stored fact's partition column, so that filters on them skip folders.
+_STORED_PERIODS = {
+    "order_year": f"if({MONTH} > 0, int({MONTH} DIV 100), NULL)",
+    "month_start": f"if({MONTH} > 0, make_date({MONTH} DIV 100, {MONTH} % 100, 1), NULL)",
+}
+
 # A column that tells lines' customers apart exactly as customer_key does, with values that mean
 # nothing. Counting customers by it spares a derived star the sort that numbers them.
 CUSTOMER_IDENTITY = "customer_identity"
@@ -93,7 +100,7 @@ class Star(ABC):
     ) -> DataFrame:
         """Pair rows that have a dimension's link with its members, adding the given columns."""
         lookup = self._linked(dimension, columns).select(dimension.link, *columns)
-        return rows.join(lookup, dimension.link, how)
+        return self._join(rows, lookup, dimension.link, how, grouped=True)
 
     def subtotals(self, *by: str) -> DataFrame:
         """Partial sums of ``sales_amount`` and ``quantity`` with the columns ``by``.
@@ -126,18 +133,24 @@ class Star(ABC):
 
     def first_order_date(self) -> Column:
         """The earliest order date of all lines, as a scalar subquery."""
-        return self._order_span()[0]
+        return self.order_span().scalar()[0]
 
     def last_order_date(self) -> Column:
         """The latest order date of all lines, as a scalar subquery.
 
         Ages and recency are measured on this day, so they don't drift while the data stands still.
         """
-        return self._order_span()[1]
+        return self.order_span().scalar()[1]
+
+    def spans_year(self, year: str) -> Column:
+        """Whether the orders reach from the first day of a year to its last; never null."""
+        began = self.first_order_date() <= F.expr(f"make_date({year}, 1, 1)")
+        ended = self.last_order_date() >= F.expr(f"make_date({year}, 12, 31)")
+        return F.coalesce(began & ended, F.lit(False))
 
-    def _order_span(self) -> Column:
-        """Both dates come from the same subquery, which Spark runs once however often it occurs."""
-        return self._fact.agg(F.array(F.min("order_date"), F.max("order_date"))).scalar()
+    def order_span(self) -> DataFrame:
+        """One row with both dates as the array ``span``; Spark runs it once per query."""
+        return span_of(self._fact)
 
     def _asked_of(self, dimension: Dimension, columns: Iterable[str]) -> list[str]:
         """Those of the columns that have to be fetched from the dimension."""
@@ -154,15 +167,23 @@ class Star(ABC):
         }
         for dimension, lookup in run_together(rows.sparkSession, lookups).items():
             link = dimension.link
-            rows = self._look_up(rows, lookup.select(link, *asked[dimension]), link)
+            rows = self._join(rows, lookup.select(link, *asked[dimension]), link, "left")
         return rows.select(*columns)
 
-    def _look_up(self, lines: DataFrame, members: DataFrame, link: str) -> DataFrame:
-        return lines.join(members, link, "left")
+    def _join(
+        self, rows: DataFrame, members: DataFrame, link: str, how: str, grouped: bool = False
+    ) -> DataFrame:
+        return rows.join(members, link, how)
+
+
+def span_of(lines: DataFrame) -> DataFrame:
+    """The first and the last order date of some lines, as an array in one row."""
+    return lines.agg(F.array(F.min("order_date"), F.max("order_date")).alias("span"))
 
 
 def _with_periods(lines: DataFrame) -> DataFrame:
-    missing = (f"{sql} AS {name}" for name, sql in PERIODS.items() if name not in lines.columns)
+    periods = _STORED_PERIODS if MONTH in lines.columns else PERIODS
+    missing = (f"{sql} AS {name}" for name, sql in periods.items() if name not in lines.columns)
     return lines.selectExpr("*", *missing)
 
 
@@ -177,13 +198,18 @@ def _with_identity(customers: DataFrame) -> DataFrame:
 class StoredStar(Star):
     """Four finished tables, linked by surrogate key and joined only where a column is asked for.
 
-    If the fact comes with its ``order_year`` partition column, filters on the year skip folders.
+    If the fact comes with its partition column, filters on its periods skip folders. ``span``
+    stands in for the fact's own first and last order date.
     """
 
     _multiplying = ()
 
-    def __init__(self, tables: Mapping[str, DataFrame]) -> None:
+    def __init__(self, tables: Mapping[str, DataFrame], span: DataFrame | None = None) -> None:
         self._tables = tables
+        self._span = span
+
+    def order_span(self) -> DataFrame:
+        return super().order_span() if self._span is None else self._span
 
     @cached_property
     def _fact(self) -> DataFrame:
@@ -234,9 +260,11 @@ class DerivedStar(Star):
             rows = _with_identity(rows)
         return rows.withColumn(dimension.link, dimension.business_key())
 
-    def _look_up(self, lines: DataFrame, members: DataFrame, link: str) -> DataFrame:
-        # Members that were not stored are still grouped by their business key.
-        return look_up(lines, members, link, "left")
+    def _join(
+        self, rows: DataFrame, members: DataFrame, link: str, how: str, grouped: bool = False
+    ) -> DataFrame:
+        # A business key, unlike a surrogate key, can be hot among the members as well.
+        return Details(members, link).joined_to(rows, how, grouped)
 
     def calendar(self) -> DataFrame:
         return build_calendar(self._clean(schemas.SALES))

@@ -7,6 +7,8 @@ join into a shape in which it can.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from starmart.storage import scratch
+
 # A table of this size fits into one task, so none of its keys can be a burden.
 SMALL_TABLE_BYTES = 128 * 1024**2
 HOT_KEY_ROWS = 1_000_000
@@ -20,30 +22,61 @@ def look_up(rows: DataFrame, lookup: DataFrame, key: str, how: str = "inner") ->
     window is already partitioned by its key. Hiding that from the planner costs one more shuffle
     of the lookup, and keeps the hot key's rows from landing in a single task.
     """
-    return rows.join(lookup.withColumn(key, F.greatest(key, key)), key, how)
+    return rows.join(_ungrouped(lookup, key), key, how)
+
+
+def _ungrouped(rows: DataFrame, key: str) -> DataFrame:
+    return rows.withColumn(key, F.greatest(key, key))
+
+
+def keys_of(rows: DataFrame, key: str) -> DataFrame:
+    """The values of a SQL expression, in the form that ``within`` takes; null is a value too."""
+    return rows.selectExpr(f"struct({key} AS value) AS _key")
 
 
-def enrich(rows: DataFrame, details: DataFrame, key: str) -> DataFrame:
-    """Left-join ``details`` to ``rows`` where either side may have a hot key.
+def within(rows: DataFrame, key: str, keys: DataFrame, how: str = "left_semi") -> DataFrame:
+    """The rows whose ``key`` is among ``keys`` or, with ``left_anti``, those whose key is not."""
+    keyed = rows.selectExpr("*", f"struct({key} AS value) AS _key")
+    return look_up(keyed, keys.distinct(), "_key", how).select(rows.columns)
+
+
+class Details:
+    """A table to be joined to others by ``key``, where either side may have a hot key.
 
     A left join can be split on its left side only, but an inner join on both. A key that is hot
-    in ``details`` certainly has a match, so its rows take an inner join. A sample finds those
-    keys; it decides only which way a row goes, never whether it is in the result.
+    in the details certainly has a match, so its rows take an inner join. A sample finds those
+    keys, once; it decides only which way a row goes, never whether it is in the result.
     """
-    hot_keys = [] if _estimated_bytes(details) <= SMALL_TABLE_BYTES else _hot_keys(details, key)
-    if not hot_keys:
-        return rows.join(details, key, "left")
-    is_hot = F.isnotnull(key) & F.col(key).isin(hot_keys)
-    ordinary = rows.where(~is_hot).join(details.where(~is_hot), key, "left")
-    return ordinary.unionByName(rows.where(is_hot).join(details.where(is_hot), key))
 
+    def __init__(self, rows: DataFrame, key: str) -> None:
+        self._rows, self._key = rows, key
+        self._hot_keys = self._find_hot_keys()
+
+    def _find_hot_keys(self) -> DataFrame | None:
+        """A stored table of the keys with about ``HOT_KEY_ROWS`` rows or more, if there are any."""
+        if _input_bytes(self._rows) <= SMALL_TABLE_BYTES:
+            return None
+        share = min(_SIGHTINGS_PER_HOT_KEY / HOT_KEY_ROWS, 1.0)
+        seen = self._rows.select(self._key).dropna().sample(share, 0).groupBy(self._key).count()
+        hot = scratch.stage(seen.where(F.col("count") >= _SIGHTINGS_PER_HOT_KEY).drop("count"))
+        return None if hot.isEmpty() else hot
+
+    def joined_to(self, rows: DataFrame, how: str = "left", grouped: bool = False) -> DataFrame:
+        """Join ``rows`` with the details; ``grouped`` says that ``rows`` has no hot key."""
+        details, key, hot = self._rows, self._key, self._hot_keys
+        if hot is None:
+            return rows.join(details, key, how) if grouped else look_up(rows, details, key, how)
+        if how != "left":
+            return look_up(_ungrouped(rows, key), details, key, how)
+
+        def part(membership: str, join_type: str) -> DataFrame:
+            left, right = (side.join(hot, key, membership) for side in (rows, details))
+            return look_up(_ungrouped(left, key), right, key, join_type)
 
-def _estimated_bytes(rows: DataFrame) -> int:
-    return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+        return part("left_anti", "left").unionByName(part("left_semi", "inner"))
 
 
-def _hot_keys(rows: DataFrame, key: str) -> list:
-    """The keys with about ``HOT_KEY_ROWS`` rows or more; a billion rows have a thousand at most."""
-    sample = rows.select(key).dropna().sample(min(_SIGHTINGS_PER_HOT_KEY / HOT_KEY_ROWS, 1.0), 0)
-    frequent = sample.groupBy(key).count().where(F.col("count") >= _SIGHTINGS_PER_HOT_KEY)
-    return [value for value, _ in frequent.collect()]
+def _input_bytes(rows: DataFrame) -> int:
+    """The size of what a plan reads. Spark's estimate for a join is the product of its sides."""
+    leaves = rows._jdf.queryExecution().optimizedPlan().collectLeaves()
+    return sum(int(leaves.apply(at).stats().sizeInBytes()) for at in range(leaves.size()))

@@ -7,10 +7,11 @@ from itertools import accumulate
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from starmart.operators.joins import look_up
 from starmart.storage import scratch
 
 # monotonically_increasing_id counts a partition's rows in its low bits, below the partition id.
-_ROW_BITS = 33
+ROW_BITS = 33
 
 
 def with_dense_key(rows: DataFrame, key: str, order_by: Sequence[str], start: int = 1) -> DataFrame:
@@ -28,10 +29,21 @@ def with_dense_key(rows: DataFrame, key: str, order_by: Sequence[str], start: in
         .orderBy(*order_by, "_origin")
         .select(*rows.columns, F.monotonically_increasing_id().alias("_position"))
     )
-    partition = F.expr(f"int(shiftright(_position, {_ROW_BITS}))")
+    partition = F.expr(f"int(shiftright(_position, {ROW_BITS}))")
     sizes = dict(ordered.groupBy(partition).count().collect())
     preceding = (sizes.get(index, 0) for index in range(max(sizes, default=0)))
     offsets = json.dumps(list(accumulate(preceding, initial=start)))
     offset = F.get(F.from_json(F.lit(offsets), "array<bigint>"), partition)
-    number = offset + F.expr(f"_position % {1 << _ROW_BITS}")
+    number = offset + F.expr(f"_position % {1 << ROW_BITS}")
     return ordered.select(number.alias(key), *rows.columns)
+
+
+def with_place(rows: DataFrame, place: str, group: str, order_by: Sequence[str]) -> DataFrame:
+    """Add each row's ``place`` from 0 within its ``group``, which must not be null.
+
+    Unlike a window, this spreads a group of any size over many tasks.
+    """
+    numbered = with_dense_key(rows, place, [group, *order_by])
+    firsts = numbered.groupBy(group).agg(F.min(place).alias("_first"))
+    placed = look_up(numbered, firsts, group)
+    return placed.select(*rows.columns, (F.col(place) - F.col("_first")).alias(place))

@@ -4,7 +4,7 @@ Run them against a spare location on the storage that the real warehouse uses, t
 work there before relying on it.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from datetime import datetime
 
 from pyspark.sql import DataFrame
@@ -16,6 +16,7 @@ from starmart.plans.refresh import refresh_warehouse
 from starmart.plans.run import LoadError, Run, StepListener
 from starmart.plans.summaries import gold_summary
 from starmart.schemas import FACT_SALES, RAW_SCHEMAS, STAR_SCHEMAS, TableReader
+from starmart.storage import scratch
 from starmart.warehouse import Warehouse
 
 
@@ -43,22 +44,44 @@ def _expect_outage(load: Callable[[], object]) -> None:
         raise RuntimeError("The load did not report its failure")
 
 
-def reload_drill(warehouse: Warehouse, first: TableReader, second: TableReader) -> DataFrame:
-    """Load gold from ``first``, break a reload from ``second`` before its fact, and retry it.
-
-    Returns each star table's rows, and the fact's sales, as a new reader found them in each phase.
-    """
-
-    def seen(phase: str) -> DataFrame:
-        columns = f"'{phase}' AS phase", "table_name", "row_count", "total_sales"
-        return gold_summary(warehouse).selectExpr(*columns)
-
+def _reload_phases(warehouse: Warehouse, first: TableReader, second: TableReader) -> Iterator[str]:
+    """Load gold from ``first``, break a reload from ``second`` before its fact, and retry it."""
     load_gold(Run(warehouse), first)
-    phases = [seen("first")]
+    yield "first"
     _expect_outage(lambda: load_gold(Run(warehouse, outage_at("gold", FACT_SALES)), second))
-    phases.append(seen("failed"))
+    yield "failed"
     load_gold(Run(warehouse), second)
-    return union_all([*phases, seen("retried")])
+    yield "retried"
+
+
+def reload_drill(warehouse: Warehouse, first: TableReader, second: TableReader) -> DataFrame:
+    """Each star table's rows, and the fact's sales, as a new reader found them in each phase."""
+    columns = "table_name", "row_count", "total_sales"
+    return union_all(
+        gold_summary(warehouse).selectExpr(f"'{phase}' AS phase", *columns)
+        for phase in _reload_phases(warehouse, first, second)
+    )
+
+
+def shared_views_drill(warehouse: Warehouse, first: TableReader, second: TableReader) -> DataFrame:
+    """What a session that knows only the views' names, and stays open, found in each phase."""
+    objects = {
+        "report.customers": ("customer_segment", "total_sales", "last_order_date"),
+        "report.products": ("product_segment", "total_sales", "last_sale_date"),
+        "gold.fact_sales": ("string(NULL)", "sales_amount", "order_date"),
+    }
+    findings = scratch.new_folder(warehouse.spark, "drill").path
+    for phase in _reload_phases(warehouse, first, second):
+        if phase == "first":
+            prefix, reader = warehouse.share(), warehouse.spark.newSession()
+        questions = (
+            f"""SELECT '{phase}' AS phase, '{name}' AS object_name, segment, count(*) AS row_count,
+                sum({sales}) AS total_sales, max({day}) AS latest_date
+            FROM (SELECT *, {segment} AS segment FROM {prefix}{name}) GROUP BY segment"""
+            for name, (segment, sales, day) in objects.items()
+        )
+        reader.sql(" UNION ALL ".join(questions)).write.parquet(findings, mode="append")
+    return warehouse.spark.read.parquet(findings)
 
 
 def restart_drill(

@@ -2,13 +2,13 @@
 
 Each writes all its tables first and then publishes them in one step, so after a failure readers
 still have the previous load. ``refresh`` names the refresh that a load is part of, if any,
-and ``baseline`` the latest full reload of bronze.
+``baseline`` the latest full reload of bronze, and ``sources`` the folders that a layer was made of.
 """
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Collection, Mapping
 from datetime import datetime
 from functools import partial
-from typing import NamedTuple
+from typing import Any, NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -17,18 +17,25 @@ from starmart import schemas
 from starmart.model.cleaning import clean_tables
 from starmart.model.date_dimension import build_calendar
 from starmart.model.dimensions import DIMENSIONS
-from starmart.model.facts import build_fact
-from starmart.model.star import PERIODS
+from starmart.model.facts import CONTROL_TOTALS, build_fact
 from starmart.plans.run import LoadError, Run
 from starmart.quality.constraints import ConstraintError, count_violations, require_valid_keys
+from starmart.quality.dates import require_possible_dates
 from starmart.schemas import RAW_SCHEMAS, TableReader
-from starmart.sources.lines import accepted_rows, rejected_lines
-from starmart.storage.layer import Layer, Partitioning, Snapshot, TableVersion
+from starmart.sources.lines import Delivery
+from starmart.storage import scratch
+from starmart.storage.layer import Layer, Partitioning, Snapshot, SnapshotReader, TableVersion
+from starmart.storage.upsert import by_month
 from starmart.warehouse import LOAD_STAMP
 
-STAR_PARTITIONING = {
-    schemas.FACT_SALES: Partitioning("order_year", PERIODS["order_year"], rebalance=False)
-}
+SILVER_PARTITIONING = {schemas.SALES: by_month("sls_order_dt")}
+FACT_PARTITIONING = by_month("order_date", cluster_by="customer_key", sort_by="product_key")
+
+
+def source_folders(tables: TableReader) -> dict[str, list[str]]:
+    """The folders of each table, if the tables are those of a layer."""
+    versions = tables.snapshot.tables if isinstance(tables, SnapshotReader) else {}
+    return {name: version.folders for name, version in versions.items()}
 
 
 def replace_tables(
@@ -36,49 +43,81 @@ def replace_tables(
     layer: Layer,
     builders: Mapping[str, Callable[[], DataFrame]],
     refresh: str | None = None,
-    **notes: str | None,
+    partitioning: Mapping[str, Partitioning] | None = None,
+    **notes: Any,
 ) -> TableReader:
     """Write some of a layer's tables anew, publish them together, and return their reader."""
     base = layer.current()
-    snapshot = layer.publish(base, run.store(layer, builders).values(), refresh=refresh, **notes)
-    run.warehouse.update_views()
-    return layer.reader(snapshot)
+    versions = run.store(layer, builders, partitioning)
+    return layer.reader(layer.publish(base, versions.values(), refresh=refresh, **notes))
 
 
-def load_raw_table(run: Run, lines: DataFrame, source: str) -> DataFrame:
+def load_raw_table(run: Run, delivery: Delivery, source: str) -> DataFrame:
     """Replace one raw table with its source's accepted lines, and return the stored rows."""
-    builders = {source: partial(accepted_rows, lines, source)}
+    builders = {source: partial(delivery.accepted, source)}
     return replace_tables(run, run.warehouse.bronze, builders)(source)
 
 
-def load_quarantine(run: Run, lines: DataFrame) -> DataFrame:
-    """Vet a delivery without loading it: put its bad lines in the quarantine and return them."""
-    builders = {schemas.QUARANTINE: partial(rejected_lines, lines)}
-    return replace_tables(run, run.warehouse.bronze, builders)(schemas.QUARANTINE)
+def load_quarantine(run: Run, delivery: Delivery) -> DataFrame:
+    """Vet a delivery without loading it: add its bad lines to the quarantine and return them."""
+    bronze = run.warehouse.bronze
+    base = bronze.current()
+    writers = {schemas.QUARANTINE: partial(write_rejects, bronze, delivery)}
+    (added,) = run.write_each(bronze, writers).values()
+    bronze.publish(base, [bronze.append(base.tables.get(added.name), added)], refresh=None)
+    return bronze.read(added)
+
 
+def write_rejects(bronze: Layer, delivery: Delivery) -> TableVersion:
+    """Write bad lines for appending, keyed so that the same delivery never adds them twice."""
+    key = "file_name, line_no, line_text"
+    return bronze.write_changes(schemas.QUARANTINE, key, delivery.rejected())
 
-def load_bronze(run: Run, lines: DataFrame, refresh: str | None = None) -> None:
-    """Replace the six raw tables with the accepted lines, and the quarantine with the others."""
-    builders = {source: partial(accepted_rows, lines, source) for source in RAW_SCHEMAS}
-    builders[schemas.QUARANTINE] = partial(rejected_lines, lines)
+
+def load_bronze(run: Run, delivery: Delivery, refresh: str | None = None) -> None:
+    """Replace the six raw tables, the quarantine of bad lines, and the list of loaded files."""
+    builders = {source: partial(delivery.accepted, source) for source in RAW_SCHEMAS}
+    builders |= {schemas.QUARANTINE: delivery.rejected, schemas.LOADED_FILES: delivery.file_names}
     replace_tables(run, run.warehouse.bronze, builders, refresh, baseline=run.id)
 
 
-def load_silver(
-    run: Run, raw: TableReader, loaded_at: datetime, refresh: str | None = None
-) -> None:
-    """Replace the six clean tables, stamping each row with ``loaded_at``.
+def silver_rows(name: str, raw: DataFrame, loaded_at: datetime) -> DataFrame:
+    """Clean a table's raw rows and stamp them with ``loaded_at``.
 
     The stamp is a local time without a zone, and its day is "today" for the cleaning rules.
     """
-    clean = clean_tables(raw, loaded_at.date())
     stamp = F.lit(loaded_at.replace(tzinfo=None).isoformat()).cast("timestamp_ntz")
+    return clean_tables(lambda _: raw, loaded_at.date())(name).withColumn(LOAD_STAMP, stamp)
 
-    def stamped(name: str) -> DataFrame:
-        return clean(name).withColumn(LOAD_STAMP, stamp)
 
-    builders = {name: partial(stamped, name) for name in RAW_SCHEMAS}
-    replace_tables(run, run.warehouse.silver, builders, refresh)
+def load_silver(
+    run: Run,
+    raw: TableReader,
+    loaded_at: datetime,
+    refresh: str | None = None,
+    strict: bool = False,
+    tables: Collection[str] = tuple(RAW_SCHEMAS),
+) -> None:
+    """Replace the clean tables, stamping each row with ``loaded_at``.
+
+    An impossible order date becomes null, unless the load is ``strict``: then it stores nothing.
+    """
+    silver = run.warehouse.silver
+    if strict:
+        with run.step(silver, "date_gate"):
+            require_possible_dates(raw(schemas.SALES))
+
+    def clean(name: str) -> DataFrame:
+        return silver_rows(name, raw(name), loaded_at)
+
+    builders, folders = {name: partial(clean, name) for name in tables}, source_folders(raw)
+    sources = silver.current().notes.get("sources", {}) | {one: folders.get(one) for one in tables}
+    replace_tables(run, silver, builders, refresh, SILVER_PARTITIONING, sources=sources)
+
+
+def write_fact(layer: Layer, lines: DataFrame) -> TableVersion:
+    """Write fact rows in the layout that their readers need, and record their control totals."""
+    return layer.write(schemas.FACT_SALES, lines, FACT_PARTITIONING, CONTROL_TOTALS)
 
 
 def load_gold(run: Run, clean: TableReader, refresh: str | None = None) -> None:
@@ -87,14 +126,16 @@ def load_gold(run: Run, clean: TableReader, refresh: str | None = None) -> None:
     base = gold.current()
     builders = {dimension.table: partial(dimension.build, clean) for dimension in DIMENSIONS}
     builders[schemas.DIM_DATE] = lambda: build_calendar(clean(schemas.SALES))
-    versions = run.store(gold, builders)
 
-    def fact() -> DataFrame:
+    def fact() -> TableVersion:
         customers, products = (gold.read(versions[each.table]) for each in DIMENSIONS)
-        return build_fact(clean(schemas.SALES), customers, products)
+        return write_fact(gold, build_fact(clean(schemas.SALES), customers, products))
 
-    versions |= run.store(gold, {schemas.FACT_SALES: fact}, STAR_PARTITIONING)
-    _publish_star(run, base, versions, refresh)
+    with scratch.cleared_afterwards():
+        versions = run.store(gold, builders)
+        versions |= run.write_each(gold, {schemas.FACT_SALES: fact})
+    check_keys(run, versions)
+    gold.publish(base, versions.values(), refresh=refresh, sources=source_folders(clean))
 
 
 class CandidateOutcome(NamedTuple):
@@ -108,24 +149,22 @@ def publish_candidate(run: Run, candidate: TableReader) -> CandidateOutcome:
     """Publish four star tables that were built or corrected elsewhere, if their keys are sound."""
     gold = run.warehouse.gold
     base = gold.current()
-    builders = {name: partial(candidate, name) for name in schemas.STAR_SCHEMAS}
-    versions = run.store(gold, builders, STAR_PARTITIONING)
+    versions = run.store(gold, {name: partial(candidate, name) for name in schemas.PRIMARY_KEYS})
+    fact = {schemas.FACT_SALES: lambda: write_fact(gold, candidate(schemas.FACT_SALES))}
+    versions |= run.write_each(gold, fact)
     violations = count_violations(gold.reader(Snapshot(tables=versions)))
     try:
-        _publish_star(run, base, versions)
+        check_keys(run, versions)
     except LoadError as error:
         if not isinstance(error.__cause__, ConstraintError):
             raise
         return CandidateOutcome(False, violations)
+    gold.publish(base, versions.values(), refresh=None, sources={})
     return CandidateOutcome(True, violations)
 
 
-def _publish_star(
-    run: Run, base: Snapshot, versions: dict[str, TableVersion], refresh: str | None = None
-) -> None:
-    """Publish four written tables unless they break a key rule, and move the views to them."""
+def check_keys(run: Run, versions: dict[str, TableVersion]) -> None:
+    """Stop the run if four written star tables break a key rule."""
     gold = run.warehouse.gold
     with run.step(gold, "key_rules"):
         require_valid_keys(gold.reader(Snapshot(tables=versions)))
-    gold.publish(base, versions.values(), refresh=refresh)
-    run.warehouse.update_views()

@@ -1,30 +1,24 @@
-"""Merging a later delivery into stored clean tables, without a full reload.
+"""Keeping single clean tables current from later deliveries, apart from the three layers.
 
-Each ``store_*`` job starts a table from raw rows and the matching ``merge_*`` job applies newly
-delivered raw rows. A merge publishes one snapshot, so readers see all of it or none, and applying
-the same delivery again changes no row.
+Each ``store_*`` job starts a live table from raw rows and the matching ``merge_*`` job applies
+newly delivered raw rows. A merge publishes one snapshot, so readers see all of it or none, and
+applying the same delivery again changes no row. ``increments`` merges into the layers themselves.
 """
 
-from datetime import date
-from functools import partial
-
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starmart import schemas
-from starmart.functions.text import match_key
-from starmart.model.cleaning import clean_customers, clean_products, clean_sales, clean_tables
-from starmart.operators.joins import look_up
+from starmart.model.cleaning import clean_customers, clean_products, clean_sales
+from starmart.operators.joins import keys_of, within
 from starmart.operators.numbering import with_dense_key
 from starmart.operators.reshape import union_all
-from starmart.plans.layers import load_gold, load_quarantine, replace_tables
 from starmart.plans.run import Run
 from starmart.schemas import TableReader
-from starmart.session import run_together
-from starmart.sources.lines import accepted_rows, accepted_tables
+from starmart.sources.lines import Delivery
 from starmart.storage import scratch
 from starmart.storage.layer import Layer
-from starmart.storage.upsert import by_id_block, by_month, replace_groups, upsert
+from starmart.storage.upsert import by_month, replace_groups
 
 CUSTOMER_TABLE = "customers"
 PRODUCT_TABLE = "product_history"
@@ -32,15 +26,14 @@ SALES_TABLE = "sales"
 
 # The history keeps each version's raw record, because raw values decide the order of versions.
 RAW_RECORD = "dwh_raw_record"
-
-_ERP_IDS = {schemas.DEMOGRAPHICS: "cid", schemas.LOCATIONS: "cid", schemas.CATEGORIES: "id"}
+_PRODUCT = f"upper(rtrim({RAW_RECORD}.prd_key))"
 
 
 def store_customers(layer: Layer, raw: DataFrame) -> None:
     """Start the customer table, with keys from 1 in the order of the customer ids."""
     base = layer.current()
     customers = with_dense_key(clean_customers(raw), "customer_key", ["cst_id"])
-    layer.publish(base, [layer.write(CUSTOMER_TABLE, customers, by_id_block("cst_id"))])
+    layer.publish(base, [layer.write(CUSTOMER_TABLE, customers)])
 
 
 def merge_customers(layer: Layer, delivered: DataFrame) -> DataFrame:
@@ -56,24 +49,24 @@ def merge_customers(layer: Layer, delivered: DataFrame) -> DataFrame:
     known = stored.select("cst_id", "customer_key", record.alias("old"))
     not_older = F.expr("old.cst_create_date IS NULL OR cst_create_date >= old.cst_create_date")
     is_new = F.isnull("customer_key")
-    changed = scratch.checkpoint(
-        incoming.join(known, "cst_id", "left")
-        .where(is_new | (not_older & (record != F.col("old"))))
-        .drop("old")
-    )
-
     last_key = stored.agg(F.max("customer_key")).first()[0] or 0
-    inserted = with_dense_key(
-        changed.where(is_new).drop("customer_key"), "customer_key", ["cst_id"], start=last_key + 1
-    )
-    changes = inserted.unionByName(changed.where(~is_new))
-    merged = upsert(layer, base.tables[CUSTOMER_TABLE], changes, ["cst_id"])
+    with scratch.cleared_afterwards():
+        changed = scratch.stage(
+            incoming.join(known, "cst_id", "left")
+            .where(is_new | (not_older & (record != F.col("old"))))
+            .drop("old")
+        )
+        unkeyed = changed.where(is_new).drop("customer_key")
+        inserted = with_dense_key(unkeyed, "customer_key", ["cst_id"], start=last_key + 1)
+        changes = inserted.unionByName(changed.where(~is_new))
+        added = layer.write_changes(CUSTOMER_TABLE, "cst_id", changes)
+    merged = layer.append(base.tables[CUSTOMER_TABLE], added)
     layer.publish(base, [merged])
 
-    action = F.when(is_new, "inserted").otherwise("updated")
+    action = f"if(customer_key > {last_key}, 'inserted', 'updated') AS action"
     return (
         layer.read(merged)
-        .join(changed.select("cst_id", action.alias("action")), "cst_id", "left")
+        .join(layer.read(added).selectExpr("cst_id", action), "cst_id", "left")
         .selectExpr(*stored.columns, "nvl(action, 'unchanged') AS action")
     )
 
@@ -82,11 +75,6 @@ def _history(raw: DataFrame) -> DataFrame:
     return clean_products(raw.withColumn(RAW_RECORD, F.struct(raw.columns)))
 
 
-def _product(raw_key: str) -> Column:
-    """Null keys form one product too, and inside a struct they match each other in a join."""
-    return F.struct(match_key(raw_key).alias("key")).alias("product")
-
-
 def store_products(layer: Layer, raw: DataFrame) -> None:
     """Start the history of product versions."""
     layer.publish(layer.current(), [layer.write(PRODUCT_TABLE, _history(raw))])
@@ -95,20 +83,20 @@ def store_products(layer: Layer, raw: DataFrame) -> None:
 def merge_products(layer: Layer, delivered: DataFrame) -> DataFrame:
     """Replace or add versions by their id, and return the whole history.
 
-    Validity is worked out again only for products that gain or lose a version.
+    Only products that gain or lose a version are worked out and written again.
     """
     base = layer.current()
     stored = layer.reader(base)(PRODUCT_TABLE)
-    incoming = scratch.stage(delivered.where("prd_id IS NOT NULL").distinct())
-    ids = incoming.select("prd_id").distinct()
-    replaced = look_up(stored.select(f"{RAW_RECORD}.*"), ids, "prd_id", "left_semi")
-    affected = scratch.stage(incoming.unionByName(replaced).select(_product("prd_key")).distinct())
-
-    keyed = stored.select("*", _product(f"{RAW_RECORD}.prd_key"))
-    untouched = keyed.join(affected, "product", "left_anti").select(stored.columns)
-    neighbours = keyed.join(affected, "product", "left_semi").select(f"{RAW_RECORD}.*")
-    remaining = look_up(neighbours, ids, "prd_id", "left_anti")
-    merged = layer.write(PRODUCT_TABLE, untouched.union(_history(remaining.unionByName(incoming))))
+    with scratch.cleared_afterwards():
+        incoming = scratch.stage(delivered.where("prd_id IS NOT NULL").distinct())
+        ids = keys_of(incoming, "prd_id")
+        replaced = scratch.stage(within(stored, "prd_id", ids))
+        records = incoming.select(F.struct(incoming.columns).alias(RAW_RECORD))
+        affected = keys_of(union_all([records, replaced]), _PRODUCT)
+        neighbours = within(stored, _PRODUCT, affected).select(f"{RAW_RECORD}.*")
+        versions = within(neighbours, "prd_id", ids, "left_anti").unionByName(incoming)
+        added = layer.write_changes(PRODUCT_TABLE, _PRODUCT, _history(versions), replaced)
+    merged = layer.append(base.tables[PRODUCT_TABLE], added)
     layer.publish(base, [merged])
     return layer.read(merged).drop(RAW_RECORD)
 
@@ -126,26 +114,32 @@ def merge_sales(layer: Layer, delivered: DataFrame) -> DataFrame:
     are left out, because a second delivery of them could not be told from new ones.
     """
     base = layer.current()
-    before = layer.reader(base)(SALES_TABLE)
-    incoming = scratch.stage(clean_sales(delivered.where("sls_ord_num IS NOT NULL")))
-    merged = replace_groups(layer, base.tables[SALES_TABLE], incoming, "sls_ord_num")
+    stored = layer.reader(base).version(SALES_TABLE)
+
+    def per_month(lines: DataFrame, state: str) -> DataFrame:
+        return lines.groupBy(F.trunc("sls_order_dt", "month").alias("month_start")).agg(
+            F.count("*").alias(state), F.sum("sls_sales").alias(f"{state}_sales")
+        )
+
+    with scratch.cleared_afterwards():
+        incoming = scratch.stage(clean_sales(delivered.where("sls_ord_num IS NOT NULL")))
+        merged = replace_groups(layer, stored, incoming, "sls_ord_num")
+        added = scratch.checkpoint(per_month(incoming, "added"))
     layer.publish(base, [merged])
 
-    states = {"before": before, "added": incoming, "after": layer.read(merged)}
-    lines = union_all(rows.withColumn("state", F.lit(state)) for state, rows in states.items())
+    new = merged.without(stored.folders)
+    parts = {"old": stored.without(merged.folders), "new": new, "kept": merged.without(new.folders)}
+    counts = (per_month(layer.read(version), state) for state, version in parts.items())
     return (
-        lines.groupBy(F.trunc("sls_order_dt", "month").alias("month_start"))
+        union_all([added, *counts])
+        .fillna(0, ["added", *parts])
+        .groupBy("month_start")
         .agg(
-            *(F.expr(f"count_if(state = '{state}') AS lines_{state}") for state in states),
-            F.expr("sum(sls_sales) FILTER (WHERE state = 'after') AS sales_after"),
-        )
-        .selectExpr(
-            "month_start",
-            "lines_before",
-            "lines_before + lines_added - lines_after AS lines_removed",
-            "lines_added",
-            "lines_after",
-            "sales_after",
+            F.expr("sum(kept + old) AS lines_before"),
+            F.expr("sum(old + added - new) AS lines_removed"),
+            F.expr("sum(added) AS lines_added"),
+            F.expr("sum(kept + new) AS lines_after"),
+            F.expr("sum(nvl(kept_sales, new_sales)) AS sales_after"),
         )
     )
 
@@ -166,7 +160,7 @@ def _is_started(run: Run, layer: Layer) -> bool:
     return bool(layer.current().tables) and _baseline(layer) == _baseline(run.warehouse.bronze)
 
 
-def merge_source(run: Run, source: str, initial: TableReader, lines: DataFrame) -> DataFrame:
+def merge_source(run: Run, source: str, initial: TableReader, delivery: Delivery) -> DataFrame:
     """Merge one CRM source's accepted lines into its live table, and return the merge's result.
 
     The table is started from the ``initial`` raw rows the first time, and after each full reload.
@@ -178,40 +172,4 @@ def merge_source(run: Run, source: str, initial: TableReader, lines: DataFrame)
             store(layer, initial(source))
             layer.publish(layer.current(), [], baseline=_baseline(run.warehouse.bronze))
     with run.step(layer, "merge"):
-        return merge(layer, accepted_rows(lines, source))
-
-
-def merge_erp(run: Run, initial: TableReader, lines: DataFrame, today: date) -> TableReader:
-    """Merge the three ERP sources: a delivered id's rows replace all its stored rows."""
-    layer = run.warehouse.live("erp")
-    stored = layer.reader() if _is_started(run, layer) else clean_tables(initial, today)
-    delivered = clean_tables(accepted_tables(lines), today)
-
-    def merged(source: str, column: str) -> DataFrame:
-        rows, key = stored(source), match_key(column).alias("key")
-        incoming = scratch.stage(delivered(source).where(F.isnotnull(column)))
-        kept = look_up(rows.select("*", key), incoming.select(key).distinct(), "key", "left_anti")
-        return kept.select(rows.columns).unionByName(incoming)
-
-    builders = {source: partial(merged, source, column) for source, column in _ERP_IDS.items()}
-    return replace_tables(run, layer, builders, baseline=_baseline(run.warehouse.bronze))
-
-
-def apply_delivery(run: Run, initial: TableReader, lines: DataFrame, today: date) -> None:
-    """Quarantine a delivery's bad lines, merge the rest, and publish the star of the result.
-
-    Readers of the star see the whole delivery at once. After a failure, simply apply it again.
-    """
-    warehouse = run.warehouse
-    tasks = {source: partial(merge_source, run, source, initial, lines) for source in _JOBS}
-    tasks["erp"] = partial(merge_erp, run, initial, lines, today)
-    tasks["quarantine"] = partial(load_quarantine, run, lines)
-    erp = run_together(warehouse.spark, tasks)["erp"]
-
-    def clean(source: str) -> DataFrame:
-        if source in _ERP_IDS:
-            return erp(source)
-        table, *_ = _JOBS[source]
-        return warehouse.live(table).table(table)
-
-    load_gold(run, clean)
+        return merge(layer, delivery.accepted(source))

@@ -9,19 +9,20 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starmart.model.cleaning import clean_tables
-from starmart.plans import drills, layers, merges, refresh, summaries
-from starmart.plans.run import Run
+from starmart.model.star import DerivedStar
+from starmart.plans import comparison, drills, increments, layers, merges, refresh, summaries
+from starmart.plans.run import LoadError, Run
+from starmart.quality.dates import ImpossibleDatesError, impossible_dates
 from starmart.schemas import CUSTOMERS, PRODUCTS, SALES
-from starmart.sources.extracts import BUSINESS_DATE, BUSINESS_TIME, Extracts
-from starmart.sources.lines import accepted_tables
+from starmart.sources.extracts import BUSINESS_TIME, Extracts
+from starmart.sources.lines import DeliveredLines
 from starmart.warehouse import Warehouse
 
 
 def bronze_rejects(spark: SparkSession, folder: str, location: str | None = None) -> DataFrame:
     """Quarantine the delivered lines that cannot be loaded, and return them with the reason."""
     run = Run(Warehouse(spark, location))
-    return layers.load_quarantine(run, Extracts(spark, folder).delivery())
+    return layers.load_quarantine(run, DeliveredLines(Extracts(spark, folder).delivery()))
 
 
 def load_silver(
@@ -59,8 +60,32 @@ def gold_reload_rollback(
 ) -> DataFrame:
     """What readers see when a reload of the star from the delivery fails and is then retried."""
     extracts = Extracts(spark, folder)
-    delivery = clean_tables(accepted_tables(extracts.delivery()), BUSINESS_DATE)
-    return drills.reload_drill(Warehouse(spark, location), extracts.clean, delivery)
+    return drills.reload_drill(Warehouse(spark, location), extracts.clean, extracts.delivered)
+
+
+def shared_report_views(spark: SparkSession, folder: str, location: str | None = None) -> DataFrame:
+    """What another session finds under the reports' names while a reload fails and is retried."""
+    extracts = Extracts(spark, folder)
+    return drills.shared_views_drill(Warehouse(spark, location), extracts.clean, extracts.delivered)
+
+
+def reload_changes(spark: SparkSession, folder: str, location: str | None = None) -> DataFrame:
+    """The customers, products and orders that a reload from the delivery would change."""
+    extracts = Extracts(spark, folder)
+    before = Warehouse(spark, location) if location else extracts
+    return comparison.star_changes(before.star(), DerivedStar(extracts.delivered))
+
+
+def strict_date_gate(spark: SparkSession, folder: str, location: str | None = None) -> DataFrame:
+    """Reload the clean sales unless a date is impossible; the dates that stop it are returned."""
+    run, raw = Run(Warehouse(spark, location)), Extracts(spark, folder).raw
+    try:
+        layers.load_silver(run, raw, BUSINESS_TIME, strict=True, tables=[SALES])
+    except LoadError as error:
+        if isinstance(error.__cause__, ImpossibleDatesError):
+            return error.__cause__.dates
+        raise
+    return impossible_dates(raw(SALES)).where("false")
 
 
 def merge_customer_delivery(
@@ -69,7 +94,7 @@ def merge_customer_delivery(
     """Upsert the delivered customers into the stored table, keeping existing keys stable."""
     extracts = Extracts(spark, folder)
     run = Run(Warehouse(spark, location))
-    return merges.merge_source(run, CUSTOMERS, extracts.raw, extracts.delivery())
+    return merges.merge_source(run, CUSTOMERS, extracts.raw, DeliveredLines(extracts.delivery()))
 
 
 def merge_product_versions(
@@ -78,7 +103,7 @@ def merge_product_versions(
     """Upsert the delivered product versions, closing or reopening their neighbours' validity."""
     extracts = Extracts(spark, folder)
     run = Run(Warehouse(spark, location))
-    return merges.merge_source(run, PRODUCTS, extracts.raw, extracts.delivery())
+    return merges.merge_source(run, PRODUCTS, extracts.raw, DeliveredLines(extracts.delivery()))
 
 
 def merge_sales_delivery(
@@ -87,12 +112,14 @@ def merge_sales_delivery(
     """Merge new, late and corrected orders into the stored sales, and balance each month."""
     extracts = Extracts(spark, folder)
     run = Run(Warehouse(spark, location))
-    return merges.merge_source(run, SALES, extracts.raw, extracts.delivery())
+    return merges.merge_source(run, SALES, extracts.raw, DeliveredLines(extracts.delivery()))
 
 
 def apply_delivery(spark: SparkSession, folder: str, location: str | None = None) -> DataFrame:
-    """Merge all six sources of the delivery, publish the resulting star, and summarise it."""
+    """Merge all six sources of the delivery into all three layers, and summarise the star."""
     extracts = Extracts(spark, folder)
     run = Run(Warehouse(spark, location))
-    merges.apply_delivery(run, extracts.raw, extracts.delivery(), BUSINESS_DATE)
+    if not run.warehouse.bronze.current().tables:
+        refresh.load_extracts(run, extracts.raw, BUSINESS_TIME)
+    increments.apply_delivery(run, DeliveredLines(extracts.delivery()), BUSINESS_TIME)
     return summaries.gold_summary(run.warehouse)

@@ -20,12 +20,13 @@ def refresh_warehouse(
     location: str,
     loaded_at: datetime | None = None,
     before_step: StepListener | None = None,
+    strict: bool = False,
 ) -> Warehouse:
     """Load bronze, silver and gold in turn from CSV files, and expose the reports as views.
 
     The first failure stops the refresh with a ``LoadError``. Calling again picks up after the
     last layer that was published, provided the source files are still the same; in every other
-    case all three layers are reloaded.
+    case all three layers are reloaded. A ``strict`` refresh stops at an impossible date.
     """
     warehouse = Warehouse(spark, location)
     warehouse.create()
@@ -36,13 +37,12 @@ def refresh_warehouse(
     refresh = _unfinished_refresh(warehouse, files) or f"{files.fingerprint()}/{run.id}"
 
     if _refresh_of(warehouse.bronze) != refresh:
-        with run.step(warehouse.bronze, "read_files"):
-            lines = files.lines()
-        load_bronze(run, lines, refresh)
+        load_bronze(run, files, refresh)
     if _refresh_of(warehouse.silver) != refresh:
-        load_silver(run, warehouse.raw, loaded_at or datetime.now(), refresh)
+        load_silver(run, warehouse.raw, loaded_at or datetime.now(), refresh, strict)
     load_gold(run, warehouse.clean, refresh)
-    warehouse.register_views()
+    if warehouse.shared_prefix() is None:
+        warehouse.share()
     return warehouse
 
 

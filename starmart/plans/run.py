@@ -86,10 +86,20 @@ class Run:
     ) -> dict[str, TableVersion]:
         """Build and write independent tables side by side, one step each, without publishing."""
 
-        def store_table(name: str) -> TableVersion:
+        def write(name: str) -> TableVersion:
+            return layer.write(name, builders[name](), (partitioning or {}).get(name))
+
+        return self.write_each(layer, {name: partial(write, name) for name in builders})
+
+    def write_each(
+        self, layer: Layer, writers: Mapping[str, Callable[[], TableVersion]]
+    ) -> dict[str, TableVersion]:
+        """Run functions that each write a version of a table, side by side and one step each."""
+
+        def audited(name: str) -> TableVersion:
             with self.step(layer, name) as step:
-                version = layer.write(name, builders[name](), (partitioning or {}).get(name))
+                version = writers[name]()
                 step.rows = version.rows_written
             return version
 
-        return run_together(layer.spark, {name: partial(store_table, name) for name in builders})
+        return run_together(layer.spark, {name: partial(audited, name) for name in writers})

@@ -34,6 +34,7 @@ FACT_SALES = "fact_sales"
 DIM_DATE = "dim_date"
 
 QUARANTINE = "quarantine"
+LOADED_FILES = "loaded_files"
 
 _TEXT, _INT, _BIGINT, _DATE = StringType(), IntegerType(), LongType(), DateType()
 

@@ -3,6 +3,7 @@
 import uuid
 from collections.abc import Callable, Mapping
 from concurrent.futures import FIRST_EXCEPTION, ThreadPoolExecutor, wait
+from contextvars import copy_context
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -19,6 +20,8 @@ SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     # One refresh generates more classes than the default cache of 100 holds.
     "spark.sql.codegen.cache.maxEntries": "2000",
+    # A few years of monthly folders are listed faster than a job to list them can start.
+    "spark.sql.sources.parallelPartitionDiscovery.threshold": "128",
     # Recording the Python line of every column operation makes plans slow to build.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
@@ -56,7 +59,7 @@ def run_together(spark: SparkSession, tasks: Mapping[K, Callable[[], V]]) -> dic
 
     with ThreadPoolExecutor(max(len(tasks), 1)) as pool:
         futures = {
-            name: pool.submit(inheritable_thread_target(spark)(tagged), task)
+            name: pool.submit(copy_context().run, inheritable_thread_target(spark)(tagged), task)
             for name, task in tasks.items()
         }
         ended, running = wait(futures.values(), return_when=FIRST_EXCEPTION)

@@ -8,6 +8,7 @@ from starmart.model.cleaning import clean_tables
 from starmart.model.star import DerivedStar, Star
 from starmart.schemas import FILE_LINES_SCHEMA, RAW_SCHEMAS
 from starmart.session import split_skewed_joins
+from starmart.sources.lines import accepted_rows
 
 FILE_LINES = "source_file_lines"
 
@@ -30,6 +31,7 @@ class Extracts:
         self.spark = spark
         self._folder = str(folder).rstrip("/")
         self._clean = clean_tables(self.raw, today)
+        self._delivered = clean_tables(lambda name: accepted_rows(self.delivery(), name), today)
 
     def raw(self, name: str) -> DataFrame:
         """A table as it was extracted, read with its declared schema."""
@@ -47,6 +49,10 @@ class Extracts:
         """The lines of the source files that arrived after the extracts were taken."""
         return self.raw(FILE_LINES)
 
+    def delivered(self, name: str) -> DataFrame:
+        """A table of the delivery alone, after cleaning."""
+        return self._delivered(name)
+
     def stream(self, name: str, files_per_batch: int = 1000) -> DataFrame:
         """A table as a stream that picks up its files, present and future, each once."""
         reader = self.spark.readStream.schema(_SCHEMAS[name])

@@ -1,26 +1,25 @@
 """Finding a delivery's CSV files and reading them as numbered lines."""
 
 import hashlib
-import re
+import json
 from collections.abc import Iterable
 from dataclasses import dataclass
+from functools import cached_property
 
-from pyspark.sql import DataFrame, Observation, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from starmart.operators.numbering import ROW_BITS
 from starmart.operators.reshape import union_all
 from starmart.schemas import FILE_LINES_SCHEMA, RAW_SCHEMAS
-from starmart.storage import scratch
-from starmart.storage.folder import FileInfo, Folder
+from starmart.sources.lines import accepted_rows, rejected_lines
+from starmart.storage.folder import FileInfo, Folder, literal_path
 
 # A source's files are named after its table without the system prefix, in any letter case:
 # cust_info.csv, CUST_AZ12.csv, sales_details_0007.csv.gz.
 FILE_STEMS = {source: source.partition("_")[2] for source in RAW_SCHEMAS}
 FILE_SUFFIXES = (".csv", ".csv.gz", ".csv.bz2")
 
-# A million blocks of 128 MB cover 128 TB of text, and their offsets take about 100 MB.
-_MAX_BROADCAST_BLOCKS = 1_000_000
-
 
 class SourceFilesError(OSError):
     """The delivery's folder or one of its sources is missing."""
@@ -65,37 +64,69 @@ class SourceFiles:
         """A digest that changes when a file is added, removed or rewritten."""
         return hashlib.sha256(repr(sorted(self.by_source.items())).encode()).hexdigest()
 
+    def accepted(self, source: str) -> DataFrame:
+        """One source's accepted lines as typed rows, in one pass and without a shuffle."""
+        return accepted_rows(self._read(source, self.by_source.get(source, [])), source)
+
+    def rejected(self) -> DataFrame:
+        """The lines that cannot be loaded. Only they are given exact line numbers."""
+        return self._numbered(rejected_lines(self.unnumbered_lines()))
+
+    def file_names(self) -> DataFrame:
+        """The ``file_name`` of each file."""
+        paths = json.dumps([file.path for files in self.by_source.values() for file in files])
+        listed = F.from_json(F.lit(paths), "array<string>")
+        return self.spark.range(0, 1, numPartitions=1).select(F.explode(listed).alias("file_name"))
+
     def lines(self) -> DataFrame:
-        """Every line of every file, read as UTF-8, with its position in the file.
+        """Every line of every file, read as UTF-8, with its position in the file."""
+        return self._numbered(self.unnumbered_lines())
+
+    def unnumbered_lines(self) -> DataFrame:
+        """Every line, with a ``line_no`` that counts on from the byte at which its block starts.
 
-        Large files are read in parallel blocks. Each block numbers its own lines, and the sizes
-        of the blocks before it shift these to line numbers, so the text is never shuffled.
+        That is the true number in a file's first block, so it is enough to tell the header.
         """
-        text = union_all(map(self._read, self.by_source))
-        text = text.withColumn("read_at", F.monotonically_increasing_id())
-        text = scratch.stage(text, "source_name")
+        return union_all(self._read(source, files) for source, files in self.by_source.items())
+
+    def _numbered(self, lines: DataFrame) -> DataFrame:
+        """Correct the numbers in files of several blocks, by counting each block's lines."""
+        files = (file for files in self.by_source.values() for file in files)
+        large = [file for file in files if file.size > self._block_bytes]
+        if not large:
+            return lines.drop("block")
         blocks_so_far = Window.partitionBy("file_name").orderBy("block")
-        lines_before = F.sum("lines").over(blocks_so_far) - F.col("lines")
-        size = Observation()
-        shifts = scratch.stage(
-            text.groupBy("file_name", "block")
-            .agg(F.count("*").alias("lines"), F.min("read_at").alias("first"))
-            .select("file_name", "block", (lines_before + 1 - F.col("first")).alias("shift"))
-            .observe(size, F.count("*").alias("blocks"))
-        )
-        if size.get["blocks"] <= _MAX_BROADCAST_BLOCKS:
-            shifts = F.broadcast(shifts)
-        numbered = text.join(shifts, ["file_name", "block"])
-        numbered = numbered.withColumn("line_no", F.expr("read_at + shift"))
-        return numbered.select(FILE_LINES_SCHEMA.names)
-
-    def _read(self, source: str) -> DataFrame:
-        literal_paths = [
-            re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", file.path) for file in self.by_source[source]
-        ]
-        return self.spark.read.text(literal_paths, lineSep="\n").selectExpr(
-            "url_decode(replace(_metadata.file_path, '+', '%2B')) AS file_name",
-            "_metadata.file_block_start AS block",
-            f"'{source}' AS source_name",
-            "value AS line_text",
+        shift = F.sum("count").over(blocks_so_far) - F.col("count") - F.col("block")
+        sizes = self._read("", large).groupBy("file_name", "block").count()
+        shifted = lines.join(sizes.withColumn("shift", shift), ["file_name", "block"], "left")
+        numbered = shifted.withColumn("line_no", F.expr("line_no + nvl(shift, 0)"))
+        return numbered.select(lines.columns).drop("block")
+
+    @cached_property
+    def _block_bytes(self) -> int:
+        return self.spark._jsparkSession.sessionState().conf().filesMaxPartitionBytes()
+
+    @cached_property
+    def _block_session(self) -> SparkSession:
+        """A copy of the session whose scans give each block a partition of its own."""
+        session = SparkSession(self.spark.sparkContext, self.spark._jsparkSession.cloneSession())
+        session.conf.set("spark.sql.files.openCostInBytes", self._block_bytes)
+        session.conf.set("spark.sql.sources.useV1SourceList", "text")
+        session.conf.unset("spark.sql.files.maxPartitionNum")
+        return session
+
+    def _read(self, source: str, files: list[FileInfo]) -> DataFrame:
+        names = *FILE_LINES_SCHEMA.names, "block"
+        nothing = self.spark.sql("SELECT '', 0L, '', '', 0L WHERE false").toDF(*names)
+        if not files:
+            return nothing
+        paths = [literal_path(file.path) for file in files]
+        text = self._block_session.read.text(paths, lineSep="\n").selectExpr(
+            "url_decode(replace(_metadata.file_path, '+', '%2B'))",
+            f"_metadata.file_block_start + monotonically_increasing_id() % {1 << ROW_BITS} + 1",
+            f"'{source}'",
+            "value",
+            "_metadata.file_block_start",
         )
+        # A union takes the session of its first part, so only the scan has the special settings.
+        return nothing.union(text)

@@ -5,12 +5,15 @@ is too forgiving for them: it accepts ``+7`` or ``2024-1-5`` and silently drops
 sound line passes a single pattern match, and only the others are looked at again for the reason.
 """
 
+from dataclasses import dataclass
+from typing import Protocol
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from starmart.operators.filters import where_computed
-from starmart.schemas import FILE_LINES_SCHEMA, RAW_SCHEMAS, TEXT_WIDTH, TableReader
+from starmart.schemas import RAW_SCHEMAS, TEXT_WIDTH
 from starmart.sources.spelling import SPELLINGS
 
 ACCEPTED = "accepted"
@@ -50,7 +53,7 @@ def with_verdict(lines: DataFrame) -> DataFrame:
 def rejected_lines(lines: DataFrame) -> DataFrame:
     """The lines that cannot be loaded, unchanged, each with its ``reason``."""
     refused = where_computed(with_verdict(lines), ~F.col("verdict").isin(ACCEPTED, SKIPPED))
-    return refused.selectExpr(*FILE_LINES_SCHEMA.names, "verdict AS reason")
+    return refused.withColumnRenamed("verdict", "reason")
 
 
 def accepted_rows(lines: DataFrame, source: str) -> DataFrame:
@@ -68,6 +71,30 @@ def accepted_rows(lines: DataFrame, source: str) -> DataFrame:
     )
 
 
-def accepted_tables(lines: DataFrame) -> TableReader:
-    """The six raw tables that a delivery's lines make up."""
-    return lambda source: accepted_rows(lines, source)
+class Delivery(Protocol):
+    """Source files as a load sees them."""
+
+    def accepted(self, source: str) -> DataFrame:
+        """One source's accepted lines as typed rows."""
+
+    def rejected(self) -> DataFrame:
+        """The lines that cannot be loaded, each with its place and its reason."""
+
+    def file_names(self) -> DataFrame:
+        """The ``file_name`` of each file."""
+
+
+@dataclass(frozen=True)
+class DeliveredLines:
+    """A delivery that comes as a table of numbered lines."""
+
+    lines: DataFrame
+
+    def accepted(self, source: str) -> DataFrame:
+        return accepted_rows(self.lines, source)
+
+    def rejected(self) -> DataFrame:
+        return rejected_lines(self.lines)
+
+    def file_names(self) -> DataFrame:
+        return self.lines.select("file_name").distinct()

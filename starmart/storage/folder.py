@@ -1,13 +1,21 @@
 """Listing folders and handling small control files on any file system that Spark can reach."""
 
+import re
 import uuid
-from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import cached_property
-from typing import Any, NamedTuple
+from typing import NamedTuple
 
 from pyspark.sql import SparkSession
 
+# Turns a row of Spark's binaryFile source into the fields of a FileInfo.
+FILE_INFO_COLUMNS = "path", "length", "unix_millis(modificationTime)"
+
+
+def literal_path(path: str) -> str:
+    """A path in which Spark's readers take no character for a wildcard."""
+    return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)
+
 
 class FileInfo(NamedTuple):
     """A file's full path, its size in bytes and its modification time in milliseconds."""
@@ -35,9 +43,14 @@ class Folder:
     def _file_system(self):
         return self._location.getFileSystem(self.spark._jsc.hadoopConfiguration())
 
+    @property
+    def qualified_path(self) -> str:
+        """The absolute path, with the scheme of the file system that Spark resolves it to."""
+        return self._file_system.makeQualified(self._location).toString()
+
     @property
     def uri(self) -> str:
-        """The full address, with the scheme of the file system that Spark resolves the path to."""
+        """The qualified path with its special characters escaped, as other clients expect it."""
         return self._file_system.makeQualified(self._location).toUri().toASCIIString()
 
     def exists(self) -> bool:
@@ -56,23 +69,17 @@ class Folder:
         child._file_system.deleteOnExit(child._location)
         return child
 
-    def _entries(self) -> dict[str, Any]:
-        """The status of each entry by name, without those that Spark treats as hidden."""
-        listed = self._file_system.listStatus(self._location) if self.exists() else []
-        named = ((entry.getPath().getName(), entry) for entry in listed)
-        return {name: entry for name, entry in named if not name.startswith((".", "_"))}
-
     def names(self) -> list[str]:
-        """The sorted names of the entries; empty if there is no such folder."""
-        return sorted(self._entries())
-
-    def files(self) -> Iterator[FileInfo]:
-        """Every file in the folder or below it."""
-        for name, entry in self._entries().items():
-            if entry.isDirectory():
-                yield from (self / name).files()
-            else:
-                yield FileInfo((self / name).path, entry.getLen(), entry.getModificationTime())
+        """The sorted names of the entries that Spark doesn't hide; empty if there is no folder."""
+        listed = self._file_system.listStatus(self._location) if self.exists() else []
+        names = (entry.getPath().getName() for entry in listed)
+        return sorted(name for name in names if not name.startswith((".", "_")))
+
+    def files(self) -> list[FileInfo]:
+        """Every non-empty file in the folder or below it. Spark lists large trees in parallel."""
+        reader = self.spark.read.format("binaryFile").option("recursiveFileLookup", True)
+        listing = reader.load(literal_path(self.path)).selectExpr(*FILE_INFO_COLUMNS)
+        return list(map(FileInfo._make, listing.collect()))
 
     def read_text(self, name: str) -> str:
         """The content of a small file in the folder."""

@@ -8,11 +8,14 @@ snapshot file names it::
 
 A job that fails before publishing leaves only folders that nobody reads, so it can simply run
 again, and a reader keeps a consistent set of tables for as long as it holds its snapshot.
+
+To change some keys of a table, a job writes only their new rows. Readers leave out the rows that
+earlier loads hold for those keys, until small loads are compacted into one.
 """
 
 import json
 import uuid
-from collections.abc import Collection, Iterable, Iterator
+from collections.abc import Callable, Collection, Iterable, Iterator, Mapping
 from dataclasses import asdict, dataclass, field, replace
 from typing import Any, NamedTuple
 
@@ -20,11 +23,15 @@ from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from starmart.schemas import TableReader
 from starmart.storage.folder import Folder
 
+LOADS_PER_COMPACTION = 8
+
 _LOAD = "dwh_load"
 
+# Set on rows that supersede the earlier rows of their key; true if they only mark it as removed.
+_REMOVED = "dwh_removed"
+
 
 class MissingTableError(LookupError):
     """The layer has not published the table."""
@@ -37,13 +44,30 @@ class PublishConflictError(RuntimeError):
 class Partitioning(NamedTuple):
     """Splits a table into folders by ``column``, an integer SQL ``expression`` over its rows.
 
-    ``rebalance`` shuffles before writing, which gathers small partitions into few files and
-    splits large ones. It is not worth it for a handful of partitions.
+    Rows are shuffled into files of even size. With ``cluster_by``, each file of a partition holds
+    a narrow range of that column, and ``sort_by`` orders the rows within a file. Parquet's
+    statistics then let a lookup skip most files by the one and most pages by the other.
     """
 
     column: str
     expression: str
-    rebalance: bool = True
+    cluster_by: str | None = None
+    sort_by: str | None = None
+
+    def distribute(self, rows: DataFrame) -> DataFrame:
+        """Add the partition column and shuffle. A hot value's rows span several ranges."""
+        rows = rows.withColumn(self.column, F.expr(self.expression))
+        if not self.cluster_by:
+            return rows.hint("rebalance", self.column)
+        located = rows.withColumn("_origin", F.spark_partition_id())
+        return located.repartitionByRange(self.column, self.cluster_by, "_origin").drop("_origin")
+
+
+class Load(NamedTuple):
+    """One write to a table: its number of rows, and whether they may supersede earlier ones."""
+
+    rows: int
+    amends: bool
 
 
 @dataclass(frozen=True)
@@ -51,7 +75,9 @@ class TableVersion:
     """The folders that make up one state of a table.
 
     ``home`` is relative to the warehouse and ``folders`` are relative to ``home``, so a
-    warehouse can be copied or moved. ``rows_written`` counts the latest write only.
+    warehouse can be copied or moved. ``loads`` are in the order of writing, and ``key`` is the SQL
+    by which later ones amend earlier ones. ``rows_written`` and ``totals`` are what the latest
+    write observed.
     """
 
     name: str
@@ -60,25 +86,37 @@ class TableVersion:
     schema: dict[str, Any]
     partitioning: Partitioning | None
     rows_written: int
+    loads: dict[str, Load]
+    key: str | None = None
+    totals: dict[str, int] = field(default_factory=dict)
+
+    @property
+    def partitions(self) -> set[int]:
+        """The values of the partition column that have rows."""
+        return set(map(_partition_of, self.folders))
+
+    def only(self, folders: Iterable[str]) -> "TableVersion":
+        """The part of the table that lies in some of its folders."""
+        kept = list(folders)
+        loads = {name: self.loads[name] for name in map(_load_of, kept)}
+        return replace(self, folders=kept, loads=loads)
 
     def split(self, partitions: Collection[int]) -> tuple["TableVersion", "TableVersion"]:
         """The part of the table that lies in the given partitions, and the rest."""
-        wanted = {f"{self.partitioning.column}={value}" for value in partitions}
-        inside, outside = [], []
-        for folder in self.folders:
-            (inside if folder.rpartition("/")[2] in wanted else outside).append(folder)
-        return replace(self, folders=inside), replace(self, folders=outside)
+        inside = [folder for folder in self.folders if _partition_of(folder) in partitions]
+        return self.only(inside), self.without(inside)
 
-    def written_since(self, earlier: "TableVersion | None") -> "TableVersion":
-        """The part of this version that it does not share with an earlier one."""
-        shared = set(earlier.folders if earlier else ())
-        return replace(self, folders=[folder for folder in self.folders if folder not in shared])
+    def without(self, folders: Iterable[str]) -> "TableVersion":
+        """The part of the table outside the given folders, such as those of an earlier version."""
+        excluded = set(folders)
+        return self.only(folder for folder in self.folders if folder not in excluded)
 
     def added_to(self, earlier: "TableVersion | None") -> "TableVersion":
         """This version's rows together with those of an earlier one."""
         if earlier is None:
             return self
-        return replace(self, folders=earlier.folders + (self.folders if self.rows_written else []))
+        both = replace(self, loads=earlier.loads | self.loads, key=self.key or earlier.key)
+        return both.only(earlier.folders + (self.folders if self.rows_written else []))
 
 
 @dataclass(frozen=True)
@@ -96,14 +134,37 @@ class Snapshot:
         tables = {}
         for name, table in stored["tables"].items():
             partitioning = table["partitioning"] and Partitioning(*table["partitioning"])
-            tables[name] = TableVersion(**{**table, "partitioning": partitioning})
+            sizes = table.get("loads") or dict.fromkeys(map(_load_of, table["folders"]), (0, False))
+            loads = {load: Load(*size) for load, size in sizes.items()}
+            tables[name] = TableVersion(**{**table, "partitioning": partitioning, "loads": loads})
         return cls(stored["number"], tables, stored["notes"])
 
 
+@dataclass(frozen=True)
+class SnapshotReader:
+    """Reads tables by name, all from one snapshot and without the ``hidden`` columns."""
+
+    layer: "Layer"
+    snapshot: Snapshot
+    hidden: tuple[str, ...] = ()
+
+    def __call__(self, name: str) -> DataFrame:
+        return self.layer.read(self.version(name)).drop(*self.hidden)
+
+    def version(self, name: str) -> TableVersion:
+        """The snapshot's version of a table."""
+        if name not in self.snapshot.tables:
+            raise MissingTableError(f"{name} is not published in {self.layer.folder.path}")
+        return self.snapshot.tables[name]
+
+
 class Layer:
     """One layer of a warehouse. It expects one publishing job at a time, and many readers."""
 
-    def __init__(self, warehouse: Folder, name: str) -> None:
+    def __init__(
+        self, warehouse: Folder, name: str, on_publish: Callable[["Layer"], None] | None = None
+    ) -> None:
+        self._on_publish = on_publish
         self.spark = warehouse.spark
         self.name = name
         self.folder = warehouse / name
@@ -140,16 +201,9 @@ class Layer:
                 parts = [name for name in (self._warehouse / folder).names() if "=" in name]
                 yield from [f"{folder}/{part}" for part in parts] or [folder]
 
-    def reader(self, snapshot: Snapshot | None = None) -> TableReader:
+    def reader(self, snapshot: Snapshot | None = None) -> SnapshotReader:
         """Read tables by name, all from one snapshot: by default the one that is current now."""
-        tables = (snapshot or self.current()).tables
-
-        def read_table(name: str) -> DataFrame:
-            if name not in tables:
-                raise MissingTableError(f"{name} is not published in {self.folder.path}")
-            return self.read(tables[name])
-
-        return read_table
+        return SnapshotReader(self, snapshot or self.current())
 
     def table(self, name: str) -> DataFrame:
         """The published rows of a table."""
@@ -160,34 +214,109 @@ class Layer:
 
         ``with_partition`` adds the partition column, on which filters skip whole folders.
         """
-        schema = StructType.fromJson(version.schema)
-        if with_partition and version.partitioning:
-            schema.add(version.partitioning.column, "integer")
-        columns = schema.fieldNames()
+        rows = self._latest(version)
+        if version.key:
+            rows = rows.where(f"{_REMOVED} IS NOT TRUE")
+        return rows.select(_schema(version, with_partition).names)
+
+    def written_rows(self, version: TableVersion) -> DataFrame:
+        """Every row in a version's folders, even if it is superseded or marks a removal."""
+        schema = _schema(version, True).add(_REMOVED, "boolean").add(_LOAD, "string")
         if not version.folders:
-            nulls = (F.lit(None).cast(column.dataType) for column in schema)
-            return self.spark.range(0).select(*nulls).toDF(*columns)
+            return self.spark.sql(_no_rows(schema))
         home = self._warehouse / version.home
-        reader = self.spark.read.schema(schema.add(_LOAD, "string")).option("basePath", home.path)
-        return reader.parquet(*((home / name).path for name in version.folders)).select(columns)
+        reader = self.spark.read.schema(schema).option("basePath", home.path)
+        return reader.parquet(*((home / name).path for name in version.folders))
+
+    def _latest(self, version: TableVersion) -> DataFrame:
+        rows = self.written_rows(version)
+        if not version.key or len(version.loads) < 2:
+            return rows
+        return self.spark.sql(_not_superseded(version, "{rows}"), rows=rows)
+
+    def query(self, version: TableVersion) -> str:
+        """SQL for a version's rows and partition column that names only files, as a view needs."""
+        schema = _schema(version, True)
+        if not version.folders:
+            return _no_rows(schema)
+        columns, selects = ", ".join(schema.names), []
+        for name, load in version.loads.items():
+            path = (self._warehouse / version.home / f"{_LOAD}={name}").qualified_path
+            removed = _REMOVED if load.amends else f"boolean(NULL) AS {_REMOVED}"
+            select = f"SELECT {columns}, {removed}, '{name}' AS {_LOAD} FROM parquet.`{path}`"
+            if version.partitioning:
+                values = (str(_partition_of(one)) for one in version.folders if name in one)
+                select += f" WHERE {version.partitioning.column} IN ({', '.join(values)})"
+            selects.append(select)
+        rows = " UNION ALL ".join(selects)
+        if version.key:
+            rows = _not_superseded(version, f"({rows})")
+        return f"SELECT {columns} FROM ({rows}) WHERE {_REMOVED} IS NOT TRUE"
 
     def write(
-        self, name: str, rows: DataFrame, partitioning: Partitioning | None = None
+        self,
+        name: str,
+        rows: DataFrame,
+        partitioning: Partitioning | None = None,
+        totals: Mapping[str, str] | None = None,
     ) -> TableVersion:
-        """Store rows as a new, unpublished version of a table."""
-        load = f"{_LOAD}={uuid.uuid4().hex}"
-        target = self.folder / name / load
-        schema = rows.schema.jsonValue()
+        """Store rows as a new, unpublished version of a table.
+
+        ``totals`` are SQL aggregates that are observed on the way and kept with the version.
+        """
+        load = uuid.uuid4().hex
+        folders = [f"{_LOAD}={load}"]
+        target = self.folder / name / folders[0]
+        schema, amends = rows.drop(_REMOVED).schema.jsonValue(), _REMOVED in rows.columns
+        figures, written = {"rows": "count(*)", **(totals or {})}, Observation()
         if partitioning:
-            rows = rows.withColumn(partitioning.column, F.expr(partitioning.expression))
-            if partitioning.rebalance:
-                rows = rows.hint("rebalance", partitioning.column)
-        written = Observation()
-        writer = rows.observe(written, F.expr("count(*) AS rows")).write
-        writer.parquet(target.path, partitionBy=partitioning and partitioning.column)
-        folders = [f"{load}/{part}" for part in target.names()] if partitioning else [load]
-        home = f"{self.name}/{name}"
-        return TableVersion(name, home, folders, schema, partitioning, written.get["rows"])
+            rows = partitioning.distribute(rows)
+        rows = rows.observe(written, *(F.expr(sql).alias(each) for each, sql in figures.items()))
+        if partitioning and partitioning.sort_by:
+            rows = rows.sortWithinPartitions(partitioning.column, partitioning.sort_by)
+        rows.write.parquet(target.path, partitionBy=partitioning and partitioning.column)
+        if partitioning:
+            folders = [f"{folders[0]}/{part}" for part in target.names()]
+        observed = dict(written.get)
+        count = observed.pop("rows")
+        home, loads = f"{self.name}/{name}", {load: Load(count, amends)}
+        return TableVersion(name, home, folders, schema, partitioning, count, loads, None, observed)
+
+    def write_changes(
+        self, name: str, key: str, rows: DataFrame, removed: DataFrame | None = None
+    ) -> TableVersion:
+        """Store rows that, once appended, replace all earlier rows with the same ``key``.
+
+        ``key`` lists SQL expressions, in which nulls are equal; a table always uses the same one.
+        The keys of the ``removed`` rows lose their earlier rows too.
+        """
+        changes = rows.withColumn(_REMOVED, F.lit(False))
+        if removed is not None:
+            changes = changes.unionByName(removed.withColumn(_REMOVED, F.lit(True)))
+        return replace(self.write(name, changes), key=key)
+
+    def append(self, stored: TableVersion | None, added: TableVersion) -> TableVersion:
+        """The stored version with a new load, compacted if small loads have piled up.
+
+        A load is rewritten only once the later ones have as many rows. So a table has
+        logarithmically many loads, and a row is rewritten only that often.
+        """
+        version = added.added_to(stored)
+        names, sizes = list(version.loads), [load.rows for load in version.loads.values()]
+        for first in range(len(names) - LOADS_PER_COMPACTION + 1):
+            if sizes[first] <= sum(sizes[first + 1 :]):
+                return self._compacted(version, names[first:])
+        return version
+
+    def _compacted(self, version: TableVersion, loads: Collection[str]) -> TableVersion:
+        """Rewrite the newest ``loads`` as one."""
+        newer = version.only(folder for folder in version.folders if _load_of(folder) in loads)
+        older = version.without(newer.folders)
+        if not older.folders:
+            whole = self.write(version.name, self.read(version), version.partitioning)
+            return replace(whole, totals=version.totals)
+        rows = self._latest(newer).select(*_schema(version).names, _REMOVED)
+        return self.write(version.name, rows, version.partitioning).added_to(older)
 
     def publish(self, base: Snapshot, versions: Iterable[TableVersion], **notes: Any) -> Snapshot:
         """Make the versions visible at once, on top of the snapshot that the job started from."""
@@ -200,19 +329,52 @@ class Layer:
                 f"{self.folder.path} changed while this job ran; nothing was published"
             ) from error
         self._latest_seen = snapshot
+        if self._on_publish:
+            self._on_publish(self)
         return snapshot
 
     def compact(self) -> None:
         """Rewrite every table that appends or merges have spread over several loads."""
         base = self.current()
-        rewritten = [
-            self.write(name, self.read(version), version.partitioning)
-            for name, version in base.tables.items()
-            if len({folder.partition("/")[0] for folder in version.folders}) > 1
-        ]
-        if rewritten:
-            self.publish(base, rewritten)
+        spread = [version for version in base.tables.values() if len(version.loads) > 1]
+        if spread:
+            self.publish(base, [self._compacted(version, version.loads) for version in spread])
 
 
 def _file_name(number: int) -> str:
     return f"{number:012d}.json"
+
+
+def _load_of(folder: str) -> str:
+    return folder.partition("/")[0].removeprefix(f"{_LOAD}=")
+
+
+def _partition_of(folder: str) -> int:
+    return int(folder.rpartition("=")[2])
+
+
+def _schema(version: TableVersion, with_partition: bool = False) -> StructType:
+    schema = StructType.fromJson(version.schema)
+    if with_partition and version.partitioning:
+        schema.add(version.partitioning.column, "integer")
+    return schema
+
+
+def _no_rows(schema: StructType) -> str:
+    nulls = (f"CAST(NULL AS {column.dataType.simpleString()}) {column.name}" for column in schema)
+    return f"SELECT {', '.join(nulls)} FROM range(0)"
+
+
+def _not_superseded(version: TableVersion, rows: str) -> str:
+    """SQL for the written ``rows`` whose key no later load has amended.
+
+    ``greatest`` hides that the amended keys are already grouped, so that a hot key can be split.
+    """
+    loads = ", ".join(f"'{name}'" for name in version.loads)
+    key, rank = f"struct({version.key})", f"array_position(array({loads}), {_LOAD})"
+    ranked = f"(SELECT *, {key} AS _key, {rank} AS _rank FROM {rows})"
+    return f"""
+        SELECT * FROM {ranked} LEFT ANTI JOIN (
+            SELECT greatest(_key, _key) AS amended, max(_rank) AS latest FROM {ranked}
+            WHERE _rank > 1 AND {_REMOVED} IS NOT NULL GROUP BY _key
+        ) ON _key = amended AND _rank < latest"""

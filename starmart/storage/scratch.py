@@ -58,7 +58,7 @@ def stage(rows: DataFrame, *partition_by: str) -> DataFrame:
 
 @contextmanager
 def cleared_afterwards() -> Iterator[None]:
-    """Remove what this thread stages within a ``with`` block as soon as the block ends."""
+    """Remove what a ``with`` block and the tasks that it runs have staged, as soon as it ends."""
     folders: list[TemporaryFolder] = []
     token = _staged_in_block.set(folders)
     try:

@@ -1,34 +1,21 @@
-"""Changing some rows of a stored table by rewriting only the partitions that hold them."""
-
-from collections.abc import Sequence
+"""Changing some rows of a stored table by rewriting only the months that hold them."""
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from starmart.storage import scratch
 from starmart.storage.layer import Layer, Partitioning, TableVersion
 
+MONTH = "dwh_month"
 
-def by_month(column: str) -> Partitioning:
-    """One partition per month of a date column, named yyyymm, and partition 0 for null."""
-    return Partitioning("dwh_month", f"coalesce(year({column}) * 100 + month({column}), 0)")
-
-
-def by_id_block(column: str, ids_per_block: int = 65_536, partitions: int = 256) -> Partitioning:
-    """Deal blocks of neighbouring ids over a fixed number of partitions.
-
-    New ids lie close together, so they touch few partitions, and sparse ids cannot create many.
-    """
-    return Partitioning("dwh_block", f"int(pmod({column} DIV {ids_per_block}, {partitions}))")
 
+def by_month(column: str, **ordering: str) -> Partitioning:
+    """One partition per month of a date column, named yyyymm, and partition 0 for null."""
+    return Partitioning(MONTH, f"coalesce(year({column}) * 100 + month({column}), 0)", **ordering)
 
-def upsert(layer: Layer, stored: TableVersion, rows: DataFrame, key: Sequence[str]) -> TableVersion:
-    """A new version in which ``rows`` replace the stored rows with the same key; nulls are equal.
 
-    The key must be unique and determine the partition. ``rows`` is read several times.
-    """
-    places = rows.selectExpr(stored.partitioning.expression)
-    return _rewrite(layer, stored, places, rows.select(*key), rows)
+def partitions_of(rows: DataFrame, partitioning: Partitioning) -> set[int]:
+    """The partitions that the rows belong in."""
+    return {value for (value,) in rows.selectExpr(partitioning.expression).distinct().collect()}
 
 
 def replace_groups(layer: Layer, stored: TableVersion, rows: DataFrame, key: str) -> TableVersion:
@@ -38,22 +25,10 @@ def replace_groups(layer: Layer, stored: TableVersion, rows: DataFrame, key: str
     ``rows`` must have no null key, and is read several times.
     """
     keys = scratch.stage(rows.select(key).distinct())
-    holding = layer.read(stored, with_partition=True).join(keys, key, "left_semi")
-    places = holding.select(stored.partitioning.column).union(
-        rows.selectExpr(stored.partitioning.expression)
-    )
-    return _rewrite(layer, stored, places, keys, rows)
-
-
-def _rewrite(
-    layer: Layer, stored: TableVersion, places: DataFrame, keys: DataFrame, rows: DataFrame
-) -> TableVersion:
-    """Write the partitions named in ``places`` anew, without ``keys`` and with ``rows``."""
-    partitions = {value for (value,) in places.distinct().collect()}
+    holding = layer.read(stored).join(keys, key, "left_semi")
+    partitions = partitions_of(holding.unionByName(rows), stored.partitioning)
     if not partitions:
         return stored
     touched, untouched = stored.split(partitions)
-    replaced = keys.toDF(*(f"_{name}" for name in keys.columns))
-    same_key = [F.expr(f"{name} <=> _{name}") for name in keys.columns]
-    kept = layer.read(touched).join(replaced, same_key, "left_anti")
-    return layer.write(stored.name, kept.unionByName(rows), stored.partitioning).added_to(untouched)
+    kept = layer.read(touched).join(keys, key, "left_anti")
+    return layer.write(stored.name, rows.unionByName(kept), stored.partitioning).added_to(untouched)

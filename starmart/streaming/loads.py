@@ -7,35 +7,38 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from starmart.model.cleaning import clean_sales
-from starmart.model.facts import build_fact
-from starmart.plans.layers import STAR_PARTITIONING
+from starmart.model.facts import fact_builder
+from starmart.plans.layers import FACT_PARTITIONING
 from starmart.schemas import (
     DIM_CUSTOMERS,
     DIM_PRODUCTS,
     FACT_SALES,
+    LOADED_FILES,
     QUARANTINE,
     RAW_SCHEMAS,
     TableReader,
 )
 from starmart.session import run_together
 from starmart.sources.files import SourceFiles
-from starmart.sources.lines import ACCEPTED, SKIPPED, accepted_rows, rejected_lines, with_verdict
-from starmart.storage.folder import FileInfo
+from starmart.sources.lines import ACCEPTED, SKIPPED, DeliveredLines, Delivery, with_verdict
+from starmart.storage.folder import FILE_INFO_COLUMNS, FileInfo
 from starmart.storage.layer import Layer, Snapshot, TableVersion
 from starmart.streaming.sink import start_stream
 
 FILE_LOG = "file_log"
 
 
-def _append_lines(bronze: Layer, lines: DataFrame, base: Snapshot) -> list[TableVersion]:
+def _append(
+    bronze: Layer, delivery: Delivery, lines: DataFrame, base: Snapshot
+) -> list[TableVersion]:
     tables = {
-        **{source: accepted_rows(lines, source) for source in RAW_SCHEMAS},
-        QUARANTINE: rejected_lines(lines),
+        **{source: delivery.accepted(source) for source in RAW_SCHEMAS},
+        QUARANTINE: delivery.rejected(),
         FILE_LOG: with_verdict(lines).groupBy("file_name", "source_name", "verdict").count(),
     }
     writes = {name: partial(bronze.write, name, rows) for name, rows in tables.items()}
     written = run_together(bronze.spark, writes)
-    return [version.added_to(base.tables.get(name)) for name, version in written.items()]
+    return [bronze.append(base.tables.get(name), version) for name, version in written.items()]
 
 
 def ingest_lines(lines: DataFrame, bronze: Layer, every: str | None = None) -> StreamingQuery:
@@ -43,24 +46,34 @@ def ingest_lines(lines: DataFrame, bronze: Layer, every: str | None = None) -> S
 
     The tables and a log of verdicts per file advance together, one snapshot per batch.
     """
-    return start_stream(lines, bronze, "source_lines", partial(_append_lines, bronze), every)
+
+    def write_batch(batch: DataFrame, base: Snapshot) -> list[TableVersion]:
+        return _append(bronze, DeliveredLines(batch), batch, base)
+
+    return start_stream(lines, bronze, "source_lines", write_batch, every)
 
 
 def ingest_files(
     folder: str, bronze: Layer, every: str | None = None, files_per_batch: int = 1000
 ) -> StreamingQuery:
-    """Do the same for CSV files as they land in a folder. A file must appear there complete."""
+    """Do the same for CSV files as they land in a folder. A file must appear there complete.
+
+    Files that the last full load or a merge has consumed are skipped.
+    """
     spark = bronze.spark
     arrivals = (
         spark.readStream.format("binaryFile")
         .schema("path string, modificationTime timestamp, length bigint, content binary")
         .load(folder, recursiveFileLookup=True, maxFilesPerTrigger=files_per_batch)
-        .selectExpr("path", "length", "unix_millis(modificationTime)")
+        .selectExpr(*FILE_INFO_COLUMNS)
     )
 
     def write_batch(listing: DataFrame, base: Snapshot) -> list[TableVersion]:
+        if LOADED_FILES in base.tables:
+            loaded = bronze.read(base.tables[LOADED_FILES]).toDF("path")
+            listing = listing.join(loaded, "path", "left_anti")
         files = SourceFiles.among(spark, map(FileInfo._make, listing.collect()))
-        return _append_lines(bronze, files.lines(), base) if files.by_source else []
+        return _append(bronze, files, files.unnumbered_lines(), base) if files.by_source else []
 
     return start_stream(arrivals, bronze, "source_files", write_batch, every)
 
@@ -93,12 +106,11 @@ def append_fact(
     if DIM_CUSTOMERS not in snapshot.tables:
         writes = {name: partial(store, name) for name in (DIM_CUSTOMERS, DIM_PRODUCTS)}
         snapshot = layer.publish(snapshot, run_together(layer.spark, writes).values())
-    customers, products = map(layer.reader(snapshot), (DIM_CUSTOMERS, DIM_PRODUCTS))
+    build_fact = fact_builder(*map(layer.reader(snapshot), (DIM_CUSTOMERS, DIM_PRODUCTS)))
 
     def write_batch(batch: DataFrame, base: Snapshot) -> list[TableVersion]:
         # Joined per batch, not in the stream's own plan, so that hot keys are split adaptively.
-        lines = build_fact(clean_sales(batch), customers, products)
-        version = layer.write(FACT_SALES, lines, STAR_PARTITIONING[FACT_SALES])
-        return [version.added_to(base.tables.get(FACT_SALES))]
+        added = layer.write(FACT_SALES, build_fact(clean_sales(batch)), FACT_PARTITIONING)
+        return [layer.append(base.tables.get(FACT_SALES), added)]
 
     return start_stream(raw_sales, layer, FACT_SALES, write_batch, every)

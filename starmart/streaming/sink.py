@@ -1,13 +1,12 @@
 """Writing a stream into a warehouse layer exactly once."""
 
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable, Iterable
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from starmart.storage import scratch
-from starmart.storage.layer import Layer, Partitioning, Snapshot, TableVersion
-from starmart.storage.upsert import upsert
+from starmart.storage.layer import Layer, Snapshot, TableVersion
 
 # Writes one batch on top of a snapshot and returns the new, still unpublished table versions.
 BatchWriter = Callable[[DataFrame, Snapshot], Iterable[TableVersion]]
@@ -47,20 +46,3 @@ def start_stream(
         .trigger(**trigger)
         .start()
     )
-
-
-def upsert_batch(
-    layer: Layer,
-    base: Snapshot,
-    table: str,
-    rows: DataFrame,
-    key: Sequence[str],
-    partitioning: Partitioning,
-) -> TableVersion:
-    """Upsert a batch into a table of the snapshot, or start the table with it.
-
-    The batch is read just once, because reading it is what updates the stream's state.
-    """
-    if table not in base.tables:
-        return layer.write(table, rows, partitioning)
-    return upsert(layer, base.tables[table], scratch.stage(rows), key)

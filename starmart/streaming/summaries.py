@@ -1,8 +1,7 @@
 """Streams that keep one stored row per key current.
 
-Each is a streaming aggregation. Spark combines rows within every input partition before they
-reach the state store, so a hot key costs one update per partition, and each batch emits only the
-keys that it changed. Those are upserted into the partitions that hold them.
+Spark combines rows within every input partition before it shuffles them, so a hot key costs one
+update per partition. A batch writes only the keys that it changed, however large the table is.
 """
 
 from pyspark.sql import DataFrame
@@ -12,9 +11,11 @@ from pyspark.sql.streaming import StreamingQuery
 from starmart.functions.dates import months_apart
 from starmart.functions.segments import customer_segment
 from starmart.model.cleaning import clean_customers, clean_sales
+from starmart.operators.reshape import union_all
+from starmart.storage import scratch
 from starmart.storage.layer import Layer, Snapshot, TableVersion
-from starmart.storage.upsert import by_id_block, by_month
-from starmart.streaming.sink import start_stream, upsert_batch
+from starmart.storage.upsert import by_month, partitions_of
+from starmart.streaming.sink import start_stream
 
 CURRENT_CUSTOMERS = "current_customers"
 CUSTOMER_SEGMENTS = "customer_segments"
@@ -26,7 +27,7 @@ def _keep_per_customer(
     rows: DataFrame, layer: Layer, table: str, key: str, every: str | None
 ) -> StreamingQuery:
     def write_batch(batch: DataFrame, base: Snapshot) -> list[TableVersion]:
-        return [upsert_batch(layer, base, table, batch, [key], by_id_block(key))]
+        return [layer.append(base.tables.get(table), layer.write_changes(table, key, batch))]
 
     return start_stream(rows, layer, table, write_batch, every)
 
@@ -48,7 +49,7 @@ def keep_segments(raw_sales: DataFrame, layer: Layer, every: str | None = None)
         .agg(
             F.min("sls_order_dt").alias("first_order_date"),
             F.max("sls_order_dt").alias("last_order_date"),
-            months_apart(F.min("sls_order_dt"), F.max("sls_order_dt")).alias("lifespan"),
+            months_apart("min(sls_order_dt)", "max(sls_order_dt)").alias("lifespan"),
             F.sum("sls_sales").alias("total_sales"),
         )
         .withColumn("customer_segment", customer_segment("lifespan", "total_sales"))
@@ -61,35 +62,33 @@ def keep_monthly_sales(
 ) -> StreamingQuery:
     """Keep lines, sales, units and the exact number of customers of each month current.
 
-    The state has one small row per month and customer, spread over the cluster, and not one set
-    of customers per month. A batch upserts those rows and adds up the months that it touched.
+    A second table lists each month's customers. A batch appends those that are new to it, and adds
+    their number and its own amounts to the stored months.
     """
-    key = ["month_start", "sls_cust_id"]
+    key, partitioning = ["month_start", "sls_cust_id"], by_month("month_start")
     amounts = {
         "line_count": F.count("*"),
         "total_sales": F.sum("sls_sales"),
         "total_quantity": F.sum("sls_quantity"),
     }
-    customer_months = (
-        clean_sales(raw_sales)
-        .where("sls_order_dt IS NOT NULL")
-        .groupBy(F.trunc("sls_order_dt", "month").alias("month_start"), "sls_cust_id")
-        .agg(*(amount.alias(name) for name, amount in amounts.items()))
-    )
 
     def write_batch(batch: DataFrame, base: Snapshot) -> list[TableVersion]:
-        detail = upsert_batch(layer, base, CUSTOMER_MONTHS, batch, key, by_month("month_start"))
-        months = (
-            layer.read(detail.written_since(base.tables.get(CUSTOMER_MONTHS)))
-            .groupBy("month_start")
-            .agg(
-                *(F.sum(name).alias(name) for name in amounts),
-                F.count("sls_cust_id").alias("total_customers"),
+        arrived = scratch.stage(
+            batch.groupBy(F.trunc("sls_order_dt", "month").alias("month_start"), "sls_cust_id").agg(
+                *(amount.alias(name) for name, amount in amounts.items())
             )
         )
-        if MONTHLY_SALES in base.tables:
-            stored = layer.read(base.tables[MONTHLY_SALES])
-            months = months.unionByName(stored.join(months, "month_start", "left_anti"))
-        return [detail, layer.write(MONTHLY_SALES, months)]
-
-    return start_stream(customer_months, layer, MONTHLY_SALES, write_batch, every)
+        parts, buyers = [arrived], arrived.select(key).dropna()
+        if listed := base.tables.get(CUSTOMER_MONTHS):
+            same_months, _ = listed.split(partitions_of(arrived, partitioning))
+            buyers = buyers.join(layer.read(same_months), key, "left_anti")
+            parts.append(layer.read(base.tables[MONTHLY_SALES]))
+        first_seen = layer.write(CUSTOMER_MONTHS, buyers, partitioning)
+        parts.append(layer.read(first_seen).selectExpr("month_start", "1L AS total_customers"))
+        customers = F.zeroifnull(F.sum("total_customers")).alias("total_customers")
+        sums = (F.sum(name).alias(name) for name in amounts)
+        months = union_all(parts).groupBy("month_start").agg(*sums, customers)
+        return [layer.append(listed, first_seen), layer.write(MONTHLY_SALES, months)]
+
+    dated = clean_sales(raw_sales).where("sls_order_dt IS NOT NULL")
+    return start_stream(dated, layer, MONTHLY_SALES, write_batch, every)

@@ -1,18 +1,21 @@
 """A warehouse: its layers, its audit trail and the SQL views over them."""
 
+import re
+import zlib
 from datetime import date
 from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
 
+from starmart.catalog import replace_views
 from starmart.model.reports import REPORTS
-from starmart.model.star import Star, StoredStar
-from starmart.schemas import STAR_SCHEMAS, TableReader
+from starmart.model.star import Star, StoredStar, span_of
+from starmart.schemas import FACT_SALES, STAR_SCHEMAS
 from starmart.session import split_skewed_joins
 from starmart.sources.extracts import BUSINESS_DATE, Extracts
 from starmart.storage import scratch
 from starmart.storage.folder import Folder
-from starmart.storage.layer import Layer, MissingTableError, TableVersion
+from starmart.storage.layer import Layer, MissingTableError, SnapshotReader, TableVersion
 
 LOAD_STAMP = "dwh_create_date"
 REPORT_LAYER = "report"
@@ -42,17 +45,18 @@ class Warehouse:
             location = scratch.new_folder(spark, "warehouse").path
         self.folder = Folder(spark, str(location))
         self.audit_folder = self.folder / "audit"
-        self.bronze = Layer(self.folder, "bronze")
-        self.silver = Layer(self.folder, "silver")
-        self.gold = Layer(self.folder, "gold")
-        self.dashboard = Layer(self.folder, "dashboard")
+        self.bronze, self.silver, self.gold, self.dashboard = (
+            Layer(self.folder, name, self._move_views)
+            for name in ("bronze", "silver", "gold", "dashboard")
+        )
+        self.report = Layer(self.folder, REPORT_LAYER)
 
     def live(self, job: str) -> Layer:
         """The tables that one merge or stream keeps current between reloads.
 
         Each such job has a layer of its own, so they can all run at the same time.
         """
-        return Layer(self.folder, f"live/{job}")
+        return Layer(self.folder, f"live/{job}", self._move_views)
 
     def layers(self) -> list[Layer]:
         """All layers, those of merges and streams included."""
@@ -60,8 +64,8 @@ class Warehouse:
         return [self.bronze, self.silver, self.gold, self.dashboard, *live]
 
     def create(self) -> None:
-        """Make the bronze, silver and gold layers if they are missing."""
-        for layer in (self.bronze, self.silver, self.gold):
+        """Make the bronze, silver, gold and report layers if they are missing."""
+        for layer in (self.bronze, self.silver, self.gold, self.report):
             layer.create()
 
     def exists(self) -> bool:
@@ -69,43 +73,71 @@ class Warehouse:
         return any(layer.exists() for layer in (self.bronze, self.silver, self.gold))
 
     @property
-    def raw(self) -> TableReader:
+    def raw(self) -> SnapshotReader:
         """The raw tables of the current bronze snapshot."""
         return self.bronze.reader()
 
     @property
-    def clean(self) -> TableReader:
+    def clean(self) -> SnapshotReader:
         """The clean tables of the current silver snapshot, without their load stamp."""
-        stored = self.silver.reader()
-        return lambda name: stored(name).drop(LOAD_STAMP)
+        return SnapshotReader(self.silver, self.silver.current(), hidden=(LOAD_STAMP,))
 
     def star(self) -> Star:
         """The current gold snapshot. It stays readable and unchanged through later loads."""
         return stored_star(self.gold, self.gold.current().tables)
 
+    def share(self, prefix: str | None = None) -> str:
+        """Put the star and the reports into the catalog, and return the prefix of their names.
+
+        Any session can then open ``<prefix>gold.fact_sales`` or ``<prefix>report.customers``. The
+        warehouse remembers the prefix, so every later load moves the views, whoever runs it. The
+        default is the prefix used before, or else one that only this location has.
+        """
+        if prefix is None and (prefix := self.shared_prefix()) is None:
+            name = re.sub("[^a-z0-9]", "_", self.folder.uri.rpartition("/")[2].lower())
+            prefix = f"{name}_{zlib.crc32(self.folder.uri.encode()):08x}_"
+        if not re.fullmatch(r"\w*", prefix, re.ASCII):
+            raise ValueError(f"A prefix may have only letters, digits and underscores: {prefix}")
+        replace_views(self.gold, self.report, prefix)
+        if prefix != self.shared_prefix():
+            self.report.publish(self.report.current(), [], **{self.folder.uri: prefix})
+        return prefix
+
+    def shared_prefix(self) -> str | None:
+        """The prefix in the catalog, if any. A copy of a shared warehouse starts without one."""
+        return self.report.current().notes.get(self.folder.uri)
+
+    def report_view(self, name: str) -> DataFrame:
+        """The ``customers`` or ``products`` report, read through its view in the catalog."""
+        prefix = self.shared_prefix()
+        if prefix is None or not self.spark.catalog.databaseExists(f"{prefix}{REPORT_LAYER}"):
+            prefix = self.share()
+        return self.spark.table(f"{prefix}{REPORT_LAYER}.{name}")
+
     def register_views(self) -> dict[tuple[str, str], DataFrame]:
-        """Make every published table and both reports queryable in SQL as ``<layer>_<name>``.
+        """Give this session a temporary view ``<layer>_<name>`` of every table and both reports.
 
-        From now on the views follow each load of this warehouse in this session; call again to
+        From now on they follow whatever this session publishes in the warehouse; call again to
         catch up with a load that ran elsewhere. Returns the views by layer and name.
         """
-        views = {}
-        for layer in self.layers():
-            versions = layer.current().tables
-            prefix = layer.name.replace("/", "_")
-            views |= {(prefix, name): layer.read(version) for name, version in versions.items()}
-            if layer is self.gold and versions:
-                star = stored_star(layer, versions)
-                views |= {(REPORT_LAYER, name): report(star) for name, report in REPORTS.items()}
-        for (layer, name), rows in views.items():
-            rows.createOrReplaceTempView(f"{layer}_{name}")
         _VIEWED_LOCATIONS[self.spark] = self.folder.path
+        return {key: rows for layer in self.layers() for key, rows in self._register(layer).items()}
+
+    def _register(self, layer: Layer) -> dict[tuple[str, str], DataFrame]:
+        versions, prefix = layer.current().tables, layer.name.replace("/", "_")
+        views = {(prefix, name): layer.read(version) for name, version in versions.items()}
+        if layer is self.gold and versions:
+            star = stored_star(layer, versions)
+            views |= {(REPORT_LAYER, name): report(star) for name, report in REPORTS.items()}
+        for names, rows in views.items():
+            rows.createOrReplaceTempView("_".join(names))
         return views
 
-    def update_views(self) -> None:
-        """Move the session's views to the latest snapshots, if they show this warehouse."""
+    def _move_views(self, layer: Layer) -> None:
         if _VIEWED_LOCATIONS.get(self.spark) == self.folder.path:
-            self.register_views()
+            self._register(layer)
+        if layer is self.gold and self.shared_prefix() is not None:
+            self.share()
 
     def audit(self) -> DataFrame:
         """Every step of every load so far, with its rows, duration and error, if any."""
@@ -131,11 +163,13 @@ class Warehouse:
 
 
 def stored_star(layer: Layer, versions: dict[str, TableVersion]) -> Star:
-    """The star that the given table versions make up."""
+    """The star of the given table versions. Its first and last month give its date span."""
     if not versions.keys() >= STAR_SCHEMAS.keys():
         raise MissingTableError(f"No star schema is published in {layer.folder.path}")
     tables = {name: layer.read(versions[name], with_partition=True) for name in STAR_SCHEMAS}
-    return StoredStar(tables)
+    months = sorted(versions[FACT_SALES].partitions - {0})
+    outermost, _ = versions[FACT_SALES].split(months[:1] + months[-1:])
+    return StoredStar(tables, span_of(layer.read(outermost)))
 
 
 def open_location(

@@ -4,7 +4,6 @@ from datetime import date
 from decimal import Decimal
 
 import pytest
-from pyspark.sql import functions as F
 
 from starmart.functions import dates, numbers, segments, text
 from tests.support import assert_same_rows, frame
@@ -47,7 +46,7 @@ def test_halves_go_away_from_zero(spark):
         (10**15 + 1, 8, Decimal("125000000000000.13")),
         (5, 0, None),
     ]
-    check(spark, "a bigint, b bigint", numbers.rounded_quotient(F.col("a"), F.col("b")), cases)
+    check(spark, "a bigint, b bigint", numbers.rounded_quotient("a", "b"), cases)
 
 
 def test_means_are_cut_toward_zero_and_null_can_count_as_a_value(spark):

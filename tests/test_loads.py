@@ -1,6 +1,6 @@
 """Full reloads: what they store, and what readers see when they fail."""
 
-from datetime import datetime
+from datetime import date, datetime
 from pathlib import Path
 
 import pytest
@@ -12,6 +12,7 @@ from starmart.plans import drills, layers, queries, summaries
 from starmart.plans.refresh import refresh_warehouse
 from starmart.plans.run import LoadError, Run
 from starmart.sources.extracts import BUSINESS_TIME, FILE_LINES, Extracts
+from starmart.sources.files import SourceFiles
 from starmart.warehouse import LOAD_STAMP, Warehouse
 from tests.made_up import as_file_lines, customer, line, product
 from tests.support import (
@@ -130,7 +131,7 @@ def test_an_unreadable_file_stops_the_refresh_and_is_named(spark, warehouse, tmp
     folder = write_source_files(tmp_path / "in", as_file_lines(SHOP, damaged=False))
     # Made up for the test: not a gzip stream.
     Path(folder, "sales_details_9.csv.gz").write_bytes(b"not compressed")
-    with pytest.raises(LoadError, match=r"failed at read_files(?s:.*)sales_details_9.csv.gz"):
+    with pytest.raises(LoadError, match=r"bronze failed at(?s:.*)sales_details_9.csv.gz"):
         refresh_warehouse(spark, folder, warehouse.folder.path)
     assert warehouse.bronze.current().tables == {}
 
@@ -194,3 +195,49 @@ def test_views_follow_their_own_warehouse_and_only_its_good_loads(spark, warehou
     assert report() == [("K1", 10), ("K2", 20)]
     layers.load_gold(Run(warehouse), later)
     assert report() == [("K2", 70)]
+
+
+def test_one_raw_table_is_replaced_and_the_others_stay(spark, warehouse, source_folder, messy):
+    files = SourceFiles.find(spark, source_folder)
+    for table in (schemas.SALES, schemas.LOCATIONS, schemas.LOCATIONS):
+        stored = layers.load_raw_table(Run(warehouse), files, table)
+        assert stored.schema == schemas.RAW_SCHEMAS[table]
+    for table in (schemas.SALES, schemas.LOCATIONS):
+        assert_same_rows(warehouse.raw(table), stated(messy, f"delivered_{table}"))
+
+
+def test_another_session_sees_finished_reloads_by_name_and_no_failed_one(spark, warehouse):
+    first, second = clean_reader(spark, SHOP), clean_reader(spark, LATER_SHOP)
+    found = drills.shared_views_drill(warehouse, first, second)
+    old, new = (30, date(2023, 1, 5)), (70, date(2024, 1, 5))
+    assert_same_rows(
+        found,
+        [
+            row
+            for phase, rows, figures in (("first", 2, old), ("failed", 2, old), ("retried", 1, new))
+            for row in (
+                (phase, "report.customers", "New", rows, *figures),
+                (phase, "report.products", "Low-Performer", 1, *figures),
+                (phase, "gold.fact_sales", None, rows, *figures),
+            )
+        ],
+    )
+    tables = spark.newSession().catalog.listTables(f"{warehouse.shared_prefix()}report")
+    assert [one.name for one in tables if one.tableType == "VIEW"] == ["customers", "products"]
+
+
+def test_a_strict_refresh_stops_at_impossible_dates_and_lists_them_all(spark, warehouse, tmp_path):
+    odd_days = {"sls_ord_num": "A", "sls_ship_dt": -2024011, "sls_due_dt": 202401011}
+    tables = SHOP | {schemas.SALES: [line(1, 1, 20240230, 1, **odd_days), line(1, 1, 0, 1)]}
+    folder = write_source_files(tmp_path / "in", as_file_lines(tables, damaged=False))
+    with pytest.raises(LoadError, match="2 dates are impossible") as raised:
+        refresh_warehouse(spark, folder, warehouse.folder.path, strict=True)
+    assert rows_of(raised.value.__cause__.dates) == [
+        ("A", "P1", 1, "sls_order_dt", 20240230),
+        ("A", "P1", 1, "sls_ship_dt", -2024011),
+    ]
+    assert warehouse.silver.current().tables == warehouse.gold.current().tables == {}
+
+    sound = write_extracts(tmp_path / "sound", SHOP)
+    assert queries.strict_date_gate(spark, sound, warehouse.folder.path).collect() == []
+    assert warehouse.clean(schemas.SALES).count() == 2

@@ -9,6 +9,7 @@ from starmart.plans import merges, queries
 from starmart.plans.layers import load_bronze
 from starmart.plans.run import Run
 from starmart.sources.extracts import FILE_LINES
+from starmart.sources.lines import DeliveredLines
 from tests.made_up import as_file_lines, customer, line, product
 from tests.support import assert_same_rows, frame, rows_of, stated, write_extracts
 
@@ -85,50 +86,18 @@ def test_a_corrected_order_leaves_its_old_month(spark, warehouse):
     ]
 
 
-def test_a_whole_delivery_reaches_the_star_and_can_be_applied_again(spark, warehouse, tmp_path):
-    stored = {
-        schemas.CUSTOMERS: [customer(1), customer(2)],
-        schemas.LOCATIONS: [("K-1", "DE"), ("k1 ", "Norway"), ("K2", "US"), (None, "DE")],
-        schemas.PRODUCTS: [product(1)],
-        schemas.SALES: [line(1, 1, 20240105, 10), line(3, 2, 20240106, 20)],
-    }
-    delivery = {
-        schemas.CUSTOMERS: [customer(3, cst_gndr=None), customer("not a number")],
-        schemas.LOCATIONS: [("K1", "Chile"), (None, "Peru")],
-        schemas.DEMOGRAPHICS: [("NASK3", None, "male")],
-        schemas.CATEGORIES: [("CY_RD", "Cycles", "Racers", "Yes")],
-        schemas.PRODUCTS: [product(2)],
-        schemas.SALES: [line(1, 1, 20240105, 15), line(2, 2, 20240207, 30)],
-    }
-    folder = write_extracts(tmp_path / "in", stored | {FILE_LINES: as_file_lines(delivery, False)})
-    for _ in range(2):
-        queries.apply_delivery(spark, folder, warehouse.folder.path)
-        columns = "customer_id", "country", "gender", "category", "sales_amount"
-        assert rows_of(warehouse.star().lines(*columns)) == [
-            (1, "Chile", "Female", "Cycles", 15),
-            (2, "United States", "Female", "Cycles", 30),
-            (3, None, "Male", "Cycles", 20),
-        ]
-    warehouse.register_views()
-    assert spark.table("live_erp_erp_loc_a101").count() == 3
-    assert rows_of(spark.sql("SELECT reason FROM bronze_quarantine")) == [("bad_value",)]
-
-
 def test_merges_build_on_each_other_until_a_full_reload(spark, warehouse):
-    def lines(buyer: int):
-        tables = {schemas.SALES: [line(buyer, 1, 20240105, 1)], schemas.LOCATIONS: [(buyer, "DE")]}
-        return frame(spark, FILE_LINES, as_file_lines(tables, damaged=False))
+    def delivery(buyer: int) -> DeliveredLines:
+        lines = as_file_lines({schemas.SALES: [line(buyer, 1, 20240105, 1)]}, damaged=False)
+        return DeliveredLines(frame(spark, FILE_LINES, lines))
 
     def merge(buyer: int) -> list[int]:
-        merges.merge_source(Run(warehouse), schemas.SALES, warehouse.raw, lines(buyer))
-        erp = merges.merge_erp(Run(warehouse), warehouse.raw, lines(buyer), date(2026, 1, 1))
-        buyers = sorted(row.sls_cust_id for row in warehouse.live("sales").table("sales").collect())
-        assert sorted(int(row.cid) for row in erp(schemas.LOCATIONS).collect()) == buyers
-        return buyers
+        merges.merge_source(Run(warehouse), schemas.SALES, warehouse.raw, delivery(buyer))
+        return sorted(row.sls_cust_id for row in warehouse.live("sales").table("sales").collect())
 
-    load_bronze(Run(warehouse), lines(1))
+    load_bronze(Run(warehouse), delivery(1))
     assert [merge(2), merge(3)] == [[1, 2], [1, 2, 3]]
-    load_bronze(Run(warehouse), lines(4))
+    load_bronze(Run(warehouse), delivery(4))
     assert merge(5) == [4, 5]
 
 

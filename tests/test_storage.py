@@ -10,8 +10,8 @@ import pytest
 
 from starmart.session import run_together
 from starmart.storage import scratch
-from starmart.storage.layer import MissingTableError, PublishConflictError
-from starmart.storage.upsert import by_month, replace_groups, upsert
+from starmart.storage.layer import LOADS_PER_COMPACTION, MissingTableError, PublishConflictError
+from starmart.storage.upsert import by_month, replace_groups
 from starmart.warehouse import Warehouse
 from tests.support import assert_same_rows, frame
 
@@ -65,13 +65,37 @@ def test_replacing_orders_rewrites_only_their_months(spark, warehouse):
     assert_same_rows(layer.read(stored), lines)
 
 
-def test_upsert_matches_null_keys(spark, warehouse):
+def test_changes_replace_and_remove_keys_and_match_nulls(spark, warehouse):
     layer, columns = warehouse.silver, f"{ORDERS}, total int"
-    rows = frame(spark, columns, [(None, JAN, 1), ("a", JAN, 1), ("a", FEB, 1)])
-    stored = layer.write("totals", rows, by_month("day"))
-    merged = upsert(layer, stored, frame(spark, columns, [(None, JAN, 2)]), ["number", "day"])
-    assert_same_rows(layer.read(merged), [(None, JAN, 2), ("a", JAN, 1), ("a", FEB, 1)])
-    assert upsert(layer, merged, rows.limit(0), ["number", "day"]) == merged
+    rows = [(None, JAN, 1), (None, JAN, 1), ("a", JAN, 1), ("a", FEB, 1)]
+    stored = layer.write("totals", frame(spark, columns, rows))
+    changed, removed = frame(spark, columns, [(None, JAN, 2)]), frame(spark, columns, rows[-1:])
+    merged = layer.append(stored, layer.write_changes("totals", "number, day", changed, removed))
+    for found in (layer.read(merged), spark.sql(layer.query(merged))):
+        assert_same_rows(found, [(None, JAN, 2), ("a", JAN, 1)])
+    assert merged.rows_written == 2 and merged.folders[0] == stored.folders[0]
+
+
+def test_small_loads_are_compacted_without_rewriting_the_large_one(spark, warehouse):
+    layer, expected = warehouse.silver, {key: [0] for key in range(100)}
+    version = first = layer.write("t", spark.range(100).selectExpr("id", "0L AS batch"))
+    for batch in range(1, 11):
+        key = batch % 4
+        row = frame(spark, "id long, batch long", [(key, batch)])
+        if batch % 5 == 3:
+            added, expected[key] = layer.write_changes("t", "id", row.limit(0), row), []
+        elif batch % 5 == 2:
+            added, expected[key] = layer.write("t", row), [*expected[key], batch]
+        else:
+            added, expected[key] = layer.write_changes("t", "id", row), [batch]
+        version = layer.append(version, added)
+        assert len(version.folders) <= LOADS_PER_COMPACTION and version.rows_written <= batch
+    assert version.folders[0] == first.folders[0]
+    rows = [(key, batch) for key, batches in expected.items() for batch in batches]
+    assert_same_rows(layer.read(version), rows)
+    layer.publish(layer.current(), [version])
+    layer.compact()
+    assert_same_rows(layer.table("t"), rows)
 
 
 def test_unused_folders_are_listed_but_not_removed(spark, warehouse):

@@ -82,3 +82,12 @@ def test_a_running_stream_promotes_and_demotes_a_customer(spark, warehouse, tmp_
         assert f"{stream.id}/3" in layer.current().notes.values()
     finally:
         stream.stop()
+
+
+@pytest.mark.parametrize("name", ["stream_customer_segments", "stream_monthly_sales"])
+def test_a_batch_writes_what_it_changes_and_not_the_table(spark, warehouse, tmp_path, name):
+    for part, buyers in enumerate((range(500), (7, 900))):
+        arrive(tmp_path, schemas.SALES, part, [line(buyer, 1, 20240105, 1) for buyer in buyers])
+        getattr(queries, name)(spark, str(tmp_path), warehouse.folder.path)
+    tables = warehouse.live(name.removeprefix("stream_")).current().tables.values()
+    assert 0 < max(version.rows_written for version in tables) <= 2
