@@ -109,6 +109,11 @@ def product_yearly_performance(spark: SparkSession, location: str) -> DataFrame:
     return trends.product_yearly_performance(open_star(spark, location))
 
 
+def sales_growth_drivers(spark: SparkSession, location: str) -> DataFrame:
+    """Each category's yearly growth, split into volume, mix, price and products gained or lost."""
+    return trends.growth_drivers(open_star(spark, location))
+
+
 def historical_margin(spark: SparkSession, location: str) -> DataFrame:
     """Monthly margin at the cost in force on each order date, beside the latest-cost estimate."""
     return trends.historical_margin(open_location(spark, location).clean)

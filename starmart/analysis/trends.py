@@ -2,7 +2,7 @@
 
 from typing import Literal
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from starmart import schemas
@@ -11,6 +11,7 @@ from starmart.functions.text import match_key
 from starmart.model.star import CUSTOMER_IDENTITY, Star
 from starmart.operators.versions import join_as_of, latest_per_key
 from starmart.schemas import TableReader
+from starmart.storage import scratch
 
 
 def monthly_sales(star: Star) -> DataFrame:
@@ -114,3 +115,51 @@ def historical_margin(clean: TableReader) -> DataFrame:
             "try_divide(costed_sales - latest_cost, costed_sales) AS latest_margin",
         )
     )
+
+
+def growth_drivers(star: Star) -> DataFrame:
+    """Each category's growth between complete years, split into its causes.
+
+    Products with positive units in both years continue; the others are gained or lost. For the
+    continuing ones the indexes of volume, mix and price multiply to later over earlier sales.
+    """
+    yearly = scratch.checkpoint(
+        star.subtotals("order_year", "product_key", "category")
+        .groupBy("order_year", "product_key", "category")
+        .agg(F.sum("sales_amount").alias("sales"), F.sum("quantity").alias("units"))
+        .where(star.spans_year("order_year"))
+    )
+    complete = yearly.agg(F.collect_set("order_year")).scalar()
+    sides = (
+        F.expr(f"nvl(sum({amount}) FILTER (WHERE ahead = {ahead}), 0) AS {side}_{amount}")
+        for amount in ("sales", "units")
+        for ahead, side in enumerate(("later", "earlier"))
+    )
+    products = (
+        yearly.where("product_key IS NOT NULL")
+        .selectExpr("*", "explode(array(0, 1)) AS ahead")
+        .groupBy(F.expr("order_year + ahead AS order_year"), "category", "product_key")
+        .agg(*sides)
+        .withColumn("continues", F.expr("earlier_units > 0 AND later_units > 0"))
+    )
+
+    def continuing(amount: str) -> Column:
+        return F.sum(F.expr(f"if(continues, {amount}, 0)"))
+
+    at_old_prices = continuing("later_units * try_divide(earlier_sales, earlier_units)")
+    volume = F.try_divide(continuing("later_units"), continuing("earlier_units"))
+    mix = F.try_divide(F.try_divide(at_old_prices, continuing("earlier_sales")), volume)
+    years = F.array("order_year", F.col("order_year") - 1)
+    return (
+        products.where(F.size(F.array_intersect(years, complete)) == 2)
+        .groupBy("order_year", "category")
+        .agg(
+            F.expr("sum(earlier_sales) AS previous_sales"),
+            F.expr("sum(later_sales) AS total_sales"),
+            F.expr("sum(if(continues, 0, later_sales)) AS gained_sales"),
+            F.expr("sum(if(continues, 0, earlier_sales)) AS lost_sales"),
+            volume.alias("volume_index"),
+            mix.alias("mix_index"),
+            F.try_divide(continuing("later_sales"), at_old_prices).alias("price_index"),
+        )
+    )

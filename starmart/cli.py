@@ -17,7 +17,7 @@ from starmart.dashboard.model import refresh_model
 from starmart.dashboard.periods import DATE_ROLES
 from starmart.model.reports import report_leaders
 from starmart.plans import layers
-from starmart.plans.merges import apply_delivery
+from starmart.plans.increments import apply_delivery
 from starmart.plans.refresh import refresh_warehouse
 from starmart.plans.run import LoadError, Run
 from starmart.quality.gold import star_summary
@@ -30,6 +30,17 @@ from starmart.warehouse import Warehouse, open_location, open_star
 
 _QUERY_PACKAGES = ("model", "quality", "analysis", "dashboard", "learning", "plans", "streaming")
 
+# Tables that are shown with their greatest rows first, unless another order is asked for.
+_SHOWN_BY = {
+    "customer_counts": "total_customers",
+    "category_products": "total_products",
+    "category_share": "total_sales",
+    "cost_bands": "total_products",
+    "customer_segment_counts": "total_customers",
+    "revenue_by_customer": "total_revenue",
+    "items_by_country": "total_sold_items",
+}
+
 # Their messages say all that a user needs, so they are shown without a traceback.
 _EXPECTED_ERRORS = (
     AnalysisException,
@@ -62,7 +73,9 @@ def _deliver(rows: DataFrame, options: argparse.Namespace) -> None:
 
 def _refresh(options: argparse.Namespace) -> None:
     """Rebuild the warehouse from CSV files, and show the top ten of both reports."""
-    warehouse = refresh_warehouse(build_session(), options.source, options.warehouse, options.at)
+    warehouse = refresh_warehouse(
+        build_session(), options.source, options.warehouse, options.at, strict=options.strict
+    )
     report_leaders(warehouse.star()).show(truncate=False)
 
 
@@ -71,9 +84,9 @@ def _load(options: argparse.Namespace) -> None:
     warehouse = Warehouse(build_session(), options.warehouse)
     run = Run(warehouse)
     if options.layer == "bronze":
-        layers.load_bronze(run, SourceFiles.find(warehouse.spark, options.source).lines())
+        layers.load_bronze(run, SourceFiles.find(warehouse.spark, options.source))
     elif options.layer == "silver":
-        layers.load_silver(run, warehouse.raw, options.at)
+        layers.load_silver(run, warehouse.raw, options.at, strict=options.strict)
     elif options.layer == "gold":
         layers.load_gold(run, warehouse.clean)
     else:
@@ -81,10 +94,16 @@ def _load(options: argparse.Namespace) -> None:
 
 
 def _merge(options: argparse.Namespace) -> None:
-    """Merge a later delivery of CSV files into the live tables, and publish their star."""
+    """Merge a later delivery of CSV files into all three layers, writing only what changes."""
     warehouse = Warehouse(build_session(), options.warehouse)
-    lines = SourceFiles.find(warehouse.spark, options.source, complete=False).lines()
-    apply_delivery(Run(warehouse), warehouse.raw, lines, options.today)
+    files = SourceFiles.find(warehouse.spark, options.source, complete=False)
+    apply_delivery(Run(warehouse), files, options.at)
+
+
+def _share(options: argparse.Namespace) -> None:
+    """Keep the star and the reports in the catalog, as <prefix>gold.* and <prefix>report.*."""
+    prefix = Warehouse(build_session(), options.warehouse).share(options.prefix)
+    print(f"The databases {prefix}gold and {prefix}report now follow this warehouse")
 
 
 def _ingest(options: argparse.Namespace) -> None:
@@ -110,18 +129,34 @@ def _check(options: argparse.Namespace) -> bool:
 def _query(options: argparse.Namespace) -> None:
     """Run a named query."""
     query = named_queries()[options.name]
-    if options.into and "folder" not in inspect.signature(query).parameters:
+    parameters = inspect.signature(query).parameters
+    if options.into and "folder" not in parameters:
         raise SystemExit(f"{options.name} stores nothing, so it takes no --into")
-    target = {"location": options.into} if options.into else {}
-    _deliver(query(build_session(), options.location, **target), options)
+    offered = {
+        "location": options.into,
+        "selection": _selection(options) or None,
+        "customer_key": options.customer_key,
+        "product_key": options.product_key,
+    }
+    given = {name: value for name, value in offered.items() if value is not None}
+    if unknown := sorted(given.keys() - parameters.keys()):
+        raise SystemExit(f"{options.name} takes no {unknown[0].replace('_', ' ')}")
+    rows = query(build_session(), options.location, **given)
+    if options.name in _SHOWN_BY and not options.output:
+        rows = rows.orderBy(_SHOWN_BY[options.name], ascending=False)
+    _deliver(rows, options)
 
 
-def _measure(options: argparse.Namespace) -> None:
-    """Evaluate dashboard measures for any grouping and slicer selection."""
+def _selection(options: argparse.Namespace) -> measures.Selection:
     selection: dict[str, list[str]] = {}
     for column, value in options.where:
         selection.setdefault(column, []).append(value)
-    star = open_star(build_session(), options.location)
+    return selection
+
+
+def _measure(options: argparse.Namespace) -> None:
+    """Evaluate dashboard measures for any grouping and slicer selection."""
+    star, selection = open_star(build_session(), options.location), _selection(options)
     result = measures.evaluate(star, options.measures, options.by, selection, options.date_role)
     _deliver(result, options)
 
@@ -176,6 +211,10 @@ def _parser() -> argparse.ArgumentParser:
         "statement": {},
         "--by": {"nargs": "+", "default": [], "metavar": "COLUMN"},
         "--where": {"nargs": "+", "type": _pair, "default": [], "metavar": "COLUMN=VALUE"},
+        "--customer-key": {"type": int, "help": "drill through to one customer"},
+        "--product-key": {"type": int, "help": "drill through to one product"},
+        "--strict": {"action": "store_true", "help": "refuse order lines with impossible dates"},
+        "--prefix": {"help": "start of both databases' names; may be empty"},
         "--date-role": {"choices": list(DATE_ROLES.values()), "default": "order_date"},
         "--expect": {"nargs": "+", "type": _pair, "default": [], "metavar": "FIGURE=VALUE"},
         "--order-by": {"nargs": "+", "metavar": "COLUMN"},
@@ -189,14 +228,16 @@ def _parser() -> argparse.ArgumentParser:
         "--output": {"help": "write the whole result to this new folder"},
         "--format": {"choices": ["parquet", "csv", "json"], "default": "parquet"},
     }
+    slicers = "--where", "--customer-key", "--product-key"
     result = "--order-by", "--descending", "--rows", "--output", "--format"
     for action, names in {
-        _refresh: ("source", "warehouse", "--at"),
-        _load: ("layer", "warehouse", "--source", "--at"),
-        _merge: ("source", "warehouse", "--today"),
+        _refresh: ("source", "warehouse", "--at", "--strict"),
+        _load: ("layer", "warehouse", "--source", "--at", "--strict"),
+        _merge: ("source", "warehouse", "--at"),
+        _share: ("warehouse", "--prefix"),
         _ingest: ("source", "warehouse", "--every"),
         _check: ("location", "--today", "--expect"),
-        _query: ("name", "location", "--into", *result),
+        _query: ("name", "location", "--into", *slicers, *result),
         _measure: ("location", "measures", "--by", "--where", "--date-role", *result),
         _sql: ("warehouse", "statement", *result),
         _audit: ("warehouse", *result),

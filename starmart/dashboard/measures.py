@@ -1,6 +1,6 @@
 """The dashboard's measures, evaluated for any grouping and any slicer selection."""
 
-from collections.abc import Callable, Collection, Mapping, Sequence
+from collections.abc import Callable, Collection, Iterable, Mapping, Sequence
 from typing import Literal, NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -9,13 +9,20 @@ from pyspark.sql import functions as F
 from starmart.functions.numbers import count_distinct_with_null, difference
 from starmart.functions.text import UNKNOWN
 from starmart.model.date_dimension import CALENDAR_COLUMNS, calendar_columns
+from starmart.model.dimensions import DIMENSIONS
 from starmart.model.facts import FACT_COLUMNS
-from starmart.model.star import AMOUNTS, CUSTOMER_IDENTITY, Star, StoredStar
-from starmart.schemas import FACT_SALES, STAR_SCHEMAS
+from starmart.model.star import AMOUNTS, CUSTOMER_IDENTITY, PERIODS, Star, StoredStar
+from starmart.schemas import DIM_DATE, FACT_SALES
 
 # The values to keep for each sliced column of the star. Null passes no slicer.
 Selection = Mapping[str, Collection]
 
+# The slicers on the order date that keep or drop whole years, whole months, and whole days.
+YEAR_SLICERS = {"order_year", "calendar_year"}
+MONTH_SLICERS = YEAR_SLICERS | {"month_start", "year_month", "calendar_quarter"}
+MONTH_SLICERS |= {"month_number", "month_name", "month_short"}
+DATE_SLICERS = {"order_date", *PERIODS, *CALENDAR_COLUMNS}
+
 UNKNOWN_LABEL = "Unknown"
 _RELABELLED = ("country", "gender", "marital_status", "age_group", "product_line")
 
@@ -89,6 +96,40 @@ def apply_selection(rows: DataFrame, selection: Selection) -> DataFrame:
     return rows
 
 
+def only(selection: Selection | None, slicers: Collection[str]) -> Selection:
+    """The part of a selection that concerns the given slicers."""
+    return {name: values for name, values in (selection or {}).items() if name in slicers}
+
+
+def without(selection: Selection | None, slicers: Collection[str]) -> Selection:
+    """A selection with the given slicers switched off."""
+    return {name: values for name, values in (selection or {}).items() if name not in slicers}
+
+
+def is_selected(selection: Selection, day: str, month: str) -> Column:
+    """Whether a ``day``, whose month starts on ``month``, passes the selection's date slicers."""
+    passes = F.lit(True)
+    for name, values in only(selection, DATE_SLICERS).items():
+        source = month if name in MONTH_SLICERS else day
+        value = F.year(source) if name == "order_year" else calendar_columns(source).get(name)
+        passes &= (F.col(source) if value is None else value).isin(list(values))
+    return passes
+
+
+def source_of(name: str, date_role: str = "order_date") -> str:
+    """The star's column that gives another. The month is preferred: filters on it skip folders."""
+    if name not in CALENDAR_COLUMNS:
+        return name
+    return "month_start" if date_role == "order_date" and name in MONTH_SLICERS else date_role
+
+
+def with_labels(rows: DataFrame, names: Iterable[str], date_role: str = "order_date") -> DataFrame:
+    """Add the calendar's columns among ``names``, and show all values as the charts do."""
+    wanted = (name for name in names if name in CALENDAR_COLUMNS)
+    calendar = {name: calendar_columns(source_of(name, date_role))[name] for name in wanted}
+    return show_unknown(rows.withColumns(calendar))
+
+
 def _with_inputs(measures: Sequence[str]) -> set[str]:
     unknown = set(measures) - AGGREGATES.keys() - FORMULAS.keys()
     if unknown:
@@ -125,26 +166,31 @@ def evaluate(
     selection = selection or {}
     needed = _with_inputs(measures)
     aggregates = {name: each for name, each in AGGREGATES.items() if name in needed}
-    attributes = [date_role if name in CALENDAR_COLUMNS else name for name in (*by, *selection)]
+    attributes = [source_of(name, date_role) for name in (*by, *selection)]
     inputs = [column for each in aggregates.values() for column in each.columns]
     columns = dict.fromkeys([*attributes, *inputs])
     if all(each.additive for each in aggregates.values()) and set(attributes).isdisjoint(AMOUNTS):
         rows = star.subtotals(*(column for column in columns if column not in AMOUNTS))
     else:
         rows = star.lines(*columns)
-    if not set(CALENDAR_COLUMNS).isdisjoint([*by, *selection]):
-        rows = rows.withColumns(calendar_columns(date_role))
-    groups = apply_selection(show_unknown(rows), selection).groupBy(*by)
+    rows = with_labels(rows, [*by, *selection], date_role)
+    groups = apply_selection(rows, selection).groupBy(*by)
     return with_formulas(groups.agg(*map(aggregate, aggregates)), measures).select(*by, *measures)
 
 
-def slice_star(star: Star, selection: Selection) -> Star:
+def slice_star(star: Star, selection: Selection | None) -> Star:
     """A star with only the selected lines, so that any report or analysis can run under slicers.
 
-    The dimensions stay whole: a customer without selected lines is simply no buyer there.
+    A dimension is narrowed by its own slicers only: a customer without selected lines is simply
+    no buyer there. Ages and recency are still measured on the last day of the whole fact.
     """
-    columns = (name for name in selection if name not in (*FACT_COLUMNS, *CALENDAR_COLUMNS))
-    lines = star.lines(*FACT_COLUMNS, *columns).withColumns(calendar_columns("order_date"))
-    tables = {name: star.table(name) for name in STAR_SCHEMAS if name != FACT_SALES}
-    tables[FACT_SALES] = apply_selection(show_unknown(lines), selection).select(FACT_COLUMNS)
-    return StoredStar(tables)
+    if not selection:
+        return star
+    kept = [*FACT_COLUMNS, *PERIODS]
+    lines = with_labels(star.lines(*dict.fromkeys([*kept, *map(source_of, selection)])), selection)
+    tables = {FACT_SALES: apply_selection(lines, selection).select(kept), DIM_DATE: star.calendar()}
+    for dimension in DIMENSIONS:
+        shown = show_unknown(star.table(dimension.table).withColumn("member", F.struct("*")))
+        members = apply_selection(shown, only(selection, dimension.columns))
+        tables[dimension.table] = members.select("member.*")
+    return StoredStar(tables, star.order_span())

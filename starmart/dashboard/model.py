@@ -1,22 +1,24 @@
 """The stored model that the dashboard reads, and its reconciliation with the warehouse."""
 
+from collections.abc import Mapping
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starmart import schemas
 from starmart.dashboard.customers import extended_customers
 from starmart.dashboard.measures import evaluate, show_unknown
-from starmart.dashboard.periods import yearly_trend
+from starmart.dashboard.periods import with_yearly_growth
+from starmart.model.facts import CONTROL_TOTALS, FACT_COLUMNS
 from starmart.model.reports import customer_report, product_report
 from starmart.model.star import Star
 from starmart.operators.reshape import figures, union_all
 from starmart.plans.run import Run
+from starmart.storage import scratch
 from starmart.warehouse import stored_star
 
 MODEL_FIGURES = "model_figures"
-WAREHOUSE_FIGURES = "warehouse_figures"
 
 _HEADLINES = {
     "total_sales": "Total Sales",
@@ -38,33 +40,52 @@ class ReconciliationError(ValueError):
         )
 
 
-def control_figures(star: Star, customers: DataFrame) -> DataFrame:
-    """The unfiltered figures by which a model is checked, one per ``measure`` and ``label``.
+def _cells(star: Star) -> DataFrame:
+    """The fact reduced to sales and control totals per product and year, in one pass."""
+    totals = (F.expr(sql).alias(name) for name, sql in CONTROL_TOTALS.items())
+    groups = star.lines(*FACT_COLUMNS, "order_year").groupBy("product_key", "order_year")
+    return scratch.checkpoint(groups.agg(F.sum("sales_amount").alias("total_sales"), *totals))
 
-    ``customers`` is the star's customer dimension with the lifetime columns.
-    """
-    headlines = evaluate(star, list(_HEADLINES)).toDF(*_HEADLINES.values())
+
+def _product_figures(cells: DataFrame, products: DataFrame) -> DataFrame:
+    sold = cells.groupBy("product_key").agg(F.sum("total_sales").alias("sales"), F.count("*"))
+    paired = sold.toDF("sold_key", "sales", "years").join(
+        products, F.expr("sold_key = product_key"), "full"
+    )
     coverage = {
-        "Products Sold": F.count_if("sold"),
-        "Products Without Sales": F.count_if(~F.col("sold")),
+        "Products Sold": F.expr("count_if(sold_key = product_key)"),
+        "Products Without Sales": F.expr("count_if(years IS NULL)"),
     }
-    loyalty = {"Repeat Customers": F.count_if(F.col("lifetime_orders") > 1)}
-    years = yearly_trend(star, measures=()).selectExpr(
+    categories = paired.where("years > 0").groupBy("category").sum("sales")
+    return union_all([_named(paired, coverage), _labelled(categories, "Sales by Category")])
+
+
+def control_figures(model: Star, cells: DataFrame, customers: DataFrame) -> DataFrame:
+    """The unfiltered figures of a model, one per ``measure`` and ``label``.
+
+    ``customers`` is its customer dimension with the lifetime columns.
+    """
+    headlines = evaluate(model, list(_HEADLINES)).toDF(*_HEADLINES.values())
+    yearly = cells.groupBy("order_year").agg(F.sum("total_sales").alias("total_sales"))
+    years = with_yearly_growth(yearly, model).selectExpr(
         "string(order_year) AS label", "total_sales AS `Sales by Year`", "sales_yoy AS `Sales YoY`"
     )
     parts = [
         headlines.unpivot([], None, "measure", "figure"),
-        figures(star.catalogue(), coverage, "measure", "figure"),
-        figures(customers, loyalty, "measure", "figure"),
+        _product_figures(cells, model.products()),
+        _named(customers, {"Repeat Customers": F.count_if(F.col("lifetime_orders") > 1)}),
         years.unpivot("label", None, "measure", "figure").where(
             "figure IS NOT NULL OR measure = 'Sales by Year'"
         ),
-        _labelled(star.sales_by("category"), "Sales by Category"),
         _labelled(customers.groupBy("customer_segment").count(), "Customers by Segment"),
     ]
     return union_all(parts).selectExpr("measure", "label", "double(figure) AS figure")
 
 
+def _named(rows: DataFrame, aggregates: Mapping[str, Column]) -> DataFrame:
+    return figures(rows, aggregates, "measure", "figure")
+
+
 def _labelled(groups: DataFrame, measure: str) -> DataFrame:
     return groups.toDF("label", "figure").withColumn("measure", F.lit(measure))
 
@@ -85,8 +106,12 @@ def refresh_model(run: Run) -> DataFrame:
     """Replace the dashboard's model with one built from the current gold snapshot.
 
     The model has the fact, the three dimensions and both reports. Stored tables never change, so
-    it shares the fact's and the calendar's files with gold instead of copying them. It is
-    published only if its control figures, which are returned, equal the warehouse's.
+    it shares the fact's and the calendar's files with gold instead of copying them. Its control
+    figures are returned.
+
+    It is published only if it reconciles. Its fact, and its customers' lifetime sales, must add up
+    to the totals and the checksum that were recorded when gold was written. Its dimensions must
+    give the same figures as gold's.
     """
     layer = run.warehouse.dashboard
     base = layer.current()
@@ -97,19 +122,29 @@ def refresh_model(run: Run) -> DataFrame:
         schemas.DIM_PRODUCTS: lambda: show_unknown(star.products()),
         "report_customers": lambda: show_unknown(customer_report(star)),
         "report_products": partial(product_report, star),
-        WAREHOUSE_FIGURES: lambda: control_figures(star, extended_customers(star)),
     }
     tables = gold.tables | run.store(layer, content)
 
     model = stored_star(layer, tables)
-    customers = layer.read(tables[schemas.DIM_CUSTOMERS])
-    tables |= run.store(layer, {MODEL_FIGURES: partial(control_figures, model, customers)})
-    found, expected = (layer.read(tables[name]) for name in (MODEL_FIGURES, WAREHOUSE_FIGURES))
+    cells, customers = _cells(model), layer.read(tables[schemas.DIM_CUSTOMERS])
+    tables |= run.store(layer, {MODEL_FIGURES: partial(control_figures, model, cells, customers)})
+
+    on_file, recorded = {"Customers": F.count("*")}, gold.tables[schemas.FACT_SALES].totals
+    of_customers = on_file | {"Customer Amounts": F.zeroifnull(F.sum("lifetime_sales"))}
+    of_lines = {one: F.zeroifnull(F.sum(one)) for one in CONTROL_TOTALS if one not in of_customers}
+    found = [
+        _named(cells, of_lines),
+        _named(customers, of_customers),
+        _product_figures(cells, model.products()),
+    ]
+    expected = [
+        _named(star.customers(), on_file | {one: F.lit(total) for one, total in recorded.items()}),
+        _product_figures(cells, star.products()),
+    ]
     with run.step(layer, "reconciliation"):
-        disagreements = differences(found, expected)
+        disagreements = differences(union_all(found), union_all(expected))
         if not disagreements.isEmpty():
             raise ReconciliationError(disagreements)
 
     layer.publish(base, tables.values(), gold_snapshot=gold.number)
-    run.warehouse.update_views()
-    return found
+    return layer.read(tables[MODEL_FIGURES])

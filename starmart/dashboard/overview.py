@@ -6,7 +6,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starmart.dashboard.customers import with_age
-from starmart.dashboard.measures import Selection, aggregate, evaluate, show_unknown, with_formulas
+from starmart.dashboard.measures import (
+    DATE_SLICERS,
+    Selection,
+    aggregate,
+    apply_selection,
+    evaluate,
+    is_selected,
+    show_unknown,
+    with_formulas,
+    without,
+)
 from starmart.functions.numbers import growth
 from starmart.functions.text import full_name
 from starmart.model.star import CUSTOMER_IDENTITY, Star
@@ -14,7 +24,6 @@ from starmart.operators.cubes import cube, distinct_count_cube, setting_columns
 from starmart.operators.ranking import top_k_per_group
 from starmart.operators.reshape import union_all
 from starmart.operators.totals import with_total
-from starmart.storage import scratch
 
 SLICERS = {"order_year": "all_years", "category": "all_categories", "country": "all_countries"}
 
@@ -47,7 +56,8 @@ _SLICER_MEASURES = (
 def slicer_measures(star: Star) -> DataFrame:
     """The sales and profit measures for every setting of the year, category and country slicers."""
     details = *_DISTINCT.values(), "order_date", "sales_amount", "quantity", "cost"
-    lines = scratch.stage(show_unknown(star.lines(*SLICERS, *details)))
+    # Each of the three parts scans and joins only the columns that it needs.
+    lines = show_unknown(star.lines(*SLICERS, *details))
     cells = lines.groupBy(*SLICERS).agg(*map(aggregate, _COMBINED))
     parts = [
         cube(cells, SLICERS, *(combine(name).alias(name) for name, combine in _COMBINED.items())),
@@ -80,22 +90,31 @@ def approx_slicer_counts(star: Star, precision_bits: int = 14) -> DataFrame:
     return settings.select(*setting_columns(SLICERS), "line_count", *counted)
 
 
-def executive_kpis(star: Star, year: int, selection: Selection | None = None) -> DataFrame:
-    """One year's cards under the other slicers, with growth against the year before."""
-    years = evaluate(
-        star,
-        ["total_sales", "total_orders", "total_customers", "avg_order_value"],
-        by=["order_year"],
-        selection={**(selection or {}), "order_year": (year - 1, year)},
+def executive_kpis(star: Star, selection: Selection) -> DataFrame:
+    """The cards for a selection, with growth against its dates a year earlier, in one pass.
+
+    Without a date slicer there is no year before, so those two figures are null.
+    """
+    others = without(selection, DATE_SLICERS)
+    columns = [*others, "order_date", "month_start", "sales_amount", *_DISTINCT.values()]
+    lines = apply_selection(show_unknown(star.lines(*dict.fromkeys(columns))), others).withColumns(
+        {"next_day": F.add_months("order_date", 12), "next_month": F.add_months("month_start", 12)}
+    )
+    now = is_selected(selection, "order_date", "month_start")
+    before = is_selected(selection, "next_day", "next_month")
+    # Inside a struct a null order number or customer counts as a value.
+    counted = {name: F.when(now, F.struct(column)) for name, column in _DISTINCT.items()}
+    cards = lines.where(now | before).agg(
+        F.sum(F.when(now, F.col("sales_amount"))).alias("total_sales"),
+        *(F.count_distinct(values).alias(name) for name, values in counted.items()),
+        F.sum(F.when(before, F.col("sales_amount"))).alias("sales_last_year"),
+    )
+    if others == selection:
+        cards = cards.withColumn("sales_last_year", F.lit(None).cast("long"))
+    return with_formulas(cards, ["avg_order_value"]).select(
+        *("total_sales", *counted, "avg_order_value", "sales_last_year"),
+        growth("total_sales", "sales_last_year").alias("sales_yoy"),
     )
-    this_year = f"FILTER (WHERE order_year = {year})"
-    return years.selectExpr(
-        f"max(total_sales) {this_year} AS total_sales",
-        f"nvl(max(total_orders) {this_year}, 0) AS total_orders",
-        f"nvl(max(total_customers) {this_year}, 0) AS total_customers",
-        f"max(avg_order_value) {this_year} AS avg_order_value",
-        f"max(total_sales) FILTER (WHERE order_year < {year}) AS sales_last_year",
-    ).withColumn("sales_yoy", growth("total_sales", "sales_last_year"))
 
 
 def share_of_selection(

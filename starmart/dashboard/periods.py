@@ -1,11 +1,20 @@
 """The trends page: sales by period, beside earlier periods and running totals."""
 
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from starmart.dashboard.measures import Selection, evaluate
+from starmart.dashboard.measures import (
+    DATE_SLICERS,
+    MONTH_SLICERS,
+    YEAR_SLICERS,
+    Selection,
+    evaluate,
+    is_selected,
+    only,
+    without,
+)
 from starmart.functions.dates import MONTH_NAMES
 from starmart.functions.numbers import growth
 from starmart.model.star import Star
@@ -17,16 +26,22 @@ DATE_ROLES = {
     "due_sales": "due_date",
 }
 
+# Slicers that pick single months or days, and not ones that recur, such as Mondays or Decembers.
+_SINGLE_PERIODS = {"month_start", "year_month", "order_date", "full_date", "date_key"}
 
-def _without_years(selection: Selection | None) -> Selection:
-    """Earlier periods and running totals must see past the year slicer, so it is applied last."""
-    return {name: values for name, values in (selection or {}).items() if name != "order_year"}
 
+def _split(
+    selection: Selection | None, period_slicers: Collection[str]
+) -> tuple[Selection, Selection]:
+    """The slicers that select lines, and those that select a series' periods.
 
-def _in_selected_years(rows: DataFrame, period: str, selection: Selection | None) -> DataFrame:
-    if "order_year" not in (selection or {}):
-        return rows
-    return rows.where(F.year(period).isin(list(selection["order_year"])))
+    Earlier periods and running totals must see past the second kind, so it is applied last. A
+    slicer on something that recurs within the periods narrows all of them alike.
+    """
+    on_lines = without(selection, period_slicers)
+    if finer := sorted(_SINGLE_PERIODS.intersection(on_lines)):
+        raise ValueError(f"The slicer {finer[0]} is finer than the periods of this series")
+    return on_lines, only(selection, period_slicers)
 
 
 def _with_running_sales(periods: DataFrame, by: Sequence[str], period: str) -> DataFrame:
@@ -39,20 +54,22 @@ def _with_running_sales(periods: DataFrame, by: Sequence[str], period: str) -> D
 
 
 def _months(
-    star: Star, measures: Sequence[str], by: Sequence[str], selection: Selection | None
+    star: Star, measures: Sequence[str], by: Sequence[str], on_lines: Selection
 ) -> DataFrame:
     """The measures and running sales for every month from the first order to the last."""
-    totals = evaluate(star, measures, [*by, "month_start"], _without_years(selection))
-    dated = totals.where("month_start IS NOT NULL")
+    dated = evaluate(star, measures, [*by, "month_start"], on_lines).dropna(subset="month_start")
     span = (F.trunc(day, "month") for day in (star.first_order_date(), star.last_order_date()))
     months = series.fill_periods(dated, by, "month_start", "month", *span)
     return _with_running_sales(months, by, "month_start")
 
 
 def monthly_time_intelligence(
-    star: Star, by: Sequence[str] = ("category",), selection: Selection | None = None
+    star: Star,
+    by: Sequence[str] = ("category",),
+    selection: Selection | None = None,
+    measures: Sequence[str] = (),
 ) -> DataFrame:
-    """Monthly sales per group with running totals, the month and year before, and growth."""
+    """Monthly sales and other measures per group, with running totals, earlier sales and growth."""
     earlier = {
         "sales_prev_month": series.periods_ago("total_sales", by, "month_start", 1),
         "sales_last_year": series.periods_ago("total_sales", by, "month_start", 12),
@@ -61,21 +78,25 @@ def monthly_time_intelligence(
         "sales_mom": growth("total_sales", "sales_prev_month"),
         "sales_yoy": growth("total_sales", "sales_last_year"),
     }
-    months = _months(star, ["total_sales"], by, selection).withColumns(earlier).withColumns(changes)
-    return _in_selected_years(months, "month_start", selection)
+    on_lines, on_months = _split(selection, MONTH_SLICERS)
+    months = _months(star, ["total_sales", *measures], by, on_lines).withColumns(earlier)
+    return months.withColumns(changes).where(is_selected(on_months, "month_start", "month_start"))
 
 
 def monthly_trend(star: Star, selection: Selection | None = None) -> DataFrame:
     """Sales, orders and order value for every month, with year-to-date and cumulative sales."""
-    months = _months(star, ["total_sales", "total_orders", "avg_order_value"], (), selection)
-    return _in_selected_years(months.fillna({"total_orders": 0}), "month_start", selection)
+    on_lines, on_months = _split(selection, MONTH_SLICERS)
+    months = _months(star, ["total_sales", "total_orders", "avg_order_value"], (), on_lines)
+    shown = months.where(is_selected(on_months, "month_start", "month_start"))
+    return shown.fillna({"total_orders": 0})
 
 
 def daily_time_intelligence(
     star: Star, by: Sequence[str] = ("country",), selection: Selection | None = None
 ) -> DataFrame:
     """Daily and year-to-date sales per group, beside the same day and period a year earlier."""
-    totals = evaluate(star, ["total_sales"], [*by, "order_date"], _without_years(selection))
+    on_lines, on_days = _split(selection, DATE_SLICERS)
+    totals = evaluate(star, ["total_sales"], [*by, "order_date"], on_lines)
     dated = totals.where("order_date IS NOT NULL").withColumnRenamed("order_date", "full_date")
     first, last = star.first_order_date(), star.last_order_date()
     days = series.fill_periods(dated, by, "full_date", "day", first, last)
@@ -84,33 +105,35 @@ def daily_time_intelligence(
         "sales_ytd_last_year": series.same_day_last_year("sales_ytd", by, "full_date"),
     }
     days = _with_running_sales(days, by, "full_date").withColumns(last_year)
-    return _in_selected_years(days, "full_date", selection)
+    in_months = days.withColumn("month_start", F.trunc("full_date", "month"))
+    return in_months.where(is_selected(on_days, "full_date", "month_start")).select(days.columns)
 
 
-def yearly_trend(
-    star: Star, measures: Sequence[str] = ("total_orders", "avg_order_value", "lines_per_order")
-) -> DataFrame:
-    """Sales and other measures per year, with growth only between two complete years.
+def with_yearly_growth(years: DataFrame, star: Star) -> DataFrame:
+    """Add ``is_complete`` and ``sales_yoy`` to rows of ``order_year`` and ``total_sales``.
 
     A year is complete if the orders span it from its first day to its last. Growth from or to a
-    partial year would say more about the data's edges than about the business.
+    partial year would say more about the data's edges than about the business, so it is null.
     """
-    needed = ["total_sales", *measures, "first_order_date", "last_order_date"]
-    years = evaluate(star, needed, by=["order_year"])
-    is_complete = F.expr(
-        """(min(first_order_date) OVER () <= make_date(order_year, 1, 1)
-        AND max(last_order_date) OVER () >= make_date(order_year, 12, 31)) IS TRUE"""
-    )
-    year_before = Window.orderBy("order_year").rangeBetween(-1, -1)
-    complete = F.col("is_complete")
+    year_before, complete = Window.orderBy("order_year").rangeBetween(-1, -1), F.col("is_complete")
     return (
-        years.withColumn("is_complete", is_complete)
+        years.withColumn("is_complete", star.spans_year("order_year"))
         .withColumn("earlier", F.max(F.when(complete, F.col("total_sales"))).over(year_before))
         .withColumn("sales_yoy", F.when(complete, growth("total_sales", "earlier")))
-        .select("order_year", "total_sales", *measures, "is_complete", "sales_yoy")
+        .drop("earlier")
     )
 
 
+def yearly_trend(star: Star, selection: Selection | None = None) -> DataFrame:
+    """Sales, orders, order value and lines per order by year, with growth between complete ones."""
+    on_lines, on_years = _split(selection, YEAR_SLICERS)
+    measures = "total_sales", "total_orders", "avg_order_value", "lines_per_order"
+    years = with_yearly_growth(evaluate(star, measures, ["order_year"], on_lines), star)
+    for values in on_years.values():
+        years = years.where(F.col("order_year").isin(list(values)))
+    return years
+
+
 def month_year_matrix(star: Star) -> DataFrame:
     """Dated sales as a grid with a row per year and a column per month."""
     months = [name[:3] for name in MONTH_NAMES]

@@ -1,19 +1,33 @@
 """The dashboard's tables as named queries.
 
-``location`` is a loaded warehouse or a folder of typed extracts.
+``location`` is a loaded warehouse or a folder of typed extracts, and ``selection`` sets slicers.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 
-from starmart.dashboard import customers, drillthrough, model, overview, periods, products
-from starmart.dashboard.measures import Selection
+from starmart.dashboard import (
+    cross_check,
+    customers,
+    drillthrough,
+    model,
+    overview,
+    periods,
+    products,
+)
+from starmart.dashboard.measures import Selection, slice_star
+from starmart.dashboard.pages import Dashboard
 from starmart.plans.refresh import published_warehouse
 from starmart.plans.run import Run
 from starmart.warehouse import open_star
 
-# The slicer settings with which the overview page and the product page open.
+# The slicer settings with which the overview page, the whole dashboard and the product page open.
 OPENING_YEAR = 2024
-OVERVIEW_SELECTION: Selection = {"country": ["United States"]}
+OVERVIEW_SELECTION: Selection = {"order_year": [OPENING_YEAR], "country": ["United States"]}
+SYNCHRONISED_SELECTION: Selection = {
+    "calendar_year": [OPENING_YEAR],
+    "country": ["Germany", "United States"],
+    "category": ["Cycles", "Spares"],
+}
 PRODUCT_PAGE_SELECTION: Selection = {
     "order_year": [OPENING_YEAR],
     "country": ["Germany", "United States"],
@@ -27,24 +41,37 @@ def refresh_bi_model(spark: SparkSession, location: str) -> DataFrame:
     return model.refresh_model(Run(published_warehouse(spark, location)))
 
 
-def slicer_measures(spark: SparkSession, location: str) -> DataFrame:
+def sliced_dashboard(
+    spark: SparkSession, location: str, selection: Selection = SYNCHRONISED_SELECTION
+) -> DataFrame:
+    """The cards, the monthly trend and the breakdowns of all pages under one selection."""
+    return Dashboard(open_star(spark, location), selection).figures()
+
+
+def report_cross_check(spark: SparkSession, location: str) -> DataFrame:
+    """The customers and products on which reports and dashboard differ, with their undated part."""
+    return cross_check.report_cross_check(open_star(spark, location))
+
+
+def slicer_measures(
+    spark: SparkSession, location: str, selection: Selection | None = None
+) -> DataFrame:
     """The sales and profit measures for every setting of the year, category and country slicers."""
-    return overview.slicer_measures(open_star(spark, location))
+    return overview.slicer_measures(slice_star(open_star(spark, location), selection))
 
 
-def approx_slicer_counts(spark: SparkSession, location: str) -> DataFrame:
+def approx_slicer_counts(
+    spark: SparkSession, location: str, selection: Selection | None = None
+) -> DataFrame:
     """Estimated distinct orders and customers for every slicer setting."""
-    return overview.approx_slicer_counts(open_star(spark, location))
+    return overview.approx_slicer_counts(slice_star(open_star(spark, location), selection))
 
 
 def executive_kpis(
-    spark: SparkSession,
-    location: str,
-    year: int = OPENING_YEAR,
-    selection: Selection = OVERVIEW_SELECTION,
+    spark: SparkSession, location: str, selection: Selection = OVERVIEW_SELECTION
 ) -> DataFrame:
-    """The overview page's cards for one year and selection, with growth against the year before."""
-    return overview.executive_kpis(open_star(spark, location), year, selection)
+    """The overview page's cards for one selection, with growth against the year before."""
+    return overview.executive_kpis(open_star(spark, location), selection)
 
 
 def sales_share_of_selection(
@@ -54,89 +81,123 @@ def sales_share_of_selection(
     return overview.share_of_selection(open_star(spark, location), selection)
 
 
-def sales_by_attribute(spark: SparkSession, location: str) -> DataFrame:
+def sales_by_attribute(
+    spark: SparkSession, location: str, selection: Selection | None = None
+) -> DataFrame:
     """Total sales by category, product line, country, age group, and gender with marital status."""
-    return overview.sales_by_attribute(open_star(spark, location))
+    return overview.sales_by_attribute(slice_star(open_star(spark, location), selection))
 
 
-def leaderboards(spark: SparkSession, location: str) -> DataFrame:
+def leaderboards(
+    spark: SparkSession, location: str, selection: Selection | None = None
+) -> DataFrame:
     """The top ten products and the top ten customers for every year and country."""
-    return overview.leaderboards(open_star(spark, location))
+    return overview.leaderboards(slice_star(open_star(spark, location), selection))
 
 
-def monthly_time_intelligence(spark: SparkSession, location: str) -> DataFrame:
+def monthly_time_intelligence(
+    spark: SparkSession, location: str, selection: Selection | None = None
+) -> DataFrame:
     """Each category's monthly sales with running totals, earlier periods and growth rates."""
-    return periods.monthly_time_intelligence(open_star(spark, location))
+    return periods.monthly_time_intelligence(open_star(spark, location), selection=selection)
 
 
-def daily_time_intelligence(spark: SparkSession, location: str) -> DataFrame:
+def daily_time_intelligence(
+    spark: SparkSession, location: str, selection: Selection | None = None
+) -> DataFrame:
     """Each country's daily and year-to-date sales beside the same day and period a year earlier."""
-    return periods.daily_time_intelligence(open_star(spark, location))
+    return periods.daily_time_intelligence(open_star(spark, location), selection=selection)
 
 
-def monthly_sales_trend(spark: SparkSession, location: str) -> DataFrame:
+def monthly_sales_trend(
+    spark: SparkSession, location: str, selection: Selection | None = None
+) -> DataFrame:
     """Sales, orders and order value for every month, with year-to-date and cumulative sales."""
-    return periods.monthly_trend(open_star(spark, location))
+    return periods.monthly_trend(open_star(spark, location), selection=selection)
 
 
-def yearly_sales_trend(spark: SparkSession, location: str) -> DataFrame:
+def yearly_sales_trend(
+    spark: SparkSession, location: str, selection: Selection | None = None
+) -> DataFrame:
     """Yearly sales, orders, order value and lines per order, with growth between complete years."""
-    return periods.yearly_trend(open_star(spark, location))
+    return periods.yearly_trend(open_star(spark, location), selection=selection)
 
 
-def month_year_matrix(spark: SparkSession, location: str) -> DataFrame:
+def month_year_matrix(
+    spark: SparkSession, location: str, selection: Selection | None = None
+) -> DataFrame:
     """Sales as a grid of years and months, for the seasonality heatmap."""
-    return periods.month_year_matrix(open_star(spark, location))
+    return periods.month_year_matrix(slice_star(open_star(spark, location), selection))
 
 
-def sales_by_date_role(spark: SparkSession, location: str) -> DataFrame:
+def sales_by_date_role(
+    spark: SparkSession, location: str, selection: Selection | None = None
+) -> DataFrame:
     """Monthly sales by order date, by shipping date and by due date."""
-    return periods.sales_by_date_role(open_star(spark, location))
+    return periods.sales_by_date_role(slice_star(open_star(spark, location), selection))
 
 
-def product_rollup(spark: SparkSession, location: str) -> DataFrame:
+def product_rollup(
+    spark: SparkSession, location: str, selection: Selection | None = None
+) -> DataFrame:
     """Sales, units and share at every level of the category, subcategory and product hierarchy."""
-    return products.product_rollup(open_star(spark, location))
+    return products.product_rollup(open_star(spark, location), selection=selection)
 
 
-def product_economics(spark: SparkSession, location: str) -> DataFrame:
+def product_economics(
+    spark: SparkSession, location: str, selection: Selection | None = None
+) -> DataFrame:
     """Each product's price, volume, profit and margin at its current cost."""
-    return products.product_economics(open_star(spark, location))
+    return products.product_economics(open_star(spark, location), selection=selection)
 
 
-def product_coverage(spark: SparkSession, location: str) -> DataFrame:
+def product_coverage(
+    spark: SparkSession, location: str, selection: Selection | None = None
+) -> DataFrame:
     """How many products of each category have ever sold and how many never have."""
-    return products.product_coverage(open_star(spark, location))
+    return products.product_coverage(slice_star(open_star(spark, location), selection))
 
 
-def unsold_products(spark: SparkSession, location: str) -> DataFrame:
+def unsold_products(
+    spark: SparkSession, location: str, selection: Selection | None = None
+) -> DataFrame:
     """The current products that have never been sold."""
-    return products.unsold_products(open_star(spark, location))
+    return products.unsold_products(slice_star(open_star(spark, location), selection))
 
 
-def customer_lifetime(spark: SparkSession, location: str) -> DataFrame:
+def customer_lifetime(
+    spark: SparkSession, location: str, selection: Selection | None = None
+) -> DataFrame:
     """Each customer's first and last order, lifetime value, segment, age group and order bucket."""
-    return customers.customer_lifetime(open_star(spark, location))
+    return customers.customer_lifetime(slice_star(open_star(spark, location), selection))
 
 
-def customer_distribution(spark: SparkSession, location: str) -> DataFrame:
+def customer_distribution(
+    spark: SparkSession, location: str, selection: Selection | None = None
+) -> DataFrame:
     """How all customers spread over segments, age groups, countries and numbers of orders."""
-    return customers.customer_distribution(open_star(spark, location))
+    return customers.customer_distribution(slice_star(open_star(spark, location), selection))
 
 
-def acquisition_cohorts(spark: SparkSession, location: str) -> DataFrame:
+def acquisition_cohorts(
+    spark: SparkSession, location: str, selection: Selection | None = None
+) -> DataFrame:
     """New customers by the year of their first order, with what each cohort has spent since."""
-    return customers.acquisition_cohorts(open_star(spark, location))
+    return customers.acquisition_cohorts(slice_star(open_star(spark, location), selection))
 
 
-def repeat_customers(spark: SparkSession, location: str) -> DataFrame:
+def repeat_customers(
+    spark: SparkSession, location: str, selection: Selection | None = None
+) -> DataFrame:
     """The customers who ordered more than once, and their share, in each year and overall."""
-    return customers.repeat_customers(open_star(spark, location))
+    return customers.repeat_customers(slice_star(open_star(spark, location), selection))
 
 
-def report_segment_summary(spark: SparkSession, location: str) -> DataFrame:
+def report_segment_summary(
+    spark: SparkSession, location: str, selection: Selection | None = None
+) -> DataFrame:
     """Both reports summarised by segment, for the VIP, high-performer and monthly spend cards."""
-    return customers.report_segment_summary(open_star(spark, location))
+    return customers.report_segment_summary(slice_star(open_star(spark, location), selection))
 
 
 def order_detail(
@@ -144,11 +205,15 @@ def order_detail(
     location: str,
     customer_key: int | None = None,
     product_key: int | None = None,
+    selection: Selection | None = None,
 ) -> DataFrame:
     """Order lines with their customer and product described: all, or those of the given keys."""
-    return drillthrough.order_detail(open_star(spark, location), customer_key, product_key)
+    dashboard = Dashboard(open_star(spark, location), selection or {})
+    return dashboard.order_lines(customer_key, product_key)
 
 
-def drillthrough_monthly_sales(spark: SparkSession, location: str) -> DataFrame:
+def drillthrough_monthly_sales(
+    spark: SparkSession, location: str, selection: Selection | None = None
+) -> DataFrame:
     """The monthly sales chart behind every customer and every product."""
-    return drillthrough.monthly_sales_per_entity(open_star(spark, location))
+    return drillthrough.monthly_sales_per_entity(slice_star(open_star(spark, location), selection))

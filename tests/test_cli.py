@@ -6,7 +6,7 @@ from pathlib import Path
 import pytest
 
 from starmart import schemas
-from starmart.cli import main, named_queries
+from starmart.cli import _SHOWN_BY, main, named_queries
 from starmart.warehouse import Warehouse
 from tests.made_up import as_file_lines, customer, line, product
 from tests.support import rows_of, write_source_files
@@ -36,6 +36,10 @@ def location(spark, tmp_path_factory) -> str:
         (["sql", "{}", "SELECT sum(total_sales) FROM report_customers"], "3333"),
         (["measure", "{}", "gross_profit", "--by", "gender", "--where", "order_year=2024"], "2212"),
         (["query", "monthly_sales", "{}", "--order-by", "total_sales", "--rows", "1"], "1111"),
+        (["query", "revenue_by_customer", "{}", "--rows", "1"], "2222"),
+        (["query", "monthly_sales_trend", "{}", "--where", "year_month=2024-01"], "3333"),
+        (["query", "order_detail", "{}", "--customer-key", "1", "--where", "cost=10"], "1111"),
+        (["share", "{}", "--prefix", "shop_"], "shop_report"),
         (["check", "{}", "--expect", "gold_total_sales=3333"], "3333  ok"),
         (["load", "dashboard", "{}"], "Products Without Sales"),
         (["audit", "{}"], "key_rules"),
@@ -63,7 +67,7 @@ def test_a_later_delivery_is_merged(spark, location, tmp_path):
     later = {schemas.CUSTOMERS: [customer(3)], schemas.SALES: [line(2, 1, 20240105, 5)]}
     assert main(["merge", deliver(tmp_path / "in", later), copy]) == 0
     warehouse = Warehouse(spark, copy)
-    assert rows_of(warehouse.live("sales").table("sales").select("sls_sales")) == [(1111,), (5,)]
+    assert rows_of(warehouse.clean(schemas.SALES).select("sls_sales")) == [(1111,), (5,)]
     assert rows_of(warehouse.star().lines("sales_amount")) == [(1111,), (5,)]
 
 
@@ -103,5 +107,10 @@ def test_exit_codes_tell_failed_checks_from_failed_jobs(spark, tmp_path, capsys)
     assert capsys.readouterr().out.count("FAILED") == 1
 
 
+def test_the_default_orders_name_real_columns(spark, location):
+    for name, column in _SHOWN_BY.items():
+        assert column in named_queries()[name](spark, location).columns
+
+
 def test_every_query_says_what_it_does():
     assert all(query.__doc__ for query in named_queries().values())

@@ -1,5 +1,6 @@
 """Measures under slicers, drill-through, and the stored model."""
 
+from dataclasses import replace
 from datetime import date
 
 import pytest
@@ -10,11 +11,16 @@ from starmart.dashboard import model
 from starmart.dashboard.drillthrough import order_detail
 from starmart.dashboard.measures import AGGREGATES, FORMULAS, evaluate, slice_star
 from starmart.dashboard.overview import executive_kpis
-from starmart.dashboard.periods import monthly_time_intelligence, yearly_trend
+from starmart.dashboard.pages import Dashboard
+from starmart.dashboard.periods import (
+    daily_time_intelligence,
+    monthly_time_intelligence,
+    yearly_trend,
+)
 from starmart.dashboard.products import unsold_products
 from starmart.dashboard.queries import approx_slicer_counts
 from starmart.model.reports import customer_report
-from starmart.plans.layers import load_gold
+from starmart.plans.layers import load_gold, write_fact
 from starmart.plans.run import LoadError, Run
 from starmart.sql_statements import standalone
 from starmart.warehouse import Warehouse
@@ -103,8 +109,52 @@ def test_earlier_periods_see_past_the_year_slicer(star):
     assert rows_of(months) == [(date(2024, 1, 1), 50, 50, 190, 40, None, 0.25, None)]
 
 
+@pytest.fixture(scope="module")
+def two_januaries(spark):
+    """Sales of 100 in January 2023, 150 in January 2024, and 50 after the buyer turns 30."""
+    days = {20230110: 100, 20240110: 150, 20240610: 50}
+    tables = SHOP | {
+        schemas.DEMOGRAPHICS: [("K1", date(1994, 3, 1), "F")],
+        schemas.SALES: [line(1, 1, day, amount) for day, amount in days.items()],
+    }
+    warehouse = Warehouse(spark)
+    load_gold(Run(warehouse), clean_reader(spark, tables))
+    return warehouse.star()
+
+
+@pytest.mark.parametrize(
+    "january",
+    [
+        {"year_month": ["2024-01"]},
+        {"month_start": [date(2024, 1, 1)]},
+        {"calendar_year": [2024], "month_short": ["Jan"]},
+        {"order_year": [2024], "calendar_quarter": [1], "month_number": [1, 6]},
+    ],
+)
+def test_time_measures_see_past_every_date_slicer(two_januaries, january):
+    months = monthly_time_intelligence(two_januaries, (), january)
+    assert rows_of(months) == [(date(2024, 1, 1), 150, 150, 250, None, 100, None, 0.5)]
+    assert rows_of(executive_kpis(two_januaries, january)) == [(150, 1, 1, 150.0, 100, 0.5)]
+
+
+def test_a_single_day_keeps_its_running_totals_and_is_too_fine_for_months(two_januaries):
+    day = {"date_key": [20240610]}
+    days = daily_time_intelligence(two_januaries, (), day)
+    assert rows_of(days) == [(date(2024, 6, 10), 50, 200, 300, None, 100)]
+    with pytest.raises(ValueError, match="date_key is finer"):
+        monthly_time_intelligence(two_januaries, (), day)
+
+
+def test_one_selection_reaches_all_pages_and_leaves_ages_alone(two_januaries):
+    selection = {"calendar_year": 2023, "country": "Germany", "category": None}
+    pages = Dashboard(two_januaries, selection)
+    assert ("age_group", "30-39", 100, 1.0) in rows_of(pages.breakdowns())
+    assert rows_of(customer_report(pages.sliced).select("age", "recency_in_months")) == [(30, 17)]
+    assert [row.sales_amount for row in pages.order_lines(customer_key=1).collect()] == [100]
+
+
 def test_a_year_without_sales_has_fallen_by_all_of_the_last(star):
-    cards = executive_kpis(star, 2024, {"country": ["Germany"]})
+    cards = executive_kpis(star, {"order_year": [2024], "country": ["Germany"]})
     assert rows_of(cards) == [(None, 0, 0, None, 100, -1.0)]
 
 
@@ -149,6 +199,16 @@ def test_the_model_is_replaced_only_by_one_that_reconciles(shop, monkeypatch):
     assert shop.dashboard.current() == published
 
 
+def test_a_fact_that_differs_from_its_recorded_totals_does_not_reconcile(spark, warehouse):
+    load_gold(Run(warehouse), clean_reader(spark, SHOP))
+    gold, base = warehouse.gold, warehouse.gold.current()
+    altered = write_fact(gold, gold.table(schemas.FACT_SALES).replace(7, 8, "sales_amount"))
+    gold.publish(base, [replace(altered, totals=base.tables[schemas.FACT_SALES].totals)])
+    with pytest.raises(LoadError, match="2 figures differ") as raised:
+        model.refresh_model(Run(warehouse))
+    assert rows_of(raised.value.__cause__.differences)[0] == ("Line Amounts", None, 258, 257)
+
+
 @pytest.mark.parametrize("extracts", ["messy", "larger_sample", "empty"])
 def test_estimated_counts_are_close_to_the_exact_ones(spark, request, extracts):
     folder = request.getfixturevalue(extracts)

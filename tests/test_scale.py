@@ -2,6 +2,7 @@
 
 import re
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -9,13 +10,15 @@ from pyspark.sql import functions as F
 from starmart import schemas
 from starmart.analysis import revenue, trends
 from starmart.dashboard.drillthrough import order_detail
+from starmart.dashboard.measures import evaluate
 from starmart.dashboard.overview import executive_kpis, leaderboards
 from starmart.model.cleaning import clean_tables
 from starmart.model.dimensions import customer_members
-from starmart.model.facts import build_fact
+from starmart.model.facts import FACT_COLUMNS, build_fact
 from starmart.model.reports import customer_report, product_report
 from starmart.model.star import CUSTOMER_IDENTITY, DerivedStar
 from starmart.operators import joins
+from starmart.plans.layers import write_fact
 from starmart.quality.silver import SilverChecks, sales_date_problems
 from starmart.schemas import TableReader
 from starmart.sources.extracts import BUSINESS_DATE, Extracts
@@ -101,6 +104,30 @@ def test_a_hot_customer_number_is_split_on_either_side(spark, settings, monkeypa
     assert largest_share(members) < 0.15
 
 
+def test_a_customer_with_many_erp_rows_is_split_on_raw_tables(spark, settings, monkeypatch):
+    settings(LARGE_CLUSTER)
+    monkeypatch.setattr(joins, "SMALL_TABLE_BYTES", 0)
+    monkeypatch.setattr(joins, "HOT_KEY_ROWS", 1000)
+    star = DerivedStar(skewed_shop(spark, schemas.LOCATIONS))
+    for rows in (star.lines("order_number", "country"), star.subtotals("country")):
+        assert rows.where("country IS NOT NULL").count() == ROWS
+        assert largest_share(rows) < 0.15
+
+
+def test_a_lookup_of_one_customer_or_product_can_skip_most_row_groups(spark, settings, warehouse):
+    settings({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    settings({"parquet.block.size": "4000"})
+    keys = {"customer_key": "pmod(xxhash64(id), 5000)", "product_key": "id % 997"}
+    values = keys | {"order_date": "DATE'2024-01-05'"}
+    lines = spark.range(ROWS).selectExpr(*(f"{values.get(one, 1)} {one}" for one in FACT_COLUMNS))
+    stored = warehouse.gold.read(write_fact(warehouse.gold, lines))
+    files = [pq.read_metadata(file) for file in stored.inputFiles()]
+    groups = [file.row_group(at) for file in files for at in range(file.num_row_groups)]
+    for key in keys:
+        ranges = [group.column(FACT_COLUMNS.index(key)).statistics for group in groups]
+        assert 0 < sum(one.min <= 500 <= one.max for one in ranges) < len(groups) / 4
+
+
 def test_results_survive_the_loss_of_shuffle_output(spark, settings, messy):
     """Forgetting one map output of every shuffle makes Spark redo what a lost executor held."""
     settings(LARGE_CLUSTER)
@@ -163,7 +190,10 @@ def test_lines_are_summed_before_they_meet_a_dimension(settings, sample_warehous
 
 def test_slicers_and_drill_through_keys_reach_the_scan(sample_warehouse, plan):
     star = sample_warehouse.star()
-    assert re.search(r"PartitionFilters: \[order_year#\d+ IN", plan(executive_kpis(star, 2024)))
+    for selection in ({"order_year": [2024]}, {"calendar_year": [2024]}, {"month_number": [6]}):
+        sales = evaluate(star, ["total_sales"], ["country"], selection)
+        for rows in (executive_kpis(star, selection), sales):
+            assert re.search(r"PartitionFilters: \[.*dwh_month", plan(rows))
     assert plan(order_detail(star, customer_key=7)).count("EqualTo(customer_key,7)") == 2
 
 
