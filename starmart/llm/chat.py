@@ -8,8 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starmart.llm.columns import bind, running_sums, text_of, with_fields
-from starmart.operators.joins import look_up
-from starmart.operators.numbering import with_dense_key
+from starmart.operators.numbering import with_place
 from starmart.session import split_skewed_joins
 from starmart.storage import scratch
 
@@ -64,11 +63,9 @@ def _views_of_short(messages: DataFrame) -> DataFrame:
 
 def _views_of_long(messages: DataFrame, messages_per_part: int) -> DataFrame:
     """Number the messages with a range sort, which spreads even one huge conversation."""
-    numbered = with_dense_key(messages, "number", ["conversation", "turn", "speaker", "text"])
-    firsts = numbered.groupBy("conversation").agg(F.min("number").alias("first"))
-    part = F.expr(f"(number - first) div {messages_per_part}")
-    parts = _gathered(look_up(numbered, firsts, "conversation").withColumn("part", part))
-    speakers = numbered.select("conversation", F.col("speaker").alias("perspective")).distinct()
+    numbered = with_place(messages, "place", "conversation", ["turn", "speaker", "text"])
+    parts = _gathered(numbered.withColumn("part", F.expr(f"place DIV {messages_per_part}")))
+    speakers = messages.select("conversation", F.col("speaker").alias("perspective")).distinct()
     return parts.join(speakers, "conversation")
 
 
