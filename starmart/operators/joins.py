@@ -78,5 +78,5 @@ class Details:
 
 def _input_bytes(rows: DataFrame) -> int:
     """The size of what a plan reads. Spark's estimate for a join is the product of its sides."""
-    leaves = rows._jdf.queryExecution().optimizedPlan().collectLeaves()
+    leaves = rows._jdf.queryExecution().analyzed().collectLeaves()
     return sum(int(leaves.apply(at).stats().sizeInBytes()) for at in range(leaves.size()))
