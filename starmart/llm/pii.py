@@ -19,10 +19,9 @@ from starmart.llm.tagger import Span, Tagger, train
 from starmart.llm.workers import text_function
 
 TRAINING_EXAMPLES = 20_000
-
-# Nothing shorter identifies a person, so a shorter span from the tagger is a stray fragment.
 SHORTEST_SPAN = 6
 
+_WITHIN_WORD = re.compile("(?<=[A-Za-z0-9])[A-Za-z0-9]")
 _SPANS = pa.list_(
     pa.struct({"kind": pa.string(), "start": pa.int32(), "end": pa.int32(), "base": pa.bool_()})
 )
@@ -87,6 +86,12 @@ def _order(span: Span) -> tuple:
     return BASE_KINDS.index(span.kind) if span.kind in BASE_KINDS else len(BASE_KINDS), *span
 
 
+def _is_fragment(span: Span, text: str) -> bool:
+    """Whether a tagged span is too short to identify anyone, or is cut out of a longer word."""
+    cuts_word = any(_WITHIN_WORD.match(text, edge) for edge in (span.start, span.end))
+    return cuts_word or span.end - span.start < SHORTEST_SPAN
+
+
 def _detect(tagger: Tagger, texts: list[str]) -> Iterator[dict[Span, bool]]:
     """For each text its spans in order, and whether each is a base span."""
     for text, tagged in zip(texts, tagger.find(texts)):
@@ -94,8 +99,7 @@ def _detect(tagger: Tagger, texts: list[str]) -> Iterator[dict[Span, bool]]:
         for span in spans:
             is_covered[span.start : span.end] = True
         for span in tagged:
-            covered = is_covered[span.start : span.end]
-            if len(covered) >= SHORTEST_SPAN and not covered.all():
+            if not (_is_fragment(span, text) or is_covered[span.start : span.end].all()):
                 spans[span] = False
         yield {span: spans[span] for span in sorted(spans, key=_order)}
 
