@@ -2,6 +2,9 @@
 
 Each stage takes the documents that the one before it kept. Its result is stored as Parquet and
 read again, so a lost executor costs at most some tasks of one stage.
+
+All stages take texts of any length, nulls in any column and an empty table. All but the last pass
+further columns through untouched, whatever their names.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,22 +21,31 @@ def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One document of each group of exact or near copies: the one with the least id."""
+    """One document of each group of exact or near copies: the one with the least id.
+
+    A repeated row stays once, a null id counts as the greatest, and texts without words are copies.
+    """
     return simhash.drop_near_duplicates(docs)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The documents that hold no passage of the folder's benchmark."""
+    """The documents that hold no passage of the benchmark, as null and empty texts never do."""
     return decontamination.drop_contaminated(docs, read_table(spark, sf_dir, "benchmark"))
 
 
 def mask_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """All documents, with labels in place of personal data and with their new lengths."""
+    """All documents, with labels in place of personal data and with their new lengths.
+
+    A null text stays null, as does its length, and repeated rows are masked alike.
+    """
     return pii.redact(docs).withColumn("n_chars", F.length("text").cast("long"))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One row per piece of a document, with its token ids and its place in a training sequence."""
+    """One row per piece of a document, with its token ids and its place in a training sequence.
+
+    Every row is packed, repeated or not. A null or empty text is just the id that ends a document.
+    """
     return packing.pieces_of(packing.pack(docs, PACKING_END_ID))
 
 
