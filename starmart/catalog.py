@@ -10,7 +10,7 @@ from starmart.model.facts import FACT_COLUMNS
 from starmart.model.reports import REPORT_STATEMENTS
 from starmart.schemas import FACT_SALES, STAR_SCHEMAS
 from starmart.session import run_together
-from starmart.storage.layer import Layer
+from starmart.storage.layer import Layer, Snapshot
 from starmart.storage.upsert import MONTH
 
 
@@ -31,3 +31,15 @@ def replace_views(gold: Layer, report: Layer, prefix: str) -> None:
         spark.sql(f"CREATE DATABASE IF NOT EXISTS {prefix}{layer.name} LOCATION {location!r}")
     statements = (f"CREATE OR REPLACE VIEW {prefix}{name} AS {sql}" for name, sql in views.items())
     run_together(spark, {statement: partial(spark.sql, statement) for statement in statements})
+    spark.sql(f"COMMENT ON DATABASE {prefix}{report.name} IS '{_described(published.snapshot)}'")
+
+
+def has_current_views(gold: Layer, report: Layer, prefix: str) -> bool:
+    """Whether this catalog shows the current snapshot. A load elsewhere may have used another."""
+    catalog, name = gold.spark.catalog, f"{prefix}{report.name}"
+    shown = catalog.databaseExists(name) and catalog.getDatabase(name).description
+    return shown == _described(gold.current())
+
+
+def _described(snapshot: Snapshot) -> str:
+    return f"Reports on gold snapshot {snapshot.number}"

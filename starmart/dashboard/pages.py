@@ -1,5 +1,6 @@
 """All pages of the dashboard under one synchronised selection."""
 
+from collections.abc import Collection
 from functools import cached_property
 
 from pyspark.sql import DataFrame
@@ -23,9 +24,7 @@ class Dashboard:
     def __init__(self, star: Star, selection: Selection) -> None:
         self._star = star
         self.selection = {
-            name: values if isinstance(values, list | tuple | set) else [values]
-            for name, values in selection.items()
-            if values is not None
+            name: _as_values(chosen) for name, chosen in selection.items() if chosen is not None
         }
 
     @cached_property
@@ -72,6 +71,10 @@ class Dashboard:
         return union_all(parts)
 
 
+def _as_values(chosen: object) -> Collection:
+    return chosen if isinstance(chosen, Collection) and not isinstance(chosen, str) else [chosen]
+
+
 def _long(rows: DataFrame, *labels: str) -> DataFrame:
     figures = rows.unpivot(list(labels), None, "measure", "figure")
     return figures.withColumn("figure", F.col("figure").cast("double"))

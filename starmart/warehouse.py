@@ -7,7 +7,7 @@ from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
 
-from starmart.catalog import replace_views
+from starmart.catalog import has_current_views, replace_views
 from starmart.model.reports import REPORTS
 from starmart.model.star import Star, StoredStar, span_of
 from starmart.schemas import FACT_SALES, STAR_SCHEMAS
@@ -110,7 +110,7 @@ class Warehouse:
     def report_view(self, name: str) -> DataFrame:
         """The ``customers`` or ``products`` report, read through its view in the catalog."""
         prefix = self.shared_prefix()
-        if prefix is None or not self.spark.catalog.databaseExists(f"{prefix}{REPORT_LAYER}"):
+        if prefix is None or not has_current_views(self.gold, self.report, prefix):
             prefix = self.share()
         return self.spark.table(f"{prefix}{REPORT_LAYER}.{name}")
 
