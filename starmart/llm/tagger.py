@@ -18,6 +18,8 @@ from typing import NamedTuple
 import numpy as np
 from numpy.lib.stride_tricks import sliding_window_view
 
+from starmart.llm.workers import runs_of
+
 EMBEDDING_SIZE = 8
 HIDDEN_SIZE = 12
 
@@ -26,7 +28,11 @@ CORE_CHARS = 320
 MARGIN_CHARS = 32
 TRAINING_CHARS = 80
 
-_WINDOWS_AT_ONCE = 768
+# About a million characters are decoded at a time. A longer text is cut into sections, which
+# overlap by far more than any span is long; a span belongs to the section in which it starts.
+_SECTION_CHARS = 4096 * CORE_CHARS
+_SECTION_OVERLAP = 16 * CORE_CHARS
+_WINDOWS_AT_ONCE = 1024
 _CERTAINTY = 1e4
 
 # The characters that the network tells apart. The first stands for padding, the last for the rest.
@@ -212,8 +218,27 @@ class Tagger:
 
     def find(self, texts: Sequence[str]) -> list[list[Span]]:
         """The spans in each text, which do not depend on the other texts."""
-        if not texts:
-            return []
+        found: list[list[Span]] = [[] for _ in texts]
+        sections = [
+            (spans, text, start)
+            for spans, text in zip(found, texts)
+            for start in range(0, len(text), _SECTION_CHARS)
+        ]
+        sizes = [min(len(text) - start, _SECTION_CHARS) + CORE_CHARS for _, text, start in sections]
+        for run in runs_of(np.array(sizes), _SECTION_CHARS):
+            parts = [
+                text[max(start - _SECTION_OVERLAP, 0) : start + _SECTION_CHARS + _SECTION_OVERLAP]
+                for _, text, start in sections[run]
+            ]
+            for number, (kind, first, end) in self._decode(parts):
+                spans, _, start = sections[run.start + number]
+                shift = max(start - _SECTION_OVERLAP, 0)
+                if start <= first + shift < start + _SECTION_CHARS:
+                    spans.append(Span(kind, first + shift, end + shift))
+        return found
+
+    def _decode(self, texts: Sequence[str]) -> Iterator[tuple[int, Span]]:
+        """Each span with the number of its text. Padding fills every text up to whole cores."""
         sizes = [-(-(len(text) + MARGIN_CHARS) // CORE_CHARS) * CORE_CHARS for text in texts]
         offsets = np.cumsum([0, *sizes])
         padded = "".join(text.ljust(size, "\n") for text, size in zip(texts, sizes))
@@ -221,11 +246,9 @@ class Tagger:
         for text, start, end in zip(texts, offsets, offsets[1:]):
             scores[0, start + len(text) : end] = _CERTAINTY
 
-        found: list[list[Span]] = [[] for _ in texts]
         for kind, start, end in self._spans(best_path(scores, self.weights["transitions"])):
             row = offsets.searchsorted(start, "right") - 1
-            found[row].append(Span(kind, int(start - offsets[row]), int(end - offsets[row])))
-        return found
+            yield row, Span(kind, int(start - offsets[row]), int(end - offsets[row]))
 
     def _scores(self, symbols: np.ndarray, text_ends: np.ndarray) -> np.ndarray:
         """Scores by tag and position. A text's last window does not look into the next text."""

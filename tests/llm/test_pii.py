@@ -63,6 +63,13 @@ def test_a_span_is_whole_wherever_a_window_ends():
     assert found == [[Span("email", at, at + len(address))] for at in starts]
 
 
+def test_sections_of_a_long_text_give_the_spans_of_the_whole(monkeypatch):
+    texts = ["", " ".join(text for text, _ in labelled_examples(400, seed=2)), "at 10.0.0.1"]
+    whole = pii.default_tagger().find(texts)
+    monkeypatch.setattr(tagger, "_SECTION_CHARS", 5 * tagger.CORE_CHARS)
+    assert pii.default_tagger().find(texts) == whole and len(whole[1]) > 300
+
+
 def plain_spans(text: str) -> list[tuple]:
     def digits(value: str) -> list[int]:
         return list(map(int, re.findall("[0-9]", value)))
