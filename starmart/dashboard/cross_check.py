@@ -38,7 +38,7 @@ def _differences(star: Star, name: str, key: str, report: DataFrame, model: Data
 
 
 def report_cross_check(star: Star) -> DataFrame:
-    """Each buyer and sold product that a report lacks or shows otherwise, and its und sum."""
+    """Each buyer and product that a report lacks or shows otherwise, with its undated lines."""
     in_report = "customer_key", "total_sales", "total_orders", "customer_segment"
     in_model = "customer_key", "lifetime_sales", "lifetime_orders", "customer_segment"
     report = _side(customer_report(star), "report", *in_report)
