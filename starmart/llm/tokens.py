@@ -1,29 +1,30 @@
 """Encoding texts with a ``tokenizers`` vocabulary, without encoding any frequent word twice.
 
-A byte-level BPE first splits a text into pre-tokens and never merges across them. A space that
-is followed by something other than white space always starts a pre-token. Texts are cut there,
-and each distinct segment is encoded once. The ids are exactly those of the whole text. Other kinds
-of tokenizer have no such safe cuts, and encode whole texts.
+A byte-level BPE first splits a text into pre-tokens and never merges across them. One always starts
+at a space that is followed by something other than white space, and at a punctuation mark that
+follows a letter. Texts are cut there, and the ids of short segments are remembered. The result is
+exactly that of the whole text. Other kinds of tokenizer have no such cuts and get whole texts.
 """
 
 import json
 import os
 import re
+import string
+from collections.abc import Iterable, Iterator
 from functools import lru_cache
-from itertools import batched, chain, pairwise
+from itertools import batched, chain
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+from numpy.lib.stride_tricks import sliding_window_view
 from tokenizers import Tokenizer
 
 DEFAULT_VOCABULARY = "byte_bpe_50k.json"
 ID_TYPE = np.dtype("<u4")
 
-# Each Python worker remembers the ids of this many short segments, in about 80 MB.
-_REMEMBERED_SEGMENTS = 500_000
-_LONGEST_REMEMBERED = 32
 _SEGMENTS_PER_CALL = 128
+_PUNCTUATION = ".,;:!?"
 
 # The first bytes, in UTF-8, of the white space characters beyond ASCII.
 _WIDE_SPACE_LEADS = b"\xc2\xe1\xe2\xe3"
@@ -40,13 +41,14 @@ def read_definition(path: str | None = None) -> str:
 def _has_safe_cuts(settings: dict) -> bool:
     splitter, model = settings["pre_tokenizer"] or {}, settings["model"]
     extras = "dropout", "unk_token", "continuing_subword_prefix", "end_of_word_suffix"
+    holds_cut = f"[^!-~]|[A-Za-z][{_PUNCTUATION}]"
     return (
         splitter.get("type") == "ByteLevel"
         and splitter.get("use_regex", True)
         and not (splitter["add_prefix_space"] or settings["normalizer"])
         and not any(model.get(extra) for extra in extras)
-        and all(
-            re.fullmatch("[!-~]+", token["content"]) and not (token["lstrip"] or token["rstrip"])
+        and not any(
+            token["lstrip"] or token["rstrip"] or re.search(holds_cut, token["content"])
             for token in settings["added_tokens"]
         )
     )
@@ -60,6 +62,69 @@ def _layout(values: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.frombuffer(data or b"", np.uint8)[offsets[0] : offsets[-1]], offsets - offsets[0]
 
 
+def _byte_set(members: bytes) -> np.ndarray:
+    return np.isin(np.arange(256), list(members))
+
+
+_IS_LETTER = _byte_set(string.ascii_letters.encode())
+_MAY_BE_CUT = _byte_set(f" {_PUNCTUATION}".encode())
+
+
+class _Memory:
+    """The ids of recent short segments, in 80 MB at most.
+
+    A segment's bytes and its length make an exact key of two numbers, whose hash picks one slot of
+    the table. A slot holds a key and the place of its ids: their start and, in the low half, their
+    number. A newer segment simply takes the slot over.
+    """
+
+    _SLOT_BITS, _MOST_IDS, _KEY_BYTES = 21, 2**23, 16
+    _MIXERS = np.array([0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F], np.uint64)
+    _MASKS = np.tri(_KEY_BYTES, k=-1, dtype=np.uint8) * 255
+
+    def __init__(self, room: int = 0):
+        self._table = np.zeros((2**self._SLOT_BITS, 3), np.uint64)
+        self._ids = np.empty(max(room, self._MOST_IDS), ID_TYPE)
+        self.room = len(self._ids)
+
+    def keys(self, data: np.ndarray, edges: np.ndarray) -> np.ndarray:
+        """The key of each segment; zeros for one that is too long to remember."""
+        lengths = np.diff(edges)
+        lengths[lengths >= self._KEY_BYTES] = 0
+        keys = sliding_window_view(np.pad(data, (0, self._KEY_BYTES)), self._KEY_BYTES)[edges[:-1]]
+        keys &= self._MASKS.take(lengths, axis=0)
+        keys[:, -1] = lengths
+        return keys.view(np.uint64)
+
+    def _slots(self, keys: np.ndarray) -> np.ndarray:
+        mixed = keys[:, 0] * self._MIXERS[0] + keys[:, 1] * self._MIXERS[1]
+        return (mixed >> np.uint64(64 - self._SLOT_BITS)).view(np.int64)
+
+    def recall(self, keys: np.ndarray) -> np.ndarray:
+        """The place of each key's ids, or 0."""
+        low, high, places = self._table.take(self._slots(keys), axis=0).T
+        return (places * ((low == keys[:, 0]) & (high == keys[:, 1]))).view(np.int64)
+
+    def store(self, ids: np.ndarray, counts: np.ndarray) -> np.ndarray:
+        """Keep the ids of successive segments, and return their places."""
+        self.room -= len(ids)
+        self._ids[self.room : self.room + len(ids)] = ids
+        return (self.room + np.cumsum(counts) - counts) << 32 | counts
+
+    def remember(self, keys: np.ndarray, places: np.ndarray) -> None:
+        """Enter the places of those segments that have a key."""
+        entries = np.column_stack([keys, places.view(np.uint64)])[keys[:, 1] != 0]
+        slots, firsts = np.unique(self._slots(entries), return_index=True)
+        self._table[slots] = entries[firsts]
+
+    def gather(self, places: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The ids at all places in one array, and the offset of each place's ids in it."""
+        counts = places & 0xFFFFFFFF
+        offsets = np.cumulative_sum(counts, include_initial=True)
+        sources = np.repeat((places >> 32) - offsets[:-1], counts) + np.arange(offsets[-1])
+        return self._ids.take(sources), offsets
+
+
 class Encoder:
     """Turns texts into token ids, adding no special tokens."""
 
@@ -69,7 +134,7 @@ class Encoder:
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._remembered: dict[bytes, bytes] = {}
+        self._memory = _Memory()
 
         vocabulary = self._tokenizer.get_vocab()
         self.n_ids = max(vocabulary.values()) + 1
@@ -77,31 +142,31 @@ class Encoder:
         self._token_bytes[list(vocabulary.values())] = list(map(len, vocabulary))
 
         settings = json.loads(definition)
-        self._may_follow_cut = np.zeros(256, bool)
-        self.cut_pattern = "(?!)"
-        if _has_safe_cuts(settings):
-            added = "".join(token["content"][0] for token in settings["added_tokens"])
-            self._may_follow_cut[ord("!") :] = True
-            self._may_follow_cut[list(_WIDE_SPACE_LEADS + added.encode())] = False
-            self.cut_pattern = rf"(?= [^\s{re.escape(added)}])"
+        added = "".join(token["content"][0] for token in settings["added_tokens"])
+        self._can_cut = _has_safe_cuts(settings)
+        self._is_solid = ~_byte_set(bytes(range(ord("!"))) + _WIDE_SPACE_LEADS + added.encode())
+        self.cut_pattern = rf"(?= [^\s{re.escape(added)}])" if self._can_cut else "(?!)"
 
     def encode(self, texts: pa.Array, end_id: int | None = None) -> tuple[np.ndarray, np.ndarray]:
         """All ids in one array, and the offsets of the texts in it. ``end_id`` closes each text."""
         data, text_offsets = _layout(texts)
-        is_edge = np.zeros(len(data) + 1, bool)
-        spaces = np.flatnonzero(data[:-1] == ord(" "))
-        is_edge[spaces[self._may_follow_cut[data[spaces + 1]]]] = True
-        is_edge[text_offsets - 1] = False
-        is_edge[text_offsets] = True
-        edges = np.flatnonzero(is_edge)
-
-        buffers = [None, pa.py_buffer(edges), pa.py_buffer(data)]
-        segments = pa.Array.from_buffers(pa.large_binary(), len(edges) - 1, buffers)
-        segments = segments.dictionary_encode()
-        encoded = self._look_up(segments.dictionary.to_numpy(zero_copy_only=False).tolist())
-        id_bytes, id_offsets = _layout(pa.array(encoded, pa.large_binary()).take(segments.indices))
-        ids = id_bytes.view(ID_TYPE)
-        offsets = id_offsets[edges.searchsorted(text_offsets)] // ID_TYPE.itemsize
+        edges = self._edges(data, text_offsets)
+        keys = self._memory.keys(data, edges)
+        places = self._memory.recall(keys)
+        while len(missing := np.flatnonzero(places == 0)):
+            buffers = [None, pa.py_buffer(edges), pa.py_buffer(data)]
+            segments = pa.Array.from_buffers(pa.large_binary(), len(places), buffers).take(missing)
+            distinct = segments.dictionary_encode()
+            order, ids, counts = self._encode_segments(distinct.dictionary)
+            if len(ids) >= self._memory.room:
+                self._memory, places[:] = _Memory(len(ids) + len(data) + 1), 0
+                continue
+            stored = self._memory.store(ids, counts)[np.argsort(order)]
+            places[missing] = stored[distinct.indices.to_numpy()]
+            self._memory.remember(keys[missing], places[missing])
+
+        ids, offsets = self._memory.gather(places)
+        offsets = offsets[edges.searchsorted(text_offsets)]
         if end_id is None:
             return ids, offsets
         return np.insert(ids, offsets[1:], end_id), offsets + np.arange(len(offsets))
@@ -110,30 +175,40 @@ class Encoder:
         """The number of tokens in each text."""
         return np.diff(self.encode(pa.array(texts, pa.large_string()))[1]).tolist()
 
-    def _look_up(self, segments: list[bytes]) -> list[bytes]:
-        known = list(map(self._remembered.get, segments))
-        missing = [segment for segment, ids in zip(segments, known) if ids is None]
-        may_follow = self._may_follow_cut.tolist()
-        new = self._encode_joined(
-            [one for one in missing if len(one) > 1 and one[0] == 32 and may_follow[one[1]]]
-        )
-        new |= {one: self._ids([one]).tobytes() for one in missing if one not in new}
-        if len(self._remembered) < _REMEMBERED_SEGMENTS:
-            self._remembered |= {one: new[one] for one in new if len(one) <= _LONGEST_REMEMBERED}
-        return [new[segment] if ids is None else ids for segment, ids in zip(segments, known)]
-
-    def _encode_joined(self, segments: list[bytes]) -> dict[bytes, bytes]:
-        """Encode segments that each start at a safe cut as running text, which is twice as fast."""
-        ids = self._ids(list(map(b"".join, batched(segments, _SEGMENTS_PER_CALL))))
-        segment_ends = np.cumsum([0, *map(len, segments)])
-        ends = np.cumsum(self._token_bytes[ids]).searchsorted(segment_ends, "right")
-        data, edges = ids.tobytes(), pairwise((ends * ID_TYPE.itemsize).tolist())
-        return {segment: data[start:end] for segment, (start, end) in zip(segments, edges)}
-
-    def _ids(self, texts: list[bytes]) -> np.ndarray:
+    def _edges(self, data: np.ndarray, text_offsets: np.ndarray) -> np.ndarray:
+        """Where segments start, and where the last one ends."""
+        is_edge = np.zeros(len(data) + 1, bool)
+        if self._can_cut:
+            at = np.flatnonzero(_MAY_BE_CUT.take(data[:-1]))
+            before_word, after_word = self._is_solid[data[at + 1]], _IS_LETTER[data[at - 1]]
+            is_edge[at] = np.where(data[at] == ord(" "), before_word, after_word)
+            is_edge[text_offsets - 1] = False
+        is_edge[text_offsets] = True
+        return np.flatnonzero(is_edge)
+
+    def _encode_segments(self, segments: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The order in which the segments were encoded, all their ids, and how many each has.
+
+        Those that start with a safe cut at a space go as running text, which is twice as fast. Each
+        character of a token stands for one byte, which tells where a segment's ids end.
+        """
+        data, edges = _layout(segments)
+        starts, sizes = edges[:-1], np.diff(edges)
+        is_word = (data[starts] == ord(" ")) & self._is_solid[data.take(starts + 1, mode="clip")]
+        is_word &= (sizes > 1) & self._can_cut
+        spelled = segments.to_numpy(zero_copy_only=False)
+        running = self._ids(map(b"".join, batched(spelled[is_word], _SEGMENTS_PER_CALL)))
+        word_ids = np.fromiter(chain.from_iterable(running), ID_TYPE)
+        ends = np.cumsum(self._token_bytes[word_ids]).searchsorted(np.cumsum(sizes[is_word])) + 1
+
+        others = list(self._ids(spelled[~is_word]))
+        ids = np.concatenate([word_ids, np.fromiter(chain.from_iterable(others), ID_TYPE)])
+        counts = np.concatenate([np.diff(ends, prepend=0), np.fromiter(map(len, others), np.int64)])
+        return np.argsort(~is_word, stable=True), ids, counts
+
+    def _ids(self, texts: Iterable[bytes]) -> Iterator[list[int]]:
         encode = self._tokenizer.encode_batch_fast
-        lists = (encode([text.decode()], add_special_tokens=False)[0].ids for text in texts)
-        return np.fromiter(chain.from_iterable(lists), ID_TYPE)
+        return (encode([text.decode()], add_special_tokens=False)[0].ids for text in texts)
 
 
 @lru_cache(maxsize=1)

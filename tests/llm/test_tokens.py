@@ -8,6 +8,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
+from starmart.llm import tokens
 from starmart.llm.tokens import Encoder, encoder_for, read_definition
 from tests.llm.corpus import AWKWARD_TEXTS, plain_ids
 
@@ -30,6 +31,14 @@ def test_realistic_texts(sample_texts):
     assert encoded(ENCODER, texts) == list(map(plain_ids, texts))
 
 
+def test_a_crowded_and_overflowing_memory_changes_no_id(monkeypatch, sample_texts):
+    monkeypatch.setattr(tokens._Memory, "_SLOT_BITS", 6)
+    monkeypatch.setattr(tokens._Memory, "_MOST_IDS", 500)
+    encoder = Encoder(read_definition())
+    for text in [*sample_texts.values(), " a\x00", " a", " a\x00\x00"]:
+        assert encoded(encoder, [text]) == [plain_ids(text)]
+
+
 def test_other_kinds_of_tokenizer_encode_whole_texts():
     definition = read_definition(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
     texts = ["Two  Words, twice: two words", "", " x"]
