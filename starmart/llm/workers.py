@@ -19,6 +19,7 @@ from pyspark.sql.pandas.types import from_arrow_type
 # Texts are worked on in chunks of about this size, whatever the size of Spark's Arrow batches.
 CHUNK_BYTES = 1024**2
 
+_BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 _PACKAGE = Path(__file__).resolve().parents[1]
 _shipping = threading.Lock()
 
@@ -52,8 +53,14 @@ def chunks_of(texts: pa.Array, chunk_bytes: int = CHUNK_BYTES) -> Iterator[slice
 def text_function(
     spark: SparkSession, compute: Callable[..., pa.Array], result: pa.DataType
 ) -> Callable[..., Column]:
-    """A column function that hands ``compute`` chunks of texts, and of any further columns."""
+    """A column function that hands ``compute`` chunks of texts, and of any further columns.
+
+    A worker holds a whole Arrow batch and its result, so batches are kept small, unless the session
+    has a size of its own.
+    """
     ship_library(spark)
+    if spark.conf.get(_BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(_BATCH_BYTES_SETTING, 8 * CHUNK_BYTES)
 
     def in_chunks(*columns: pa.Array) -> pa.Array:
         parts = (compute(*(column[rows] for column in columns)) for rows in chunks_of(columns[0]))
