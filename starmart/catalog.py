@@ -29,8 +29,13 @@ def replace_views(gold: Layer, report: Layer, prefix: str) -> None:
         # Dropping a database deletes its location, so that is a folder without any data.
         location = (layer.folder / "_database").qualified_path
         spark.sql(f"CREATE DATABASE IF NOT EXISTS {prefix}{layer.name} LOCATION {location!r}")
-    statements = (f"CREATE OR REPLACE VIEW {prefix}{name} AS {sql}" for name, sql in views.items())
-    run_together(spark, {statement: partial(spark.sql, statement) for statement in statements})
+
+    def define(name: str) -> None:
+        # Replacing a view would first drop it, and a reader could come in between.
+        verb = "ALTER" if spark.catalog.tableExists(f"{prefix}{name}") else "CREATE"
+        spark.sql(f"{verb} VIEW {prefix}{name} AS {views[name]}")
+
+    run_together(spark, {name: partial(define, name) for name in views})
     spark.sql(f"COMMENT ON DATABASE {prefix}{report.name} IS '{_described(published.snapshot)}'")
 
 

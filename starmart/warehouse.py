@@ -1,6 +1,7 @@
 """A warehouse: its layers, its audit trail and the SQL views over them."""
 
 import re
+import threading
 import zlib
 from datetime import date
 from weakref import WeakKeyDictionary
@@ -28,6 +29,9 @@ AUDIT_SCHEMA = (
 # The warehouse that each session's views show.
 _VIEWED_LOCATIONS: WeakKeyDictionary[SparkSession, str] = WeakKeyDictionary()
 
+# All sessions of an application share one catalog, and any reader may be the first to fill it.
+_CATALOG_LOCK = threading.RLock()
+
 
 class Warehouse:
     """The tables under one location.
@@ -98,9 +102,10 @@ class Warehouse:
             prefix = f"{name}_{zlib.crc32(self.folder.uri.encode()):08x}_"
         if not re.fullmatch(r"\w*", prefix, re.ASCII):
             raise ValueError(f"A prefix may have only letters, digits and underscores: {prefix}")
-        replace_views(self.gold, self.report, prefix)
-        if prefix != self.shared_prefix():
-            self.report.publish(self.report.current(), [], **{self.folder.uri: prefix})
+        with _CATALOG_LOCK:
+            replace_views(self.gold, self.report, prefix)
+            if prefix != self.shared_prefix():
+                self.report.publish(self.report.current(), [], **{self.folder.uri: prefix})
         return prefix
 
     def shared_prefix(self) -> str | None:
@@ -109,9 +114,10 @@ class Warehouse:
 
     def report_view(self, name: str) -> DataFrame:
         """The ``customers`` or ``products`` report, read through its view in the catalog."""
-        prefix = self.shared_prefix()
-        if prefix is None or not has_current_views(self.gold, self.report, prefix):
-            prefix = self.share()
+        with _CATALOG_LOCK:
+            prefix = self.shared_prefix()
+            if prefix is None or not has_current_views(self.gold, self.report, prefix):
+                prefix = self.share()
         return self.spark.table(f"{prefix}{REPORT_LAYER}.{name}")
 
     def register_views(self) -> dict[tuple[str, str], DataFrame]:
