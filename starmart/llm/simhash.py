@@ -96,9 +96,17 @@ def drop_near_duplicates(
     """Exactly one unchanged row of each component: one with the least key, nulls coming last."""
     digest = F.xxhash64(text_of(text)).alias("digest")
     member = F.struct(F.isnull(key).alias("unkeyed"), F.col(key).alias("key"), digest)
-    _, classes = _classes(docs, member, shingle_words, max_distance, text)
+    members, classes = _classes(docs, member, shingle_words, max_distance, text)
     name, copy = spare_name(), spare_name()
-    keepers = classes.select(F.col("least").alias(name)).distinct()
-    kept = look_up(docs.withColumn(name, member), keepers, name, "left_semi")
-    numbered = kept.withColumn(copy, F.row_number().over(Window.partitionBy(name).orderBy(name)))
-    return numbered.where(F.col(copy) == 1).drop(name, copy)
+    surplus = scratch.stage(
+        look_up(members, classes, "fingerprint")
+        .groupBy(F.col("member").alias(name), F.expr("member = least AS is_kept"))
+        .count()
+        .where("NOT is_kept OR count > 1")
+    )
+    kept = docs.withColumn(name, member).join(surplus.where("NOT is_kept"), name, "left_anti")
+    if not surplus.where("is_kept").isEmpty():
+        # Some kept rows are repeated with their key, and only a second shuffle tells those apart.
+        first = F.row_number().over(Window.partitionBy(name).orderBy(name))
+        kept = kept.withColumn(copy, first).where(F.col(copy) == 1)
+    return kept.drop(name, copy)
