@@ -68,7 +68,7 @@ def base_spans(text: str) -> list[Span]:
 
 @cache
 def default_tagger() -> Tagger:
-    """A tagger trained on generated examples, once per process and in a few seconds."""
+    """A tagger trained on generated examples, once per process."""
     return train(labelled_examples(TRAINING_EXAMPLES))
 
 
