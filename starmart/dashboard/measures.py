@@ -1,5 +1,6 @@
 """The dashboard's measures, evaluated for any grouping and any slicer selection."""
 
+import re
 from collections.abc import Callable, Collection, Iterable, Mapping, Sequence
 from typing import Literal, NamedTuple
 
@@ -23,6 +24,10 @@ MONTH_SLICERS = YEAR_SLICERS | {"month_start", "year_month", "calendar_quarter"}
 MONTH_SLICERS |= {"month_number", "month_name", "month_short"}
 DATE_SLICERS = {"order_date", *PERIODS, *CALENDAR_COLUMNS}
 
+# Slicers that pick single months or days, and not ones that recur, such as Mondays or Decembers.
+SINGLE_PERIODS = {"month_start", "year_month", "order_date", "full_date", "date_key"}
+_PLAIN_PERIOD = re.compile(r"(\d{4})(-\d\d|-\d\d-\d\d|\d{4})?", re.ASCII)
+
 UNKNOWN_LABEL = "Unknown"
 _RELABELLED = ("country", "gender", "marital_status", "age_group", "product_line")
 
@@ -106,6 +111,15 @@ def without(selection: Selection | None, slicers: Collection[str]) -> Selection:
     return {name: values for name, values in (selection or {}).items() if name not in slicers}
 
 
+def selected_years(selection: Selection | None) -> set[int]:
+    """Years that hold every selected day, or none if no slicer plainly names its years."""
+    for values in only(selection, YEAR_SLICERS | SINGLE_PERIODS).values():
+        periods = [_PLAIN_PERIOD.fullmatch(str(value)) for value in values]
+        if all(periods):
+            return {int(period[1]) for period in periods}
+    return set()
+
+
 def is_selected(selection: Selection, day: str, month: str) -> Column:
     """Whether a ``day``, whose month starts on ``month``, passes the selection's date slicers."""
     passes = F.lit(True)
@@ -164,6 +178,8 @@ def evaluate(
     to its table.
     """
     selection = selection or {}
+    on_orders = selection if date_role == "order_date" else without(selection, CALENDAR_COLUMNS)
+    star = star.pruned_to(selected_years(on_orders))
     needed = _with_inputs(measures)
     aggregates = {name: each for name, each in AGGREGATES.items() if name in needed}
     attributes = [source_of(name, date_role) for name in (*by, *selection)]
@@ -187,7 +203,8 @@ def slice_star(star: Star, selection: Selection | None) -> Star:
     if not selection:
         return star
     kept = [*FACT_COLUMNS, *PERIODS]
-    lines = with_labels(star.lines(*dict.fromkeys([*kept, *map(source_of, selection)])), selection)
+    columns = dict.fromkeys([*kept, *map(source_of, selection)])
+    lines = with_labels(star.pruned_to(selected_years(selection)).lines(*columns), selection)
     tables = {FACT_SALES: apply_selection(lines, selection).select(kept), DIM_DATE: star.calendar()}
     for dimension in DIMENSIONS:
         shown = show_unknown(star.table(dimension.table).withColumn("member", F.struct("*")))

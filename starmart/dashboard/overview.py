@@ -13,6 +13,7 @@ from starmart.dashboard.measures import (
     apply_selection,
     evaluate,
     is_selected,
+    selected_years,
     show_unknown,
     with_formulas,
     without,
@@ -95,6 +96,7 @@ def executive_kpis(star: Star, selection: Selection) -> DataFrame:
 
     Without a date slicer there is no year before, so those two figures are null.
     """
+    star = star.pruned_to({year - back for year in selected_years(selection) for back in (0, 1)})
     others = without(selection, DATE_SLICERS)
     columns = [*others, "order_date", "month_start", "sales_amount", *_DISTINCT.values()]
     lines = apply_selection(show_unknown(star.lines(*dict.fromkeys(columns))), others).withColumns(

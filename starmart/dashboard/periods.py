@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from starmart.dashboard.measures import (
     DATE_SLICERS,
     MONTH_SLICERS,
+    SINGLE_PERIODS,
     YEAR_SLICERS,
     Selection,
     evaluate,
@@ -26,9 +27,6 @@ DATE_ROLES = {
     "due_sales": "due_date",
 }
 
-# Slicers that pick single months or days, and not ones that recur, such as Mondays or Decembers.
-_SINGLE_PERIODS = {"month_start", "year_month", "order_date", "full_date", "date_key"}
-
 
 def _split(
     selection: Selection | None, period_slicers: Collection[str]
@@ -39,7 +37,7 @@ def _split(
     slicer on something that recurs within the periods narrows all of them alike.
     """
     on_lines = without(selection, period_slicers)
-    if finer := sorted(_SINGLE_PERIODS.intersection(on_lines)):
+    if finer := sorted(SINGLE_PERIODS.intersection(on_lines)):
         raise ValueError(f"The slicer {finer[0]} is finer than the periods of this series")
     return on_lines, only(selection, period_slicers)
 

@@ -6,7 +6,8 @@ out of the clean tables without storing them.
 """
 
 from abc import ABC, abstractmethod
-from collections.abc import Collection, Iterable, Mapping
+from collections.abc import Callable, Collection, Iterable, Mapping
+from copy import copy
 from functools import cached_property, partial
 
 from pyspark.sql import Column, DataFrame, Window
@@ -83,6 +84,13 @@ class Star(ABC):
         """
         return self._lines(columns or FACT_COLUMNS, self._multiplying)
 
+    def pruned_to(self, years: Collection[int]) -> "Star":
+        """A star that may skip the lines of other order years, if any years are given.
+
+        This only saves reading; the caller still has to filter.
+        """
+        return self
+
     def combinations(self, *columns: str) -> DataFrame:
         """Like ``lines``, but cheaper where it doesn't matter how often a row occurs."""
         return self._lines(columns, ())
@@ -237,14 +245,27 @@ class DerivedStar(Star):
 
     Lines take their columns straight from the dimensions, in one join by business key each.
     Numbering a dimension costs a sort, so it happens only once its surrogate key is asked for.
+
+    A filter on a cleaned date cannot reach a scan of raw numbers. ``sales_between`` makes up for
+    that, by reading the clean sales from a first order year to a last.
     """
 
     _multiplying = DIMENSIONS
 
-    def __init__(self, clean: TableReader) -> None:
+    def __init__(
+        self, clean: TableReader, sales_between: Callable[[int, int], DataFrame] | None = None
+    ) -> None:
         self._clean = clean
+        self._sales_between = sales_between
         self._numbered: dict[Dimension, DataFrame] = {}
 
+    def pruned_to(self, years: Collection[int]) -> Star:
+        if not years or self._sales_between is None:
+            return self
+        pruned = copy(self)
+        pruned._fact = _with_periods(order_lines(self._sales_between(min(years), max(years))))
+        return pruned
+
     @cached_property
     def _fact(self) -> DataFrame:
         return _with_periods(order_lines(self._clean(schemas.SALES)))

@@ -4,9 +4,9 @@ from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from starmart.model.cleaning import clean_tables
+from starmart.model.cleaning import clean_sales, clean_tables
 from starmart.model.star import DerivedStar, Star
-from starmart.schemas import FILE_LINES_SCHEMA, RAW_SCHEMAS
+from starmart.schemas import FILE_LINES_SCHEMA, RAW_SCHEMAS, SALES
 from starmart.session import split_skewed_joins
 from starmart.sources.lines import accepted_rows
 
@@ -43,7 +43,12 @@ class Extracts:
 
     def star(self) -> Star:
         """The star schema of the clean tables."""
-        return DerivedStar(self._clean)
+        return DerivedStar(self._clean, self.sales_between)
+
+    def sales_between(self, first_year: int, last_year: int) -> DataFrame:
+        """The clean lines ordered in a range of years. The scan skips row groups outside it."""
+        in_range = f"sls_order_dt BETWEEN {first_year}0101 AND {last_year}1231"
+        return clean_sales(self.raw(SALES).where(in_range))
 
     def delivery(self) -> DataFrame:
         """The lines of the source files that arrived after the extracts were taken."""

@@ -1,6 +1,7 @@
 """Plan shapes that must hold for the jobs to work on a large cluster."""
 
 import re
+from datetime import date
 
 import pyarrow.parquet as pq
 import pytest
@@ -10,7 +11,7 @@ from pyspark.sql import functions as F
 from starmart import schemas
 from starmart.analysis import revenue, trends
 from starmart.dashboard.drillthrough import order_detail
-from starmart.dashboard.measures import evaluate
+from starmart.dashboard.measures import evaluate, slice_star
 from starmart.dashboard.overview import executive_kpis, leaderboards
 from starmart.model.cleaning import clean_tables
 from starmart.model.dimensions import customer_members
@@ -197,5 +198,29 @@ def test_slicers_and_drill_through_keys_reach_the_scan(sample_warehouse, plan):
     assert plan(order_detail(star, customer_key=7)).count("EqualTo(customer_key,7)") == 2
 
 
+@pytest.mark.parametrize(
+    "selection",
+    [{"order_year": [2024]}, {"year_month": ["2024-02"]}, {"month_start": [date(2024, 12, 1)]}],
+)
+def test_date_slicers_reach_the_scan_of_raw_sales(spark, sample, plan, selection):
+    extracts = Extracts(spark, sample)
+    for first_day, analysis in [
+        (20230101, lambda star: executive_kpis(star, selection)),
+        (20240101, lambda star: evaluate(star, ["total_sales"], selection=selection)),
+        (20240101, lambda star: slice_star(star, selection).lines("order_number", "order_date")),
+    ]:
+        pruned = analysis(extracts.star())
+        assert f"GreaterThanOrEqual(sls_order_dt,{first_day})" in plan(pruned)
+        assert "LessThanOrEqual(sls_order_dt,20241231)" in plan(pruned)
+        assert_same_rows(pruned, analysis(DerivedStar(extracts.clean)).collect())
+
+
+def test_slicers_that_name_no_order_year_leave_the_scan_whole(spark, sample, plan):
+    star = Extracts(spark, sample).star()
+    shipped = evaluate(star, ["total_sales"], [], {"calendar_year": [2024]}, "shipping_date")
+    for rows in (shipped, executive_kpis(star, {"month_number": [6]})):
+        assert "OrEqual(sls_order_dt" not in plan(rows)
+
+
 def test_leaderboards_are_cut_before_the_shuffle(sample_warehouse, plan):
     assert re.search(r"row_number\(\), 10, Partial", plan(leaderboards(sample_warehouse.star())))
