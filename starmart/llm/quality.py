@@ -17,6 +17,12 @@ WORD = r"[^\x20\x09-\x0D]+"
 WINDOW_WORDS = 8
 SAMPLE_DOCUMENTS = 2000
 
+# English words that people hurl at each other.
+INSULTS = (
+    "asshole bastard bitch clown cretin dickhead disgusting dumbass fucker idiot imbecile jackass "
+    "loser moron pathetic scum scumbag slut stupid trash wanker whore worthless"
+).split()
+
 # A count, taken from a text and the array of its words.
 Measure = Callable[[Column, Column], Column]
 
@@ -46,6 +52,20 @@ def n_doubled_words(text: Column, words: Column) -> Column:
     return F.size(F.filter(words, lambda word, at: word == F.get(words, at - 1)))
 
 
+def n_insults(text: Column, words: Column) -> Column:
+    """Words of ``INSULTS`` or their plurals, in any case, provided that two of them differ.
+
+    A text that only repeats one of them is more likely about clowns or trash than abusive.
+    """
+
+    def count(found: Column) -> Column:
+        kinds = F.array_distinct(F.transform(found, lambda insult: F.lower(insult)))
+        return F.when(F.size(kinds) > 1, F.size(found)).otherwise(0)
+
+    pattern = rf"(?<!\p{{L}})(?i)({'|'.join(INSULTS)})s?(?!\p{{L}})"
+    return bind(F.regexp_extract_all(text, F.lit(pattern), 1), count)
+
+
 def n_dup_lines(text: Column, words: Column) -> Column:
     """Lines with a word that equal an earlier line."""
     lines = F.filter(F.split(text, "\n"), lambda line: line.rlike(WORD))
@@ -125,6 +145,7 @@ RULES = (
     Rule("symbols", n_symbols, per=n_words, most=0.1),
     Rule("shouting", n_capitals, per=word_chars, most=0.5),
     Rule("word_length", word_chars, per=n_words, least=2, most=15),
+    Rule("insults", n_insults, per=n_words, most=0.005),
 )
 
 

@@ -54,6 +54,11 @@ def test_each_rule_rejects_its_own_kind_of_junk(spark):
         (" | ".join(words), "symbols"),
         (prose(60, 1).upper(), "shouting"),
         (" ".join(word * 9 for word in words), "word_length"),
+        # The abuse is made up for the test.
+        (f"{prose(397, 1)} Stupid idiots!", "insults"),
+        (f"{prose(398, 1)} Stupid idiots!", None),
+        (f"Trash {prose(30, 1)} trash, more trash", None),
+        (f"{prose(30, 1)} closer oxymoron stupidité idiotä", None),
     ]
     docs = frame(spark, "text string, expected string", cases)
     assert_same_rows(judge(docs, IN_GIVEN_ORDER).select("text", "rejected_by"), cases)
@@ -107,8 +112,11 @@ def test_an_empty_table_keeps_the_given_order(no_docs):
 def test_verdicts_agree_with_the_labels(spark, larger_sample):
     labels = pq.read_table(f"{larger_sample}/labels.parquet").to_pylist()
     verdicts = {row.doc_id: row for row in queries.quality_verdicts(spark, larger_sample).collect()}
+    docs = pq.read_table(f"{larger_sample}/documents.parquet", filters=[("lang", "=", "en")])
+    toxic = {label["doc_id"] for label in labels if label["toxic"]}
+    insulting = toxic.intersection(docs["doc_id"].to_pylist())
     agreed = [
-        verdicts[label["doc_id"]].kept == label["quality"]
+        verdicts[label["doc_id"]].kept == (label["quality"] and label["doc_id"] not in insulting)
         for label in labels
         if verdicts[label["doc_id"]].n_words >= 20
     ]
