@@ -18,18 +18,25 @@ EXAMPLE_REPOSITORIES = 5
 
 _NAME = r"""(?i:password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?"""
 _SHORTEST_VALUE = 6
+_VENDOR_PREFIXES = "gh[oprsu]_|github_pat_|glpat-|xox[abprs]-|[rs]k_live_|AIza"
+_KEY_LABEL = "(?:[A-Z]+ )?PRIVATE KEY(?: BLOCK)?-----"
 
-# Each kind's pattern, and the pattern of what stands before the credential itself in a match.
+# Each kind's pattern, and the pattern of those parts of a match that are not the credential.
 # Matches of the base kinds are always reported; the others only if they look like a leak.
 _BASE_PATTERNS = {
-    "assign": (rf"{_NAME}[A-Za-z0-9+/_.=-]+", _NAME),
-    "access": (r"AKIA[A-Z0-9]{16,}", ""),
-    "hex": (r"[0-9a-f]{24,}", ""),
+    "assign": (rf"{_NAME}[A-Za-z0-9+/_.=-]+", f"^{_NAME}"),
+    "access": (r"AKIA[A-Z0-9]{16,}", None),
+    "hex": (r"[0-9a-f]{24,}", None),
 }
 _PATTERNS = _BASE_PATTERNS | {
-    "vendor": (r"(?<!\w)(?:gh[oprsu]_|glpat-|xox[abprs]-|[rs]k_live_|AIza)[\w-]{20,}", ""),
-    "bearer": (r"Bearer [\w.~+/-]{20,}=*", "Bearer "),
-    "login": (r"://[^\s:/@]+:[^\s/@]+(?=@)", "://[^:]+:"),
+    "vendor": (rf"(?<!\w)(?:{_VENDOR_PREFIXES})[\w-]{{20,}}", None),
+    "bearer": (r"Bearer [\w.~+/-]{20,}=*", "^Bearer "),
+    "login": (r"://[^\s:/@]+:[^\s/@]+(?=@)", "^://[^:]+:"),
+    "jwt": (r"eyJ(?<![\w-]eyJ)[\w-]{8,}+\.eyJ[\w-]{8,}+\.[\w-]{16,}", None),
+    "private_key": (
+        rf"-----BEGIN {_KEY_LABEL}(?:[^-]++|-(?!----))++-----END {_KEY_LABEL}",
+        r"-----[A-Z ]+-----|\s|\\[nr]",
+    ),
 }
 BASE_KINDS = tuple(_BASE_PATTERNS)
 
@@ -37,23 +44,27 @@ BASE_KINDS = tuple(_BASE_PATTERNS)
 _PLACEHOLDER = r"(?i)example|sample|dummy|change_?me|placeholder|your|passw|secret|123456|(.)\1{4}"
 _FEWEST_CHARACTERS = 6
 
+# A longer value, such as a private key, can hold those words and runs by chance or by its format.
+_LONGEST_PLACEHOLDER = 100
+
 
 def _candidates_of_kind(text: Column, kind: str) -> Column:
-    pattern, lead = _PATTERNS[kind]
+    pattern, wrapping = _PATTERNS[kind]
 
     def credential(match: Column) -> Column:
-        return F.regexp_replace(match["value"], f"^{lead}", "")
+        return F.regexp_replace(match["value"], wrapping, "") if wrapping else match["value"]
 
     def describe(match: Column) -> Column:
         value = credential(match)
         varied = F.size(F.array_distinct(F.split(value, ""))) >= _FEWEST_CHARACTERS
+        filler = (F.length(value) <= _LONGEST_PLACEHOLDER) & value.rlike(_PLACEHOLDER)
         return F.struct(
             match["start"].alias("start"),
             F.lit(list(_PATTERNS).index(kind)).alias("kind_number"),
             F.lit(kind).alias("kind"),
             match["end"].alias("end"),
             F.sha2(value, 256).alias("digest"),
-            (varied & ~value.rlike(_PLACEHOLDER)).alias("looks_live"),
+            (varied & ~filler).alias("looks_live"),
         )
 
     def is_long_enough(match: Column) -> Column:
@@ -97,7 +108,7 @@ def scan_secrets(
     ``n_repositories`` and ``n_owners``, and one of these as its ``verdict``:
 
     - ``example``: it has at least ``example_owners`` and ``example_repositories``;
-    - ``placeholder``: otherwise, if it has few distinct characters or a filler word;
+    - ``placeholder``: otherwise, if it has few distinct characters, or is short with a filler word;
     - ``live``: otherwise, if it has one owner;
     - ``shared``: it looks real but has several owners, and needs a look.
 
