@@ -28,6 +28,7 @@ from starmart.storage import scratch
 TILE_ROWS = 100_000
 
 _FEWEST_CELL_BITS = 5
+_STEPS_BEFORE_GATHERING = 16
 
 # Stands in place of a probe's remaining radius in the rows of a table.
 _TABLE_ROW = -1
@@ -114,6 +115,45 @@ def _unite(roots: np.ndarray, ones: np.ndarray, others: np.ndarray) -> None:
             roots[:] = higher
 
 
+class _Table:
+    """A tile's table rows in buckets by key, and the forest of the matches found so far.
+
+    Rows of one tree lie side by side in their bucket, and a probe from that tree steps over them
+    at once. So a dense group is not compared pair by pair once most of it is connected.
+    """
+
+    def __init__(self, fingerprints: np.ndarray, keys: np.ndarray, rows: np.ndarray):
+        self.roots = np.arange(len(fingerprints))
+        self._fingerprints, self._rows, self._keys = fingerprints, rows, keys[rows]
+        self._gather_trees()
+
+    def _gather_trees(self) -> None:
+        order = np.lexsort((self.roots[self._rows], self._keys))
+        self._rows, self._keys = self._rows[order], self._keys[order]
+        self._gathered_roots = self.roots[self._rows]
+        runs = np.cumsum(np.diff(self._gathered_roots, prepend=-1) != 0)
+        self._run_ends = runs.searchsorted(runs, "right")
+
+    def link(self, probes: np.ndarray, wanted: np.ndarray, max_distance: int) -> None:
+        """Connect each probe with all close rows in the bucket of its ``wanted`` key."""
+        first, end = self._keys.searchsorted(wanted), self._keys.searchsorted(wanted, "right")
+        at, steps, patience = first, 0, _STEPS_BEFORE_GATHERING
+        while (in_bucket := at < end).any():
+            probes, first, at, end = (each[in_bucket] for each in (probes, first, at, end))
+            found = self._rows[at]
+            differing = np.bitwise_count(self._fingerprints[probes] ^ self._fingerprints[found])
+            close = differing <= max_distance
+            _unite(self.roots, probes[close], found[close])
+            at = np.where(self.roots[probes] == self.roots[found], self._run_ends[at], at + 1)
+            steps += 1
+            if steps == patience:
+                patience *= 2
+                if not np.array_equal(self.roots[self._rows], self._gathered_roots):
+                    # Rows move within their buckets, so unfinished probes start over.
+                    self._gather_trees()
+                    at = np.where(at < end, first, end)
+
+
 def _link_tile(tile: pa.Table, segment: Segment, cell_bits: int, max_distance: int) -> pa.Table:
     signed, node_of_row = np.unique(tile["fingerprint"].to_numpy(), return_inverse=True)
     fingerprints, radii = signed.view(np.uint64), tile["radius"].to_numpy()
@@ -121,22 +161,14 @@ def _link_tile(tile: pa.Table, segment: Segment, cell_bits: int, max_distance: i
     keys = fingerprints >> np.uint64(segment.shift) & np.uint64(2**key_bits - 1)
     by_key = np.argsort(keys[node_of_row])
     node_of_row, radii = node_of_row[by_key], radii[by_key]
-    table = node_of_row[radii == _TABLE_ROW]
-    table_keys, roots = keys[table], np.arange(len(signed))
+    table = _Table(fingerprints, keys, node_of_row[radii == _TABLE_ROW])
     able_to_flip = [node_of_row[radii >= flips] for flips in range(segment.radius + 1)]
 
     for mask, flips in _ball(key_bits, segment.radius):
         probes = able_to_flip[flips]
-        wanted = keys[probes] ^ np.uint64(mask)
-        at, end = table_keys.searchsorted(wanted), table_keys.searchsorted(wanted, "right")
-        while (in_bucket := at < end).any():
-            probes, at, end = probes[in_bucket], at[in_bucket], end[in_bucket]
-            found = table[at]
-            close = np.bitwise_count(fingerprints[probes] ^ fingerprints[found]) <= max_distance
-            _unite(roots, probes[close], found[close])
-            at = at + 1
-    linked = roots != np.arange(len(roots))
-    return pa.table({"one": signed[linked], "other": signed[roots[linked]]})
+        table.link(probes, keys[probes] ^ np.uint64(mask), max_distance)
+    linked = table.roots != np.arange(len(signed))
+    return pa.table({"one": signed[linked], "other": signed[table.roots[linked]]})
 
 
 def spanning_links(

@@ -60,6 +60,18 @@ def test_links_span_the_components_of_all_close_pairs(spark, distance, n_segment
     assert components(values, links) == components(values, close_pairs(values, distance))
 
 
+def test_crowded_buckets_with_many_trees_lose_no_link(spark):
+    chance = np.random.default_rng(2)
+    centres = np.repeat(chance.integers(2**42, size=6), 400)
+    noise = (chance.random((len(centres), 42)) < 0.09) @ 2 ** np.arange(42)
+    values = np.unique(centres ^ noise).tolist()
+    expected = components(values, close_pairs(values, 4))
+    sizes = [len(group) for group in expected.values()]
+    assert min(sizes) == 1 and max(sizes) > 200
+    links = hamming.spanning_links(frame(spark, "fingerprint long", zip(values)), 4).collect()
+    assert components(values, links) == expected
+
+
 def test_a_dense_group_does_not_yield_all_its_pairs(spark):
     values = list(range(2048))
     links = hamming.spanning_links(frame(spark, "fingerprint long", zip(values)), 4).count()
