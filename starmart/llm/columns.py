@@ -2,6 +2,7 @@
 
 import uuid
 from collections.abc import Callable
+from string import ascii_lowercase, ascii_uppercase
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -12,6 +13,11 @@ def text_of(column: str) -> Column:
     return F.coalesce(F.make_valid_utf8(column), F.lit(""))
 
 
+def lower_ascii(text: Column) -> Column:
+    """A text with A-Z lower-cased and all else unchanged."""
+    return F.translate(text, ascii_uppercase, ascii_lowercase)
+
+
 def spare_name() -> str:
     """A name for a working column that cannot clash with any of the caller's."""
     return f"_{uuid.uuid4().hex}"

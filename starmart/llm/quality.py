@@ -6,12 +6,14 @@ time. The order decides only how soon a document is rejected, never whether it i
 
 from collections.abc import Callable, Sequence
 from fractions import Fraction
+from functools import partial
+from itertools import product
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
-from starmart.llm.columns import bind, text_of, with_fields
+from starmart.llm.columns import bind, lower_ascii, text_of, with_fields
 
 WORD = r"[^\x20\x09-\x0D]+"
 WINDOW_WORDS = 8
@@ -53,17 +55,21 @@ def n_doubled_words(text: Column, words: Column) -> Column:
 
 
 def n_insults(text: Column, words: Column) -> Column:
-    """Words of ``INSULTS`` or their plurals, in any case, provided that two of them differ.
+    """Words of ``INSULTS``, in any case, plural or in quotes, provided that two of them differ.
 
-    A text that only repeats one of them is more likely about clowns or trash than abusive.
+    A text that only repeats one of them is more likely about clowns or trash than abusive. A look
+    at the second to fourth character spares most words the pattern.
     """
 
     def count(found: Column) -> Column:
-        kinds = F.array_distinct(F.transform(found, lambda insult: F.lower(insult)))
+        kinds = F.array_distinct(F.transform(found, lower_ascii))
         return F.when(F.size(kinds) > 1, F.size(found)).otherwise(0)
 
-    pattern = rf"(?<!\p{{L}})(?i)({'|'.join(INSULTS)})s?(?!\p{{L}})"
-    return bind(F.regexp_extract_all(text, F.lit(pattern), 1), count)
+    parts = {insult[first : first + 3] for insult in INSULTS for first in (0, 1)}
+    spellings = sorted("".join(one) for part in parts for one in product(*zip(part, part.upper())))
+    suspects = F.filter(words, lambda word: F.substring(word, 2, 3).isin(spellings))
+    pattern = rf"(?i)(?<!\S)\P{{L}}?({'|'.join(INSULTS)})s?(?!\p{{L}})"
+    return bind(F.regexp_extract_all(F.concat_ws(" ", suspects), F.lit(pattern), 1), count)
 
 
 def n_dup_lines(text: Column, words: Column) -> Column:
@@ -75,33 +81,56 @@ def n_dup_lines(text: Column, words: Column) -> Column:
 def n_repeat_words(text: Column, words: Column) -> Column:
     """Words inside any window of ``WINDOW_WORDS`` words that the text has twice or more.
 
-    Equal windows agree in every second word. So if the hashes of those words all differ, as they
-    do in most texts, the count is 0 and the windows need not be sorted.
+    Only windows that share a hash are spelled out and compared, and most texts have none.
     """
-    n_windows = F.size(words) - WINDOW_WORDS + 1
-    shifted = (F.slice(words, first, n_windows) for first in range(1, WINDOW_WORDS, 2))
-    hashes = F.transform(F.arrays_zip(*shifted), lambda some: F.xxhash64(some))
-    return (
-        F.when(n_windows < 2, 0)
-        .when(F.size(F.array_distinct(hashes)) == n_windows, 0)
-        .otherwise(bind(_starts_of_repeats(words, n_windows), _words_covered))
-    )
 
+    def count(hashes: Column) -> Column:
+        starts = _starts_of_repeats(words, _starts_of_shared(hashes))
+        all_differ = F.size(F.array_distinct(hashes)) == F.size(hashes)
+        return F.when(all_differ, 0).otherwise(bind(starts, _words_covered))
+
+    return bind(_window_hashes(words), count)
+
+
+def _window_hashes(words: Column) -> Column:
+    """Hash the words, and then ever longer runs of them from the hashes of two shorter runs."""
+
+    def extend(step: int, runs: Column) -> Column:
+        return F.transform(runs, lambda run, at: F.xxhash64(run, F.get(runs, at + step)))
+
+    hashes, covered = F.transform(words, lambda word: F.xxhash64(word)), 1
+    while step := min(covered, WINDOW_WORDS - covered):
+        hashes, covered = bind(hashes, partial(extend, step)), covered + step
+    return F.slice(hashes, 1, F.greatest(F.size(words) - WINDOW_WORDS + 1, F.lit(0)))
 
-def _starts_of_repeats(words: Column, n_windows: Column) -> Column:
-    def window(start: Column) -> Column:
-        spelled = F.concat_ws(" ", F.slice(words, start, WINDOW_WORDS))
-        return F.struct(spelled.alias("words"), start.alias("start"))
+
+def _sharing(items: Column, key: Callable[[Column], Column]) -> Column:
+    """The items whose ``key`` another one has too. The items must sort by their key."""
 
     def with_equal_neighbour(ordered: Column) -> Column:
         return F.filter(
             ordered,
-            lambda one, at: (one["words"] == F.get(ordered, at - 1)["words"])
-            | (one["words"] == F.get(ordered, at + 1)["words"]),
+            lambda one, at: key(one).isin(key(F.get(ordered, at - 1)), key(F.get(ordered, at + 1))),
         )
 
-    windows = F.sort_array(F.transform(F.sequence(F.lit(1), n_windows), window))
-    return F.sort_array(bind(windows, with_equal_neighbour)["start"])
+    return bind(F.sort_array(items), with_equal_neighbour)
+
+
+def _starts_of_shared(hashes: Column) -> Column:
+    """Half of each hash is packed into one long with its start, since longs sort fastest."""
+    packed = F.transform(hashes, lambda value, start: F.shiftleft(value, 32) + start)
+    shared = _sharing(packed, lambda one: F.shiftright(one, 32))
+    return F.transform(shared, lambda one: one.bitwiseAND(2**32 - 1).cast("int"))
+
+
+def _starts_of_repeats(words: Column, candidates: Column) -> Column:
+    def window(start: Column) -> Column:
+        # Inside a lambda, slice would copy all words of the text for every window.
+        spelled = F.concat_ws(" ", *(F.get(words, start + at) for at in range(WINDOW_WORDS)))
+        return F.struct(spelled.alias("words"), start.alias("start"))
+
+    repeats = _sharing(F.transform(candidates, window), lambda one: one["words"])
+    return F.sort_array(repeats["start"])
 
 
 def _words_covered(starts: Column) -> Column:

@@ -11,7 +11,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starmart.llm.columns import spare_name, text_of, with_fields
+from starmart.llm.columns import lower_ascii, spare_name, text_of, with_fields
 from starmart.llm.digest_array import DigestArray, stored_bytes
 from starmart.llm.workers import text_function
 from starmart.operators.joins import look_up
@@ -24,18 +24,13 @@ ALLOW, BLOCK = "allow", "block"
 MAX_ARRAY_BYTES = 4 * 1024**3
 
 _HOST_AND_PATH = "://([^/?#]*)([^?#]*)"
-_CAPITALS = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 _DECISION = pa.struct({"rule": pa.string(), "verdict": pa.string()})
 
 
-def _lower_ascii(text: Column) -> Column:
-    return F.translate(text, _CAPITALS, _CAPITALS.lower())
-
-
 def _entries(rules: DataFrame) -> DataFrame:
     verdicts = (
         rules.where(F.isnotnull("host") & F.col("verdict").isin(ALLOW, BLOCK))
-        .groupBy(_lower_ascii(text_of("host")).alias("host"), text_of("path").alias("path"))
+        .groupBy(lower_ascii(text_of("host")).alias("host"), text_of("path").alias("path"))
         .agg(F.max("verdict").alias("value"))
         .where(~F.col("host").contains("?"))
     )
@@ -110,7 +105,7 @@ def judge_urls(
     The pages are not shuffled unless the rules take more than ``max_array_bytes``.
     """
     host, path = (F.regexp_extract(text_of(url), _HOST_AND_PATH, group) for group in (1, 2))
-    urls = pages.withColumns({"host": _lower_ascii(host), "path": path})
+    urls = pages.withColumns({"host": lower_ascii(host), "path": path})
     entries = scratch.stage(_entries(rules))
     longest = entries.agg(F.max(F.length("key"))).first()[0] or 0
     if stored_bytes(entries) <= max_array_bytes:

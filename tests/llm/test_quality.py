@@ -34,6 +34,7 @@ def test_measures_equal_a_direct_count(spark, odd_rows):
         (43, "a " * 9),
         (44, "x\n \n \nx\nx\r\n\nx\n<b>#1</b> 5% & $"),
         (45, f"{prose(30, 1)} and {prose(12, 1)} or {prose(20, 2)} {prose(9, 1)}"),
+        (46, f"{prose(200_000, 3)} {prose(50_000, 3)}"),
     ]
     docs = with_clashes(frame(spark, "doc_id long, text string", rows), "n_words", "kept")
     judged = judge(docs, IN_GIVEN_ORDER, [getattr(quality, name) for name in MEASURES])
@@ -57,6 +58,7 @@ def test_each_rule_rejects_its_own_kind_of_junk(spark):
         # The abuse is made up for the test.
         (f"{prose(397, 1)} Stupid idiots!", "insults"),
         (f"{prose(398, 1)} Stupid idiots!", None),
+        (f'{prose(30, 1)} (sCUM) "LOSERS",', "insults"),
         (f"Trash {prose(30, 1)} trash, more trash", None),
         (f"{prose(30, 1)} closer oxymoron stupidité idiotä", None),
     ]
