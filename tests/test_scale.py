@@ -13,6 +13,7 @@ from starmart.analysis import revenue, trends
 from starmart.dashboard.drillthrough import order_detail
 from starmart.dashboard.measures import evaluate, slice_star
 from starmart.dashboard.overview import executive_kpis, leaderboards
+from starmart.learning.recommendations import recommend
 from starmart.model.cleaning import clean_tables
 from starmart.model.dimensions import customer_members
 from starmart.model.facts import FACT_COLUMNS, build_fact
@@ -48,6 +49,16 @@ def plan(capsys):
     return explain
 
 
+@pytest.fixture
+def shuffles(plan):
+    def sizes(rows: DataFrame) -> list[float]:
+        """Run a query, and return the number of rows in each of its shuffles."""
+        rows.collect()
+        return list(map(float, re.findall(r"ShuffleQueryStage .*rowCount=([\d.E+]+)", plan(rows))))
+
+    return sizes
+
+
 def largest_share(rows: DataFrame) -> float:
     """The share of the rows that the busiest task of the last stage produces."""
     tasks = rows.groupBy(F.spark_partition_id()).agg(F.count("*"), F.max(F.hash("*")))
@@ -224,3 +235,15 @@ def test_slicers_that_name_no_order_year_leave_the_scan_whole(spark, sample, pla
 
 def test_leaderboards_are_cut_before_the_shuffle(sample_warehouse, plan):
     assert re.search(r"row_number\(\), 10, Partial", plan(leaderboards(sample_warehouse.star())))
+
+
+def test_the_scores_of_ordinary_customers_are_not_shuffled(spark, shuffles):
+    purchases = spark.range(6000).selectExpr(
+        "id DIV 3 AS customer_key",
+        "bigint(pow(200, pmod(xxhash64(id), 1000) / 1000)) AS product_key",
+        "string(product_key % 8) AS subcategory",
+    )
+    customers, catalogue = purchases.select("customer_key"), purchases.drop("customer_key")
+    offers = recommend(purchases, customers.distinct(), catalogue.distinct(), 5, tolerance=1)
+    assert max(shuffles(offers)) < 3 * 6000
+    assert len(offers.collect()) == 5 * 2000
