@@ -35,9 +35,12 @@ def keys_of(rows: DataFrame, key: str) -> DataFrame:
 
 
 def within(rows: DataFrame, key: str, keys: DataFrame, how: str = "left_semi") -> DataFrame:
-    """The rows whose ``key`` is among ``keys`` or, with ``left_anti``, those whose key is not."""
-    keyed = rows.selectExpr("*", f"struct({key} AS value) AS _key")
-    return look_up(keyed, keys.distinct(), "_key", how).select(rows.columns)
+    """The rows whose ``key`` is among ``keys`` or, with ``left_anti``, those whose key is not.
+
+    The keys are stored first. Spark then knows if they are few, before it shuffles any rows.
+    """
+    wanted = scratch.stage(keys.distinct())
+    return rows.join(wanted, F.expr(f"struct({key} AS value) = _key"), how)
 
 
 class Details:

@@ -12,11 +12,11 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from starmart.functions.dates import date_from_yyyymmdd
 from starmart.model.cleaning import ERP_ID_PREFIX, clean_sales
 from starmart.model.date_dimension import build_calendar
 from starmart.model.dimensions import CUSTOMER, DIMENSIONS, PRODUCT, Dimension
 from starmart.model.facts import CONTROL_TOTALS, build_fact, order_lines
-from starmart.operators.filters import where_computed
 from starmart.operators.joins import keys_of, look_up, within
 from starmart.operators.reshape import union_all
 from starmart.plans import layers
@@ -152,17 +152,17 @@ def catch_up_silver(run: Run, loaded_at: datetime) -> None:
     lag.publish(run.write_each(silver, {table: partial(write, table) for table in changed}))
 
 
-def _replaced_rows(lag: _Lag, table: str) -> DataFrame:
+def _replaced_rows(lag: _Lag, stored: TableVersion) -> DataFrame:
     """The clean rows with the id of an unseen raw row, which may have moved to another group."""
-    key = _DELIVERED_KEYS[table]
-    return within(lag.stored(table), key, keys_of(lag.unseen_rows(table), key))
+    key = _DELIVERED_KEYS[stored.name]
+    return within(lag.stored.layer.read(stored), key, keys_of(lag.unseen_rows(stored.name), key))
 
 
 def _clean_groups(lag: _Lag, table: str, loaded_at: datetime) -> TableVersion:
     silver, raw_group, group = lag.stored.layer, _RAW_GROUPS[table], _CLEAN_GROUPS[table]
     groups, removed = keys_of(lag.unseen_rows(table), raw_group), None
     if table == PRODUCTS:
-        removed = scratch.stage(_replaced_rows(lag, table))
+        removed = scratch.stage(_replaced_rows(lag, lag.stored.version(table)))
         groups = groups.union(keys_of(removed, group))
     rows = layers.silver_rows(table, within(lag.source(table), raw_group, groups), loaded_at)
     added = silver.write_changes(table, group, rows, removed)
@@ -171,10 +171,14 @@ def _clean_groups(lag: _Lag, table: str, loaded_at: datetime) -> TableVersion:
 
 def _clean_months(lag: _Lag, table: str, loaded_at: datetime) -> TableVersion:
     stored, key = lag.stored.version(table), _DELIVERED_KEYS[table]
-    arrived, left = clean_sales(lag.unseen_rows(table)), _replaced_rows(lag, table)
-    months = partitions_of(union_all([arrived, left.dropna(subset=key)]), stored.partitioning)
-    rows = layers.silver_rows(table, lag.source(table), loaded_at)
-    rows = where_computed(rows, F.expr(stored.partitioning.expression).isin(months))
+    months = partitions_of(clean_sales(lag.unseen_rows(table)), stored.partitioning)
+    _, others = stored.split(months)
+    if others.folders:
+        months |= partitions_of(_replaced_rows(lag, others).dropna(subset=key), stored.partitioning)
+    # A filter on the raw number reaches the scan, ahead of the search for superseded rows.
+    is_dated = F.isnotnull(date_from_yyyymmdd("sls_order_dt"))
+    month = F.when(is_dated, F.expr("sls_order_dt DIV 100")).otherwise(0)
+    rows = layers.silver_rows(table, lag.source(table).where(month.isin(months)), loaded_at)
     _, untouched = stored.split(months)
     return lag.stored.layer.write(table, rows, stored.partitioning).added_to(untouched)
 
@@ -240,10 +244,13 @@ def _fact_months(
     lag: _Lag, relinked: dict[Dimension, DataFrame], dimensions: list[DataFrame]
 ) -> TableVersion:
     gold, stored = lag.stored.layer, lag.stored.version(FACT_SALES)
-    sales, lines = lag.source.version(SALES), order_lines(lag.source(SALES))
-    linked = (lines.join(links, each.link, "left_semi") for each, links in relinked.items())
-    months = partitions_of(union_all(linked), stored.partitioning)
-    months |= sales.without(lag.seen(SALES)).partitions | (stored.partitions - sales.partitions)
+    sales = lag.source.version(SALES)
+    months = sales.without(lag.seen(SALES)).partitions | (stored.partitions - sales.partitions)
+    _, others = sales.split(months)
+    if others.folders:
+        lines = order_lines(lag.source.layer.read(others))
+        linked = (lines.join(links, each.link, "left_semi") for each, links in relinked.items())
+        months |= partitions_of(union_all(linked), stored.partitioning)
 
     (current, _), (replaced, untouched) = sales.split(months), stored.split(months)
     written = layers.write_fact(gold, build_fact(lag.source.layer.read(current), *dimensions))

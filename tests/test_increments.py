@@ -8,7 +8,7 @@ from starmart.analysis.queries import historical_margin
 from starmart.cli import main
 from starmart.model.cleaning import clean_tables
 from starmart.model.star import DerivedStar
-from starmart.plans import queries
+from starmart.plans import increments, queries
 from starmart.plans.comparison import star_changes
 from starmart.quality.gold import star_summary
 from starmart.sources.extracts import BUSINESS_DATE, FILE_LINES
@@ -46,6 +46,24 @@ def test_a_whole_delivery_reaches_the_star_and_can_be_applied_again(spark, wareh
     assert rows_of(warehouse.raw(schemas.QUARANTINE).select("reason")) == [("bad_value",)]
 
 
+def test_months_that_a_delivery_names_are_not_searched(spark, warehouse, tmp_path, monkeypatch):
+    searched, partitions_of = set(), increments.partitions_of
+
+    def search(rows, partitioning):
+        files = (name for name in rows.inputFiles() if f"/silver/{schemas.SALES}/" in name)
+        searched.update(Path(name).parent.name for name in files)
+        return partitions_of(rows, partitioning)
+
+    monkeypatch.setattr(increments, "partitions_of", search)
+    moved = {"sls_ord_num": "moved"}
+    stored = {schemas.SALES: [line(1, 1, 20240105, 10), line(1, 1, 20230106, 20, **moved)]}
+    delivery = as_file_lines({schemas.SALES: [line(1, 1, 20240107, 30, **moved)]}, False)
+    folder = write_extracts(tmp_path / "in", stored | {FILE_LINES: delivery})
+    queries.apply_delivery(spark, folder, warehouse.folder.path)
+    assert searched == {"dwh_month=202301"}
+    assert rows_of(warehouse.star().lines("sales_amount")) == [(10,), (30,)]
+
+
 def test_a_messy_merge_leaves_what_reloading_each_layer_would(spark, warehouse, messy):
     queries.apply_delivery(spark, messy, warehouse.folder.path)
     reloaded = clean_tables(warehouse.raw, BUSINESS_DATE)
