@@ -1,12 +1,18 @@
 """The detail page: the order lines and the monthly sales behind one customer or one product."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starmart.dashboard.measures import aggregate, apply_selection, show_unknown
 from starmart.functions.text import full_name
+from starmart.model.dimensions import CUSTOMER, PRODUCT, Dimension
 from starmart.model.facts import FACT_COLUMNS
 from starmart.model.star import Star
+from starmart.operators.reshape import union_all
+from starmart.operators.sizing import tasks_for
+from starmart.session import run_together
 
 
 def order_detail(
@@ -33,12 +39,30 @@ def order_detail(
 
 def monthly_sales_per_entity(star: Star) -> DataFrame:
     """Sales, orders and lines per month for every customer and every product."""
-    entities = "stack(2, 'customer', customer_key, 'product', product_key) AS (entity, entity_key)"
-    details = "month_start", "order_number", "sales_amount"
-    return (
-        star.lines("customer_key", "product_key", *details)
-        .selectExpr(entities, *details)
-        .where("entity_key IS NOT NULL")
-        .groupBy("entity", "entity_key", "month_start")
-        .agg(*map(aggregate, ["total_sales", "total_orders", "line_count"]))
+    entities = {"customer": CUSTOMER, "product": PRODUCT}
+    lines = star.combinations("order_number")
+    # Each dimension is numbered first, so that the other's chart reads it instead of deriving it.
+    numbering = {each: partial(star.table, each.table) for each in entities.values()}
+    run_together(lines.sparkSession, numbering)
+    tasks = tasks_for(lines.sparkSession, lines.count())
+    return union_all(
+        _monthly_sales(star, dimension, tasks).select(F.lit(name).alias("entity"), "*")
+        for name, dimension in entities.items()
+    )
+
+
+def _monthly_sales(star: Star, dimension: Dimension, tasks: int) -> DataFrame:
+    """Counting orders takes memory for nearly every line, so the lines are dealt out first."""
+    figures = {
+        "total_sales": F.expr("sum(sales_amount * weight)"),
+        "total_orders": aggregate("total_orders"),
+        "line_count": F.sum("weight"),
+    }
+    months = (
+        star.weighted_lines(dimension.link, "month_start", "order_number", "sales_amount")
+        .repartition(tasks, dimension.link, "month_start", "order_number")
+        .groupBy(dimension.link, "month_start")
+        .agg(*(figure.alias(name) for name, figure in figures.items()))
     )
+    keyed = star.join(months, dimension, dimension.key)
+    return keyed.select(F.col(dimension.key).alias("entity_key"), "month_start", *figures)

@@ -20,6 +20,7 @@ from starmart.model.facts import FACT_COLUMNS, order_lines
 from starmart.operators.joins import Details
 from starmart.schemas import TableReader
 from starmart.session import run_together
+from starmart.storage import scratch
 from starmart.storage.upsert import MONTH
 
 # Periods of the order date that can be asked for like columns of the fact.
@@ -103,6 +104,20 @@ class Star(ABC):
         others = [each for each in self._multiplying if each != dimension]
         return self._lines([dimension.link, *columns], others)
 
+    def weighted_lines(self, *columns: str) -> DataFrame:
+        """The lines' own columns, with the number of fact rows that each gives as its ``weight``.
+
+        Only the business keys that a dimension repeats are looked up, which seldom takes a shuffle.
+        A dimension whose link is among the columns is not counted, as the caller will ``join`` it.
+        """
+        rows = self._fact.withColumn("weight", F.lit(1).cast("long"))
+        for dimension in self._multiplying:
+            if dimension.link not in columns:
+                held = self._linked(dimension, ()).groupBy(dimension.link).count()
+                rows = rows.join(scratch.stage(held.where("count > 1")), dimension.link, "left")
+                rows = rows.withColumn("weight", F.expr("weight * nvl(count, 1)")).drop("count")
+        return rows.select(*columns, "weight")
+
     def join(
         self, rows: DataFrame, dimension: Dimension, *columns: str, how: str = "inner"
     ) -> DataFrame:

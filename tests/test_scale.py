@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from starmart import schemas
 from starmart.analysis import revenue, trends
-from starmart.dashboard.drillthrough import order_detail
+from starmart.dashboard.drillthrough import monthly_sales_per_entity, order_detail
 from starmart.dashboard.measures import evaluate, slice_star
 from starmart.dashboard.overview import executive_kpis, leaderboards
 from starmart.learning.recommendations import recommend
@@ -19,13 +19,14 @@ from starmart.model.dimensions import customer_members
 from starmart.model.facts import FACT_COLUMNS, build_fact
 from starmart.model.reports import customer_report, product_report
 from starmart.model.star import CUSTOMER_IDENTITY, DerivedStar
-from starmart.operators import joins
+from starmart.operators import joins, sizing
 from starmart.plans.layers import write_fact
 from starmart.quality.silver import SilverChecks, sales_date_problems
 from starmart.schemas import TableReader
 from starmart.sources.extracts import BUSINESS_DATE, Extracts
 from starmart.sources.lines import accepted_rows, rejected_lines, with_verdict
-from tests.support import assert_same_rows, frame
+from tests.made_up import customer, line, product
+from tests.support import assert_same_rows, frame, stated, write_extracts
 
 ROWS = 24_000
 
@@ -59,6 +60,19 @@ def shuffles(plan):
     return sizes
 
 
+@pytest.fixture(scope="module")
+def busy_shop(tmp_path_factory) -> str:
+    """Made-up extracts with few customers, long orders, and seven products on most of the lines."""
+    items = (at % 7 if at % 20 else at // 20 for at in range(ROWS))
+    tables = {
+        schemas.CUSTOMERS: [customer(number) for number in range(1, 40)],
+        schemas.LOCATIONS: [("K1", "DE"), ("K1", "US")],
+        schemas.PRODUCTS: [*map(product, range(1, 2000)), product(2000, prd_key="CY-GV-P3")],
+        schemas.SALES: [line(at % 40, item, 20240105, at + 1) for at, item in enumerate(items)],
+    }
+    return write_extracts(tmp_path_factory.mktemp("busy"), tables)
+
+
 def largest_share(rows: DataFrame) -> float:
     """The share of the rows that the busiest task of the last stage produces."""
     tasks = rows.groupBy(F.spark_partition_id()).agg(F.count("*"), F.max(F.hash("*")))
@@ -247,3 +261,10 @@ def test_the_scores_of_ordinary_customers_are_not_shuffled(spark, shuffles):
     offers = recommend(purchases, customers.distinct(), catalogue.distinct(), 5, tolerance=1)
     assert max(shuffles(offers)) < 3 * 6000
     assert len(offers.collect()) == 5 * 2000
+
+
+def test_monthly_charts_take_more_tasks_for_more_lines(spark, busy_shop, plan, monkeypatch):
+    monkeypatch.setattr(sizing, "ROWS_PER_TASK", ROWS // 150)
+    charts = monthly_sales_per_entity(Extracts(spark, busy_shop).star())
+    assert len(re.findall(r"order_number#\d+, 150\), REPARTITION_BY_NUM", plan(charts))) == 2
+    assert_same_rows(charts, stated(busy_shop, "drillthrough_monthly_sales"))
