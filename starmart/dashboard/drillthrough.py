@@ -20,9 +20,10 @@ def order_detail(
 ) -> DataFrame:
     """Order lines with their customer and product described: all, or those of the given keys."""
     product = "product_name", "category", "subcategory"
-    lines = star.lines(*FACT_COLUMNS, "first_name", "last_name", "country", *product)
+    columns = *FACT_COLUMNS, "first_name", "last_name", "country", *product
     keys = {"customer_key": customer_key, "product_key": product_key}
     selection = {column: [key] for column, key in keys.items() if key is not None}
+    lines = star.lines(*columns) if selection else star.described_lines(*columns)
     return show_unknown(apply_selection(lines, selection)).select(
         "order_number",
         "order_date",

@@ -17,7 +17,7 @@ from starmart import schemas
 from starmart.model.date_dimension import build_calendar
 from starmart.model.dimensions import CUSTOMER, DIMENSIONS, PRODUCT, Dimension
 from starmart.model.facts import FACT_COLUMNS, order_lines
-from starmart.operators.joins import Details
+from starmart.operators.joins import Details, busiest_part
 from starmart.schemas import TableReader
 from starmart.session import run_together
 from starmart.storage import scratch
@@ -85,6 +85,21 @@ class Star(ABC):
         """
         return self._lines(columns or FACT_COLUMNS, self._multiplying)
 
+    def described_lines(self, *columns: str) -> DataFrame:
+        """Like ``lines``, but cheaper for reading all of them with texts of both dimensions.
+
+        If the catalogue is too large to broadcast, its best sellers still are. Only the other
+        products' lines are shuffled a second time, with their customers' texts.
+        """
+        link, described = PRODUCT.link, self._asked_of(PRODUCT, columns)
+        products = self._linked(PRODUCT, described).select(link, *described)
+        best_sellers = busiest_part(products, self._fact, link)
+        if best_sellers is None:
+            return self.lines(*columns)
+        rows = self.lines_before_join(PRODUCT, *(name for name in columns if name not in described))
+        others = self._join(rows.join(best_sellers, link, "left_anti"), products, link, "left")
+        return rows.join(best_sellers, link).unionByName(others).select(*columns)
+
     def pruned_to(self, years: Collection[int]) -> "Star":
         """A star that may skip the lines of other order years, if any years are given.
 

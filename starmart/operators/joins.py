@@ -14,6 +14,9 @@ SMALL_TABLE_BYTES = 128 * 1024**2
 HOT_KEY_ROWS = 1_000_000
 _SIGHTINGS_PER_HOT_KEY = 100
 
+# A generous size for one stored row of a lookup.
+_LOOKUP_ROW_BYTES = 64
+
 
 def look_up(rows: DataFrame, lookup: DataFrame, key: str, how: str = "inner") -> DataFrame:
     """Join ``rows`` that may have a hot key to a ``lookup`` that may be grouped by that key.
@@ -43,6 +46,20 @@ def within(rows: DataFrame, key: str, keys: DataFrame, how: str = "left_semi") -
     return rows.join(wanted, F.expr(f"struct({key} AS value) = _key"), how)
 
 
+def busiest_part(lookup: DataFrame, uses: DataFrame, key: str) -> DataFrame | None:
+    """All lookup rows of the keys that are commonest in ``uses``, as many as Spark will broadcast.
+
+    There is no such part if the whole lookup is that small, or if the session allows too little.
+    """
+    limit = lookup.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+    if limit < _LOOKUP_ROW_BYTES or _input_bytes(lookup) <= limit:
+        return None
+    counts = uses.groupBy(key).count()
+    busiest = counts.orderBy(F.desc("count"), key).limit(limit // _LOOKUP_ROW_BYTES)
+    part = scratch.stage(lookup.join(busiest, key, "left_semi"))
+    return part if _input_bytes(part) <= limit and part.count() < HOT_KEY_ROWS else None
+
+
 class Details:
     """A table to be joined to others by ``key``, where either side may have a hot key.
 

@@ -268,3 +268,10 @@ def test_monthly_charts_take_more_tasks_for_more_lines(spark, busy_shop, plan, m
     charts = monthly_sales_per_entity(Extracts(spark, busy_shop).star())
     assert len(re.findall(r"order_number#\d+, 150\), REPARTITION_BY_NUM", plan(charts))) == 2
     assert_same_rows(charts, stated(busy_shop, "drillthrough_monthly_sales"))
+
+
+def test_best_sellers_are_described_without_a_shuffle(spark, settings, busy_shop, shuffles):
+    settings({"spark.sql.autoBroadcastJoinThreshold": "8k"})
+    lines = order_detail(Extracts(spark, busy_shop).star())
+    assert max(shuffles(lines)) < ROWS / 4
+    assert_same_rows(lines, stated(busy_shop, "order_detail"))
