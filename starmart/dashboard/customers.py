@@ -15,7 +15,7 @@ from starmart.functions.segments import (
 )
 from starmart.functions.text import full_name
 from starmart.model.dimensions import CUSTOMER
-from starmart.model.reports import customer_report, product_report
+from starmart.model.reports import REPORTED_COLUMNS, customer_report, product_report
 from starmart.model.star import Star
 from starmart.operators.cubes import cube
 from starmart.operators.reshape import union_all
@@ -146,6 +146,7 @@ def repeat_customers(star: Star) -> DataFrame:
 
 def report_segment_summary(star: Star) -> DataFrame:
     """Members, sales and mean monthly value of each segment of both reports, and of each whole."""
+    star = star.stored(*REPORTED_COLUMNS)
     reports = {
         "customers": (customer_report, "customer_segment", "avg_monthly_spend"),
         "products": (product_report, "product_segment", "avg_monthly_revenue"),

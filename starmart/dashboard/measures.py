@@ -210,4 +210,4 @@ def slice_star(star: Star, selection: Selection | None) -> Star:
         shown = show_unknown(star.table(dimension.table).withColumn("member", F.struct("*")))
         members = apply_selection(shown, only(selection, dimension.columns))
         tables[dimension.table] = members.select("member.*")
-    return StoredStar(tables, star.order_span())
+    return StoredStar(tables, star.order_span(), computed=True)

@@ -17,9 +17,19 @@ from starmart.operators.ranking import top_k
 from starmart.operators.reshape import union_all
 from starmart.schemas import DIM_CUSTOMERS, DIM_PRODUCTS
 
+# What the reports read of the fact, beside its keys.
+REPORTED_COLUMNS = ("order_number", "order_date", "sales_amount", "quantity")
 
-def _activity(key: str, *extra: str) -> str:
-    """What both reports say about each value of ``key``, plus one report's own aggregates."""
+
+def _activity(key: str, partners: str, *extra: str) -> str:
+    """What both reports say about each value of ``key``, plus one report's own aggregates.
+
+    ``partners`` counts the other key's distinct values. Each distinct count has a pass of its own:
+    in one aggregation every line would be shuffled three times over, with room for all the figures.
+    """
+    per_key = f"FROM {{fact}} WHERE order_date IS NOT NULL GROUP BY {key}"
+    lifespan = f"{months_apart_sql('min(order_date)', 'max(order_date)')} AS lifespan"
+    orders = "count(DISTINCT order_number) AS total_orders"
     return f"""
         SELECT *, {months_apart_sql("last_date", "as_of")} AS recency_in_months,
             {rounded_quotient_sql("total_sales", "total_orders")} AS sales_per_order,
@@ -27,13 +37,12 @@ def _activity(key: str, *extra: str) -> str:
         FROM (
             SELECT *, (SELECT span[1] FROM {{span}}) AS as_of
             FROM (
-                SELECT {key}, count(DISTINCT order_number) AS total_orders,
-                    sum(sales_amount) AS total_sales, sum(quantity) AS total_quantity,
-                    max(order_date) AS last_date,
-                    {months_apart_sql("min(order_date)", "max(order_date)")} AS lifespan,
-                    {", ".join(extra)}
-                FROM {{fact}} WHERE order_date IS NOT NULL GROUP BY {key}
+                SELECT {key}, sum(sales_amount) AS total_sales, sum(quantity) AS total_quantity,
+                    max(order_date) AS last_date, {", ".join([lifespan, *extra])}
+                {per_key}
             )
+            LEFT JOIN (SELECT {key}, {orders} {per_key}) USING ({key})
+            LEFT JOIN (SELECT {key}, {partners} {per_key}) USING ({key})
         )"""
 
 
@@ -67,7 +76,8 @@ REPORT_STATEMENTS = {
 
 
 def _report(star: Star, name: str) -> DataFrame:
-    (statement, dimension), fact = REPORT_STATEMENTS[name], star.lines()
+    (statement, dimension), star = REPORT_STATEMENTS[name], star.stored(*REPORTED_COLUMNS)
+    fact = star.lines("customer_key", "product_key", *REPORTED_COLUMNS)
     members, span = star.table(dimension), star.order_span()
     return fact.sparkSession.sql(statement, fact=fact, members=members, span=span)
 
@@ -90,7 +100,7 @@ REPORTS = {"customers": customer_report, "products": product_report}
 
 def report_leaders(star: Star, count: int = 10) -> DataFrame:
     """The rows of each report with the highest sales: a first look at a fresh load."""
-    leaders = []
+    leaders, star = [], star.stored(*REPORTED_COLUMNS)
     for name, report in REPORTS.items():
         entity = name.removesuffix("s")
         best = top_k(report(star), count, [F.desc("total_sales"), f"{entity}_key"])

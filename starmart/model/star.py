@@ -100,6 +100,13 @@ class Star(ABC):
         others = self._join(rows.join(best_sellers, link, "left_anti"), products, link, "left")
         return rows.join(best_sellers, link).unionByName(others).select(*columns)
 
+    def stored(self, *columns: str) -> "Star":
+        """A star for several passes over some columns of the fact; keys are looked up once."""
+        fact = scratch.stage(self.lines(*(each.key for each in DIMENSIONS), *columns))
+        tables = {each.table: self.table(each.table) for each in DIMENSIONS}
+        tables |= {schemas.FACT_SALES: fact, schemas.DIM_DATE: self.calendar()}
+        return StoredStar(tables, self.order_span())
+
     def pruned_to(self, years: Collection[int]) -> "Star":
         """A star that may skip the lines of other order years, if any years are given.
 
@@ -237,14 +244,24 @@ class StoredStar(Star):
     """Four finished tables, linked by surrogate key and joined only where a column is asked for.
 
     If the fact comes with its partition column, filters on its periods skip folders. ``span``
-    stands in for the fact's own first and last order date.
+    stands in for the fact's own first and last order date. A fact that is ``computed`` anew on
+    every read is stored before it is read several times.
     """
 
     _multiplying = ()
 
-    def __init__(self, tables: Mapping[str, DataFrame], span: DataFrame | None = None) -> None:
+    def __init__(
+        self, tables: Mapping[str, DataFrame], span: DataFrame | None = None, computed: bool = False
+    ) -> None:
         self._tables = tables
         self._span = span
+        self._computed = computed
+
+    def stored(self, *columns: str) -> Star:
+        return super().stored(*columns) if self._computed else self
+
+    def described_lines(self, *columns: str) -> DataFrame:
+        return self.lines(*columns) if self._computed else super().described_lines(*columns)
 
     def order_span(self) -> DataFrame:
         return super().order_span() if self._span is None else self._span

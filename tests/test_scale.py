@@ -275,3 +275,8 @@ def test_best_sellers_are_described_without_a_shuffle(spark, settings, busy_shop
     lines = order_detail(Extracts(spark, busy_shop).star())
     assert max(shuffles(lines)) < ROWS / 4
     assert_same_rows(lines, stated(busy_shop, "order_detail"))
+
+
+@pytest.mark.parametrize("report", [customer_report, product_report])
+def test_reports_do_not_copy_lines_for_their_distinct_counts(sample_warehouse, plan, report):
+    assert "Expand" not in plan(report(sample_warehouse.star()))
