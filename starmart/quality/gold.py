@@ -111,17 +111,26 @@ def repeated_business_keys(star: Star, clean_sales: DataFrame) -> DataFrame:
 
 
 def orphan_keys(clean: TableReader) -> DataFrame:
-    """Customer ids and product numbers on order lines that nothing matches, with their sales."""
+    """Customer ids and product numbers on order lines that nothing matches, with their sales.
+
+    Known keys and lines meet in one aggregation, so no task holds a table of all keys or a sort.
+    """
     lines = order_lines(clean(schemas.SALES))
     current_products = clean(schemas.PRODUCTS).where("prd_end_dt IS NULL")
     known = {
         "customer": (CUSTOMER.link, clean(schemas.CUSTOMERS).select("cst_id")),
-        "product": (PRODUCT.link, current_products.select(match_key("prd_key")).distinct()),
+        "product": (PRODUCT.link, current_products.select(match_key("prd_key"))),
     }
     return union_all(
-        lines.groupBy(link)
-        .agg(F.count("*").alias("line_count"), F.sum("sales_amount").alias("total_sales"))
-        .join(keys.toDF(link), link, "left_anti")
+        lines.selectExpr(link, "sales_amount", "false AS known")
+        .union(keys.dropna().selectExpr("*", "NULL", "true"))
+        .groupBy(link)
+        .agg(
+            F.count("*").alias("line_count"),
+            F.sum("sales_amount").alias("total_sales"),
+            F.bool_or("known").alias("known"),
+        )
+        .where("NOT known")
         .selectExpr(
             f"'{name}' AS dimension", f"string({link}) AS key_value", "line_count", "total_sales"
         )

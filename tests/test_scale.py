@@ -21,6 +21,7 @@ from starmart.model.reports import customer_report, product_report
 from starmart.model.star import CUSTOMER_IDENTITY, DerivedStar
 from starmart.operators import joins, sizing
 from starmart.plans.layers import write_fact
+from starmart.quality.gold import orphan_keys
 from starmart.quality.silver import SilverChecks, sales_date_problems
 from starmart.schemas import TableReader
 from starmart.sources.extracts import BUSINESS_DATE, Extracts
@@ -280,3 +281,10 @@ def test_best_sellers_are_described_without_a_shuffle(spark, settings, busy_shop
 @pytest.mark.parametrize("report", [customer_report, product_report])
 def test_reports_do_not_copy_lines_for_their_distinct_counts(sample_warehouse, plan, report):
     assert "Expand" not in plan(report(sample_warehouse.star()))
+
+
+def test_orphans_are_found_without_joining_or_shuffling_lines(spark, busy_shop, plan, shuffles):
+    orphans = orphan_keys(Extracts(spark, busy_shop).clean)
+    assert "Join" not in plan(orphans)
+    assert max(shuffles(orphans)) < ROWS / 4
+    assert_same_rows(orphans, stated(busy_shop, "check_orphans"))
