@@ -205,10 +205,13 @@ class Star(ABC):
     def _lines(self, columns: Collection[str], always_joined: Collection[Dimension]) -> DataFrame:
         rows = self._fact
         asked = {dimension: self._asked_of(dimension, columns) for dimension in DIMENSIONS}
+        # Joins that add nothing go first, while the rows are narrow. Otherwise the customer is
+        # last, which leaves the lines of an order together for the aggregations that follow.
+        in_order = sorted((PRODUCT, CUSTOMER), key=lambda dimension: bool(asked[dimension]))
         lookups = {
-            dimension: partial(self._linked, dimension, names)
-            for dimension, names in asked.items()
-            if names or dimension in always_joined
+            dimension: partial(self._linked, dimension, asked[dimension])
+            for dimension in in_order
+            if asked[dimension] or dimension in always_joined
         }
         for dimension, lookup in run_together(rows.sparkSession, lookups).items():
             link = dimension.link

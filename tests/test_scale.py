@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from starmart import schemas
 from starmart.analysis import revenue, trends
+from starmart.dashboard.cross_check import report_cross_check
 from starmart.dashboard.drillthrough import monthly_sales_per_entity, order_detail
 from starmart.dashboard.measures import evaluate, slice_star
 from starmart.dashboard.overview import executive_kpis, leaderboards
@@ -288,3 +289,9 @@ def test_orphans_are_found_without_joining_or_shuffling_lines(spark, busy_shop,
     assert "Join" not in plan(orphans)
     assert max(shuffles(orphans)) < ROWS / 4
     assert_same_rows(orphans, stated(busy_shop, "check_orphans"))
+
+
+def test_the_cross_check_does_not_join_lines_for_each_side(spark, settings, busy_shop, shuffles):
+    settings({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    differences = report_cross_check(Extracts(spark, busy_shop).star())
+    assert max(shuffles(differences)) < ROWS / 4
