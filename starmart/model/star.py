@@ -107,6 +107,10 @@ class Star(ABC):
         tables |= {schemas.FACT_SALES: fact, schemas.DIM_DATE: self.calendar()}
         return StoredStar(tables, self.order_span())
 
+    def with_stored_members(self) -> "Star":
+        """A star for several passes over its dimensions, whose members are worked out once."""
+        return self
+
     def pruned_to(self, years: Collection[int]) -> "Star":
         """A star that may skip the lines of other order years, if any years are given.
 
@@ -308,6 +312,13 @@ class DerivedStar(Star):
         self._clean = clean
         self._sales_between = sales_between
         self._numbered: dict[Dimension, DataFrame] = {}
+        self._members: dict[Dimension, DataFrame] = {}
+
+    def with_stored_members(self) -> Star:
+        stored = copy(self)
+        stages = {each: partial(scratch.stage, each.members(self._clean)) for each in DIMENSIONS}
+        stored._members = run_together(self._fact.sparkSession, stages)
+        return stored
 
     def pruned_to(self, years: Collection[int]) -> Star:
         if not years or self._sales_between is None:
@@ -325,6 +336,8 @@ class DerivedStar(Star):
             self._numbered[dimension] = dimension.build(self._clean)
         if dimension in self._numbered:
             rows = self._numbered[dimension]
+        elif dimension in self._members:
+            rows = self._members[dimension]
         else:
             rows = dimension.members(self._clean)
         if CUSTOMER_IDENTITY in columns:

@@ -6,8 +6,13 @@ from pyspark.sql import functions as F
 from starmart.model.dimensions import CUSTOMER, PRODUCT
 from starmart.model.facts import FACT_COLUMNS
 from starmart.model.star import Star
+from starmart.operators.joins import keys_of, within
 from starmart.operators.reshape import union_all
 from starmart.schemas import DIM_CUSTOMERS, DIM_PRODUCTS, FACT_SALES
+from starmart.storage import scratch
+
+# Beyond this share of the orders, picking their lines out costs more than comparing all lines.
+_MOST_ORDERS_TO_PICK_OUT = 0.5
 
 _BUSINESS_KEYS = {
     DIM_CUSTOMERS: "customer_id",
@@ -26,14 +31,41 @@ def _without_surrogates(star: Star, table: str) -> DataFrame:
 
 
 def _table_changes(before: Star, after: Star, table: str) -> DataFrame:
-    """Equal rows pair off one to one, so counting each distinct row on both sides is enough."""
     old, new = (_without_surrogates(star, table) for star in (before, after))
+    key = _BUSINESS_KEYS[table]
+    if table != FACT_SALES:
+        return _paired_off(old, new, key)
+
+    # An order that only one star has needs its lines counted, but not compared.
+    sizes, in_both = _order_sizes(before, after), F.expr("rows_before > 0 AND rows_after > 0")
+    shared, total = sizes.agg(F.count_if(in_both), F.count("*")).first()
+    if shared > total * _MOST_ORDERS_TO_PICK_OUT:
+        return _paired_off(old, new, key)
+    orders = keys_of(sizes.where(in_both), "business_key")
+    compared = _paired_off(within(old, key, orders), within(new, key, orders), key)
+    whole = "rows_before AS rows_removed", "rows_after AS rows_added"
+    return compared.unionByName(sizes.where(~in_both).selectExpr("*", *whole))
+
+
+def _order_sizes(before: Star, after: Star) -> DataFrame:
+    """Each order's number of fact rows in either star."""
+    sides = {"rows_before": before, "rows_after": after}
+    lines = union_all(
+        star.weighted_lines("order_number").toDF("business_key", side)
+        for side, star in sides.items()
+    )
+    counts = (F.zeroifnull(F.sum(side)).alias(side) for side in sides)
+    return scratch.stage(lines.groupBy("business_key").agg(*counts))
+
+
+def _paired_off(old: DataFrame, new: DataFrame, key: str) -> DataFrame:
+    """Equal rows pair off one to one, so counting each distinct row on both sides is enough."""
     return (
         old.selectExpr("*", "true AS is_old")
         .union(new.selectExpr("*", "false"))
         .groupBy(old.columns)
         .agg(F.expr("count_if(is_old) AS old"), F.expr("count_if(NOT is_old) AS new"))
-        .groupBy(F.col(_BUSINESS_KEYS[table]).cast("string").alias("business_key"))
+        .groupBy(F.col(key).cast("string").alias("business_key"))
         .agg(
             F.expr("sum(old) AS rows_before"),
             F.expr("sum(new) AS rows_after"),
@@ -45,6 +77,7 @@ def _table_changes(before: Star, after: Star, table: str) -> DataFrame:
 
 def star_changes(before: Star, after: Star) -> DataFrame:
     """Each customer, product and order that was added, removed or changed, with its row counts."""
+    before, after = (star.with_stored_members() for star in (before, after))
     change = "if(rows_before = 0, 'added', if(rows_after = 0, 'removed', 'changed'))"
     counts = "rows_before", "rows_after", "rows_removed", "rows_added"
     return union_all(

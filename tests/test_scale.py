@@ -21,6 +21,7 @@ from starmart.model.facts import FACT_COLUMNS, build_fact
 from starmart.model.reports import customer_report, product_report
 from starmart.model.star import CUSTOMER_IDENTITY, DerivedStar
 from starmart.operators import joins, sizing
+from starmart.plans import comparison
 from starmart.plans.layers import write_fact
 from starmart.quality.gold import orphan_keys
 from starmart.quality.silver import SilverChecks, sales_date_problems
@@ -28,7 +29,7 @@ from starmart.schemas import TableReader
 from starmart.sources.extracts import BUSINESS_DATE, Extracts
 from starmart.sources.lines import accepted_rows, rejected_lines, with_verdict
 from tests.made_up import customer, line, product
-from tests.support import assert_same_rows, frame, stated, write_extracts
+from tests.support import assert_same_rows, frame, star_of, stated, write_extracts
 
 ROWS = 24_000
 
@@ -295,3 +296,13 @@ def test_the_cross_check_does_not_join_lines_for_each_side(spark, settings, busy
     settings({"spark.sql.autoBroadcastJoinThreshold": "-1"})
     differences = report_cross_check(Extracts(spark, busy_shop).star())
     assert max(shuffles(differences)) < ROWS / 4
+
+
+def test_orders_of_only_one_star_are_counted_not_compared(spark, busy_shop, shuffles, monkeypatch):
+    sales = [line(2, 2, 20240105, 3), line(2, 2, 20240105, 4), line(2, 9, 0, 1, sls_ord_num=None)]
+    tables = {schemas.CUSTOMERS: [customer(2)], schemas.PRODUCTS: [product(2)]}
+    stars = Extracts(spark, busy_shop).star(), star_of(spark, tables | {schemas.SALES: sales})
+    changes = comparison.star_changes(*stars)
+    assert max(shuffles(changes)) < ROWS / 4
+    monkeypatch.setattr(comparison, "_MOST_ORDERS_TO_PICK_OUT", 0)
+    assert_same_rows(changes, comparison.star_changes(*stars))
