@@ -25,6 +25,7 @@ from starmart.operators.cubes import cube, distinct_count_cube, setting_columns
 from starmart.operators.ranking import top_k_per_group
 from starmart.operators.reshape import union_all
 from starmart.operators.totals import with_total
+from starmart.storage import scratch
 
 SLICERS = {"order_year": "all_years", "category": "all_categories", "country": "all_countries"}
 
@@ -57,8 +58,8 @@ _SLICER_MEASURES = (
 def slicer_measures(star: Star) -> DataFrame:
     """The sales and profit measures for every setting of the year, category and country slicers."""
     details = *_DISTINCT.values(), "order_date", "sales_amount", "quantity", "cost"
-    # Each of the three parts scans and joins only the columns that it needs.
-    lines = show_unknown(star.lines(*SLICERS, *details))
+    # All three parts need both dimensions, so the lines are joined once and stored.
+    lines = scratch.stage(show_unknown(star.lines(*SLICERS, *details)))
     cells = lines.groupBy(*SLICERS).agg(*map(aggregate, _COMBINED))
     parts = [
         cube(cells, SLICERS, *(combine(name).alias(name) for name, combine in _COMBINED.items())),

@@ -38,15 +38,25 @@ def distinct_count_cube(
 
     A plain cube would shuffle each value once per on/off pattern. Here it is shuffled once, to
     gather the cells in which it occurs; that set cannot outgrow the cube, however many rows the
-    value has. Values with the same cells count toward the same settings, so one of them stands
-    for all, and only those few are expanded.
+    value has. Values with the same cells count toward the same settings, which are listed once for
+    all of them, within a row.
     """
-    footprints = (
+
+    def setting(switches: Sequence[bool]) -> str:
+        flags = (f"{not on} AS {flag}" for flag, on in zip(slicers.values(), switches))
+        values = (f"if({on}, cell.{one}, NULL) AS {one}" for one, on in zip(slicers, switches))
+        return f"struct({', '.join([*flags, *values])})"
+
+    of_cell = ", ".join(map(setting, product((True, False), repeat=len(slicers))))
+    reached = f"sort_array(flatten(transform(cells, cell -> array({of_cell})))) AS reached"
+    once_each = "inline(filter(reached, (setting, at) -> NOT setting <=> get(reached, at - 1)))"
+    return (
         rows.groupBy(column)
         .agg(F.sort_array(F.collect_set(F.struct(*slicers))).alias("cells"))
         .groupBy("cells")
-        .agg(F.min(column).alias("example"), F.count("*").alias("weight"))
-        .select("example", "weight", F.inline("cells"))
+        .agg(F.count("*").alias("weight"))
+        .selectExpr("weight", reached)
+        .selectExpr("weight", once_each)
+        .groupBy(setting_columns(slicers))
+        .agg(F.sum("weight").alias(name))
     )
-    reached = cube(footprints, slicers, within=["example", "weight"])
-    return reached.groupBy(setting_columns(slicers)).agg(F.sum("weight").alias(name))

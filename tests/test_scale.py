@@ -13,7 +13,7 @@ from starmart.analysis import revenue, trends
 from starmart.dashboard.cross_check import report_cross_check
 from starmart.dashboard.drillthrough import monthly_sales_per_entity, order_detail
 from starmart.dashboard.measures import evaluate, slice_star
-from starmart.dashboard.overview import executive_kpis, leaderboards
+from starmart.dashboard.overview import executive_kpis, leaderboards, slicer_measures
 from starmart.learning.recommendations import recommend
 from starmart.model.cleaning import clean_tables
 from starmart.model.dimensions import customer_members
@@ -306,3 +306,10 @@ def test_orders_of_only_one_star_are_counted_not_compared(spark, busy_shop, shuf
     assert max(shuffles(changes)) < ROWS / 4
     monkeypatch.setattr(comparison, "_MOST_ORDERS_TO_PICK_OUT", 0)
     assert_same_rows(changes, comparison.star_changes(*stars))
+
+
+def test_slicer_measures_do_not_join_lines_for_each_count(spark, settings, busy_shop, shuffles):
+    settings({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    measures = slicer_measures(Extracts(spark, busy_shop).star())
+    assert max(shuffles(measures)) < ROWS / 4
+    assert_same_rows(measures, stated(busy_shop, "slicer_measures"))
